@@ -15,9 +15,19 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """Any name as an identifier in Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def exact_column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def struct_of(names: Iterable[str]) -> Column:
+    """A struct of the columns with exactly these names."""
+    return F.expr(f"struct({', '.join(map(quoted, names))})")
 
 
 def as_struct(schema: Schema) -> StructType:
@@ -27,7 +37,9 @@ def as_struct(schema: Schema) -> StructType:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types. A missing column is an error."""
-    return rows.select(*map(exact_column, schema.names)).to(schema)
+    if missing := set(schema.names) - set(rows.columns):
+        raise ValueError(f"the rows lack the columns {sorted(missing)}")
+    return rows.to(schema)
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.functions.columns import ColumnOrName, as_column, exact_column
+from rowtide.functions.columns import ColumnOrName, as_column, quoted, struct_of
 
 # By default Spark leaves out null fields and cuts times to milliseconds.
 _LOSSLESS = {
@@ -17,28 +17,37 @@ _LOSSLESS = {
 }
 
 
-def _with_sorted_names(value: Column, data_type: T.DataType) -> Column:
-    match data_type:
-        case T.StructType():
-            fields = [
-                _with_sorted_names(value[field.name], field.dataType).alias(field.name)
-                for field in sorted(data_type, key=lambda field: field.name)
-            ]
-            return F.when(value.isNotNull(), F.struct(*fields))
-        case T.ArrayType(elementType=T.StructType() | T.ArrayType()):
-            return F.transform(value, lambda element: _with_sorted_names(element, data_type.elementType))
-    return value
+def _has_names(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.ArrayType):
+        return _has_names(data_type.elementType)
+    return isinstance(data_type, T.StructType)
 
 
-def row_image(schema: T.StructType, row: Column | None = None) -> Column:
-    """The columns of ``schema``, or the fields of the struct ``row``, as one JSON object with sorted names.
+def _with_sorted_names(value: str, data_type: T.DataType) -> str:
+    """SQL for ``value`` with the fields of its structs, at any depth, in the order of their names."""
+    if not _has_names(data_type):
+        return value
+    if isinstance(data_type, T.ArrayType):
+        return f"transform({value}, _element -> {_with_sorted_names('_element', data_type.elementType)})"
+    return f"CASE WHEN {value} IS NOT NULL THEN {_sorted_struct(value + '.', data_type)} END"
+
+
+def _sorted_struct(prefix: str, schema: T.StructType) -> str:
+    fields = (
+        f"{_with_sorted_names(prefix + quoted(field.name), field.dataType)} AS {quoted(field.name)}"
+        for field in sorted(schema, key=lambda field: field.name)
+    )
+    return f"struct({', '.join(fields)})"
+
+
+def row_image(schema: T.StructType, struct: str | None = None) -> Column:
+    """The columns of ``schema``, or these fields of a ``struct`` column, as a JSON object with sorted names.
 
     Nulls are kept at every level, times keep their microseconds, bytes are base64 and NaN is the
     string ``"NaN"``.
     """
-    if row is None:
-        row = F.struct(*map(exact_column, schema.names))
-    return F.to_json(_with_sorted_names(row, schema), _LOSSLESS)
+    row = _sorted_struct("", schema) if struct is None else _with_sorted_names(quoted(struct), schema)
+    return F.to_json(F.expr(row), _LOSSLESS)
 
 
 def key_from(values: Mapping[str, ColumnOrName]) -> Column:
@@ -50,7 +59,7 @@ def row_key(key_columns: Sequence[str]) -> Column:
     """A row's own primary key as compact JSON; null for a table without one."""
     if not key_columns:
         return F.lit(None).cast("string")
-    return key_from({name: exact_column(name) for name in key_columns})
+    return F.to_json(struct_of(key_columns), _LOSSLESS)
 
 
 def content_id(*content: ColumnOrName) -> Column:

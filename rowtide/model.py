@@ -45,6 +45,21 @@ ENVELOPE_SCHEMA = """
 """
 
 OFFSET_SCHEMA = "connector_id string, last_offset string, updated_at timestamp"
+OFFSET_SAVE_SCHEMA = "save_id bigint, connector_id string, last_offset string, saved_at timestamp"
+
+# One try at sending an event to a sink.
+ATTEMPT_SCHEMA = """
+    attempt_id bigint, event_id string, sink string, attempted_at timestamp, succeeded boolean, error_text string
+"""
+
+# A message as a consumer of the topic reads it.
+TOPIC_SCHEMA = "msg_offset bigint, partition_id bigint, msg_key string, msg_value string, broker_time timestamp"
+
+# A record of a database's transaction log, already decoded.
+RECORD_SCHEMA = """
+    lsn bigint, txid bigint, record_type string, table_name string, row_key string, new_key string,
+    old_data string, new_data string, logged_at timestamp
+"""
 
 # A source row is identified by its table and its primary key as JSON.
 ROW = ("table_name", "row_key")

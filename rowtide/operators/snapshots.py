@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.functions.columns import exact_column, first_match
+from rowtide.functions.columns import exact_column, first_match, struct_of
 from rowtide.functions.images import row_image, row_key
 from rowtide.functions.instants import Instant
 from rowtide.model import DELETE, EVENT_COLUMNS, INSERT, UPDATE, UPSERT, is_delete
@@ -15,10 +15,6 @@ from rowtide.operators.state import events_of, latest_versions
 from rowtide.sources.table import SourceTable
 
 
-def _values(names: Sequence[str]) -> Column:
-    return F.struct(*map(exact_column, names))
-
-
 def diff_snapshots(old: DataFrame, new: DataFrame, table: SourceTable, now: Instant) -> DataFrame:
     """The events, dated ``now``, that turn ``old`` into ``new``, including deletes, which polling misses.
 
@@ -28,7 +24,7 @@ def diff_snapshots(old: DataFrame, new: DataFrame, table: SourceTable, now: Inst
     compared = sorted(set(old.columns) & set(new.columns) - set(table.keys))
 
     def keyed(rows: DataFrame, side: str) -> DataFrame:
-        packed = rows.select(row_key(table.keys).alias("row_key"), _values(rows.columns).alias(side))
+        packed = rows.select(row_key(table.keys).alias("row_key"), struct_of(rows.columns).alias(side))
         return packed.dropDuplicates(["row_key"])
 
     before, after = F.col("old"), F.col("new")
@@ -42,8 +38,8 @@ def diff_snapshots(old: DataFrame, new: DataFrame, table: SourceTable, now: Inst
             F.lit(table.name).alias("table_name"),
             "row_key",
             operation.alias("operation"),
-            row_image(old.schema, before).alias("before_data"),
-            row_image(new.schema, after).alias("after_data"),
+            row_image(old.schema, "old").alias("before_data"),
+            row_image(new.schema, "new").alias("after_data"),
             F.lit(now).alias("source_timestamp"),
             F.when(operation == UPDATE, differing).alias("changed_columns"),
         )
@@ -61,7 +57,7 @@ def reconcile_with_log(
     """
     fields = StructType([rows.schema[name] for name in compared])
     source = rows.select(
-        row_key(table.keys).alias("row_key"), _values(compared).alias("actual"), _values(rows.columns).alias("row")
+        row_key(table.keys).alias("row_key"), struct_of(compared).alias("actual"), struct_of(rows.columns).alias("row")
     )
     logged = latest_versions(events_of(log, table.name), fields).select(
         "row_key",
@@ -82,7 +78,7 @@ def reconcile_with_log(
             "row_key",
             F.when(exists, UPSERT).otherwise(DELETE).alias("operation"),
             F.lit(None).cast("string").alias("before_data"),
-            row_image(rows.schema, F.col("row")).alias("after_data"),
+            row_image(rows.schema, "row").alias("after_data"),
             F.greatest("source_timestamp", F.lit(polled_until)).alias("source_timestamp"),
             finding.alias("finding"),
             "last_id",
@@ -109,7 +105,7 @@ def merge_changes(restored: DataFrame, log: DataFrame, table: SourceTable, expor
     is_changed = F.col("operation").isNotNull()
     was_exported = F.col("outcome") != "inserted"
     return (
-        restored.select("row_key", "outcome", _values(fields.names).alias("old"))
+        restored.select("row_key", "outcome", struct_of(fields.names).alias("old"))
         .join(changes, "row_key", "full")
         .where(~is_changed | ~is_delete())
         .select(

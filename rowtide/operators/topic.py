@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from rowtide.functions.columns import Schema, first_match
 from rowtide.functions.instants import Instant
 from rowtide.functions.strict_json import as_integer, typed_fields, with_fields
-from rowtide.model import CHANGE_ORDER, OPERATIONS, ROW, has_key, is_delete
+from rowtide.model import CHANGE_ORDER, OPERATIONS, ROW, TOPIC_SCHEMA, has_key, is_delete
 from rowtide.operators.envelope import from_messages
 from rowtide.scaling.ordered import annotate, min_after, previous_row
 from rowtide.storage.workspace import stage
 
-TOPIC_SCHEMA = "partition_id bigint, msg_offset bigint, msg_key string, msg_value string, broker_time timestamp"
-
 SORTED_OUT_SCHEMA = f"""
     {TOPIC_SCHEMA}, outcome string, event_id string,
     connector string, database_name string, schema_name string, table_name string,

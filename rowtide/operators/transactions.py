@@ -15,11 +15,6 @@ from rowtide.scaling.ordered import annotate, first_after
 from rowtide.sources.table import Origin
 from rowtide.storage.workspace import stage
 
-RECORD_SCHEMA = """
-    lsn bigint, txid bigint, record_type string, table_name string, row_key string, new_key string,
-    old_data string, new_data string, logged_at timestamp
-"""
-
 # The values of `record_type`.
 INSERTED, UPDATED, DELETED, TRUNCATED, COMMIT, ROLLBACK = "I", "U", "D", "T", "C", "R"
 ROW_CHANGES = (INSERTED, UPDATED, DELETED)
@@ -55,7 +50,8 @@ def commits(records: DataFrame) -> DataFrame:
 
 def committed(records: DataFrame, wanted: Column) -> DataFrame:
     """The ``wanted`` records of committed transactions, each once, with the columns of :func:`commits`."""
-    return lookup(records.where(wanted).dropDuplicates(["lsn"]), commits(records), ["txid"], "lsn", how="inner")
+    chosen = records.where(wanted)
+    return lookup(chosen.dropDuplicates(["lsn"]), commits(records), ["txid"], "lsn", how="inner", keys_like=chosen)
 
 
 def _as_row_changes(records: DataFrame) -> DataFrame:

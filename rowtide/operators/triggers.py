@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import exact_column, first_match
+from rowtide.functions.columns import exact_column, first_match, struct_of
 from rowtide.functions.images import row_image, row_key
 from rowtide.functions.instants import Instant
 from rowtide.model import DELETE, INSERT, UPDATE
@@ -31,7 +31,7 @@ def pair_halves(rows: DataFrame, table: ChangeTable) -> DataFrame:
 
     A change has an ``operation`` if it is complete, and otherwise a ``fault``.
     """
-    code, row = exact_column(table.code), F.struct(*map(exact_column, rows.columns))
+    code, row = exact_column(table.code), struct_of(rows.columns)
     is_old = code.isin(table.deleted, table.old_half)
     kind = F.when(code == table.old_half, F.lit(table.new_half)).otherwise(code)
     changes = rows.groupBy(table.position, *table.source.keys, kind.alias("_kind")).agg(
@@ -54,8 +54,8 @@ def paired_events(changes: DataFrame, table: ChangeTable, now: Instant) -> DataF
         F.lit(source.name).alias("table_name"),
         row_key(source.keys).alias("row_key"),
         "operation",
-        row_image(schema, F.col("old")).alias("before_data"),
-        row_image(schema, F.col("new")).alias("after_data"),
+        row_image(schema, "old").alias("before_data"),
+        row_image(schema, "new").alias("after_data"),
         F.coalesce("new", "old")[source.watermark].alias("source_timestamp"),
     )
     return normalize_change_feed(events, source.origin, now, [table.position])

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide import model
 from rowtide.functions.instants import utc
 from rowtide.operators.relations import ForeignKey
 from rowtide.sources.dataset import load_table
@@ -60,31 +61,31 @@ class Shop:
 
     def log(self) -> DataFrame:
         """The event log."""
-        return load_table(self.spark, self.data_dir, "cdc_events")
+        return load_table(self.spark, self.data_dir, "cdc_events", model.LOG_SCHEMA)
 
     def offsets(self) -> DataFrame:
         """Where each poller resumes."""
-        return load_table(self.spark, self.data_dir, "connector_offsets")
+        return load_table(self.spark, self.data_dir, "connector_offsets", model.OFFSET_SCHEMA)
 
     def offset_saves(self) -> DataFrame:
         """A journal of offset saves that are not yet applied."""
-        return load_table(self.spark, self.data_dir, "offset_saves")
+        return load_table(self.spark, self.data_dir, "offset_saves", model.OFFSET_SAVE_SCHEMA)
 
     def envelopes(self) -> DataFrame:
         """Events that connectors have handed over, not yet checked."""
-        return load_table(self.spark, self.data_dir, "incoming_events")
+        return load_table(self.spark, self.data_dir, "incoming_events", model.ENVELOPE_SCHEMA)
 
     def attempts(self) -> DataFrame:
         """The journal of sends to the sinks."""
-        return load_table(self.spark, self.data_dir, "delivery_attempts")
+        return load_table(self.spark, self.data_dir, "delivery_attempts", model.ATTEMPT_SCHEMA)
 
     def messages(self) -> DataFrame:
         """The topic as a consumer read it."""
-        return load_table(self.spark, self.data_dir, "topic_messages")
+        return load_table(self.spark, self.data_dir, "topic_messages", model.TOPIC_SCHEMA)
 
     def transaction_log(self) -> DataFrame:
         """The billing database's decoded transaction log."""
-        return load_table(self.spark, self.data_dir, "wal_records")
+        return load_table(self.spark, self.data_dir, "wal_records", model.RECORD_SCHEMA)
 
     def shipment_changes(self) -> DataFrame:
         """The change table that triggers on the shipments table fill."""

@@ -8,16 +8,26 @@ from pyspark.sql import functions as F
 from rowtide.scaling.slices import sample_for_slices
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows`` with a ``table`` that has at most one row per key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
     a table aggregated on the join key does not. Here each hot key gets as many salts as it has
     slices, and only its one row of the table is repeated. ``spread_by`` names a column that varies
     within a key; salting by it, and not at random, sends a row the same way when a task is retried.
+
+    Hot keys are found by counting and sampling ``rows``, or ``keys_like`` if that is a cheaper
+    DataFrame with much the same keys.
     """
     on = list(on)
-    sampled = sample_for_slices(rows.select(*on))
+    sampled = sample_for_slices(rows if keys_like is None else keys_like)
     if sampled is None:
         return rows.join(table, on, how)
     sample, per_slice = sampled

@@ -5,12 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import exact_column
+from rowtide.functions.columns import struct_of
 
 
 def _pick(rows: DataFrame, by: Sequence[str], order: Sequence[str], choose: Callable[..., Column]) -> DataFrame:
-    others = F.struct(*(exact_column(name) for name in rows.columns if name not in by))
-    return rows.groupBy(*by).agg(choose(others, F.struct(*order)).alias("_row")).select(*by, "_row.*")
+    others = struct_of(name for name in rows.columns if name not in by)
+    return rows.groupBy(*by).agg(choose(others, struct_of(order)).alias("_row")).select(*by, "_row.*")
 
 
 def latest(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

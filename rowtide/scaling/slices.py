@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import with_column_once
+from rowtide.functions.columns import struct_of, with_column_once
 
 SLICE = "_slice"
 
@@ -49,12 +49,13 @@ def slice_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Da
     Slices of large groups have distinct numbers from 0 up, which rise with ``order``. Every other
     group gets a negative hash of its key. Returns None if no group is large.
     """
-    group = F.struct(*by) if by else F.lit(0)
-    point = F.struct(group.alias("group"), F.struct(*order).alias("position"))
-    sampled = sample_for_slices(rows.select(point.alias("point")))
+    sampled = sample_for_slices(rows)
     if sampled is None:
         return None
-    cuts, n_cuts = _cut_points(*sampled)
+    sample, per_slice = sampled
+    group = struct_of(by) if by else F.lit(0)
+    point = F.struct(group.alias("group"), struct_of(order).alias("position"))
+    cuts, n_cuts = _cut_points(sample.select(point.alias("point")), per_slice)
     if not n_cuts:
         return None
 

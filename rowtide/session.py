@@ -27,7 +27,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Streams build and run the same small plans over and over. These keep that cheap: no call
+        # sites are recorded for columns, and generated code is shared by all queries and kept.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("rowtide").config(map=defaults | (settings or {}))
     if master:

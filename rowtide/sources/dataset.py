@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.functions.columns import Schema
 from rowtide.session import configure
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a dataset folder, discovering its columns from the files."""
-    return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
+def load_table(spark: SparkSession, data_dir: str, name: str, schema: Schema | None = None) -> DataFrame:
+    """Read one table of a dataset folder. Without a ``schema``, its columns are discovered from the files."""
+    reader = configure(spark).read
+    return (reader if schema is None else reader.schema(schema)).parquet(f"{data_dir}/{name}.parquet")

@@ -57,11 +57,16 @@ class BatchTable:
             draft = f"{self.path}/_draft-{uuid4().hex}"
             write_files(conform(rows, self.schema), draft, partition_by)
             folders.publish(self.spark, draft, self._folder(number))
-        return self.batches([number]).drop(BATCH)
+        return self._batch(number)
 
     def batches(self, numbers: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with its batch number."""
-        return self._load([self._folder(number) for number in numbers])
+        """The rows of the given batches, each with its number in the column ``BATCH``."""
+        schema = StructType([*self.schema, StructField(BATCH, LongType())])
+        reader = self.spark.read.schema(schema)
+        if not numbers:
+            # The limit lets the optimizer see that there are no rows and drop joins with them.
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.path).parquet(*map(self._folder, numbers)).to(schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered below ``before``."""
@@ -69,7 +74,8 @@ class BatchTable:
 
     def newest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch, or of the last one numbered below ``before``."""
-        return self.batches(self.numbers(before)[-1:]).drop(BATCH)
+        numbers = self.numbers(before)
+        return self._batch(numbers[-1]) if numbers else self.batches([]).drop(BATCH)
 
     def stream(self) -> DataFrame:
         """The rows of all present and future batches, as a stream."""
@@ -79,13 +85,8 @@ class BatchTable:
     def _folder(self, number: int) -> str:
         return f"{self.path}/{BATCH}={number}"
 
-    def _load(self, paths: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        reader = self.spark.read.schema(schema)
-        if not paths:
-            # The limit lets the optimizer see that there are no rows and drop joins with them.
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*paths).to(schema)
+    def _batch(self, number: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._folder(number)).to(self.schema)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

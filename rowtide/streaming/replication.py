@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.columns import Schema, as_struct
 from rowtide.jobs.replica import RowStates
-from rowtide.operators.topic import PLACE, TOPIC_SCHEMA, decode_messages, row_version
+from rowtide.model import TOPIC_SCHEMA
+from rowtide.operators.topic import PLACE, decode_messages, row_version
 from rowtide.scaling.reduce import latest
 from rowtide.storage.tables import KeyedTable
 from rowtide.storage.workspace import stage

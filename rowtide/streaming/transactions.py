@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.instants import micros_between
-from rowtide.operators.transactions import COMMIT, RECORD_SCHEMA, ROLLBACK, ROW_CHANGES, is_record
+from rowtide.model import RECORD_SCHEMA
+from rowtide.operators.transactions import COMMIT, ROLLBACK, ROW_CHANGES, is_record
 from rowtide.storage.tables import BatchTable, KeyedTable
 from rowtide.streaming.runner import for_each_batch
 
