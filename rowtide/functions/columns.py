@@ -1,6 +1,6 @@
 """Small helpers for naming columns and describing schemas."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing ``value`` once however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but ``value`` is computed only once per row.
 

@@ -88,8 +88,16 @@ def parse_rfc3339(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_RFC_3339), shifted(as_if_utc, MINUTE, minutes_to_utc))
 
 
+def to_clock_face(instant: ColumnOrName) -> Column:
+    """What UTC clocks show at an instant, as a timestamp without a zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
+
+def from_clock_face(clock_face: ColumnOrName) -> Column:
+    """The instant at which UTC clocks show a timestamp without a zone."""
+    return F.concat(as_column(clock_face).cast("string"), F.lit("Z")).cast("timestamp")
+
+
 def format_rfc3339(instant: ColumnOrName) -> Column:
     """RFC 3339 text in UTC, without trailing zeros in the fraction: ``2024-01-05T10:00:00.12Z``."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    clock_face = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
-    return F.concat(F.replace(clock_face, F.lit(" "), F.lit("T")), F.lit("Z"))
+    return F.concat(F.translate(to_clock_face(instant).cast("string"), " ", "T"), F.lit("Z"))

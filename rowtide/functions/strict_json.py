@@ -4,14 +4,15 @@
 ``"12"``. Change data must not be guessed at: here malformed text has no value, and a value of the
 wrong type reads as null.
 
-An object is handled as its *members*, a ``map<string,variant>``.
+An object is handled as its *members*: a ``map<string,variant>``, or a struct of variants where the
+names of interest are known.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.functions.columns import ColumnOrName, Schema, as_column, as_struct
+from rowtide.functions.columns import ColumnOrName, Schema, as_column, as_struct, let, quoted
 from rowtide.functions.instants import parse_rfc3339
 
 MEMBERS = "map<string,variant>"
@@ -35,6 +36,15 @@ def members_of(text: ColumnOrName) -> Column:
     return _parse(text, MEMBERS)
 
 
+def _raw_struct(schema: Schema) -> str:
+    return f"struct<{', '.join(f'{quoted(name)}: variant' for name in as_struct(schema).names)}>"
+
+
+def named_members_of(text: ColumnOrName, schema: Schema) -> Column:
+    """Only those members of a JSON object that ``schema`` names; null if the text is anything else."""
+    return _parse(text, _raw_struct(schema))
+
+
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is exactly one JSON value. Never null."""
     return _parse(text, "variant").isNotNull()
@@ -50,9 +60,9 @@ def or_no_members(members: Column) -> Column:
     return F.coalesce(members, F.create_map().cast(MEMBERS))
 
 
-def nested_members(value: Column) -> Column:
-    """The members of a value that is an object; null for any other value."""
-    return value.try_cast(MEMBERS)
+def nested_members(value: Column, schema: Schema | None = None) -> Column:
+    """The members of a value that is an object, or those that ``schema`` names; null for any other value."""
+    return value.try_cast(MEMBERS if schema is None else _raw_struct(schema))
 
 
 def canonical(value: Column) -> Column:
@@ -60,12 +70,6 @@ def canonical(value: Column) -> Column:
     return F.to_json(value)
 
 
-def canonical_object(members: Column) -> Column:
-    """Members as compact JSON text in the order of their names."""
-    names = F.sort_array(F.map_keys(members))
-    return F.to_json(F.map_from_arrays(names, F.transform(names, lambda name: members[name])))
-
-
 def as_value(scalar: Column) -> Column:
     """A SQL scalar as a JSON value; SQL null becomes JSON null."""
     return F.coalesce(scalar.cast("variant"), F.parse_json(F.lit("null")))
@@ -114,7 +118,7 @@ def as_type(value: Column, data_type: T.DataType) -> Column:
             is_number = (json_type(value) == "number") | as_text(value).isin(*_NON_FINITE)
             return F.when(is_number, value.try_cast(data_type))
         case T.TimestampType():
-            return parse_rfc3339(as_text(value))
+            return let(as_text(value), parse_rfc3339)
         case T.DateType() | T.TimestampNTZType():
             return as_text(value).try_cast(data_type)
         case T.BinaryType():
@@ -125,7 +129,7 @@ def as_type(value: Column, data_type: T.DataType) -> Column:
         case T.MapType(keyType=T.StringType()):
             return F.transform_values(nested_members(value), lambda _, item: as_type(item, data_type.valueType))
         case T.StructType():
-            members = nested_members(value)
+            members = nested_members(value, data_type)
             return F.when(members.isNotNull(), F.struct(*typed_fields(members, data_type)))
         case T.VariantType():
             return value
@@ -142,5 +146,5 @@ def with_fields(rows: DataFrame, image: ColumnOrName, schema: Schema, name: str
 
     A field is null if it is missing, JSON null, of another type, or in a malformed image.
     """
-    parsed = rows.withColumn(name, members_of(image))
+    parsed = rows.withColumn(name, named_members_of(image, schema))
     return parsed.withColumn(name, F.struct(*typed_fields(F.col(name), schema)))

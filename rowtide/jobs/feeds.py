@@ -11,7 +11,7 @@ from rowtide.operators import transactions, triggers
 from rowtide.sources.table import Origin
 from rowtide.storage.event_log import EventLog
 from rowtide.storage.offset_store import OffsetStore
-from rowtide.storage.tables import save_table
+from rowtide.storage.tables import BatchTable, save_table
 from rowtide.storage.workspace import stage, temporary_stages
 
 
@@ -39,7 +39,9 @@ def capture_transaction_log(records: DataFrame, origin: Origin, state_dir: str,
     with temporary_stages(spark):
         events = stage(transactions.committed_events(records, origin, now))
         appended = log.append(events, now, transactions.COMMIT_ORDER)
-    save_table(transactions.committed_truncations(records), f"{state_dir}/truncations")
+    truncations = transactions.committed_truncations(records)
+    reported = BatchTable(spark, f"{state_dir}/truncations", truncations.schema)
+    reported.append(truncations.join(reported.read(), "lsn", "left_anti"))
     offsets.save(_as_offset(transactions.resume_position(records), connector_id), now)
     return appended
 
@@ -56,7 +58,8 @@ def capture_change_table(
     offsets = OffsetStore(spark, f"{state_dir}/offsets")
     with temporary_stages(spark):
         changes = stage(triggers.pair_halves(_past_offset(rows, table.position, offsets, connector_id), table))
-        appended = log.append(triggers.paired_events(changes, table, now), now, (table.position, "row_key", "operation"))
+        events = triggers.paired_events(changes, table, now)
+        appended = log.append(events, now, order=(table.position, "row_key", "operation"))
         save_table(triggers.faulty_rows(changes), f"{state_dir}/quarantine")
         offsets.save(_as_offset(changes.agg(F.max(table.position)), connector_id), now)
     return appended

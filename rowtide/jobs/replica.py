@@ -42,7 +42,8 @@ class Replica(RowStates):
     """The rows of one source table, by row key, fed from the event log."""
 
     def __init__(self, spark: SparkSession, path: str, table: str, fields: Schema):
-        super().__init__(spark, path, "row_key string", "source_timestamp timestamp, id bigint, event_id string", fields)
+        version = "source_timestamp timestamp, id bigint, event_id string"
+        super().__init__(spark, path, "row_key string", version, fields)
         self.table = table
 
     def advance(self, log: DataFrame, number: int | None = None) -> DataFrame:

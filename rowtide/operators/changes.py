@@ -11,6 +11,7 @@ from rowtide.model import CHANGE_ORDER, DELETE, INSERT, ROW, UPDATE, UPSERT, has
 from rowtide.scaling.joins import lookup
 from rowtide.scaling.ordered import OrderedGroups, first_after, max_after, ordered, position, previous_row
 from rowtide.scaling.reduce import latest
+from rowtide.storage.workspace import stage
 
 
 def row_histories(log: DataFrame) -> OrderedGroups:
@@ -51,28 +52,27 @@ def classify_against(events: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def suppress_noop_changes(log: DataFrame, ignored_fields: Sequence[str] = ("updated_at",)) -> DataFrame:
-    """Drop repeated deletes and events that change only ``ignored_fields``.
+    """The log ids of the events left without repeated deletes and those that change only ``ignored_fields``.
 
-    ``n_suppressed`` counts the dropped events that directly follow each kept one.
+    ``n_suppressed`` counts the dropped events that directly follow each kept one. Images are parsed
+    once and compared by their SHA-256, so they are not shuffled.
     """
-
-    def content(image: str) -> Column:
-        return F.to_json(F.map_filter(members_of(image), lambda name, _: ~name.isin(*ignored_fields)))
-
-    was_delete = is_delete("previous.operation")
-    repeats = F.when(is_delete() | was_delete, is_delete() & was_delete).when(
-        F.col("previous").isNotNull(), content("after_data") == content("previous.after_data")
+    compared = F.map_filter("members", lambda name, _: ~name.isin(*ignored_fields))
+    content = F.when(is_delete(), DELETE).otherwise(F.to_json(compared))
+    digests = stage(
+        log.where(has_key())
+        .transform(with_column_once, "members", members_of("after_data"))
+        .select(*ROW, *CHANGE_ORDER, "operation", F.unhex(F.sha2(content, 256)).alias("digest"))
     )
-    rank = F.col("_rank")
+    rank, is_kept = F.col("rank"), ~(F.col("digest") == F.col("previous.digest")).eqNullSafe(True)
     judged = (
-        row_histories(log)
-        .annotate(previous=previous_row("operation", "after_data"), _rank=position())
-        .then(lambda rows: rows.withColumn("_is_kept", ~repeats.eqNullSafe(True)).drop("previous"))
-        .annotate(_next_kept=first_after(F.when(F.col("_is_kept"), rank)), _last=max_after(rank))
+        row_histories(digests)
+        .annotate(previous=previous_row("digest"), rank=position())
+        .annotate(next_kept=first_after(F.when(is_kept, rank)), last=max_after(rank))
         .rows
     )
-    n_suppressed = F.coalesce(F.col("_next_kept") - 1, "_last", rank) - rank
-    return judged.where("_is_kept").select(*log.columns, n_suppressed.alias("n_suppressed"))
+    n_suppressed = F.coalesce(F.col("next_kept") - 1, "last", rank) - rank
+    return judged.where(is_kept).select("id", *ROW, "operation", n_suppressed.alias("n_suppressed"))
 
 
 def audit_trail(log: DataFrame) -> DataFrame:

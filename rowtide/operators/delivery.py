@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import first_match
-from rowtide.functions.instants import SECOND, micros_between, shifted
+from rowtide.functions.instants import SECOND, Instant, micros_between, shifted
 from rowtide.operators.routing import Condition, fan_out
 from rowtide.scaling.ordered import annotate, running_count
 from rowtide.storage.workspace import stage
@@ -61,6 +61,11 @@ def plan_retries(attempts: DataFrame, max_failures: int = 8, backoff_base: int =
     )
 
 
+def due_retries(log: DataFrame, decisions: DataFrame, now: Instant) -> DataFrame:
+    """The log rows whose wait in :func:`plan_retries` is over, once per ``sink`` that is to get them."""
+    return log.join(decisions.where(F.col("retry_at") <= F.lit(now)).select(*DELIVERY), "event_id")
+
+
 def sink_outages(attempts: DataFrame, min_failures: int = 5) -> DataFrame:
     """Each maximal run of at least ``min_failures`` consecutive failures of a sink, and when it recovered."""
     distinct = stage(attempts.select(*DELIVERY, *ATTEMPT_ORDER, "succeeded").distinct())

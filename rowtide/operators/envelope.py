@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import with_column_once
 from rowtide.functions.images import content_id
 from rowtide.functions.instants import Instant, format_rfc3339
-from rowtide.functions.strict_json import is_json, members_of, nested_members, typed_fields
+from rowtide.functions.strict_json import is_json, named_members_of, nested_members, typed_fields
 from rowtide.model import IMAGE_COLUMNS, SOURCE_COLUMNS
 from rowtide.scaling.joins import lookup
 from rowtide.sources.table import Origin
@@ -23,6 +22,10 @@ _SOURCE_MEMBERS = {
     "schema_name": "schema",
     "table_name": "table",
 }
+_SOURCE_FIELDS = "connector string, database string, schema string, table string, ts timestamp"
+_MESSAGE_FIELDS = """
+    event_id string, operation string, before variant, after variant, schema_version int, timestamp timestamp
+"""
 
 # Spellings of "no image" that connectors use besides SQL null.
 _NO_IMAGE = ("", "null")
@@ -126,24 +129,20 @@ def from_messages(messages: DataFrame, value: str) -> DataFrame:
     """Add a struct ``event`` read from the JSON in the ``value`` column; null unless that is an object.
 
     Its fields are named like log columns and are null where missing or wrongly typed. ``before``
-    and ``after`` hold the members of the images.
+    and ``after`` hold the images as variants.
     """
-    top = "event_id string, operation string, schema_version int, timestamp timestamp"
-    source = "connector string, database string, schema string, table string, ts timestamp"
-    members = F.col("_members")
-    *envelope, captured_at = typed_fields(members, top)
-    *origin, changed_at = typed_fields(F.col("_source"), source)
+    message, source = F.col("_message"), F.col("_source")
+    *envelope, captured_at = typed_fields(message, _MESSAGE_FIELDS)
+    *origin, changed_at = typed_fields(source, _SOURCE_FIELDS)
     event = F.struct(
         *envelope,
         *(member.alias(column) for member, column in zip(origin, _SOURCE_MEMBERS)),
         changed_at.alias("source_timestamp"),
         captured_at.alias("ingest_timestamp"),
-        nested_members(members["before"]).alias("before"),
-        nested_members(members["after"]).alias("after"),
     )
     return (
-        messages.withColumn("_members", members_of(value))
-        .withColumn("_source", nested_members(members["source"]))
-        .transform(with_column_once, "event", F.when(members.isNotNull(), event))
-        .drop("_members", "_source")
+        messages.withColumn("_message", named_members_of(value, f"{_MESSAGE_FIELDS}, source variant"))
+        .withColumn("_source", nested_members(message["source"], _SOURCE_FIELDS))
+        .withColumn("event", F.when(message.isNotNull(), event))
+        .drop("_message", "_source")
     )

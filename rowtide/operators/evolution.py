@@ -85,8 +85,11 @@ def detect_renames(log: DataFrame, min_percent: int = 90) -> DataFrame:
     The two are a rename if that happened for at least ``min_percent`` of the non-null old values.
     """
     old, new, old_name = F.col("old"), F.col("new"), F.col("old_name")
+    # Listing names is much cheaper than parsing values, and rules out nearly all pairs.
+    has_same_names = F.json_object_keys("previous.after_data") == F.json_object_keys("after_data")
     vanished = (
         with_previous_event(log)
+        .where(~has_same_names)
         .withColumns({"old": members_of("previous.after_data"), "new": members_of("after_data")})
         .withColumn("old_name", F.explode(F.array_except(F.map_keys(old), F.map_keys(new))))
         .withColumn("appeared", F.array_except(F.map_keys(new), F.map_keys(old)))

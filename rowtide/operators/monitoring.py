@@ -48,7 +48,9 @@ def lag_metrics(log: DataFrame, period: timedelta = HOUR) -> DataFrame:
     )
 
 
-def sliding_metrics(log: DataFrame, length: timedelta, slide: timedelta, slow: timedelta, alert_percent: int) -> DataFrame:
+def sliding_metrics(
+    log: DataFrame, length: timedelta, slide: timedelta, slow: timedelta, alert_percent: int
+) -> DataFrame:
     """Throughput and capture lag per table and sliding window of source time, of a table or a stream.
 
     A window ``is_alert`` if more than ``alert_percent`` of its events took longer than ``slow`` to capture.

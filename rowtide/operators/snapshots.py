@@ -66,9 +66,8 @@ def reconcile_with_log(
         F.when(~is_delete(), F.col("fields")).alias("logged"),
     )
     exists, is_live = F.col("actual").isNotNull(), F.col("logged").isNotNull()
-    finding = first_match(
-        [("missing", exists & ~is_live), ("deleted", is_live & ~exists), ("differs", F.col("actual") != F.col("logged"))]
-    )
+    differs = F.col("actual") != F.col("logged")
+    finding = first_match([("missing", exists & ~is_live), ("deleted", is_live & ~exists), ("differs", differs)])
     is_unpolled = (F.col("row")[table.watermark] > F.lit(polled_until)).eqNullSafe(True)
     repairs = (
         source.join(logged, "row_key", "full")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import Schema, first_match
+from rowtide.functions.columns import Schema, first_match, let, quoted, with_column_once
 from rowtide.functions.instants import Instant
-from rowtide.functions.strict_json import as_integer, typed_fields, with_fields
+from rowtide.functions.strict_json import as_integer, nested_members, typed_fields, with_fields
 from rowtide.model import CHANGE_ORDER, OPERATIONS, ROW, TOPIC_SCHEMA, has_key, is_delete
 from rowtide.operators.envelope import from_messages
 from rowtide.scaling.ordered import annotate, min_after, previous_row
@@ -31,7 +31,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         & F.col("event.source_timestamp").isNotNull()
     )
     fault = first_match([("malformed", F.col("event").isNull()), ("invalid", ~is_valid.eqNullSafe(True))])
-    return from_messages(messages, "msg_value").withColumn("fault", fault)
+    return with_column_once(from_messages(messages, "msg_value"), "event", F.col("event")).withColumn("fault", fault)
 
 
 def sort_out_messages(messages: DataFrame, accepted_before: DataFrame) -> DataFrame:
@@ -40,11 +40,15 @@ def sort_out_messages(messages: DataFrame, accepted_before: DataFrame) -> DataFr
     The first message of an event is accepted, unless its id is in ``accepted_before``. Readable
     messages have the event's columns; the others keep their raw value instead.
     """
+
+    def image(member: str) -> Column:
+        return F.to_json(nested_members(F.col("event")[member]))
+
     is_readable = F.col("fault").isNull()
     event = (
         F.col("event")
-        .withField("before_data", F.to_json("event.before"))
-        .withField("after_data", F.to_json("event.after"))
+        .withField("before_data", image("before"))
+        .withField("after_data", image("after"))
         .dropFields("before", "after")
     )
     decoded = stage(
@@ -64,7 +68,8 @@ def sort_out_messages(messages: DataFrame, accepted_before: DataFrame) -> DataFr
 def row_version(table: str, key: str, fields: Schema) -> Column:
     """A decoded message as a change of the row of ``table`` with the integer ``key``; null if it is none."""
     event = F.col("event")
-    row_id = as_integer(F.when(is_delete("event.operation"), event["before"]).otherwise(event["after"])[key])
+    image = F.when(is_delete("event.operation"), event["before"]).otherwise(event["after"])
+    row_id = let(nested_members(image, f"{quoted(key)} bigint")[key], as_integer)
     is_usable = (
         (event["table_name"] == table)
         & event["operation"].isin(*OPERATIONS)
@@ -72,9 +77,9 @@ def row_version(table: str, key: str, fields: Schema) -> Column:
         & event["source_timestamp"].isNotNull()
         & row_id.isNotNull()
     )
-    values = F.struct(*typed_fields(event["after"], fields)).alias("fields")
-    version = F.struct(row_id.alias("row_id"), "event.source_timestamp", "event.event_id", "event.operation", values)
-    return F.when(is_usable, version)
+    values = let(nested_members(event["after"], fields), lambda members: F.struct(*typed_fields(members, fields)))
+    envelope = ("event.source_timestamp", "event.event_id", "event.operation")
+    return F.when(is_usable, F.struct(row_id.alias("row_id"), *envelope, values.alias("fields")))
 
 
 def reconcile_delivery(log: DataFrame, messages: DataFrame, retained_from: Instant) -> DataFrame:

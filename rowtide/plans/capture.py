@@ -14,7 +14,7 @@ from rowtide.jobs.intake import Intake, store_events
 from rowtide.jobs.poller import Poller
 from rowtide.model import EVENT_COLUMNS, IMAGE_COLUMNS, ROW
 from rowtide.operators import polling, snapshots, validation
-from rowtide.operators.envelope import find_repeated_changes
+from rowtide.operators.envelope import find_repeated_changes, from_log_rows
 from rowtide.operators.triggers import ChangeTable
 from rowtide.plans.shop import ACCOUNTS, BILLING, ORDERS, ORDERS_EXPORTED_AT, POLLED_TABLES, SHIPMENTS, Shop, clock
 from rowtide.sources.table import SourceTable
@@ -68,6 +68,14 @@ def poll_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(page_of, POLLED_TABLES))
 
 
+def source_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far capture lags behind each source table, and how many undated rows it will never see."""
+    shop = Shop(spark, data_dir)
+    cursors = polling.cursors(shop.offsets(), POLLED_TABLES)
+    backlogs = (polling.measure_backlog(shop.source(table), table, cursors.get(table)) for table in POLLED_TABLES)
+    return reduce(DataFrame.unionByName, backlogs)
+
+
 def poll_all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut all orders into pages of 100, each with the cursor from which the next one is fetched."""
     return polling.plan_pages(Shop(spark, data_dir).source(ORDERS), ORDERS).select(
@@ -131,8 +139,8 @@ def capture_transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the billing database's committed changes as events, numbered in commit order."""
     records = Shop(spark, data_dir).transaction_log()
     events = feeds.capture_transaction_log(records, BILLING, new_folder(spark, "transaction-log"), clock)
-    return events.select(
-        F.col("id").alias("source_seq"), "commit_lsn", "lsn", "txid", *ROW, "operation", *IMAGE_COLUMNS, "source_timestamp"
+    return events.withColumnRenamed("id", "source_seq").select(
+        "source_seq", "commit_lsn", "lsn", "txid", *ROW, "operation", *IMAGE_COLUMNS, "source_timestamp"
     )
 
 
@@ -186,11 +194,19 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.select("event_id", "id", *EVENT_COLUMNS[1:], "published")
 
 
+def hand_over_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the unpublished events, in order and under their event ids, to the log of a new installation."""
+    folder = new_folder(spark, "handover")
+    envelopes = from_log_rows(Shop(spark, data_dir).log().where(~F.col("published")))
+    appended = store_events(envelopes, EventLog(spark, f"{folder}/log"), f"{folder}/rejected", clock)
+    return appended.select("id", *EVENT_COLUMNS)
+
+
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the handed-over events into good and dead ones, and return the dead with their reasons."""
     judged = validation.dead_letters(Shop(spark, data_dir).envelopes())
-    stored = save_table(judged, new_folder(spark, "dead-letters"), partition_by=["verdict"])
-    return stored.where(F.col("verdict") == "dead").select("arrival_no", "reason", "event_id", "operation", *IMAGE_COLUMNS)
+    dead = save_table(judged, new_folder(spark, "dead-letters"), partition_by=["verdict"]).where("verdict = 'dead'")
+    return dead.select("arrival_no", "reason", "event_id", "operation", *IMAGE_COLUMNS)
 
 
 def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

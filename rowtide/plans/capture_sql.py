@@ -15,6 +15,13 @@ FROM {sql.CHANGED_SOURCE_ROWS}
 QUALIFY page_rank <= 100
 """
 
+SOURCE_BACKLOGS = f"""
+SELECT table_name, count(*) AS n_rows, count(*) - count(updated_at) AS n_undated,
+    count(*) FILTER (is_changed) AS n_waiting, min(updated_at) FILTER (is_changed) AS oldest_waiting_at,
+    max(updated_at) FILTER (is_changed) AS next_offset
+FROM {sql.SOURCE_ROWS} GROUP BY table_name
+"""
+
 PAGE_CURSORS = """
 WITH numbered AS (
     SELECT id, updated_at, row_number() OVER (ORDER BY updated_at, id) AS n,
@@ -136,6 +143,17 @@ SELECT event_id, (SELECT coalesce(max(id), 0) FROM cdc_events) + row_number() OV
 FROM admitted
 """
 
+HANDED_OVER_EVENTS = f"""
+SELECT row_number() OVER (ORDER BY e.id) AS id, event_id, connector, database_name, schema_name, table_name,
+    row_key, operation, before_data, after_data, schema_version, source_timestamp, ingest_timestamp
+FROM (
+    SELECT * REPLACE ({sql.present("before_data")} AS before_data, {sql.present("after_data")} AS after_data)
+    FROM cdc_events WHERE NOT published
+) e
+WHERE length(event_id) <= 36 AND length(operation) <= 20
+    AND coalesce(json_valid(before_data), true) AND coalesce(json_valid(after_data), true)
+"""
+
 DEAD_LETTERS = f"""
 SELECT arrival_no, {sql.dead_letter_reason()} AS reason, event_id, operation, before_data, after_data
 FROM incoming_events WHERE reason IS NOT NULL

@@ -18,7 +18,7 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suppress_noop_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that change more than the watermark, with the number of idle ones after each."""
-    return changes.suppress_noop_changes(Shop(spark, data_dir).log()).select("id", *ROW, "operation", "n_suppressed")
+    return changes.suppress_noop_changes(Shop(spark, data_dir).log())
 
 
 def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ WITH sides AS (
 ),
 fields AS (SELECT *, unnest(list_distinct(list_concat(map_keys(old_row), map_keys(new_row)))) AS field_name FROM sides)
 SELECT id, field_name, table_name, row_key, source_timestamp, operation,
-    json_extract_string(old_row[field_name], '$') AS old_value, json_extract_string(new_row[field_name], '$') AS new_value
+    json_extract_string(old_row[field_name], '$') AS old_value,
+    json_extract_string(new_row[field_name], '$') AS new_value
 FROM fields WHERE coalesce(old_row[field_name], 'null') <> coalesce(new_row[field_name], 'null')
 """
 

@@ -1,10 +1,12 @@
 """Getting events from the log to the sinks, and tracking how that goes."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.instants import utc
-from rowtide.functions.strict_json import members_of, typed_fields
+from rowtide.functions.strict_json import nested_members, typed_fields
 from rowtide.jobs.relay import Relay
 from rowtide.model import IMAGE_COLUMNS, ROW
 from rowtide.operators import delivery, outbox, routing
@@ -17,7 +19,7 @@ from rowtide.service import Service, ServiceConfig
 from rowtide.sinks.folder import FolderSink
 from rowtide.storage.event_log import EventLog, Marks
 from rowtide.storage.tables import save_table
-from rowtide.storage.workspace import new_folder
+from rowtide.storage.workspace import new_folder, stage
 
 
 def _received_in_order(sink: FolderSink) -> DataFrame:
@@ -73,7 +75,7 @@ def deliver_filtered_updates(spark: SparkSession, data_dir: str) -> DataFrame:
             "event.operation",
             "event.source_timestamp",
             "before_data",
-            *typed_fields(F.col("event.after"), "status string, amount_cents bigint"),
+            *typed_fields(nested_members(F.col("event.after")), "status string, amount_cents bigint"),
         )
     )
 
@@ -98,21 +100,16 @@ def relay_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "relay")
     sink = FolderSink(spark, f"{folder}/topic")
     Relay(sink, Marks(spark, f"{folder}/marks"), clock=clock).deliver(Shop(spark, data_dir).log())
-    members = F.col("members")
-    return (
-        _received_in_order(sink)
-        .withColumn("members", members_of("value"))
-        .select(
-            F.col("key").alias("msg_key"),
-            F.col("rank").alias("send_rank"),
-            "topic",
-            F.col("value").alias("msg_value"),
-            "event.table_name",
-            "event.operation",
-            "event.source_timestamp",
-            F.map_contains_key(members, "before").alias("has_before"),
-            F.map_contains_key(members, "after").alias("has_after"),
-        )
+    return _received_in_order(sink).select(
+        F.col("key").alias("msg_key"),
+        F.col("rank").alias("send_rank"),
+        "topic",
+        F.col("value").alias("msg_value"),
+        "event.table_name",
+        "event.operation",
+        "event.source_timestamp",
+        F.col("event.before").isNotNull().alias("has_before"),
+        F.col("event.after").isNotNull().alias("has_after"),
     )
 
 
@@ -176,8 +173,8 @@ def filter_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def fan_out_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each event to the folder of every sink that wants it, numbered per sink."""
     large_orders = ["table_name = 'orders'", routing.payload_field("amount_cents", "bigint") >= 20_000]
-    routed = routing.fan_out(Shop(spark, data_dir).log(), {**ROUTES, "large_orders": large_orders})
-    stored = save_table(routing.number_per_sink(routed), new_folder(spark, "fan-out"), partition_by=["sink"])
+    routed = routing.numbered_fan_out(Shop(spark, data_dir).log(), {**ROUTES, "large_orders": large_orders})
+    stored = save_table(routed, new_folder(spark, "fan-out"), partition_by=["sink"])
     return stored.select("sink", "event_id", "sink_seq", "table_name", "operation")
 
 
@@ -193,6 +190,20 @@ def plan_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(decisions, new_folder(spark, "retries"), partition_by=["decision"])
 
 
+def retry_due_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send every failed delivery whose wait is over to its sink again, and list what each sink received."""
+    shop, folder = Shop(spark, data_dir), new_folder(spark, "retried")
+    due = stage(delivery.due_retries(shop.log(), delivery.plan_retries(shop.attempts()), clock()))
+
+    def resend(name: str) -> DataFrame:
+        sink = FolderSink(spark, f"{folder}/sinks/{name}")
+        relay = Relay(sink, Marks(spark, f"{folder}/marks/{name}"), stored_marks_apply=False, clock=clock)
+        relay.deliver(due.where(F.col("sink") == name))
+        return sink.read().select(F.lit(name).alias("sink"), "event_id", F.col("position").alias("log_id"))
+
+    return reduce(DataFrame.unionByName, concurrently(spark, [partial(resend, name) for name in ROUTES]))
+
+
 def sink_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a sink failed five or more sends in a row."""
     return delivery.sink_outages(Shop(spark, data_dir).attempts())

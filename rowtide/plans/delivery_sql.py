@@ -91,6 +91,11 @@ FROM (
 )
 """
 
+DUE_RETRIES = f"""
+SELECT sink, event_id, id AS log_id FROM ({RETRY_DECISIONS}) JOIN cdc_events USING (event_id)
+WHERE retry_at <= {sql.at("2024-02-01")} AND sink IN ('kafka', 'search', 'audit')
+"""
+
 SINK_OUTAGES = """
 WITH runs AS (
     SELECT *, lead(attempted_at) OVER in_order AS next_at,

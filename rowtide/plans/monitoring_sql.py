@@ -20,13 +20,15 @@ def _table_hours(first: int, end: int) -> str:
 _HOURLY_VOLUME = f"""(
     SELECT table_name, n, hour_start, count(id) AS n_events
     FROM {_table_hours(0, 672)}
-    LEFT JOIN (SELECT *, {sql.utc_hour("source_timestamp")} AS hour_start FROM cdc_events) USING (table_name, hour_start)
+    LEFT JOIN (SELECT *, {sql.utc_hour("source_timestamp")} AS hour_start FROM cdc_events)
+        USING (table_name, hour_start)
     GROUP BY 1, 2, 3
 )"""
 
 HOURLY_LAGS = f"""
 SELECT table_name, operation, {sql.utc_hour("source_timestamp")} AS hour_start, count(*) AS n_events,
-    count(*) FILTER (NOT published) AS n_backlog, avg(capture_lag) AS avg_capture_us, max(capture_lag) AS max_capture_us,
+    count(*) FILTER (NOT published) AS n_backlog,
+    avg(capture_lag) AS avg_capture_us, max(capture_lag) AS max_capture_us,
     avg(publish_lag) AS avg_publish_us, max(publish_lag) AS max_publish_us
 FROM {_LAGGED_EVENTS} GROUP BY 1, 2, 3
 """

@@ -54,7 +54,8 @@ def json_object(value: str) -> str:
 
 def _field(image: str, path: str, json_types: str, sql_type: str) -> str:
     value = f"{json_object(image)}, '$.{path}'"
-    return f"CASE WHEN json_type({value}) IN ({json_types}) THEN TRY_CAST(json_extract_string({value}) AS {sql_type}) END"
+    typed = f"TRY_CAST(json_extract_string({value}) AS {sql_type})"
+    return f"CASE WHEN json_type({value}) IN ({json_types}) THEN {typed} END"
 
 
 def text(image: str, path: str) -> str:
@@ -100,15 +101,17 @@ ORDER_FIELDS = f"""
     {text("after_data", "note")} AS note
 """
 
-CHANGED_SOURCE_ROWS = f"""(
-    SELECT * FROM (
+SOURCE_ROWS = f"""(
+    SELECT *, updated_at IS NOT NULL AND coalesce(updated_at > {offset_of("table_name")}, true) AS is_changed FROM (
         SELECT 'orders' AS table_name, {id_key("id")} AS row_key, [id] AS key, updated_at FROM source_orders
         UNION ALL SELECT 'accounts', {id_key("id")}, [id], updated_at FROM source_accounts
         UNION ALL SELECT 'stock', '{{"sku_id":' || sku_id || ',"warehouse_no":' || warehouse_no || '}}',
             [sku_id, warehouse_no], updated_at FROM source_stock
-    ) WHERE updated_at IS NOT NULL AND coalesce(updated_at > {offset_of("table_name")}, true)
+    )
 )"""
 
+CHANGED_SOURCE_ROWS = f"(SELECT * FROM {SOURCE_ROWS} WHERE is_changed)"
+
 OWED_EVENTS = """(
     SELECT *, (sink = 'kafka' AND published) OR EXISTS (
         SELECT 1 FROM delivery_attempts a WHERE a.succeeded AND a.sink = owed.sink AND a.event_id = owed.event_id

@@ -103,8 +103,9 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     for query in capture.fan_out_stream(feed.stream(), failed, checkpoints).values():
         query.awaitTermination()
 
-    received = reduce(DataFrame.unionByName, (sink.read().withColumn("sink", F.lit(name)) for name, sink in sinks.items()))
-    copies = from_messages(received, "value").groupBy("sink", "event_id", "event.table_name", "event.operation")
+    received = (sink.read().withColumn("sink", F.lit(name)) for name, sink in sinks.items())
+    events = from_messages(reduce(DataFrame.unionByName, received), "value")
+    copies = events.groupBy("sink", "event_id", "event.table_name", "event.operation")
     return copies.agg(F.count("*").alias("n_copies"))
 
 

@@ -19,7 +19,10 @@ OUTSTANDING_DELIVERIES = f"SELECT sink, event_id, table_name, operation FROM {sq
 
 INTAKE_DESTINATIONS = f"""
 SELECT arrival_no, destination, event_id, source_meta.table_name, operation
-FROM (SELECT *, CASE WHEN {sql.dead_letter_reason()} IS NULL THEN 'log' ELSE 'dead' END AS destination FROM incoming_events)
+FROM (
+    SELECT *, CASE WHEN {sql.dead_letter_reason()} IS NULL THEN 'log' ELSE 'dead' END AS destination
+    FROM incoming_events
+)
 WHERE destination = 'dead' OR event_id NOT IN (SELECT event_id FROM cdc_events)
 QUALIFY destination = 'dead' OR arrival_no = min(arrival_no) OVER (PARTITION BY destination, event_id)
 """
@@ -82,7 +85,8 @@ GROUP BY tier
 """
 
 _PAYMENT_TEXTS = ", ".join(
-    f"{sql.text('after_data', name)} AS {name}" for name in ("stage", "kind", "method", "currency", "terminal", "amount")
+    f"{sql.text('after_data', name)} AS {name}"
+    for name in ("stage", "kind", "method", "currency", "terminal", "amount")
 )
 
 WIDENED_PAYMENTS = f"""
@@ -103,7 +107,8 @@ ACK_TIMEOUTS = f"""
 SELECT e.event_id, row_key, {sql.from_micros("epoch_us(created_at) + 60000000")} AS deadline,
     count(DISTINCT attempt_id) AS n_failures
 FROM cdc_events e LEFT JOIN delivery_attempts a
-    ON a.event_id = e.event_id AND sink = 'search' AND {sql.elapsed("created_at", "attempted_at")} BETWEEN 0 AND 60000000
+    ON a.event_id = e.event_id AND sink = 'search'
+    AND {sql.elapsed("created_at", "attempted_at")} BETWEEN 0 AND 60000000
 WHERE table_name = 'accounts' GROUP BY 1, 2, 3 HAVING count(*) FILTER (succeeded) = 0
 """
 

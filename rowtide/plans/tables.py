@@ -70,7 +70,8 @@ def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and value of the orders in each status at the end of every day of capture."""
     orders = state.events_of(Shop(spark, data_dir).log(), "orders")
-    totals = state.daily_totals(orders, "status string", "amount_cents", CAPTURE_START, (CAPTURE_END - CAPTURE_START).days)
+    n_days = (CAPTURE_END - CAPTURE_START).days
+    totals = state.daily_totals(orders, "status string", "amount_cents", CAPTURE_START, n_days)
     return totals.withColumnsRenamed({"n_rows": "n_orders", "total": "sum_cents"})
 
 

@@ -21,7 +21,8 @@ SELECT partition_id, msg_offset,
     event_id, table_name, operation, source_timestamp, has_after
 FROM readable
 UNION ALL
-SELECT partition_id, msg_offset, CASE WHEN is_malformed THEN 'malformed' ELSE 'invalid' END, NULL, NULL, NULL, NULL, NULL
+SELECT partition_id, msg_offset, CASE WHEN is_malformed THEN 'malformed' ELSE 'invalid' END,
+    NULL, NULL, NULL, NULL, NULL
 FROM parsed ANTI JOIN readable USING (partition_id, msg_offset)
 """
 

@@ -152,12 +152,15 @@ class OrderedGroups:
         return slices.select(SLICE, F.struct(*beyond).alias("_far"))
 
 
-def ordered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+def ordered(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], keys_like: DataFrame | None = None
+) -> OrderedGroups:
     """Group ``rows`` by some columns, or by none, and order each group.
 
-    The key columns are counted and sampled at once, so stage an input that is costly to compute.
+    The key columns are counted and sampled at once. If ``rows`` is costly to compute, stage it, or
+    pass as ``keys_like`` a cheaper DataFrame that has at least the same keys.
     """
-    sliced = slice_groups(rows, by, order)
+    sliced = slice_groups(rows, by, order, keys_like)
     return OrderedGroups(rows if sliced is None else sliced, tuple(by), tuple(order), sliced is not None)
 
 

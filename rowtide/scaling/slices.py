@@ -43,13 +43,15 @@ def sample_for_slices(rows: DataFrame) -> tuple[DataFrame, int] | None:
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
 
-def slice_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def slice_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], keys_like: DataFrame | None = None
+) -> DataFrame | None:
     """Add a ``SLICE`` column that cuts each large group into consecutive ranges of ``order``.
 
     Slices of large groups have distinct numbers from 0 up, which rise with ``order``. Every other
     group gets a negative hash of its key. Returns None if no group is large.
     """
-    sampled = sample_for_slices(rows)
+    sampled = sample_for_slices(rows if keys_like is None else keys_like)
     if sampled is None:
         return None
     sample, per_slice = sampled

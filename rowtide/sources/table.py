@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from rowtide.functions.columns import exact_column
+from rowtide.functions.instants import from_clock_face
 
 # A source connector is any function that returns the table's present rows.
 Reader = Callable[[], DataFrame]
@@ -49,12 +49,15 @@ class SourceTable:
         return self.origin.offset_id(self.name)
 
 
-def require_watermark(rows: DataFrame, watermark: str) -> DataFrame:
-    """Refuse a table that could never advance its offset. A watermark without a zone is taken as UTC."""
-    data_type = rows.schema[watermark].dataType if watermark in rows.columns else None
-    if isinstance(data_type, TimestampType):
+def check_watermark(rows: DataFrame, watermark: str) -> None:
+    """Refuse a table that could never advance its offset."""
+    if dict(rows.dtypes).get(watermark) not in ("timestamp", "timestamp_ntz"):
+        raise ValueError(f"a polled table needs a timestamp column {watermark!r}; it has {rows.dtypes}")
+
+
+def with_utc_watermark(rows: DataFrame, watermark: str) -> DataFrame:
+    """The rows with their watermark as an instant. One without a zone is taken as UTC."""
+    check_watermark(rows, watermark)
+    if dict(rows.dtypes)[watermark] == "timestamp":
         return rows
-    if isinstance(data_type, TimestampNTZType):
-        elapsed = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast(data_type), exact_column(watermark))
-        return rows.withColumn(watermark, F.timestamp_micros(elapsed))
-    raise ValueError(f"a polled table needs a timestamp column {watermark!r}; it has {rows.dtypes}")
+    return rows.withColumn(watermark, from_clock_face(exact_column(watermark)))

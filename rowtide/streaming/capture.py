@@ -35,13 +35,17 @@ def capture_stream(
     return for_each_batch(poll_changes(rows, table, None), store, checkpoint, every)
 
 
-def poll_stream(poller: Poller, tables: Mapping[SourceTable, Reader], checkpoint: str, every: timedelta) -> StreamingQuery:
+def poll_stream(
+    poller: Poller, tables: Mapping[SourceTable, Reader], checkpoint: str, every: timedelta
+) -> StreamingQuery:
     """Keep polling tables that cannot be read as streams, such as those behind JDBC, on each tick of a stream."""
     ticks = poller.log.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return for_each_batch(ticks, lambda _tick, _number: poller.capture_tables(tables), checkpoint, every)
 
 
-def ingest_stream(envelopes: DataFrame, intake: Intake, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
+def ingest_stream(
+    envelopes: DataFrame, intake: Intake, checkpoint: str, every: timedelta | None = None
+) -> StreamingQuery:
     """Keep taking in envelopes. Ids are checked against the whole log, so no repeat is too old to be caught."""
     return for_each_batch(envelopes, lambda batch, _number: intake.accept(batch), checkpoint, every)
 

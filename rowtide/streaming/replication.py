@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.functions.columns import Schema, as_struct
+from rowtide.functions.columns import Schema, as_struct, with_column_once
 from rowtide.jobs.replica import RowStates
 from rowtide.model import TOPIC_SCHEMA
 from rowtide.operators.topic import PLACE, decode_messages, row_version
@@ -43,9 +43,10 @@ class TopicReplica:
     def advance(self, messages: DataFrame, number: int) -> None:
         """Apply one batch."""
         is_used = F.col("version").isNotNull()
-        decoded = decode_messages(messages).withColumn("version", row_version(self._table, self._key, self._rows.fields))
         relevant = stage(
-            decoded.where(is_used | F.col("fault").isNotNull())
+            decode_messages(messages)
+            .transform(with_column_once, "version", row_version(self._table, self._key, self._rows.fields))
+            .where(is_used | F.col("fault").isNotNull())
             .withColumn("msg_value", F.when(~is_used, F.col("msg_value")))
             .drop("event")
         )

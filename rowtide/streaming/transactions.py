@@ -54,15 +54,13 @@ class TransactionAssembler:
 
     def read(self) -> DataFrame:
         """One row per transaction: its ``outcome``, its extent, and how many of its changes are released."""
-        outcome = (
-            F.when(F.col("is_rolled_back"), "rolled_back").when(F.col("commit_lsn").isNull(), "open").otherwise("committed")
-        )
-        written = self._released.read().groupBy("txid").count()
-        return self._summaries.read().join(written, "txid", "left").select(
+        is_rolled_back, is_open = F.col("is_rolled_back"), F.col("commit_lsn").isNull()
+        summaries = self._summaries.read().join(self._released.read().groupBy("txid").count(), "txid", "left")
+        return summaries.select(
             "txid",
-            outcome.alias("outcome"),
+            F.when(is_rolled_back, "rolled_back").when(is_open, "open").otherwise("committed").alias("outcome"),
             "n_changes",
-            F.coalesce(F.when(~F.col("is_rolled_back"), F.col("count")), F.lit(0)).alias("n_released"),
+            F.coalesce(F.when(~is_rolled_back, F.col("count")), F.lit(0)).alias("n_released"),
             "first_lsn",
             "last_lsn",
             micros_between("started_at", "ended_at").alias("duration_us"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
-from rowtide.functions.columns import Schema, as_struct, exact_column, with_column_once
+from rowtide.functions.columns import Schema, as_struct, exact_column, let, with_column_once
 from rowtide.functions.strict_json import column_type, members_of
 from rowtide.operators.evolution import distinct_field_types
 from rowtide.storage.tables import BATCH, BatchTable
@@ -25,6 +25,14 @@ class TypedField(NamedTuple):
     data_type: str
     column_name: str
 
+    def value_from(self, members: Column) -> Column:
+        """The field's value if it has this type, and else null."""
+
+        def if_fitting(value: Column) -> Column:
+            return F.when(_stored_type(value) == self.data_type, value.try_cast(self.data_type))
+
+        return let(members[self.field_name], if_fitting).alias(self.column_name)
+
 
 def _stored_type(value: Column) -> Column:
     """Decimals come in any precision, so they share a variant column rather than get one each."""
@@ -74,10 +82,7 @@ class WideningTable:
         if added:
             record = pa.Table.from_pylist([column._asdict() for column in added])
             self._changes.append(self._spark.createDataFrame(record), number)
-        values = [
-            F.when(_stored_type(members[name]) == data_type, members[name].try_cast(data_type)).alias(column)
-            for name, data_type, column in known + added
-        ]
+        values = [column.value_from(members) for column in known + added]
         self._rows(known + added).append(images.select(F.col("id").alias("log_id"), *values), number)
 
     def _columns(self, before: int | None = None) -> list[TypedField]:

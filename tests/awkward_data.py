@@ -56,7 +56,8 @@ class _Vandal:
         if not text or not text.startswith("{") or not text.endswith("}"):
             return text
         if self.sometimes(0.06):
-            return self.random.choice([None, "", "null", "17", "[1]", "{}", text[:-3], text + " x", text + "]", text * 2])
+            broken = [text[:-3], text + " x", text + "]", text * 2]
+            return self.random.choice([None, "", "null", "17", "[1]", "{}", *broken])
         try:
             image = json.loads(text)
         except ValueError:
@@ -96,7 +97,8 @@ class _Vandal:
         self.overwrite(row, 0.05, sink=["Kafka", ""], error_text=[None], attempted_at=BOUNDARIES)
 
     def topic_messages(self, row: dict, first: dict) -> None:
-        self.overwrite(row, 0.15, msg_value=[first["msg_value"]], msg_key=[first["msg_key"], None], broker_time=BOUNDARIES)
+        self.overwrite(row, 0.15, msg_value=[first["msg_value"]], msg_key=[first["msg_key"], None])
+        self.overwrite(row, 0.15, broker_time=BOUNDARIES)
         row["msg_value"] = self.image(row["msg_value"])
 
     def wal_records(self, row: dict, first: dict) -> None:

@@ -2,6 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -19,6 +21,13 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         return pa.table(connection.sql(query))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A DataFrame's rows as tuples in a fixed order, with times as UTC instants."""
     table = (frame.select(*columns) if columns else frame).toArrow()

@@ -26,6 +26,7 @@ from rowtide.plans import (
 STATED_RESULTS = {
     capture.capture_to_log: capture_sql.CAPTURED_EVENTS,
     capture.poll_page: capture_sql.FIRST_PAGES,
+    capture.source_backlog: capture_sql.SOURCE_BACKLOGS,
     capture.poll_all_pages: capture_sql.PAGE_CURSORS,
     capture.poll_lookback: capture_sql.ROWS_BEHIND_OFFSET,
     capture.bootstrap_snapshot: capture_sql.BOOTSTRAP_EVENTS,
@@ -35,6 +36,7 @@ STATED_RESULTS = {
     capture.encode_row_images: capture_sql.ACCOUNT_IMAGE_FIELDS,
     capture.assign_content_ids: capture_sql.REPEATED_CHANGES,
     capture.ingest_events: capture_sql.INGESTED_EVENTS,
+    capture.hand_over_outbox: capture_sql.HANDED_OVER_EVENTS,
     capture.dead_letters: capture_sql.DEAD_LETTERS,
     capture.redrive_dead_letters: capture_sql.REDRIVE_OUTCOMES,
     offsets.resolve_offsets: offsets_sql.RESUME_POINTS,
@@ -52,6 +54,7 @@ STATED_RESULTS = {
     delivery.fan_out_events: delivery_sql.ROUTED_EVENTS,
     delivery.sink_progress: delivery_sql.SINK_PROGRESS,
     delivery.plan_retries: delivery_sql.RETRY_DECISIONS,
+    delivery.retry_due_deliveries: delivery_sql.DUE_RETRIES,
     delivery.sink_outages: delivery_sql.SINK_OUTAGES,
     delivery.trace_event_latency: delivery_sql.STAGE_LATENCIES,
     delivery.predict_delivery_failure: delivery_sql.LATE_FIRST_SENDS,
