@@ -3,11 +3,14 @@
 Both jobs save their offset last, so a run that fails is simply repeated.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.instants import Clock, wall_clock
 from rowtide.operators import transactions, triggers
+from rowtide.session import concurrently
 from rowtide.sources.table import Origin
 from rowtide.storage.event_log import EventLog
 from rowtide.storage.offset_store import OffsetStore
@@ -36,12 +39,17 @@ def capture_transaction_log(records: DataFrame, origin: Origin, state_dir: str,
     log = EventLog(spark, f"{state_dir}/log", position=transactions.POSITION_SCHEMA)
     offsets = OffsetStore(spark, f"{state_dir}/offsets")
     records = _past_offset(records, "lsn", offsets, connector_id)
+
+    def store_events() -> DataFrame:
+        return log.append(stage(transactions.committed_events(records, origin, now)), now, transactions.COMMIT_ORDER)
+
+    def report_truncations() -> DataFrame:
+        truncations = transactions.committed_truncations(records)
+        reported = BatchTable(spark, f"{state_dir}/truncations", truncations.schema)
+        return reported.append(truncations.join(reported.read(), "lsn", "left_anti"))
+
     with temporary_stages(spark):
-        events = stage(transactions.committed_events(records, origin, now))
-        appended = log.append(events, now, transactions.COMMIT_ORDER)
-    truncations = transactions.committed_truncations(records)
-    reported = BatchTable(spark, f"{state_dir}/truncations", truncations.schema)
-    reported.append(truncations.join(reported.read(), "lsn", "left_anti"))
+        appended, _ = concurrently(spark, [store_events, report_truncations])
     offsets.save(_as_offset(transactions.resume_position(records), connector_id), now)
     return appended
 
@@ -59,7 +67,8 @@ def capture_change_table(
     with temporary_stages(spark):
         changes = stage(triggers.pair_halves(_past_offset(rows, table.position, offsets, connector_id), table))
         events = triggers.paired_events(changes, table, now)
-        appended = log.append(events, now, order=(table.position, "row_key", "operation"))
-        save_table(triggers.faulty_rows(changes), f"{state_dir}/quarantine")
+        append = partial(log.append, events, now, order=(table.position, "row_key", "operation"))
+        quarantine = partial(save_table, triggers.faulty_rows(changes), f"{state_dir}/quarantine")
+        appended, _ = concurrently(spark, [append, quarantine])
         offsets.save(_as_offset(changes.agg(F.max(table.position)), connector_id), now)
     return appended

@@ -1,6 +1,7 @@
 """Taking in the envelopes that outside connectors hand over."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from rowtide.functions.instants import Clock, wall_clock
 from rowtide.model import ENVELOPE_SCHEMA
 from rowtide.operators import validation
 from rowtide.operators.envelope import to_log_rows
+from rowtide.session import concurrently
 from rowtide.storage.event_log import EventLog
 from rowtide.storage.tables import REMOVED, KeyedTable, save_table
 from rowtide.storage.workspace import stage, temporary_stages
@@ -24,8 +26,10 @@ def store_events(envelopes: DataFrame, log: EventLog, rejects_path: str, clock:
     with temporary_stages(log.spark):
         checked = stage(to_log_rows(envelopes).withColumn("violation", validation.constraint_violation()))
         is_rejected = F.col("violation").isNotNull()
-        save_table(checked.where(is_rejected), rejects_path)
-        return log.append(checked.where(~is_rejected), clock(), ARRIVAL_ORDER, content_ids=False)
+        report = partial(save_table, checked.where(is_rejected), rejects_path)
+        append = partial(log.append, checked.where(~is_rejected), clock(), ARRIVAL_ORDER, content_ids=False)
+        _, appended = concurrently(log.spark, [report, append])
+    return appended
 
 
 class Intake:
@@ -44,9 +48,8 @@ class Intake:
         """Take in one batch. Taking it in again changes nothing."""
         with temporary_stages(self.log.spark):
             judged = stage(validation.dead_letters(envelopes))
-            is_dead = F.col("reason").isNotNull()
-            self._append(judged.where(~is_dead))
-            self._dead.upsert(judged.where(is_dead))
+            good, dead = judged.where(F.col("reason").isNull()), judged.where(F.col("reason").isNotNull())
+            concurrently(self.log.spark, [partial(self._append, good), partial(self._dead.upsert, dead)])
 
     def redrive(self, repair: Callable[[DataFrame], DataFrame] = validation.tidy_operation) -> DataFrame:
         """Repair the dead letters, store those that now pass, and return each with its ``outcome``.

@@ -68,8 +68,8 @@ def due_retries(log: DataFrame, decisions: DataFrame, now: Instant) -> DataFrame
 
 def sink_outages(attempts: DataFrame, min_failures: int = 5) -> DataFrame:
     """Each maximal run of at least ``min_failures`` consecutive failures of a sink, and when it recovered."""
-    distinct = stage(attempts.select(*DELIVERY, *ATTEMPT_ORDER, "succeeded").distinct())
-    counted = annotate(distinct, ["sink"], ATTEMPT_ORDER, successes=running_count("succeeded"))
+    distinct = attempts.select(*DELIVERY, *ATTEMPT_ORDER, "succeeded").distinct()
+    counted = annotate(distinct, ["sink"], ATTEMPT_ORDER, keys_like=attempts, successes=running_count("succeeded"))
     # The failures of a run and the success that ends it have the same number of successes before them.
     run = F.col("successes") - F.col("succeeded").cast("int")
 

@@ -9,7 +9,7 @@ from rowtide.functions.columns import first_match
 from rowtide.functions.instants import Instant
 from rowtide.model import CHANGE_ORDER, ROW, has_key, is_delete
 from rowtide.operators.envelope import message_value
-from rowtide.scaling.ordered import annotate, position
+from rowtide.scaling.ordered import OrderedGroups, annotate, ordered, position
 from rowtide.scaling.reduce import earliest, latest
 
 BATCH_SIZE = 50
@@ -22,9 +22,14 @@ def unseen_events(log: DataFrame, events: DataFrame, order: Sequence[str]) -> Da
     return earliest(events, ["event_id"], order).join(known, "event_id", "left_anti")
 
 
-def sequence_events(events: DataFrame, last_id: int, order: Sequence[str], now: Instant) -> DataFrame:
-    """Make unpublished log rows of events, with consecutive ids after ``last_id`` in ``order``."""
-    return annotate(events, [], order, id=position()).withColumns(
+def append_events(log: DataFrame, events: DataFrame, last_id: int, order: Sequence[str], now: Instant) -> DataFrame:
+    """The log rows to add for ``events``: one per new event id, numbered on from ``last_id`` in ``order``."""
+    return sequence_events(ordered(unseen_events(log, events, order), [], order, keys_like=events), last_id, now)
+
+
+def sequence_events(events: OrderedGroups, last_id: int, now: Instant) -> DataFrame:
+    """Make unpublished log rows of ordered events, with consecutive ids after ``last_id``."""
+    return events.annotate(id=position()).rows.withColumns(
         {
             "id": F.col("id") + last_id,
             "published": F.lit(False),

@@ -121,8 +121,8 @@ def overtaken_events(log: DataFrame, messages: DataFrame) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets missing between the messages of each partition."""
-    places = stage(messages.select(*PLACE, "broker_time").distinct())
-    steps = annotate(places, ["partition_id"], ["msg_offset"], previous=previous_row("msg_offset", "broker_time"))
+    places, lower = messages.select(*PLACE, "broker_time").distinct(), previous_row("msg_offset", "broker_time")
+    steps = annotate(places, ["partition_id"], ["msg_offset"], keys_like=messages, previous=lower)
     gap_from, gap_to = F.col("previous.msg_offset") + 1, F.col("msg_offset") - 1
     return steps.where(gap_from <= gap_to).select(
         "partition_id",

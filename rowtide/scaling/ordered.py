@@ -164,6 +164,8 @@ def ordered(
     return OrderedGroups(rows if sliced is None else sliced, tuple(by), tuple(order), sliced is not None)
 
 
-def annotate(rows: DataFrame, by: Sequence[str], order: Sequence[str], /, **folds: Fold) -> DataFrame:
-    """Add one column per fold, in a single step."""
-    return ordered(rows, by, order).annotate(**folds).rows
+def annotate(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], /, keys_like: DataFrame | None = None, **folds: Fold
+) -> DataFrame:
+    """Add one column per fold to :func:`ordered` rows, in a single step."""
+    return ordered(rows, by, order, keys_like).annotate(**folds).rows

@@ -1,16 +1,16 @@
 """The durable event log, which is also the outbox, and the marks of what has been published from it."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.instants import Instant
 from rowtide.model import LOG_SCHEMA
-from rowtide.operators.outbox import mark_published, sequence_events, unseen_events
+from rowtide.operators.outbox import append_events, mark_published
 from rowtide.storage.folders import folder_name
 from rowtide.storage.tables import BatchTable, KeyedTable
-from rowtide.storage.workspace import stage, temporary_stages
 
 # A poll has no order of arrival, so its events are numbered by the time of the change.
 CAPTURE_ORDER = ("source_timestamp", "event_id")
@@ -76,19 +76,17 @@ class EventLog:
     ) -> DataFrame:
         """Store the events whose ids are new, all or none, numbered in ``order``. Returns the new log rows.
 
-        With ``content_ids``, equal ids imply equal change times, so only the part of the log from
-        the batch's earliest change on is searched. Ids from elsewhere are looked up in all of it.
+        ``events`` is read several times, so stage it if it is costly or could change. With
+        ``content_ids``, equal ids imply equal change times, and only the part of the log from the
+        batch's earliest change on is searched. Ids from elsewhere are looked up in all of it.
         """
-        with temporary_stages(self.spark):
-            searched = self.stored()
-            if content_ids:
-                searched = searched.where(F.col("source_timestamp") >= events.agg(F.min("source_timestamp")).scalar())
-            unseen = stage(unseen_events(searched, events, order))
-            if unseen.isEmpty():
-                return self.appended().limit(0)
-            return self._rows.append(sequence_events(unseen, self.last_id(), order, now))
+        searched = self.stored()
+        if content_ids:
+            searched = searched.where(F.col("source_timestamp") >= events.agg(F.min("source_timestamp")).scalar())
+        return self._rows.append(append_events(searched, events, self.last_id(), order, now))
 
     def last_id(self) -> int:
-        """The greatest id in the log, or 0 if it is empty."""
-        newest = self._rows.newest() if self._rows.numbers() else self._inherited
-        return 0 if newest is None else newest.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        """The greatest id in the log, or 0 if it is empty. Only the last batch with rows is read."""
+        newest_first = chain(map(self._rows.batch, reversed(self._rows.numbers())), [self._inherited])
+        greatest = (rows.agg(F.max("id")).first()[0] for rows in newest_first if rows is not None)
+        return next((found for found in greatest if found is not None), 0)

@@ -57,7 +57,11 @@ class BatchTable:
             draft = f"{self.path}/_draft-{uuid4().hex}"
             write_files(conform(rows, self.schema), draft, partition_by)
             folders.publish(self.spark, draft, self._folder(number))
-        return self._batch(number)
+        return self.batch(number)
+
+    def batch(self, number: int) -> DataFrame:
+        """The rows of one batch."""
+        return self.spark.read.schema(self.schema).parquet(self._folder(number)).to(self.schema)
 
     def batches(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its number in the column ``BATCH``."""
@@ -75,7 +79,7 @@ class BatchTable:
     def newest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch, or of the last one numbered below ``before``."""
         numbers = self.numbers(before)
-        return self._batch(numbers[-1]) if numbers else self.batches([]).drop(BATCH)
+        return self.batch(numbers[-1]) if numbers else self.batches([]).drop(BATCH)
 
     def stream(self) -> DataFrame:
         """The rows of all present and future batches, as a stream."""
@@ -85,9 +89,6 @@ class BatchTable:
     def _folder(self, number: int) -> str:
         return f"{self.path}/{BATCH}={number}"
 
-    def _batch(self, number: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder(number)).to(self.schema)
-
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as the next version of the table at ``path`` and return it as stored."""

@@ -95,7 +95,8 @@ def test_a_transaction_that_commits_after_the_run_is_captured_by_the_next(spark,
     early = [(1, 5, "I"), (2, 5, "C"), (3, 7, "I"), (4, 6, "I"), (5, 6, "T"), (6, 6, "C")]
 
     def capture(*records):
-        return rows_of(capture_transaction_log(records_of(spark, *records), Origin(), str(tmp_path), clock), "id", "lsn")
+        appended = capture_transaction_log(records_of(spark, *records), Origin(), str(tmp_path), clock)
+        return rows_of(appended, "id", "lsn")
 
     assert capture(*early) == [(1, 1), (2, 4)]
     assert OffsetStore(spark, f"{tmp_path}/offsets").position("postgres:source_db") == 2
@@ -125,9 +126,11 @@ def test_rejected_envelopes_are_reported_while_the_others_are_stored(spark, tmp_
 
 def test_a_second_redrive_resubmits_nothing(spark, tmp_path):
     intake = Intake(EventLog(spark, f"{tmp_path}/log"), f"{tmp_path}/dead", clock)
-    intake.accept(envelopes_of(spark, envelope(1, "a", " update"), envelope(2, "a", "insert"), envelope(3, "b", "read")))
-    assert rows_of(intake.redrive(), "arrival_no", "outcome") == [(1, "resubmitted"), (2, "duplicate"), (3, "still_dead")]
-    assert rows_of(intake.redrive(), "arrival_no", "outcome") == [(3, "still_dead")]
+    letters = [envelope(1, "a", " update"), envelope(2, "a", "insert"), envelope(3, "b", "read")]
+    intake.accept(envelopes_of(spark, *letters))
+    first, second = (rows_of(intake.redrive(), "arrival_no", "outcome") for _ in range(2))
+    assert first == [(1, "resubmitted"), (2, "duplicate"), (3, "still_dead")]
+    assert second == [(3, "still_dead")]
     assert rows_of(intake.log.stored(), "event_id", "operation") == [("a", "UPDATE")]
     assert rows_of(intake.dead_letters(), "operation", "reason") == [("read", "unknown_operation")]
 

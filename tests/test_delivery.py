@@ -176,4 +176,5 @@ def test_the_command_lists_and_runs_plans(spark, shop_dir, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(plans())
     main(["run", "resolve_offsets", shop_dir, "--output", f"{tmp_path}/result"])
-    assert ("postgres:stock", "invalid") in rows_of(spark.read.parquet(f"{tmp_path}/result"), "connector_id", "offset_state")
+    result = spark.read.parquet(f"{tmp_path}/result")
+    assert ("postgres:stock", "invalid") in rows_of(result, "connector_id", "offset_state")

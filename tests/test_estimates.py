@@ -24,7 +24,8 @@ def test_the_bloom_filter_is_small_misses_nothing_and_seldom_errs(spark, tmp_pat
 
 def test_hot_keys_stand_out_among_more_keys_than_the_sketch_has_counters(spark):
     key = "CASE WHEN id % 100 = 0 THEN 'hot' WHEN id % 250 = 1 THEN 'warm' ELSE string(id) END AS row_key"
-    [(row_key, estimate)] = rows_of(hot_keys(spark.range(200_000).selectExpr("'t' AS table_name", key)), "row_key", "est_events")
+    log = spark.range(200_000).selectExpr("'t' AS table_name", key)
+    [(row_key, estimate)] = rows_of(hot_keys(log), "row_key", "est_events")
     assert row_key == "hot"
     assert estimate == pytest.approx(2_000, abs=200)
 

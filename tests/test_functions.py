@@ -78,7 +78,8 @@ def test_only_real_rfc3339_times_are_parsed(spark):
         "2024-01-28T23:41:07.123456789Z": utc("2024-01-28 23:41:07.123456"),
         "2024-01-01T00:00:00-23:59": utc("2024-01-01 23:59"),
     }
-    invalid = ["", "2024", "2024-02-30T08:00:00Z", "2024-01-01 00:00:00Z", "2024-01-01T00:00:00", "2024-01-01T00:00:00Z\n"]
+    invalid = ["", "2024", "2024-02-30T08:00:00Z", "2024-01-01 00:00:00Z", "2024-01-01T00:00:00"]
+    invalid += [text + "\n" for text in valid]
     assert evaluate(spark, "string", [*valid, *invalid], parse_rfc3339("x")) == valid | dict.fromkeys(invalid)
 
 
@@ -91,7 +92,8 @@ def test_rfc3339_text_has_no_trailing_zeros(spark):
 def test_periods_follow_the_utc_clock_also_before_the_epoch(spark):
     instant = utc("1969-12-31 23:59:59")
     both = F.struct(floor_to("x", HOUR).alias("hour"), utc_date("x").alias("day"))
-    assert evaluate(spark, "timestamp", [instant], both)[instant] == {"hour": utc("1969-12-31 23"), "day": instant.date()}
+    expected = {"hour": utc("1969-12-31 23:00"), "day": instant.date()}
+    assert evaluate(spark, "timestamp", [instant], both) == {instant: expected}
 
 
 def test_folder_names_are_safe_and_distinct():

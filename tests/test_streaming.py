@@ -101,9 +101,10 @@ def test_an_older_message_does_not_revive_a_row_and_unreadable_ones_are_quaranti
 def test_a_timeout_is_reported_once_the_attempts_have_passed_its_deadline(spark, tmp_path):
     log = log_of(spark, *(event(n, n, 0, created_at=minute(at)) for n, at in ((1, 0), (2, 0), (3, 50))))
     tries = [("e1", 1, True), ("e2", 0.5, False), ("e2", 1.001, True)]
-    attempts = [(n, event_id, "search", minute(at), succeeded, None) for n, (event_id, at, succeeded) in enumerate(tries)]
+    rows = [(n, event_id, "search", minute(at), succeeded, None) for n, (event_id, at, succeeded) in enumerate(tries)]
+    attempts = frame(spark, ATTEMPT_SCHEMA, rows)
     watch = AckWatch(spark, str(tmp_path), "search", within=MINUTE)
-    backfill(watch.start, ChunkedFeed(log, "id", 1), ChunkedFeed(frame(spark, ATTEMPT_SCHEMA, attempts), "attempt_id", 1))
+    backfill(watch.start, ChunkedFeed(log, "id", n_chunks=1), ChunkedFeed(attempts, "attempt_id", n_chunks=1))
     assert rows_of(watch.read(), "event_id", "n_failures") == [("e2", 1)]
     watch.close()
     assert rows_of(watch.read(), "event_id", "n_failures") == [("e2", 1), ("e3", 0)]

@@ -26,7 +26,8 @@ def followed_by(log, events):
 
 
 def test_upsert_delete_delete_upsert_is_classified(spark):
-    log = log_of(spark, *(event(n, 1, 0, name, "{}") for n, name in enumerate(["UPSERT", "DELETE", "DELETE", "UPSERT"])))
+    operations = ["UPSERT", "DELETE", "DELETE", "UPSERT"]
+    log = log_of(spark, *(event(n, 1, 0, operation, "{}") for n, operation in enumerate(operations)))
     assert rows_of(changes.classify_changes(log), "id", "operation", "before_data", "after_data") == [
         (0, "INSERT", None, "{}"),
         (1, "DELETE", "{}", None),
@@ -42,7 +43,10 @@ def test_the_audit_trail_compares_values_and_not_their_spelling(spark):
         event(2, 1, 1, after='{"n":"1","same":{"b":"\\u00e9", "a":1.5},"new":{"z":null,"y":[1]}}'),
     )
     trail = changes.audit_trail(log).where("id = 2")
-    assert rows_of(trail, "field_name", "old_value", "new_value") == [("n", "1", "1"), ("new", None, '{"y":[1],"z":null}')]
+    assert rows_of(trail, "field_name", "old_value", "new_value") == [
+        ("n", "1", "1"),
+        ("new", None, '{"y":[1],"z":null}'),
+    ]
 
 
 def test_applying_a_snapshot_diff_to_the_old_table_gives_the_new_one(spark):
@@ -145,7 +149,8 @@ def test_events_are_stamped_with_the_version_of_their_columns(spark):
 def test_masking_leaves_no_personal_data_and_passes_other_fields_through(spark):
     # The person is made up.
     image = {"full_name": "Ada Example", "email": " Ada@Example.Test ", "tier": None, "tags": [1, {"a": None}]}
-    masked = rewriting.transform_events(log_of(spark, event(1, 1, 0, after=image, before_data='{"id":1}')), ACCOUNT_MASKING)
+    log = log_of(spark, event(1, 1, 0, after=image, before_data='{"id":1}'))
+    masked = rewriting.transform_events(log, ACCOUNT_MASKING)
     [(before, after)] = rows_of(masked, "before_data", "after_data")
     email_hash = hashlib.sha256(b"ada@example.test").hexdigest()
     assert json.loads(after) == {"email_hash": email_hash, "plan": None, "tags": [1, {"a": None}]}
