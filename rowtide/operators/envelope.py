@@ -9,7 +9,7 @@ from rowtide.functions.images import content_id
 from rowtide.functions.instants import Instant, format_rfc3339
 from rowtide.functions.strict_json import is_json, named_members_of, nested_members, typed_fields
 from rowtide.model import IMAGE_COLUMNS, SOURCE_COLUMNS
-from rowtide.scaling.joins import lookup
+from rowtide.scaling.ordered import annotate, min_before
 from rowtide.sources.table import Origin
 from rowtide.storage.workspace import stage
 
@@ -59,9 +59,9 @@ def normalize_change_feed(changes: DataFrame, origin: Origin, now: Instant, posi
 def find_repeated_changes(log: DataFrame) -> DataFrame:
     """Each log row's content id, and the first log id with the same content."""
     named = stage(log.select("id", event_content_id().alias("content_id")))
-    firsts = named.groupBy("content_id").agg(F.min("id").alias("first_id"))
-    return lookup(named, firsts, ["content_id"], spread_by="id").select(
-        "id", "content_id", "first_id", (F.col("id") != F.col("first_id")).alias("is_repeat")
+    first_id = F.coalesce("earlier_id", "id")
+    return annotate(named, ["content_id"], ["id"], earlier_id=min_before("id")).select(
+        "id", "content_id", first_id.alias("first_id"), F.col("earlier_id").isNotNull().alias("is_repeat")
     )
 
 

@@ -16,10 +16,11 @@ QUALIFY page_rank <= 100
 """
 
 SOURCE_BACKLOGS = f"""
-SELECT table_name, count(*) AS n_rows, count(*) - count(updated_at) AS n_undated,
+SELECT table_name, count(row_key) AS n_rows, count(row_key) - count(updated_at) AS n_undated,
     count(*) FILTER (is_changed) AS n_waiting, min(updated_at) FILTER (is_changed) AS oldest_waiting_at,
     max(updated_at) FILTER (is_changed) AS next_offset
-FROM {sql.SOURCE_ROWS} GROUP BY table_name
+FROM (VALUES ('orders'), ('accounts'), ('stock')) AS polled(table_name) LEFT JOIN {sql.SOURCE_ROWS} USING (table_name)
+GROUP BY table_name
 """
 
 PAGE_CURSORS = """

@@ -29,12 +29,14 @@ def _split_at_last_week(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def rebuild_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed orders table from the log alone, in a form that later events can advance."""
+    """Write the typed orders table from the log alone, and the state that later events can advance."""
     fields = "id bigint, account_id bigint, status string, amount_cents bigint, channel string, note string"
-    replica = Replica(spark, new_folder(spark, "orders"), "orders", fields)
+    folder = new_folder(spark, "orders")
+    replica = Replica(spark, f"{folder}/state", "orders", fields)
     replica.advance(Shop(spark, data_dir).log())
     rows = replica.live().select("row_key", "fields.*", "event_id", "source_timestamp")
-    return rows.withColumnsRenamed({"id": "order_id", "event_id": "last_event_id", "source_timestamp": "changed_at"})
+    names = {"id": "order_id", "event_id": "last_event_id", "source_timestamp": "changed_at"}
+    return save_table(rows.withColumnsRenamed(names), f"{folder}/table")
 
 
 def replicate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,11 @@ def first_after(value: ColumnOrName) -> Fold:
     return Fold(as_column(value), _NEAREST, ahead=True)
 
 
+def min_before(value: ColumnOrName) -> Fold:
+    """The least value among the earlier rows."""
+    return Fold(as_column(value), _MIN)
+
+
 def max_before(value: ColumnOrName) -> Fold:
     """The greatest value among the earlier rows."""
     return Fold(as_column(value), _MAX)

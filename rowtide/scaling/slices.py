@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import struct_of, with_column_once
+from rowtide.session import SHUFFLE_PARTITIONS
 
 SLICE = "_slice"
 
@@ -31,7 +32,7 @@ def sample_for_slices(rows: DataFrame) -> tuple[DataFrame, int] | None:
     """
     settings = rows.sparkSession.conf
     n_rows = rows.count()
-    even_share = n_rows // (_SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
+    even_share = n_rows // (_SLICES_PER_PARTITION * int(settings.get(SHUFFLE_PARTITIONS)))
     slice_rows = max(
         int(settings.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))),
         min(even_share, _MAX_SLICE_ROWS),

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _LIBRARY_SETTINGS = {
     # A JSON object may name a member twice. The last one counts, as in PostgreSQL's jsonb.
     "spark.sql.variant.allowDuplicateKeys": "true",

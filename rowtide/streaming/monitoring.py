@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.instants import HOUR, MINUTE, shifted
 from rowtide.operators.monitoring import sliding_metrics
-from rowtide.scaling.joins import lookup
+from rowtide.session import SHUFFLE_PARTITIONS, setting
 from rowtide.storage.tables import BatchTable, KeyedTable
 from rowtide.streaming.runner import for_each_batch
 
@@ -39,7 +39,11 @@ class LiveMetrics:
 
     def start(self, log: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of log rows."""
-        return for_each_batch(sliding_metrics(log, *self._settings), self._store, self._checkpoint, every, "update")
+        spark, metrics = log.sparkSession, sliding_metrics(log, *self._settings)
+        # Every shuffle partition becomes a state store that commits in every batch. One per core is plenty.
+        n_stores = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        with setting(spark, SHUFFLE_PARTITIONS, str(n_stores)):
+            return for_each_batch(metrics, self._store, self._checkpoint, every, output_mode="update")
 
     def read(self) -> DataFrame:
         """One row per table and window with events."""
@@ -84,8 +88,8 @@ class AckWatch:
         events = self._waiting.newest(before=number).unionByName(
             batch.where(F.col("created_at").isNotNull()).select(*self._waiting.schema.names)
         )
-        reached = batch.agg(F.unix_micros(shifted(F.max("attempted_at"), -self._disorder))).first()[0]
-        is_due = (F.unix_micros(self._deadline()) < reached).eqNullSafe(True)
+        reached = shifted(_fetch_instant(batch, F.max("attempted_at")), -self._disorder)
+        is_due = (self._deadline() < reached).eqNullSafe(True)
         self._timeouts.append(self._missed(events.where(is_due)), number)
         self._waiting.append(events.where(~is_due), number)
 
@@ -100,13 +104,20 @@ class AckWatch:
         return shifted("created_at", self._within)
 
     def _missed(self, events: DataFrame) -> DataFrame:
-        recent = self._received.read().where(F.col("attempted_at") >= events.agg(F.min("created_at")).scalar())
-        attempts = recent.select("event_id", "attempt_id", "attempted_at", "succeeded")
-        tries = (
-            lookup(attempts, events.select("event_id", "created_at").distinct(), ["event_id"], "attempt_id", "inner")
-            .where(F.col("attempted_at").between(F.col("created_at"), self._deadline()))
-            .groupBy("event_id", "created_at")
-            .agg(F.bool_or("succeeded").alias("is_on_time"), F.count_distinct("attempt_id").alias("n_failures"))
+        """Those of ``events`` without a success in time. Attempts older than all of them are not read."""
+        since = _fetch_instant(events, F.min("created_at"))
+        attempts = self._received.read().where(F.col("attempted_at") >= since).drop("row_key", "created_at")
+        in_time = F.col("attempted_at").between(F.col("created_at"), self._deadline())
+        # An inner join of two scans, so adaptive execution can split an event with very many attempts.
+        tries = events.join(attempts, "event_id").where(in_time)
+        return (
+            events.unionByName(tries, allowMissingColumns=True)
+            .groupBy("event_id", "row_key", self._deadline().alias("deadline"))
+            .agg(F.count_if("succeeded").alias("n_successes"), F.count_distinct("attempt_id").alias("n_failures"))
+            .where(F.col("n_successes") == 0)
         )
-        judged = events.join(tries, ["event_id", "created_at"], "left").fillna({"is_on_time": False, "n_failures": 0})
-        return judged.where(~F.col("is_on_time")).withColumn("deadline", self._deadline())
+
+
+def _fetch_instant(rows: DataFrame, aggregate: Column) -> Column:
+    """An aggregate of ``rows`` that gives an instant, as a literal; null if there are no rows."""
+    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(aggregate)).first()[0]).cast("bigint"))

@@ -36,6 +36,7 @@ def test_sliced_folds_equal_plain_windows(skewed, by, tiny_slices):
         "next": (folds.next_row("value"), F.lead(F.struct("value")).over(window)),
         "last_before": (folds.last_before("value"), F.last("value", True).over(earlier)),
         "first_after": (folds.first_after("value"), F.first("value", True).over(later)),
+        "min_before": (folds.min_before("value"), F.min("value").over(earlier)),
         "max_before": (folds.max_before("value"), F.max("value").over(earlier)),
         "min_after": (folds.min_after("value"), F.min("value").over(later)),
         "max_after": (folds.max_after("value"), F.max("value").over(later)),
