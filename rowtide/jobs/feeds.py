@@ -39,6 +39,8 @@ def capture_transaction_log(records: DataFrame, origin: Origin, state_dir: str,
     log = EventLog(spark, f"{state_dir}/log", position=transactions.POSITION_SCHEMA)
     offsets = OffsetStore(spark, f"{state_dir}/offsets")
     records = _past_offset(records, "lsn", offsets, connector_id)
+    # The feed may grow meanwhile, and the position must come from the same records as the events.
+    records = records.where(F.col("lsn") <= records.agg(F.max("lsn")).first()[0])
 
     def store_events() -> DataFrame:
         return log.append(stage(transactions.committed_events(records, origin, now)), now, transactions.COMMIT_ORDER)

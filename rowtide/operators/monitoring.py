@@ -177,7 +177,7 @@ def hourly_volume(log: DataFrame, start: datetime, end: datetime) -> DataFrame:
 
 
 def volume_anomalies(volume: DataFrame, tolerance: float = 6.0) -> DataFrame:
-    """Judge each hour of :func:`hourly_volume` against the same hour on the same kind of day.
+    """Compare each hour of :func:`hourly_volume` with the same hour on the same kind of day.
 
     Median and median absolute deviation are used because an anomaly barely moves them.
     """

@@ -19,6 +19,9 @@ from rowtide.storage.workspace import stage
 
 _CATEGORIES = ("sink", "table_name", "operation")
 
+# Two waves can follow a long busy day and a short quiet night, yet not the hour of a past outage.
+_CYCLES_PER_DAY = (1, 2)
+
 # Risk may bend upwards where images pass 2^8, 2^10 and 2^12 bytes.
 _SIZE_KNOTS = (8, 10, 12)
 
@@ -75,8 +78,8 @@ def predict_failures(log: DataFrame, attempts: DataFrame, learn_before: Instant)
 
     angle = F.col("hour_of_day") * tau / 24
     measures = {
-        "day_sine": F.sin(angle),
-        "day_cosine": F.cos(angle),
+        **{f"sine_{cycles}": F.sin(cycles * angle) for cycles in _CYCLES_PER_DAY},
+        **{f"cosine_{cycles}": F.cos(cycles * angle) for cycles in _CYCLES_PER_DAY},
         **{f"size_over_{knot}": F.greatest(F.col("size") - knot, F.lit(0.0)) for knot in _SIZE_KNOTS},
     }
     cell = [*_CATEGORIES, "hour_of_day", "size", "failed"]

@@ -59,7 +59,7 @@ def tidy_operation(letters: DataFrame) -> DataFrame:
 
 
 def redrive(repaired: DataFrame, log: DataFrame) -> DataFrame:
-    """Judge repaired dead letters again, giving each a new ``reason`` and an ``outcome``.
+    """Check repaired dead letters again, giving each a new ``reason`` and an ``outcome``.
 
     Of the letters that now pass, the first to arrive with an event id unknown to the log is
     resubmitted, and the others are duplicates.

@@ -3,6 +3,7 @@
 Each table is fed in several chunks, and between chunks the job stops and resumes from its checkpoint.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from rowtide.jobs.intake import Intake
 from rowtide.jobs.poller import Poller
 from rowtide.jobs.relay import Relay
 from rowtide.jobs.views import AggregateView
-from rowtide.model import ROW
+from rowtide.model import IMAGE_COLUMNS, ROW
 from rowtide.operators.envelope import from_messages
 from rowtide.operators.outbox import acknowledged_marks
 from rowtide.operators.state import events_of
@@ -36,8 +37,8 @@ from rowtide.streaming.transactions import TransactionAssembler
 from rowtide.streaming.widening import WideningTable
 
 
-def _log_feed(spark: SparkSession, data_dir: str) -> ChunkedFeed:
-    return ChunkedFeed(Shop(spark, data_dir).log(), "id")
+def _log_feed(spark: SparkSession, data_dir: str, without: Sequence[str] = ()) -> ChunkedFeed:
+    return ChunkedFeed(Shop(spark, data_dir).log().drop(*without), "id")
 
 
 def capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +151,7 @@ def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coalesce changes to a row that follow one another within five minutes, to spare slow sinks."""
     job = Bursts(spark, new_folder(spark, "bursts"), 5 * MINUTE)
-    backfill(job.start, _log_feed(spark, data_dir))
+    backfill(job.start, _log_feed(spark, data_dir, without=IMAGE_COLUMNS))
     return job.read()
 
 
@@ -180,7 +181,7 @@ def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a dashboard's table of hourly throughput and capture lag, refreshed every quarter of an hour."""
     job = LiveMetrics(spark, new_folder(spark, "metrics"))
-    backfill(job.start, _log_feed(spark, data_dir))
+    backfill(job.start, _log_feed(spark, data_dir, without=IMAGE_COLUMNS))
     return job.read()
 
 
@@ -189,7 +190,7 @@ def stream_ack_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     watch = AckWatch(spark, new_folder(spark, "ack-watch"), "search", within=MINUTE)
     backfill(
         lambda log, attempts: watch.start(log.where(F.col("table_name") == "accounts"), attempts),
-        _log_feed(spark, data_dir),
+        _log_feed(spark, data_dir, without=IMAGE_COLUMNS),
         ChunkedFeed(Shop(spark, data_dir).attempts(), F.unix_micros("attempted_at")),
     )
     watch.close()

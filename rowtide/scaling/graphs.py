@@ -1,4 +1,4 @@
-"""Chains, components and longest paths, in a number of passes that does not grow with their length.
+"""Chains, components and longest paths, without a pass for every step along them.
 
 Graphs are tables of edges between bigint vertices. Each pass ends in a staged table. Where a step
 is sequential by nature, Spark cuts the edges into blocks of bounded size, each task solves its own
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rowtide.scaling.joins import lookup
 from rowtide.scaling.reduce import latest
-from rowtide.scaling.slices import SLICE, slice_groups
+from rowtide.scaling.slices import SLICE, as_one_slice, slice_groups
 from rowtide.storage.workspace import stage
 
 
@@ -36,7 +36,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each vertex of the edges ``(source, target)`` with some vertex of its ``component``.
 
-    Each pass contracts the components found within blocks. A vertex that lies in several blocks
+    Each pass collapses the components found within blocks. A vertex that lies in several blocks
     ties their components together, and these ties are the smaller graph of the next pass.
     Representatives are chosen by a fresh hash in each pass, which shrinks a graph of any shape by a
     constant factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
@@ -88,9 +88,9 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 
     Every edge ``(source, target)`` must lead from a lower to a higher vertex. In each pass, every
     block finds the best path into its vertices, given the lengths known for the vertices of other
-    blocks. These pieces are then chained across all blocks at once, so a path through a hot row
-    costs no more passes than a short one. This is policy iteration: lengths only rise, and they are
-    exact once a pass improves nothing.
+    blocks. These pieces are then chained across all blocks at once, by pointer jumping, so the long
+    path through a hot row is not walked block by block. This is policy iteration: lengths only
+    rise, and they are exact once no edge could lengthen a path.
     """
 
     def extend_paths(block: pd.DataFrame) -> pd.DataFrame:
@@ -128,4 +128,4 @@ def _chain_pieces(pieces: DataFrame) -> DataFrame:
 
 def _in_blocks(edges: DataFrame, order: Sequence[str]) -> DataFrame:
     sliced = slice_groups(edges, [], order)
-    return edges.withColumn(SLICE, F.lit(0)) if sliced is None else sliced
+    return as_one_slice(edges) if sliced is None else sliced

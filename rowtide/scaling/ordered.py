@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import ColumnOrName, as_column
-from rowtide.scaling.slices import SLICE, slice_groups
+from rowtide.scaling.slices import SLICE, as_one_slice, slice_groups
 
 
 @dataclass(frozen=True)
@@ -166,7 +166,11 @@ def ordered(
     pass as ``keys_like`` a cheaper DataFrame that has at least the same keys.
     """
     sliced = slice_groups(rows, by, order, keys_like)
-    return OrderedGroups(rows if sliced is None else sliced, tuple(by), tuple(order), sliced is not None)
+    if sliced is not None:
+        return OrderedGroups(sliced, tuple(by), tuple(order), _is_sliced=True)
+    if not by:
+        rows, by = as_one_slice(rows), [SLICE]
+    return OrderedGroups(rows, tuple(by), tuple(order), _is_sliced=False)
 
 
 def annotate(

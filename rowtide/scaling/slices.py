@@ -6,7 +6,8 @@ only decides how work is spread over tasks; results never depend on it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import struct_of, with_column_once
@@ -17,7 +18,7 @@ SLICE = "_slice"
 # The session setting for the number of rows below which a group is not worth splitting.
 MIN_SLICE_ROWS = "spark.rowtide.minSliceRows"
 
-SAMPLES_PER_SLICE = 32
+_SAMPLES_PER_SLICE = 32
 _DEFAULT_MIN_SLICE_ROWS = 10_000
 _MAX_SLICE_ROWS = 2_000_000
 _MAX_SLICES = 100_000
@@ -28,7 +29,7 @@ def sample_for_slices(rows: DataFrame) -> tuple[DataFrame, int] | None:
     """A sample of ``rows`` and the number of sampled rows that stand for one slice.
 
     Returns None if all rows together fit into one slice. The sample has about
-    ``SAMPLES_PER_SLICE * _MAX_SLICES`` rows at most.
+    ``_SAMPLES_PER_SLICE * _MAX_SLICES`` rows at most.
     """
     settings = rows.sparkSession.conf
     n_rows = rows.count()
@@ -40,7 +41,7 @@ def sample_for_slices(rows: DataFrame) -> tuple[DataFrame, int] | None:
     )
     if n_rows <= slice_rows:
         return None
-    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
 
@@ -58,32 +59,44 @@ def slice_groups(
     sample, per_slice = sampled
     group = struct_of(by) if by else F.lit(0)
     point = F.struct(group.alias("group"), struct_of(order).alias("position"))
-    cuts, n_cuts = _cut_points(sample.select(point.alias("point")), per_slice)
-    if not n_cuts:
+    cuts = _cut_points(with_column_once(sample, "point", point).select("point"), per_slice)
+    if not len(cuts):
         return None
 
-    # A binary search for the number of cuts at or before each row, one projection per step.
-    passed = F.col("_passed")
+    # A binary search for the number of cuts at or before each row, one projection per step. Every
+    # use of an array ships a copy of it with each task, so a step gets only the cuts it can probe.
+    spark, passed = rows.sparkSession, F.col("_passed")
     located = rows.withColumns({"_point": point, "_passed": F.lit(0)})
-    for power in reversed(range(n_cuts.bit_length())):
-        step = 1 << power
-        is_past = F.get(cuts, passed + (step - 1)) <= F.col("_point")
-        located = located.withColumn("_passed", passed + F.when(is_past, step).otherwise(0))
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = _constant(spark, cuts[2**level - 1 :: 2 ** (level + 1)])
+        is_past = F.get(pivots, passed) <= F.col("_point")
+        located = located.withColumn("_passed", 2 * passed + F.when(is_past, 1).otherwise(0))
+    cut_groups = _constant(spark, cuts.field("group"))
     number = (
-        F.when(F.get(cuts, passed - 1)["group"] == F.col("_point.group"), 2 * passed)
-        .when(F.get(cuts, passed)["group"] == F.col("_point.group"), 2 * passed + 1)
+        F.when(F.get(cut_groups, passed - 1) == F.col("_point.group"), 2 * passed)
+        .when(F.get(cut_groups, passed) == F.col("_point.group"), 2 * passed + 1)
         .otherwise(F.xxhash64(group).bitwiseOR(-(2**63)))
     )
     return with_column_once(located, SLICE, number).drop("_point", "_passed")
 
 
-def _cut_points(sample: DataFrame, per_slice: int) -> tuple[Column, int]:
-    """Every ``per_slice``-th sampled point of each group as one sorted array, and its length."""
+def as_one_slice(rows: DataFrame) -> DataFrame:
+    """Add a ``SLICE`` column to rows that :func:`slice_groups` found few enough for one task."""
+    # A bare constant would be optimized away, and Spark would warn of an unbounded window in every batch.
+    return with_column_once(rows, SLICE, F.lit(0))
+
+
+def _cut_points(sample: DataFrame, per_slice: int) -> pa.StructArray:
+    """Every ``per_slice``-th sampled point of each group, sorted: one per slice, so their number is bounded.
+
+    They are fetched so that every task and every retry cuts at the same places.
+    """
     rank = F.row_number().over(Window.partitionBy("point.group").orderBy("point.position"))
-    ranked = sample.withColumn("ends_slice", F.pmod(rank, F.lit(per_slice)) == 0)
-    # One row per slice. They are fetched so that every task and every retry cuts at the same places.
-    cuts = ranked.where("ends_slice").select("point").toArrow()
-    if not cuts.num_rows:
-        return F.lit(None), 0
-    as_array = sample.sparkSession.createDataFrame(cuts).agg(F.sort_array(F.collect_list("point")))
-    return as_array.scalar(), cuts.num_rows
+    cuts = sample.withColumn("ends_slice", F.pmod(rank, F.lit(per_slice)) == 0).where("ends_slice")
+    return cuts.agg(F.sort_array(F.collect_list("point"))).toArrow()[0][0].values
+
+
+def _constant(spark: SparkSession, values: pa.Array) -> Column:
+    """An array as a scalar subquery. As a literal it would be spelled out in every text of the plan."""
+    one_row = pa.table({"values": pa.ListArray.from_arrays([0, len(values)], values)})
+    return spark.createDataFrame(one_row).scalar()

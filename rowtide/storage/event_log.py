@@ -83,7 +83,9 @@ class EventLog:
         searched = self.stored()
         if content_ids:
             searched = searched.where(F.col("source_timestamp") >= events.agg(F.min("source_timestamp")).scalar())
-        return self._rows.append(append_events(searched, events, self.last_id(), order, now))
+        rows = append_events(searched, events, self.last_id(), order, now)
+        # Batches already cluster the log by time. This lets Parquet's statistics skip other tables too.
+        return self._rows.append(rows.sortWithinPartitions("table_name", "id"))
 
     def last_id(self) -> int:
         """The greatest id in the log, or 0 if it is empty. Only the last batch with rows is read."""

@@ -66,11 +66,11 @@ class BatchTable:
     def batches(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its number in the column ``BATCH``."""
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        reader = self.spark.read.schema(schema)
         if not numbers:
             # The limit lets the optimizer see that there are no rows and drop joins with them.
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*map(self._folder, numbers)).to(schema)
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, numbers)).to(schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered below ``before``."""

@@ -94,7 +94,7 @@ class AckWatch:
         self._waiting.append(events.where(~is_due), number)
 
     def close(self) -> None:
-        """Judge the events that still wait, once both inputs have ended for good."""
+        """Decide on the events that still wait, once both inputs have ended for good."""
         number = self._waiting.next_number()
         events = self._waiting.newest()
         self._timeouts.append(self._missed(events), number)

@@ -1,6 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -53,17 +53,23 @@ def awkward_dir(shop_dir, tmp_path_factory) -> str:
     return write_awkward_copy(shop_dir, str(tmp_path_factory.mktemp("awkward")))
 
 
-@pytest.fixture(scope="module")
-def awkward_result(spark, awkward_dir, request) -> Iterator[Callable[[Callable], pa.Table]]:
-    """A plan's result on the awkward tables, with hot groups split. The module's plans run side by side."""
+@pytest.fixture(scope="session", autouse=True)
+def running_plans(request) -> Iterator[dict[Callable, Future[pa.Table]]]:
+    """Starts the plans whose results the selected tests need, so that they run while other tests do."""
+    plans = [item.callspec.params["plan"] for item in request.session.items if "awkward_result" in item.fixturenames]
+    spark, data_dir = map(request.getfixturevalue, ("spark", "awkward_dir")) if plans else (None, None)
 
     def run(plan: Callable) -> pa.Table:
         session = spark.newSession()
         session.conf.set(MIN_SLICE_ROWS, "40")
-        return plan(session, awkward_dir).toArrow()
+        return plan(session, data_dir).toArrow()
 
-    selected = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
-    with ThreadPoolExecutor(6) as pool:
-        results = {plan: pool.submit(run, plan) for plan in dict.fromkeys(i.callspec.params["plan"] for i in selected)}
-        yield lambda plan: results[plan].result()
+    with ThreadPoolExecutor(4) as pool:
+        yield {plan: pool.submit(run, plan) for plan in dict.fromkeys(plans)}
         pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def awkward_result(plan, running_plans) -> pa.Table:
+    """The result of a test's ``plan`` on the awkward tables, with hot groups cut into slices."""
+    return running_plans[plan].result()

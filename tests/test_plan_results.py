@@ -1,11 +1,12 @@
 """Every plan on the awkward tables, against SQL, a brute-force version or its stated error bounds."""
 
+import json
 from bisect import bisect_left, bisect_right
 
 import pyarrow.parquet as pq
 import pytest
 
-from rowtide.plans import monitoring, monitoring_sql, transactions, upkeep, upkeep_sql
+from rowtide.plans import capture, monitoring, monitoring_sql, transactions, upkeep, upkeep_sql
 from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
 from tests.stated_results import STATED_RESULTS
@@ -23,7 +24,7 @@ def by_key(rows, *columns):
 def test_plan_agrees_with_its_sql(plan, awkward_result, awkward_dir):
     expected = run_sql(awkward_dir, STATED_RESULTS[plan])
     assert expected.num_rows
-    assert_same_rows(awkward_result(plan).to_pylist(), expected.to_pylist(), expected.column_names)
+    assert_same_rows(awkward_result.to_pylist(), expected.to_pylist(), expected.column_names)
 
 
 @pytest.mark.parametrize(
@@ -37,15 +38,14 @@ def test_plan_agrees_with_its_sql(plan, awkward_result, awkward_dir):
     ids=name_of,
 )
 def test_plan_agrees_with_brute_force(plan, slow_version, awkward_result, awkward_dir):
-    actual = awkward_result(plan)
     expected = slow_version(pq.read_table(f"{awkward_dir}/wal_records.parquet").to_pylist())
     assert expected
-    assert_same_rows(actual.to_pylist(), expected, actual.column_names)
+    assert_same_rows(awkward_result.to_pylist(), expected, awkward_result.column_names)
 
 
 @pytest.mark.parametrize("plan", [monitoring.approx_changed_keys], ids=name_of)
 def test_distinct_keys_are_within_five_percent(plan, awkward_result, awkward_dir):
-    estimated = by_key(awkward_result(plan), "table_name", "source_date")
+    estimated = by_key(awkward_result, "table_name", "source_date")
     exact = by_key(run_sql(awkward_dir, monitoring_sql.EXACT_CHANGED_KEYS), "table_name", "source_date")
     assert estimated.keys() == exact.keys()
     for day, truth in exact.items():
@@ -56,7 +56,7 @@ def test_distinct_keys_are_within_five_percent(plan, awkward_result, awkward_dir
 
 @pytest.mark.parametrize("plan", [monitoring.approx_lag_percentiles], ids=name_of)
 def test_percentiles_are_observed_lags_near_their_rank(plan, awkward_result, awkward_dir):
-    estimated = by_key(awkward_result(plan), "table_name", "stage")
+    estimated = by_key(awkward_result, "table_name", "stage")
     exact = by_key(run_sql(awkward_dir, monitoring_sql.SORTED_LAGS), "table_name", "stage")
     assert estimated.keys() == exact.keys()
     for stage, row in estimated.items():
@@ -71,7 +71,7 @@ def test_percentiles_are_observed_lags_near_their_rank(plan, awkward_result, awk
 
 @pytest.mark.parametrize("plan", [monitoring.approx_hot_keys], ids=name_of)
 def test_hot_keys_are_found_and_cold_ones_are_not(plan, awkward_result, awkward_dir):
-    reported = by_key(awkward_result(plan), "table_name", "row_key")
+    reported = by_key(awkward_result, "table_name", "row_key")
     exact = by_key(run_sql(awkward_dir, monitoring_sql.EVENTS_PER_KEY), "table_name", "row_key")
     assert {key for key, row in exact.items() if row["n_events"] >= 0.01 * row["table_events"]} <= reported.keys()
     for key, row in reported.items():
@@ -83,10 +83,22 @@ def test_hot_keys_are_found_and_cold_ones_are_not(plan, awkward_result, awkward_
 
 @pytest.mark.parametrize("plan", [upkeep.sample_key_histories], ids=name_of)
 def test_sample_holds_whole_histories_of_a_tenth_of_the_rows(plan, awkward_result, awkward_dir):
-    sample, log = awkward_result(plan), run_sql(awkward_dir, upkeep_sql.HISTORY_LENGTHS)
+    sample, log = awkward_result, run_sql(awkward_dir, upkeep_sql.HISTORY_LENGTHS)
     chosen, keys = (by_key(rows, "table_name", "row_key").keys() for rows in (sample, log))
     expected = [row for row in log.to_pylist() if (row["table_name"], row["row_key"]) in chosen]
     assert_same_rows(sample.to_pylist(), expected, log.column_names)
     for table in {table for table, _ in keys}:
         n_chosen, n_keys = (sum(name == table for name, _ in some) for some in (chosen, keys))
         assert abs(n_chosen - n_keys / 10) <= 1.5 * n_keys**0.5 + 1
+
+
+@pytest.mark.parametrize("plan", [capture.capture_to_log], ids=name_of)
+def test_captured_events_have_fresh_ids_and_whole_images(plan, awkward_result, awkward_dir):
+    events, log = awkward_result.to_pylist(), pq.read_table(f"{awkward_dir}/cdc_events.parquet").to_pydict()
+    first_id = max(log["id"]) + 1
+    assert sorted(event["id"] for event in events) == list(range(first_id, first_id + len(events)))
+    event_ids = {event["event_id"] for event in events if len(event["event_id"]) == 36}
+    assert len(event_ids - set(log["event_id"])) == len(events)
+    for event in events:
+        columns = pq.read_schema(f"{awkward_dir}/source_{event['table_name']}.parquet").names
+        assert list(json.loads(event["after_data"])) == sorted(columns)
