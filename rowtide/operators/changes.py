@@ -52,7 +52,7 @@ def classify_against(events: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def suppress_noop_changes(log: DataFrame, ignored_fields: Sequence[str] = ("updated_at",)) -> DataFrame:
-    """The log ids of the events left without repeated deletes and those that change only ``ignored_fields``.
+    """Pick the events worth sending: no repeated deletes, and none that change only ``ignored_fields``.
 
     ``n_suppressed`` counts the dropped events that directly follow each kept one. Images are parsed
     once and compared by their SHA-256, so they are not shuffled.

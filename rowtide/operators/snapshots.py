@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,12 @@ from rowtide.operators.state import events_of, latest_versions
 from rowtide.sources.table import SourceTable
 
 
+def _key_of(table: SourceTable) -> Column:
+    if not table.keys:
+        raise ValueError(f"the rows of table {table.name!r} cannot be matched without a primary key")
+    return row_key(table.keys).alias("row_key")
+
+
 def diff_snapshots(old: DataFrame, new: DataFrame, table: SourceTable, now: Instant) -> DataFrame:
     """The events, dated ``now``, that turn ``old`` into ``new``, including deletes, which polling misses.
 
@@ -24,7 +30,7 @@ def diff_snapshots(old: DataFrame, new: DataFrame, table: SourceTable, now: Inst
     compared = sorted(set(old.columns) & set(new.columns) - set(table.keys))
 
     def keyed(rows: DataFrame, side: str) -> DataFrame:
-        packed = rows.select(row_key(table.keys).alias("row_key"), struct_of(rows.columns).alias(side))
+        packed = rows.select(_key_of(table), struct_of(rows.columns).alias(side))
         return packed.dropDuplicates(["row_key"])
 
     before, after = F.col("old"), F.col("new")
@@ -56,9 +62,7 @@ def reconcile_with_log(
     supersedes the row's logged events, whose last is ``last_id``, but no change still to be polled.
     """
     fields = StructType([rows.schema[name] for name in compared])
-    source = rows.select(
-        row_key(table.keys).alias("row_key"), struct_of(compared).alias("actual"), struct_of(rows.columns).alias("row")
-    )
+    source = rows.select(_key_of(table), struct_of(compared).alias("actual"), struct_of(rows.columns).alias("row"))
     logged = latest_versions(events_of(log, table.name), fields).select(
         "row_key",
         F.col("id").alias("last_id"),
@@ -88,7 +92,7 @@ def reconcile_with_log(
 
 def restore_export(export: DataFrame, table: SourceTable, columns: Sequence[str]) -> DataFrame:
     """A table export as the starting point of :func:`merge_changes`. Repeated rows count once."""
-    rows = export.select(row_key(table.keys).alias("row_key"), *map(exact_column, columns))
+    rows = export.select(_key_of(table), *map(exact_column, columns))
     return rows.dropDuplicates(["row_key"]).withColumn("outcome", F.lit("kept"))
 
 

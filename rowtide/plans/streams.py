@@ -16,7 +16,6 @@ from rowtide.jobs.poller import Poller
 from rowtide.jobs.relay import Relay
 from rowtide.jobs.views import AggregateView
 from rowtide.model import IMAGE_COLUMNS, ROW
-from rowtide.operators.envelope import from_messages
 from rowtide.operators.outbox import acknowledged_marks
 from rowtide.operators.state import events_of
 from rowtide.plans.drills import FailingOnce, feed_past_outages, restarting
@@ -105,9 +104,9 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
         query.awaitTermination()
 
     received = (sink.read().withColumn("sink", F.lit(name)) for name, sink in sinks.items())
-    events = from_messages(reduce(DataFrame.unionByName, received), "value")
-    copies = events.groupBy("sink", "event_id", "event.table_name", "event.operation")
-    return copies.agg(F.count("*").alias("n_copies"))
+    copies = reduce(DataFrame.unionByName, received).groupBy("sink", F.col("position").alias("id")).count()
+    events = copies.join(log.stored(), "id")
+    return events.select("sink", "event_id", "table_name", "operation", F.col("count").alias("n_copies"))
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

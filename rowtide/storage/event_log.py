@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.instants import Instant
 from rowtide.model import LOG_SCHEMA
 from rowtide.operators.outbox import append_events, mark_published
+from rowtide.scaling.reduce import latest
 from rowtide.storage.folders import folder_name
-from rowtide.storage.tables import BatchTable, KeyedTable
+from rowtide.storage.tables import BATCH, BatchTable
 
 # A poll has no order of arrival, so its events are numbered by the time of the change.
 CAPTURE_ORDER = ("source_timestamp", "event_id")
@@ -20,15 +21,19 @@ class Marks:
     """Which log rows one sink has received, and when. Marking a row again replaces its time."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, "id bigint, event_id string, published_at timestamp", ["id"])
+        self._journal = BatchTable(spark, path, "id bigint, event_id string, published_at timestamp")
 
     def add(self, marks: DataFrame) -> None:
         """Store marks ``(id, event_id, published_at)``, all or none."""
-        self._table.upsert(marks)
+        self._journal.append(marks)
 
     def read(self) -> DataFrame:
         """One row per marked log row."""
-        return self._table.read()
+        return latest(self._journal.batches(self._journal.numbers()), ["id"], [BATCH]).drop(BATCH)
+
+    def unmarked(self, log: DataFrame, least_id: Column | int) -> DataFrame:
+        """The rows of ``log`` without a mark. None has an id below ``least_id``, so older marks are not read."""
+        return log.join(self._journal.read().where(F.col("id") >= least_id), "id", "left_anti")
 
 
 class EventLog:

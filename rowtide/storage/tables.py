@@ -48,12 +48,13 @@ class BatchTable:
     def append(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as one batch and return it as stored.
 
-        If batch ``number`` is there already it stays as it is, which makes a retry harmless.
+        If ``number`` is the last batch stored, that stays as it is, which makes a retry harmless.
         """
-        stored = self.numbers()
-        if number is None:
-            number = max(stored, default=-1) + 1
-        if number not in stored:
+        unused = self.next_number()
+        number = unused if number is None else number
+        if number < unused - 1:
+            raise ValueError(f"{self.path} is already past batch {number}; was its stream's checkpoint lost?")
+        if number >= unused:
             draft = f"{self.path}/_draft-{uuid4().hex}"
             write_files(conform(rows, self.schema), draft, partition_by)
             folders.publish(self.spark, draft, self._folder(number))
@@ -91,7 +92,7 @@ class BatchTable:
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` as the next version of the table at ``path`` and return it as stored."""
+    """Store ``rows`` as the next batch of the table at ``path``, keeping earlier ones, and return it as stored."""
     return BatchTable(rows.sparkSession, path, rows.schema).append(rows, partition_by=partition_by)
 
 
@@ -99,11 +100,12 @@ class KeyedTable:
     """A table with one row per key, to which each batch writes only the rows that it changes.
 
     Reading takes each key from the last batch that names it. So that this does not get slower for
-    ever, the whole table is saved as a snapshot after every ``snapshot_every`` batches.
+    ever, the whole table is saved as a snapshot after every ``snapshot_every`` batches. Pass None
+    for a table whose rows are seldom replaced, where a snapshot would cost much and save little.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], snapshot_every: int = 25
+        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], snapshot_every: int | None = 25
     ):
         self.schema = as_struct(schema).toNullable()
         self.keys = list(keys)
@@ -112,20 +114,16 @@ class KeyedTable:
         self._snapshots = BatchTable(spark, f"{path}/snapshots", stored)
         self._snapshot_every = snapshot_every
 
-    def next_number(self) -> int:
-        """The number that follows the last complete batch."""
-        return self._changes.next_number()
-
     def upsert(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store at most one row per key as a batch, and return the batch as stored.
 
         A row with a true ``REMOVED`` column takes its key out of the table.
         """
-        number = self.next_number() if number is None else number
+        number = self._changes.next_number() if number is None else number
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         batch = self._changes.append(rows, number)
-        if len(self._parts(before=number + 1)[1]) >= self._snapshot_every:
+        if self._snapshot_every and len(self._parts(before=number + 1)[1]) >= self._snapshot_every:
             self._snapshots.append(self.read(before=number + 1).withColumn(REMOVED, F.lit(False)), number)
         return batch
 

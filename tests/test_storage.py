@@ -31,6 +31,13 @@ def test_a_repeated_batch_is_stored_once(spark, tmp_path):
     assert table.read(before=4).isEmpty()
 
 
+def test_a_stream_that_starts_again_from_zero_is_refused_and_not_skipped(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(1), number=4)
+    with pytest.raises(ValueError, match="already past batch 0"):
+        table.append(spark.range(1), number=0)
+
+
 def test_rows_without_a_declared_column_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         BatchTable(spark, str(tmp_path), "id bigint, label string").append(spark.range(1))

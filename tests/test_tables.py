@@ -17,6 +17,7 @@ from rowtide.operators.polling import to_events
 from rowtide.operators.relations import ForeignKey
 from rowtide.plans.schemas import ACCOUNT_MASKING, PAYMENT_MIGRATIONS
 from rowtide.plans.shop import LAST_WEEK_START, Shop
+from rowtide.sources.table import SourceTable
 from tests.builders import ITEM_SCHEMA, ITEMS, clock, event, items, log_of, minute
 from tests.comparing import rows_of
 
@@ -56,6 +57,11 @@ def test_applying_a_snapshot_diff_to_the_old_table_gives_the_new_one(spark):
     assert rows_of(state.materialize(log, ITEM_SCHEMA), "fields.*") == rows_of(new)
 
 
+def test_snapshots_without_a_primary_key_are_refused(spark):
+    with pytest.raises(ValueError, match="without a primary key"):
+        snapshots.diff_snapshots(items(spark), items(spark), SourceTable("counts"), clock())
+
+
 def test_repairs_bring_the_log_into_line_even_if_the_source_clock_ran_ahead(spark):
     rows = items(spark, (1, "edited", minute(1)), (2, "missed", None))
     log = log_of(spark, event(1, 1, 99, after={"label": "stale"}), event(2, 3, 1, after={"label": "deleted"}))
