@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.jobs.archive import LogArchive, verify_restored
 from rowtide.model import ROW
 from rowtide.operators import outbox, sketches
-from rowtide.plans.shop import LAST_WEEK_START, Shop
+from rowtide.plans.shop import CAPTURE_END, LAST_WEEK_START, MAIN_SINK, Shop, clock
+from rowtide.service import Service, ServiceConfig
+from rowtide.sinks.folder import FolderSink
 from rowtide.storage.tables import save_table
 from rowtide.storage.workspace import new_folder
 
@@ -16,6 +18,16 @@ def compact_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("id", "event_id", "table_name", "operation", "kept_because")
 
 
+def roll_over_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the service to a new state folder, dropping what the main sink acknowledged and later events superseded."""
+    shop, folder = Shop(spark, data_dir), new_folder(spark, "roll-over")
+    config = ServiceConfig("postgres", {}, f"{folder}/old", {MAIN_SINK: FolderSink(spark, f"{folder}/topic")})
+    service = Service(spark, config, shop.log(), shop.offsets(), clock)
+    service.log.marks(MAIN_SINK).add(outbox.acknowledged_marks(shop.log(), shop.attempts(), MAIN_SINK))
+    log = service.roll_over(f"{folder}/new", horizon=CAPTURE_END)
+    return log.stored().select("id", "event_id", *ROW, "operation", "published", "published_at")
+
+
 def archive_and_restore_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the log as JSON files, restore it, check it against the original, and describe it per day."""
     log, archive = Shop(spark, data_dir).log(), LogArchive(spark, new_folder(spark, "archive"))

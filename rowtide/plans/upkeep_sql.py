@@ -1,6 +1,7 @@
 """The results of the upkeep plans in DuckDB's SQL, without the answers of the Bloom filter."""
 
 from rowtide.plans import sql_parts as sql
+from rowtide.plans.delivery_sql import PUBLISH_MARKS
 
 COMPACTED_LOG = f"""
 SELECT id, event_id, table_name, operation,
@@ -12,6 +13,14 @@ FROM cdc_events LEFT JOIN (
 WHERE kept_because IS NOT NULL
 """
 
+ROLLED_OVER_LOG = f"""
+SELECT id, m.event_id, table_name, row_key, operation, m.published, m.published_at
+FROM cdc_events JOIN ({PUBLISH_MARKS}) m USING (id)
+WHERE source_timestamp > {sql.at("2024-01-29")} OR NOT m.published OR row_key IS NULL OR id IN (
+    SELECT id FROM cdc_events WHERE source_timestamp <= {sql.at("2024-01-29")} QUALIFY {sql.IS_LATEST}
+)
+"""
+
 LOG_BY_DAY = f"""
 SELECT table_name, {sql.utc_day("source_timestamp")} AS source_date, count(*) AS n_events,
     count(*) FILTER (NOT published) AS n_unpublished, count(*) FILTER (after_data IS NULL) AS n_without_after,

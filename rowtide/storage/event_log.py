@@ -92,6 +92,12 @@ class EventLog:
         # Batches already cluster the log by time. This lets Parquet's statistics skip other tables too.
         return self._rows.append(rows.sortWithinPartitions("table_name", "id"))
 
+    def restore(self, rows: DataFrame) -> None:
+        """Fill an unused log with the rows of another, such as an archive, keeping their ids and marks."""
+        if self._inherited is not None or self._rows.numbers():
+            raise ValueError(f"the log at {self.path} is already in use")
+        self._rows.append(rows)
+
     def last_id(self) -> int:
         """The greatest id in the log, or 0 if it is empty. Only the last batch with rows is read."""
         newest_first = chain(map(self._rows.batch, reversed(self._rows.numbers())), [self._inherited])

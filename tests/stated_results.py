@@ -85,6 +85,7 @@ STATED_RESULTS = {
     schemas.field_type_drift: schemas_sql.FIELD_TYPES,
     schemas.detect_column_renames: schemas_sql.RENAME_CANDIDATES,
     upkeep.compact_log: upkeep_sql.COMPACTED_LOG,
+    upkeep.roll_over_state: upkeep_sql.ROLLED_OVER_LOG,
     upkeep.archive_and_restore_log: upkeep_sql.LOG_BY_DAY,
     upkeep.approx_seen_events: upkeep_sql.LOGGED_ARRIVALS,
     monitoring.capture_metrics: monitoring_sql.HOURLY_LAGS,

@@ -3,13 +3,14 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.cli import main, plans
 from rowtide.config import load_config
 from rowtide.functions.instants import SECOND
 from rowtide.jobs.consumer import TopicConsumer
 from rowtide.jobs.relay import Relay
-from rowtide.model import EVENT_COLUMNS, TOPIC_SCHEMA
+from rowtide.model import EVENT_COLUMNS, OFFSET_SCHEMA, TOPIC_SCHEMA
 from rowtide.operators.envelope import from_log_rows, to_log_rows, to_messages
 from rowtide.operators.outbox import replay, to_keyed_messages
 from rowtide.plans.drills import FailingOnce, PlannedOutage
@@ -131,6 +132,24 @@ def test_an_unsupported_connector_is_refused(spark, tmp_path):
         Service(spark, ServiceConfig("teletype", {}, str(tmp_path), {}))
 
 
+def test_a_rolled_over_service_keeps_the_newest_events_the_backlog_and_the_offsets(spark, sink, tmp_path):
+    def service_in(folder, *inherited):
+        return Service(spark, ServiceConfig("files", {}, f"{tmp_path}/{folder}", {"out": sink}), *inherited)
+
+    offsets = frame(spark, OFFSET_SCHEMA, [("files:items", "2024-01-01T00:03:00Z", minute(3))])
+    old = service_in("old", log_of(spark, *(event(n, 1, n) for n in (1, 2, 3))), offsets)
+    old.log.marks("out").add(old.log.stored().where("id <> 2").withColumn("published_at", F.lit(clock())))
+    old.roll_over(f"{tmp_path}/new", horizon=minute(9))
+
+    new = service_in("new")
+    new.deliver()
+    assert rows_of(new.log.stored(), "id", "published_at") == [(2, None), (3, clock())]
+    assert rows_of(sink.read(), "key") == [("e2",)]
+    assert rows_of(new.offsets.read(), "last_offset") == rows_of(offsets, "last_offset")
+    with pytest.raises(ValueError, match="already in use"):
+        old.roll_over(f"{tmp_path}/new", horizon=minute(9))
+
+
 def test_the_running_service_delivers_a_change_after_its_sink_recovers(spark, sink, tmp_path):
     rows = items(spark, (1, "a", minute(1)))
     config = ServiceConfig("files", {ITEMS: lambda: rows}, f"{tmp_path}/state", {"out": FailingOnce(sink, "publish")})
