@@ -96,7 +96,8 @@ FROM cdc_events WHERE table_name = 'payments' AND {sql.json_object("after_data")
 """
 
 SLIDING_METRICS = f"""
-SELECT table_name, {sql.from_micros("(epoch_us(source_timestamp) // 900000000 - back) * 900000000")} AS window_start,
+SELECT table_name, {sql.from_micros("(floor(epoch(source_timestamp) / 900)::BIGINT - back) * 900000000")}
+        AS window_start,
     count(*) AS n_events, count(*) FILTER (operation = 'DELETE') AS n_deletes, max(lag) AS max_lag_us,
     count(*) FILTER (lag > 60000000) AS n_slow, 10 * count(*) FILTER (lag > 60000000) > count(*) AS is_alert
 FROM (SELECT *, {sql.elapsed("source_timestamp", "ingest_timestamp")} AS lag FROM cdc_events), range(4) AS slides(back)

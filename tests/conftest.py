@@ -25,7 +25,8 @@ def spark(tmp_path_factory) -> SparkSession:
         # Far from UTC and off the whole hour, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

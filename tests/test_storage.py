@@ -2,6 +2,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -79,6 +80,19 @@ def test_the_log_keeps_the_first_event_of_each_id_and_continues_its_numbering(sp
     assert rows_of(log.stored(), "id", "created_at") == [(40, minute(1)), (41, clock()), (42, clock())]
 
 
+def test_ids_have_no_gaps_or_repeats_when_every_reading_task_fails_once(spark, tmp_path, tiny_slices):
+    def die_midway(batches):
+        for batch in batches:
+            yield batch.slice(0, 3)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost")
+            yield batch.slice(3)
+
+    events = log_of(spark, *(event(n, n, 0, event_id=f"e{n % 60:02}") for n in range(90)))
+    appended = EventLog(spark, str(tmp_path)).append(events.mapInArrow(die_midway, events.schema), clock())
+    assert rows_of(appended, "id", "event_id") == [(n + 1, f"e{n:02}") for n in range(60)]
+
+
 def test_marking_again_replaces_the_time_and_sinks_do_not_share_marks(spark, tmp_path):
     log = EventLog(spark, str(tmp_path), inherited=log_of(spark, event(1, 1, 0), event(2, 1, 0)))
     for at in (9, 5):
