@@ -65,9 +65,16 @@ def nested_members(value: Column, schema: Schema | None = None) -> Column:
     return value.try_cast(MEMBERS if schema is None else _raw_struct(schema))
 
 
+def without_exponent(value: Column) -> Column:
+    """The value itself, except that a number such as ``1e2``, which Spark keeps as a double, becomes ``100``."""
+    decimal = value.try_cast("decimal(38,18)")
+    is_exact = (F.schema_of_variant(value) == "DOUBLE") & (decimal.cast("double") == value.try_cast("double"))
+    return F.when(is_exact, decimal.cast("variant")).otherwise(value)
+
+
 def canonical(value: Column) -> Column:
     """Compact JSON text with sorted members, so that equal values have equal text."""
-    return F.to_json(value)
+    return F.to_json(without_exponent(value))
 
 
 def as_value(scalar: Column) -> Column:

@@ -1,12 +1,12 @@
 """What each event changed, found by comparing it with the previous event of the same row."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import comma_list, first_match, with_column_once
-from rowtide.functions.strict_json import as_text, canonical, members_of, or_no_members
+from rowtide.functions.strict_json import as_text, canonical, members_of, or_no_members, without_exponent
 from rowtide.model import CHANGE_ORDER, DELETE, INSERT, ROW, UPDATE, UPSERT, has_key, is_delete
 from rowtide.scaling.joins import lookup
 from rowtide.scaling.ordered import OrderedGroups, first_after, max_after, ordered, position, previous_row
@@ -58,7 +58,8 @@ def suppress_noop_changes(log: DataFrame, ignored_fields: Sequence[str] = ("upda
     once and compared by their SHA-256, so they are not shuffled.
     """
     compared = F.map_filter("members", lambda name, _: ~name.isin(*ignored_fields))
-    content = F.when(is_delete(), DELETE).otherwise(F.to_json(compared))
+    normalised = F.transform_values(compared, lambda _, value: without_exponent(value))
+    content = F.when(is_delete(), DELETE).otherwise(F.to_json(normalised))
     digests = stage(
         log.where(has_key())
         .transform(with_column_once, "members", members_of("after_data"))
@@ -84,24 +85,27 @@ def audit_trail(log: DataFrame) -> DataFrame:
     def row_after(operation: str, image: str) -> Column:
         return or_no_members(members_of(F.when(~is_delete(operation), F.col(image))))
 
-    def comparable(side: str) -> Column:
-        return F.coalesce(canonical(F.col(side)[F.col("field_name")]), F.lit("null"))
+    def differ(spell: Callable[[Column], Column]) -> Column:
+        return F.coalesce(spell(old), F.lit("null")) != F.coalesce(spell(new), F.lit("null"))
 
-    def readable(side: str) -> Column:
-        return F.coalesce(as_text(F.col(side)[F.col("field_name")]), F.nullif(comparable(side), F.lit("null")))
+    def readable(value: Column) -> Column:
+        return F.when(~F.is_variant_null(value), F.coalesce(as_text(value), canonical(value)))
 
+    old, new, name = F.col("old"), F.col("new"), F.col("field_name")
     sides = with_previous_event(log).withColumns(
         {"old": row_after("previous.operation", "previous.after_data"), "new": row_after("operation", "after_data")}
     )
-    fields = sides.withColumn("field_name", F.explode(F.array_union(F.map_keys("old"), F.map_keys("new"))))
-    return fields.where(comparable("old") != comparable("new")).select(
+    fields = sides.withColumn("field_name", F.explode(F.array_union(F.map_keys(old), F.map_keys(new))))
+    values = fields.transform(with_column_once, "old", old[name]).transform(with_column_once, "new", new[name])
+    # Most fields are unchanged and spelled alike, which the cheaper first test settles.
+    return values.where(differ(F.to_json) & differ(canonical)).select(
         "id",
         "field_name",
         *ROW,
         "source_timestamp",
         "operation",
-        readable("old").alias("old_value"),
-        readable("new").alias("new_value"),
+        readable(old).alias("old_value"),
+        readable(new).alias("new_value"),
     )
 
 

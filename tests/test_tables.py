@@ -40,8 +40,8 @@ def test_upsert_delete_delete_upsert_is_classified(spark):
 def test_the_audit_trail_compares_values_and_not_their_spelling(spark):
     log = log_of(
         spark,
-        event(1, 1, 0, after='{"n":1,"same":{"a":1.50,"b":"é"},"gone":null}'),
-        event(2, 1, 1, after='{"n":"1","same":{"b":"\\u00e9", "a":1.5},"new":{"z":null,"y":[1]}}'),
+        event(1, 1, 0, after='{"n":1,"same":{"a":1.50,"b":"é"},"big":1.0E7,"gone":null}'),
+        event(2, 1, 1, after='{"n":"1","same":{"b":"\\u00e9", "a":1.5},"big":10000000,"new":{"z":null,"y":[1]}}'),
     )
     trail = changes.audit_trail(log).where("id = 2")
     assert rows_of(trail, "field_name", "old_value", "new_value") == [
@@ -50,6 +50,12 @@ def test_the_audit_trail_compares_values_and_not_their_spelling(spark):
     ]
 
 
+def test_a_change_of_spelling_or_of_the_watermark_is_no_change_but_a_new_null_is(spark):
+    images = ['{"a":100,"b":[1],"updated_at":1}', '{"updated_at":2,"b":[ 1.0],"a":1e2}', '{"a":100,"b":[1],"c":null}']
+    log = log_of(spark, *(event(n, 1, n, after=image) for n, image in enumerate(images)))
+    assert rows_of(changes.suppress_noop_changes(log), "id", "n_suppressed") == [(0, 1), (2, 0)]
+
+
 def test_applying_a_snapshot_diff_to_the_old_table_gives_the_new_one(spark):
     old = items(spark, (1, "same", minute(1)), (2, None, minute(1)), (3, "gone", minute(1)))
     new = items(spark, (1, "same", minute(1)), (2, "", minute(1)), (4, "new", None))
