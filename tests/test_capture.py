@@ -153,6 +153,25 @@ def test_a_database_is_read_in_ranges_and_applies_the_checkpoint_itself(spark, d
     assert rows_of(extract) == [(None, "é ", minute(2.00000005)), (50, "", minute(3))]
 
 
+def test_a_row_that_changes_while_a_database_is_read_is_left_to_the_next_poll(spark, database, poller):
+    def insert(row):
+        items(spark, row).write.jdbc(database.url, "busy", mode="append")
+
+    def scan():
+        return database.scan_table(spark, "busy", split_by="id")
+
+    def scan_while_writing():
+        rows = scan()
+        insert((2, "meanwhile", minute(2)))
+        return rows
+
+    insert((1, "before", minute(1)))
+    poller.capture_tables({ITEMS: scan_while_writing})
+    assert rows_of(poller.offsets.read(), "last_offset") == [("2024-01-01T00:01:00Z",)]
+    poller.capture_tables({ITEMS: scan})
+    assert rows_of(poller.log.stored(), "id", "row_key") == [(1, '{"id":1}'), (2, '{"id":2}')]
+
+
 def test_a_database_table_without_a_watermark_is_refused(spark, database):
     with pytest.raises(ValueError, match="needs a timestamp column"):
         database.scan_table(spark, "undated")
