@@ -101,9 +101,14 @@ def max_after(value: ColumnOrName) -> Fold:
     return Fold(as_column(value), _MAX, ahead=True)
 
 
+def running_sum(value: ColumnOrName) -> Fold:
+    """The sum of a never-null value over the rows up to and including this one."""
+    return Fold(as_column(value), _SUM, includes_self=True)
+
+
 def running_count(condition: ColumnOrName) -> Fold:
     """The number of rows, up to and including this one, for which a never-null condition holds."""
-    return Fold(as_column(condition).cast("bigint"), _SUM, includes_self=True)
+    return running_sum(as_column(condition).cast("bigint"))
 
 
 def position() -> Fold:
