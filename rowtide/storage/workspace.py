@@ -1,9 +1,10 @@
 """Working folders and staged results, inside the cluster's shared ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,12 +44,31 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, fixes the content of a
     source that may change between reads, and tells the optimizer the result's true size.
     """
-    spark = rows.sparkSession
+    return _stage_at(rows, _stage_folder(rows.sparkSession), partition_by)
+
+
+def staged_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame stage its result, and remove the stages that it made on the way."""
+
+    @wraps(compute)
+    def staging(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        path = _stage_folder(rows.sparkSession)
+        with temporary_stages(rows.sparkSession):
+            return _stage_at(compute(rows, *args, **kwargs), path)
+
+    return staging
+
+
+def _stage_folder(spark: SparkSession) -> str:
     path = new_folder(spark, "stage")
     if (stages := _stages_of_block.get()) is not None:
         stages.append(path)
+    return path
+
+
+def _stage_at(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     write_files(rows, path, partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
