@@ -5,30 +5,42 @@
 wrong type reads as null.
 
 An object is handled as its *members*: a ``map<string,variant>``, or a struct of variants where the
-names of interest are known.
+names of interest are known. No value is rounded or refused for its size: what a variant cannot hold
+is kept as text by :mod:`rowtide.functions.verbatim`. So write values with :func:`json_text`, never
+with ``to_json``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowtide.functions import verbatim
 from rowtide.functions.columns import ColumnOrName, Schema, as_column, as_struct, let, quoted
 from rowtide.functions.instants import parse_rfc3339
 
 MEMBERS = "map<string,variant>"
 
+# What `column_type` calls a value that no Spark type holds exactly. Such a value is stored as its JSON text.
+JSON_TEXT = "json"
+
 # How floating-point values that JSON has no number for are spelled in images.
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
 
-def _parse(text: ColumnOrName, as_type: str) -> Column:
+def _parse_within_limits(text: ColumnOrName, as_type: str, unless: Column | None = None) -> Column:
     # Spark's parser stops after the first value and ignores what follows. Parsing [text,seal]
     # proves that the text was exactly one value, because only then is the seal the second element.
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == seal
+    is_usable = is_whole if unless is None else is_whole & ~unless
     # Indexing keeps both uses of `sealed` outside a conditional, so Spark parses the text once.
-    return F.get(F.array(F.try_variant_get(sealed, "$[0]", as_type)), F.when(is_whole, 0))
+    return F.get(F.array(F.try_variant_get(sealed, "$[0]", as_type)), F.when(is_usable, 0))
+
+
+def _parse(text: ColumnOrName, as_type: str, exact_numbers: bool = True) -> Column:
+    ordinary = _parse_within_limits(text, as_type, verbatim.may_have_inexact_number(text) if exact_numbers else None)
+    return F.coalesce(ordinary, F.try_variant_get(verbatim.parse(text), "$", as_type))
 
 
 def members_of(text: ColumnOrName) -> Column:
@@ -42,12 +54,13 @@ def _raw_struct(schema: Schema) -> str:
 
 def named_members_of(text: ColumnOrName, schema: Schema) -> Column:
     """Only those members of a JSON object that ``schema`` names; null if the text is anything else."""
-    return _parse(text, _raw_struct(schema))
+    schema = as_struct(schema)
+    return _parse(text, _raw_struct(schema), any(kind in schema.simpleString() for kind in ("decimal", "variant")))
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is exactly one JSON value. Never null."""
-    return _parse(text, "variant").isNotNull()
+    return _parse_within_limits(text, "variant").isNotNull() | verbatim.is_json(text).isNotNull()
 
 
 def is_json_object(text: ColumnOrName) -> Column:
@@ -65,16 +78,19 @@ def nested_members(value: Column, schema: Schema | None = None) -> Column:
     return value.try_cast(MEMBERS if schema is None else _raw_struct(schema))
 
 
-def without_exponent(value: Column) -> Column:
-    """The value itself, except that a number such as ``1e2``, which Spark keeps as a double, becomes ``100``."""
-    decimal = value.try_cast("decimal(38,18)")
-    is_exact = (F.schema_of_variant(value) == "DOUBLE") & (decimal.cast("double") == value.try_cast("double"))
-    return F.when(is_exact, decimal.cast("variant")).otherwise(value)
+def json_text(value: ColumnOrName) -> Column:
+    """A value, or the members of an object, as compact JSON text."""
+    return verbatim.unwrap(F.to_json(value))
+
+
+def canonical(value: ColumnOrName) -> Column:
+    """Like :func:`json_text`, with sorted members and plain numbers, so that equal values have equal text."""
+    return verbatim.unwrap(F.to_json(value), plain_numbers=True)
 
 
-def canonical(value: Column) -> Column:
-    """Compact JSON text with sorted members, so that equal values have equal text."""
-    return F.to_json(without_exponent(value))
+def with_plain_numbers(text: ColumnOrName) -> Column:
+    """The same JSON value, with a number such as ``1e2`` spelled out so that it can get a numeric type."""
+    return F.when(verbatim.may_have_inexact_number(text), canonical(verbatim.parse(text))).otherwise(as_column(text))
 
 
 def as_value(scalar: Column) -> Column:
@@ -89,6 +105,7 @@ def json_type(value: Column) -> Column:
         F.when(spark_type == "STRING", "string")
         .when(spark_type == "VOID", "null")
         .when(spark_type == "BOOLEAN", "boolean")
+        .when(spark_type.startswith(f"OBJECT<{verbatim.MARK}"), "number")
         .when(spark_type.startswith("OBJECT"), "object")
         .when(spark_type.startswith("ARRAY"), "array")
         .when(spark_type.isNotNull(), "number")
@@ -96,8 +113,15 @@ def json_type(value: Column) -> Column:
 
 
 def column_type(value: Column) -> Column:
-    """The Spark type that holds a value exactly: ``void`` for null, ``variant`` for an array or object."""
-    return F.regexp_replace(F.lower(F.schema_of_variant(value)), r"(?s)\A(object|array).*", "variant")
+    """The type that holds a value exactly: ``void`` for null, ``variant`` if nested, at worst ``JSON_TEXT``."""
+    spark_type = F.lower(F.schema_of_variant(value))
+    if_nested = F.when(F.to_json(value).contains(verbatim.MARK), JSON_TEXT).otherwise("variant")
+    return F.when(spark_type.rlike(r"\A(object|array)"), if_nested).otherwise(spark_type)
+
+
+def stored_as(value: Column, data_type: str) -> Column:
+    """A value in a column of a type that holds it, as :func:`column_type` names them. JSON null becomes null."""
+    return F.when(~F.is_variant_null(value), json_text(value) if data_type == JSON_TEXT else value.cast(data_type))
 
 
 def as_text(value: Column) -> Column:
@@ -110,6 +134,10 @@ def as_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
+def _as_number(value: Column, data_type: T.DataType) -> Column:
+    return F.coalesce(value.try_cast(data_type), verbatim.source_text(value).try_cast(data_type))
+
+
 def as_type(value: Column, data_type: T.DataType) -> Column:
     """Read a JSON value as a Spark type; null if it is not how images spell that type."""
     match data_type:
@@ -120,10 +148,10 @@ def as_type(value: Column, data_type: T.DataType) -> Column:
         case T.BooleanType():
             return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast(data_type))
         case T.DecimalType():
-            return F.when(json_type(value) == "number", value.try_cast(data_type))
+            return F.when(json_type(value) == "number", _as_number(value, data_type))
         case T.FractionalType():
             is_number = (json_type(value) == "number") | as_text(value).isin(*_NON_FINITE)
-            return F.when(is_number, value.try_cast(data_type))
+            return F.when(is_number, _as_number(value, data_type))
         case T.TimestampType():
             return let(as_text(value), parse_rfc3339)
         case T.DateType() | T.TimestampNTZType():

@@ -1,89 +1,97 @@
 """Typed copies of all logged tables, with their columns discovered from the images."""
 
-import re
-from collections.abc import Collection
-from functools import partial, reduce
+from functools import partial
+from itertools import batched
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import exact_column, with_column_once
-from rowtide.functions.strict_json import members_of
+from rowtide.functions.strict_json import JSON_TEXT, column_type, members_of, stored_as, with_plain_numbers
 from rowtide.model import CHANGE_ORDER, ROW, is_delete
-from rowtide.operators.evolution import distinct_field_types
 from rowtide.operators.state import latest_events
 from rowtide.session import concurrently, setting
-from rowtide.storage.folders import folder_name
-from rowtide.storage.tables import BatchTable, save_table
-from rowtide.storage.workspace import stage, temporary_stages
+from rowtide.storage import folders
+from rowtide.storage.tables import save_table
+from rowtide.storage.workspace import stage, temporary_stages, write_files
 
 REPORT_SCHEMA = "table_name string, field_name string, n_rows bigint, n_filled bigint, column_type string"
 
 _MAX_DECIMAL_DIGITS = 38
 _BIGINT_DIGITS = 19
+_TABLES_AT_A_TIME = 16
 
 
-def lossless_type(seen: Collection[str]) -> str:
-    """The narrowest column type that holds values of all the ``seen`` types."""
-    types = set(seen) - {"void"}
-    if len(types) <= 1:
-        return min(types, default="string")
-    numbers = [re.fullmatch(r"decimal\((\d+),(\d+)\)", name) for name in types - {"bigint"}]
-    if not all(numbers):
-        return "variant"
-    scale = max(int(number[2]) for number in numbers)
-    whole_digits = max(_BIGINT_DIGITS, *(int(number[1]) - int(number[2]) for number in numbers))
-    return f"decimal({whole_digits + scale},{scale})" if whole_digits + scale <= _MAX_DECIMAL_DIGITS else "variant"
+def lossless_type(seen: Column) -> Column:
+    """Aggregate: the narrowest column type that holds values of all the ``seen`` types."""
+    seen = F.nullif(seen, F.lit("void"))
+    precision, scale = (F.regexp_extract(seen, r"decimal\((\d+),(\d+)\)", group).try_cast("int") for group in (1, 2))
+    digits = F.greatest(F.max(precision - scale), F.lit(_BIGINT_DIGITS)) + F.max(scale)
+    fit_one_decimal = F.bool_and(seen.rlike("bigint|decimal")) & (digits <= _MAX_DECIMAL_DIGITS)
+    return (
+        F.when(F.min(seen).eqNullSafe(F.max(seen)), F.coalesce(F.min(seen), F.lit("string")))
+        .when(F.bool_or(seen == JSON_TEXT), JSON_TEXT)
+        .when(fit_one_decimal, F.format_string("decimal(%d,%d)", digits, F.max(scale)))
+        .otherwise("variant")
+    )
 
 
 def mirror_tables(log: DataFrame, path: str) -> DataFrame:
     """Write each table's live rows below ``<path>/tables``, and describe every column as written.
 
-    A field that is nested, or that mixes kinds of values, becomes a variant column.
+    A field that is nested, or that mixes kinds of values, becomes a variant column. One with a number
+    that no Spark type holds becomes a string column of JSON text.
     """
-    spark = log.sparkSession
+    spark, report = log.sparkSession, f"{path}/reports/{uuid4().hex}"
+    folders.make(spark, report)
     # Field names that differ only in case are different columns.
     with temporary_stages(spark), setting(spark, "spark.sql.caseSensitive", "true"):
         newest = latest_events(log.select(*ROW, *CHANGE_ORDER, "operation", "after_data")).where(~is_delete())
-        live = with_column_once(newest, "members", members_of("after_data")).where(F.col("members").isNotNull())
+        live = (
+            newest.transform(with_column_once, "image", with_plain_numbers("after_data"))
+            .transform(with_column_once, "members", members_of("image"))
+            .where(F.col("members").isNotNull())
+        )
         # Partitioned, so that writing one table reads only its own rows.
         rows = stage(live.select("table_name", "members", _partition(F.col("table_name")).alias("part")), ["part"])
-        writes = [
-            partial(_write_table, rows, table, types, f"{path}/tables/{folder_name(table)}")
-            for table, types in _discover_columns(rows).items()
-        ]
-        report = BatchTable(spark, f"{path}/report", REPORT_SCHEMA)
-        return report.append(reduce(DataFrame.unionByName, concurrently(spark, writes), report.read().limit(0)))
+        for schemas in batched(_schemas(rows).toLocalIterator(), _TABLES_AT_A_TIME):
+            writes = [partial(_write_table, rows, table, dict(types), path, report) for table, types in schemas]
+            concurrently(spark, writes)
+    return spark.read.schema(REPORT_SCHEMA).option("recursiveFileLookup", True).parquet(report)
 
 
 def _partition(table_name: Column) -> Column:
     return F.xxhash64(table_name)
 
 
-def _discover_columns(rows: DataFrame) -> dict[str, dict[str, str]]:
-    seen: dict[str, dict[str, set[str]]] = {}
-    for table, field, data_type in distinct_field_types(rows):
-        seen.setdefault(table, {}).setdefault(field, set()).add(data_type)
-    return {table: {field: lossless_type(types) for field, types in fields.items()} for table, fields in seen.items()}
-
-
-def _write_table(rows: DataFrame, table: str, types: dict[str, str], path: str) -> DataFrame:
-    """Write one table and return the lines of the report on it."""
+def _schemas(rows: DataFrame) -> DataFrame:
+    """Per table, its field names in order, each with its type."""
+    return (
+        rows.select("table_name", F.explode("members").alias("field_name", "value"))
+        .withColumn("value", column_type(F.col("value")))
+        .distinct()
+        .groupBy("table_name", "field_name")
+        .agg(lossless_type(F.col("value")).alias("data_type"))
+        .groupBy("table_name")
+        .agg(F.sort_array(F.collect_list(F.struct("field_name", "data_type"))))
+    )
 
-    def typed(field: str) -> Column:
-        value = F.col("members")[field]
-        return F.when(~F.is_variant_null(value), value.cast(types[field])).alias(field)
 
+def _write_table(rows: DataFrame, table: str, types: dict[str, str], path: str, report: str) -> None:
+    """Write one table, and then its lines of the report."""
     own = rows.where((F.col("part") == _partition(F.lit(table))) & (F.col("table_name") == table))
-    written = save_table(own.select(*map(typed, types)), path)
+    columns = [stored_as(F.col("members")[field], data_type).alias(field) for field, data_type in types.items()]
+    written = save_table(own.select(*columns), f"{path}/tables/{folders.folder_name(table)}")
     lines = [
         F.struct(
             F.lit(table).alias("table_name"),
             F.lit(name).alias("field_name"),
             F.count("*").alias("n_rows"),
             F.count(exact_column(name)).alias("n_filled"),
-            F.lit(column_type).alias("column_type"),
+            F.lit(data_type).alias("column_type"),
         )
-        for name, column_type in written.dtypes
+        for name, data_type in written.dtypes
     ]
-    return written.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    described = written.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    write_files(described, f"{report}/{folders.folder_name(table)}")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import comma_list, first_match, with_column_once
-from rowtide.functions.strict_json import as_text, canonical, members_of, or_no_members, without_exponent
+from rowtide.functions.strict_json import as_text, canonical, members_of, or_no_members
 from rowtide.model import CHANGE_ORDER, DELETE, INSERT, ROW, UPDATE, UPSERT, has_key, is_delete
 from rowtide.scaling.joins import lookup
 from rowtide.scaling.ordered import OrderedGroups, first_after, max_after, ordered, position, previous_row
@@ -58,8 +58,7 @@ def suppress_noop_changes(log: DataFrame, ignored_fields: Sequence[str] = ("upda
     once and compared by their SHA-256, so they are not shuffled.
     """
     compared = F.map_filter("members", lambda name, _: ~name.isin(*ignored_fields))
-    normalised = F.transform_values(compared, lambda _, value: without_exponent(value))
-    content = F.when(is_delete(), DELETE).otherwise(F.to_json(normalised))
+    content = F.when(is_delete(), DELETE).otherwise(canonical(compared))
     digests = stage(
         log.where(has_key())
         .transform(with_column_once, "members", members_of("after_data"))
@@ -76,6 +75,11 @@ def suppress_noop_changes(log: DataFrame, ignored_fields: Sequence[str] = ("upda
     return judged.where(is_kept).select("id", *ROW, "operation", n_suppressed.alias("n_suppressed"))
 
 
+def _paired(old: str, new: str) -> Column:
+    """Two objects' members side by side, by name. Looking each name up in a map would take quadratic time."""
+    return F.map_zip_with(old, new, lambda _, ours, theirs: F.struct(ours.alias("old"), theirs.alias("new")))
+
+
 def audit_trail(log: DataFrame) -> DataFrame:
     """One row per event and top-level field that it changed, with the old and the new value as text.
 
@@ -91,12 +95,11 @@ def audit_trail(log: DataFrame) -> DataFrame:
     def readable(value: Column) -> Column:
         return F.when(~F.is_variant_null(value), F.coalesce(as_text(value), canonical(value)))
 
-    old, new, name = F.col("old"), F.col("new"), F.col("field_name")
+    old, new = F.col("value.old"), F.col("value.new")
     sides = with_previous_event(log).withColumns(
         {"old": row_after("previous.operation", "previous.after_data"), "new": row_after("operation", "after_data")}
     )
-    fields = sides.withColumn("field_name", F.explode(F.array_union(F.map_keys(old), F.map_keys(new))))
-    values = fields.transform(with_column_once, "old", old[name]).transform(with_column_once, "new", new[name])
+    values = sides.select("*", F.explode(_paired("old", "new")).alias("field_name", "value"))
     # Most fields are unchanged and spelled alike, which the cheaper first test settles.
     return values.where(differ(F.to_json) & differ(canonical)).select(
         "id",
@@ -115,8 +118,9 @@ def check_image_chain(log: DataFrame) -> DataFrame:
     Before images are compared only on the fields that the previous after image has too, so a
     change of schema is no finding.
     """
-    claimed, actual = F.col("claimed"), F.col("actual")
-    disagreeing = F.filter(F.map_keys(claimed), lambda name: canonical(claimed[name]) != canonical(actual[name]))
+    disagreeing = F.map_keys(
+        F.map_filter(_paired("claimed", "actual"), lambda _, pair: canonical(pair["old"]) != canonical(pair["new"]))
+    )
     compared = (
         with_previous_event(log)
         .where(F.col("previous").isNotNull())

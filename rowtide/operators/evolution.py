@@ -1,19 +1,15 @@
 """Schema changes, as they show in the images: column sets, value types and renames."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import with_column_once
-from rowtide.functions.strict_json import canonical, column_type, json_type, members_of
+from rowtide.functions.strict_json import canonical, json_type, members_of
 from rowtide.model import CHANGE_ORDER
 from rowtide.operators.changes import with_previous_event
 from rowtide.scaling.ordered import annotate, position, previous_row
 from rowtide.storage.workspace import stage
 
-MAX_DISCOVERED_COLUMNS = 200_000
-
 
 def _with_column_names(log: DataFrame) -> DataFrame:
     return with_column_once(log, "column_names", F.sort_array(F.map_keys(members_of("after_data"))))
@@ -68,17 +64,6 @@ def field_types(log: DataFrame) -> DataFrame:
     return types.withColumn("is_mixed", n_types > 1)
 
 
-def distinct_field_types(
-    rows: DataFrame, type_of: Callable[[Column], Column] = column_type
-) -> list[tuple[str, str, str]]:
-    """Each table, field and Spark type that occurs among ``members``, sorted, to build schemas from."""
-    fields = rows.select("table_name", F.explode("members").alias("field_name", "value"))
-    found = fields.withColumn("value", type_of(F.col("value"))).distinct().take(MAX_DISCOVERED_COLUMNS + 1)
-    if len(found) > MAX_DISCOVERED_COLUMNS:
-        raise ValueError(f"the images have over {MAX_DISCOVERED_COLUMNS} distinct fields; their names look like data")
-    return sorted(map(tuple, found))
-
-
 def detect_renames(log: DataFrame, min_percent: int = 90) -> DataFrame:
     """For each column that vanished from a row as another appeared, how often the value carried over.
 
@@ -89,7 +74,7 @@ def detect_renames(log: DataFrame, min_percent: int = 90) -> DataFrame:
     has_same_names = F.json_object_keys("previous.after_data") == F.json_object_keys("after_data")
     vanished = (
         with_previous_event(log)
-        .where(~has_same_names)
+        .where(F.col("previous.after_data").isNotNull() & ~has_same_names.eqNullSafe(True))
         .withColumns({"old": members_of("previous.after_data"), "new": members_of("after_data")})
         .withColumn("old_name", F.explode(F.array_except(F.map_keys(old), F.map_keys(new))))
         .withColumn("appeared", F.array_except(F.map_keys(new), F.map_keys(old)))

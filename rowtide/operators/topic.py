@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import Schema, first_match, let, quoted, with_column_once
 from rowtide.functions.instants import Instant
-from rowtide.functions.strict_json import as_integer, nested_members, typed_fields, with_fields
+from rowtide.functions.strict_json import as_integer, json_text, nested_members, typed_fields, with_fields
 from rowtide.model import CHANGE_ORDER, OPERATIONS, ROW, TOPIC_SCHEMA, has_key, is_delete
 from rowtide.operators.envelope import from_messages
 from rowtide.scaling.ordered import annotate, min_after, previous_row
@@ -42,7 +42,7 @@ def sort_out_messages(messages: DataFrame, accepted_before: DataFrame) -> DataFr
     """
 
     def image(member: str) -> Column:
-        return let(F.to_json(F.col("event")[member]), lambda text: F.when(text.startswith("{"), text))
+        return let(json_text(F.col("event")[member]), lambda text: F.when(text.startswith("{"), text))
 
     is_readable = F.col("fault").isNull()
     event = (

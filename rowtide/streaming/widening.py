@@ -11,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from rowtide.functions.columns import Schema, as_struct, exact_column, let, with_column_once
-from rowtide.functions.strict_json import column_type, members_of
-from rowtide.operators.evolution import distinct_field_types
+from rowtide.functions.strict_json import JSON_TEXT, column_type, members_of, stored_as
 from rowtide.storage.tables import BATCH, BatchTable
 from rowtide.storage.workspace import stage
 from rowtide.streaming.runner import for_each_batch
@@ -25,11 +24,17 @@ class TypedField(NamedTuple):
     data_type: str
     column_name: str
 
+    @property
+    def field(self) -> StructField:
+        """The column as part of a schema."""
+        spark_type = "string" if self.data_type == JSON_TEXT else self.data_type
+        return StructField(self.column_name, DataType.fromDDL(spark_type))
+
     def value_from(self, members: Column) -> Column:
         """The field's value if it has this type, and else null."""
 
         def if_fitting(value: Column) -> Column:
-            return F.when(_stored_type(value) == self.data_type, value.try_cast(self.data_type))
+            return F.when(_stored_type(value) == self.data_type, stored_as(value, self.data_type))
 
         return let(members[self.field_name], if_fitting).alias(self.column_name)
 
@@ -49,10 +54,11 @@ class WideningTable:
     def __init__(self, spark: SparkSession, path: str, table: str):
         self._spark, self._path, self._table = spark, path, table
         self._changes = BatchTable(spark, f"{path}/schema", "field_name string, data_type string, column_name string")
+        self._added_in: dict[int, list[TypedField]] = {}
 
     def start(self, log: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of log rows."""
-        events = log.where(F.col("table_name") == self._table).select("id", "table_name", "after_data")
+        events = log.where(F.col("table_name") == self._table).select("id", "after_data")
         return for_each_batch(events, self.advance, f"{self._path}/checkpoint", every)
 
     def schema_changes(self) -> DataFrame:
@@ -78,7 +84,9 @@ class WideningTable:
         parsed = with_column_once(events, "members", members_of("after_data"))
         images = stage(parsed.where(members.isNotNull()).drop("after_data"))
         known = self._columns(before=number)
-        added = _name_new_columns(known, distinct_field_types(images, _stored_type))
+        fields = images.select(F.explode(members).alias("name", "value"))
+        found = fields.select("name", _stored_type(F.col("value"))).distinct()
+        added = _name_new_columns(known, sorted(found.collect()))
         if added:
             record = pa.Table.from_pylist([column._asdict() for column in added])
             self._changes.append(self._spark.createDataFrame(record), number)
@@ -86,21 +94,25 @@ class WideningTable:
         self._rows(known + added).append(images.select(F.col("id").alias("log_id"), *values), number)
 
     def _columns(self, before: int | None = None) -> list[TypedField]:
-        changes = self._changes.batches(self._changes.numbers(before)).collect()
-        return [TypedField(*change[:-1]) for change in sorted(changes, key=lambda change: (change[BATCH], change))]
+        """The table's columns. Each schema change is fetched only once."""
+        numbers = self._changes.numbers(before)
+        if unread := [number for number in numbers if number not in self._added_in]:
+            for *column, number in sorted(self._changes.batches(unread).collect()):
+                self._added_in.setdefault(number, []).append(TypedField(*column))
+        return [column for number in numbers for column in self._added_in[number]]
 
     def _rows(self, columns: list[TypedField]) -> BatchTable:
-        fields = (StructField(column.column_name, DataType.fromDDL(column.data_type)) for column in columns)
+        fields = (column.field for column in columns)
         return BatchTable(self._spark, f"{self._path}/rows", StructType([StructField("log_id", LongType()), *fields]))
 
 
-def _name_new_columns(known: list[TypedField], found: list[tuple[str, str, str]]) -> list[TypedField]:
+def _name_new_columns(known: list[TypedField], found: list[tuple[str, str]]) -> list[TypedField]:
     """A column for each field and type that has none. It takes the field's name unless that is in use."""
     covered = {(column.field_name, column.data_type) for column in known}
     # Spark ignores case in column names by default.
     taken = {"", "log_id", BATCH, *(column.column_name.lower() for column in known)}
     added = []
-    for _, field, data_type in found:
+    for field, data_type in found:
         if data_type != "void" and (field, data_type) not in covered:
             names = chain([field], (f"{field}_{suffix}" for suffix in count(2)))
             name = next(name for name in names if name.lower() not in taken)

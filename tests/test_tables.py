@@ -18,7 +18,7 @@ from rowtide.operators.relations import ForeignKey
 from rowtide.plans.schemas import ACCOUNT_MASKING, PAYMENT_MIGRATIONS
 from rowtide.plans.shop import LAST_WEEK_START, Shop
 from rowtide.sources.table import SourceTable
-from tests.builders import ITEM_SCHEMA, ITEMS, clock, event, items, log_of, minute
+from tests.builders import ITEM_SCHEMA, ITEMS, clock, event, frame, items, log_of, minute
 from tests.comparing import rows_of
 
 
@@ -139,10 +139,11 @@ def test_a_change_of_a_parent_reaches_all_its_children_in_a_join_view(spark, tmp
         ({"bigint", "decimal(30,30)"}, "variant"),
         ({"bigint", "double"}, "variant"),
         ({"bigint", "string"}, "variant"),
+        ({"bigint", "json"}, "json"),
     ],
 )
-def test_a_mirrored_column_gets_a_type_that_loses_no_value(seen, chosen):
-    assert lossless_type(seen) == chosen
+def test_a_mirrored_column_gets_a_type_that_loses_no_value(spark, seen, chosen):
+    assert rows_of(frame(spark, "seen string", zip(seen)).agg(lossless_type(F.col("seen")))) == [(chosen,)]
 
 
 def test_a_mirror_keeps_names_and_values(spark, tmp_path):
