@@ -6,6 +6,8 @@ block, and shuffles carry the results between blocks.
 """
 
 from collections.abc import Sequence
+from itertools import count, groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,25 +16,36 @@ from pyspark.sql import functions as F
 from rowtide.scaling.joins import lookup
 from rowtide.scaling.reduce import latest
 from rowtide.scaling.slices import SLICE, as_one_slice, slice_groups
-from rowtide.storage.workspace import stage
+from rowtide.storage.workspace import stage, staged_result
 
+# From how many vertices of other blocks a vertex remembers its distance.
+_MAX_ENTRIES = 8
+_PIECE_SCHEMA = "vertex bigint, reached bigint, entry bigint, steps bigint"
 
+
+@staged_result
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow acyclic links ``(vertex, next, length)`` until ``next`` is null.
 
     Returns ``(vertex, last, length)``: the vertex at which each chain ends, and the sum of the
-    lengths from the vertex itself to that one. Each pass doubles the distance covered.
+    lengths from the vertex itself to that one. Each pass doubles the distance covered, and writes
+    only the chains that were still unfinished.
     """
     chains = stage(links.select("vertex", "next", F.col("vertex").alias("last"), F.col("length").cast("bigint")))
+    finished = chains.where(F.col("next").isNull())
     while not (unfinished := chains.where(F.col("next").isNotNull())).isEmpty():
-        onward = chains.select(F.col("vertex").alias("next"), F.struct("next", "last", "length").alias("onward"))
+        onward = unfinished.union(finished).select(
+            F.col("vertex").alias("next"), F.struct("next", "last", "length").alias("onward")
+        )
         jumped = lookup(unfinished, onward, ["next"], spread_by="vertex").select(
             "vertex", "onward.next", "onward.last", (F.col("length") + F.col("onward.length")).alias("length")
         )
-        chains = stage(jumped.unionByName(chains.where(F.col("next").isNull())))
-    return chains.drop("next")
+        chains = stage(jumped)
+        finished = finished.union(chains.where(F.col("next").isNull()))
+    return finished.drop("next")
 
 
+@staged_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each vertex of the edges ``(source, target)`` with some vertex of its ``component``.
 
@@ -87,36 +100,62 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     """The number of edges, as ``length``, on the longest path into each target ``vertex``.
 
     Every edge ``(source, target)`` must lead from a lower to a higher vertex. In each pass, every
-    block finds the best path into its vertices, given the lengths known for the vertices of other
-    blocks. These pieces are then chained across all blocks at once, by pointer jumping, so the long
-    path through a hot row is not walked block by block. This is policy iteration: lengths only
-    rise, and they are exact once no edge could lengthen a path.
+    block finds how far its vertices are from the few most promising *entries*: vertices of other
+    blocks. The entries with these distances are a smaller graph, which is solved in the same way. So
+    where blocks have narrow borders, as between busy rows, the work is logarithmic in the blocks.
+    Where they have not, each vertex follows only its best entry, by pointer jumping. Either way lengths
+    only rise, and they are exact once no edge could lengthen a path.
     """
+    return _heaviest_paths(edges.select("source", "target", F.lit(1).cast("bigint").alias("steps")))
+
+
+@staged_result
+def _heaviest_paths(edges: DataFrame) -> DataFrame:
+    """:func:`longest_paths` for edges that each count as so many ``steps``."""
+    max_entries = _MAX_ENTRIES
 
     def extend_paths(block: pd.DataFrame) -> pd.DataFrame:
-        # Per vertex: the best length, the vertex from which that path enters the block, and the steps since.
-        best: dict[int, tuple[int, int, int]] = {}
         block = block.sort_values(["target", "source"])
-        for source, target, known in zip(*(block[name].tolist() for name in ("source", "target", "known"))):
-            path = best.get(source)
-            length, entry, steps = path if path and path[0] >= known else (known, source, 0)
-            if target not in best or length + 1 >= best[target][0]:
-                best[target] = (length + 1, entry, steps + 1)
+        sources, targets = block["source"].tolist(), block["target"].tolist()
+        known = dict(zip(sources, block["known"].tolist()))
+        # All vertices that no edge leads to are at length 0, so one stands for the others.
+        root = next((source for source, length in known.items() if not length), None)
+        distances: dict[int, dict[int, int]] = {}
+        for target, arrivals in groupby(zip(targets, sources, block["steps"].tolist()), key=itemgetter(0)):
+            found: dict[int, int] = {}
+            for _, source, steps in arrivals:
+                routes = distances.get(source, {})
+                # A source is an entry itself if its edges may begin in the block before, or a better path is known.
+                best = max((known[at] + far for at, far in routes.items()), default=-1)
+                if source == targets[0] or known[source] > best:
+                    routes = {**routes, source if known[source] else root: 0}
+                for entry, far in routes.items():
+                    found[entry] = max(found.get(entry, 0), far + steps)
+            distances[target] = dict(sorted(found.items(), key=lambda route: -known[route[0]] - route[1])[:max_entries])
         return pd.DataFrame(
-            [(vertex, *path) for vertex, path in best.items()], columns=["vertex", "reached", "entry", "steps"]
+            [(vertex, known[at] + far, at, far) for vertex, routes in distances.items() for at, far in routes.items()],
+            columns=["vertex", "reached", "entry", "steps"],
         )
 
-    blocks = _in_blocks(stage(edges), ["target", "source"])
-    informed = blocks.withColumn("known", F.lit(0))
-    while True:
-        pieces = informed.groupBy(SLICE).applyInPandas(
-            extend_paths, "vertex bigint, reached bigint, entry bigint, steps bigint"
-        )
-        lengths = _chain_pieces(stage(latest(pieces, ["vertex"], ["reached", "entry"])))
+    edges = stage(edges)
+    blocks, n_edges = _in_blocks(edges, ["target", "source"]), edges.count()
+    lengths = edges.groupBy(F.col("target").alias("vertex")).agg(F.max("steps").alias("length"))
+    for n_passes in count():
         informed = lookup(blocks, lengths.toDF("source", "known"), ["source"], spread_by="target").fillna({"known": 0})
-        longest_before = informed.groupBy(F.col("target").alias("vertex")).agg(F.max("known").alias("known"))
-        if longest_before.join(lengths, "vertex").where(F.col("known") >= F.col("length")).isEmpty():
+        offer = F.max(F.col("known") + F.col("steps"))
+        offers = informed.groupBy(F.col("target").alias("vertex")).agg(offer.alias("offer"))
+        if n_passes and offers.join(lengths, "vertex").where(F.col("offer") > F.col("length")).isEmpty():
             return lengths
+        pieces = stage(informed.groupBy(SLICE).applyInPandas(extend_paths, _PIECE_SCHEMA))
+        entries = pieces.select(F.col("entry").alias("vertex")).distinct()
+        between_entries = stage(pieces.join(entries, "vertex", "left_semi"))
+        if 0 < 2 * between_entries.count() <= n_edges:
+            solved = _heaviest_paths(between_entries.select("entry", "vertex", "steps").toDF(*edges.columns))
+            entered = lookup(pieces, solved.toDF("entry", "before"), ["entry"], spread_by="vertex")
+            length = F.max(F.zeroifnull("before") + F.col("steps"))
+            lengths = stage(entered.groupBy("vertex").agg(length.alias("length")))
+        else:
+            lengths = _chain_pieces(stage(latest(pieces, ["vertex"], ["reached", "entry"])))
 
 
 def _chain_pieces(pieces: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rowtide.scaling import graphs
 from rowtide.scaling import ordered as folds
 from rowtide.scaling.graphs import connected_components, follow_chains, longest_paths
 from rowtide.scaling.joins import lookup
-from rowtide.scaling.slices import SLICE, slice_groups
+from rowtide.scaling.slices import MIN_SLICE_ROWS, SLICE, slice_groups
 from tests.builders import frame
-from tests.comparing import rows_of
+from tests.comparing import physical_plan, rows_of
 
 EDGES = "source bigint, target bigint"
 
@@ -85,6 +86,18 @@ def test_a_longest_path_may_cross_every_block_and_take_every_detour(spark, tiny_
     assert rows_of(longest_paths(frame(spark, EDGES, edges))) == [(n, n) for n in range(1, 901)]
 
 
+def test_a_head_start_reaches_all_blocks_of_two_busy_chains_in_one_pass(spark, monkeypatch):
+    # The odd chain starts ten steps ahead of the even one, and also depends on it at every step.
+    edges = [(n, n + 1) for n in range(-10, -1)] + [(-1, 1)] + [(n, n + 2) for n in range(4000)]
+    edges += [(n, n + 1) for n in range(0, 4000, 2)]
+    session, written, stage = spark.newSession(), [], graphs.stage
+    session.conf.set(MIN_SLICE_ROWS, "200")
+    monkeypatch.setattr(graphs, "stage", lambda rows: written.append(rows) or stage(rows))
+    lengths = dict(rows_of(longest_paths(frame(session, EDGES, edges))))
+    assert [lengths[n] for n in range(1, 4002)] == [n // 2 + 10 * (n % 2) for n in range(1, 4002)]
+    assert sum(rows.sparkSession is session and "Pandas" in physical_plan(rows) for rows in written) <= 3
+
+
 def test_graphs_may_be_empty(spark):
     edges = frame(spark, EDGES, [])
     assert connected_components(edges).isEmpty() and longest_paths(edges).isEmpty()
