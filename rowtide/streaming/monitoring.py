@@ -58,11 +58,12 @@ class AckWatch:
     """Reports each event that ``sink`` did not acknowledge ``within`` some time of its being stored.
 
     Spark's stream-stream join drops rows behind the watermark and never reports the last events of
-    a finite input. Here an event waits until the journal of attempts has moved past its deadline,
-    however the two streams interleave. ``disorder`` is how far the journal may run out of time order.
+    a finite input. Here events wait until :meth:`close`, so the order of the two streams cannot matter.
+    A caller who knows that the journal of attempts runs out of time order by at most ``disorder`` gets
+    each timeout as soon as the journal has moved that far past its deadline.
     """
 
-    def __init__(self, spark: SparkSession, path: str, sink: str, within: timedelta, disorder: timedelta = timedelta()):
+    def __init__(self, spark: SparkSession, path: str, sink: str, within: timedelta, disorder: timedelta | None = None):
         self._sink, self._within, self._disorder = sink, within, disorder
         event = "event_id string, row_key string, created_at timestamp"
         attempt = "attempt_id bigint, attempted_at timestamp, succeeded boolean"
@@ -85,9 +86,9 @@ class AckWatch:
     def advance(self, rows: DataFrame, number: int) -> None:
         """Apply one batch of events and attempts."""
         batch = self._received.append(rows, number)
-        events = self._waiting.newest(before=number).unionByName(
-            batch.where(F.col("created_at").isNotNull()).select(*self._waiting.schema.names)
-        )
+        if self._disorder is None:
+            return
+        events = self._undecided(before=number)
         reached = shifted(_fetch_instant(batch, F.max("attempted_at")), -self._disorder)
         is_due = (self._deadline() < reached).eqNullSafe(True)
         self._timeouts.append(self._missed(events.where(is_due)), number)
@@ -95,10 +96,15 @@ class AckWatch:
 
     def close(self) -> None:
         """Decide on the events that still wait, once both inputs have ended for good."""
-        number = self._waiting.next_number()
-        events = self._waiting.newest()
-        self._timeouts.append(self._missed(events), number)
-        self._waiting.append(events.limit(0), number)
+        number = self._received.next_number()
+        self._timeouts.append(self._missed(self._undecided(before=number)), number)
+
+    def _undecided(self, before: int) -> DataFrame:
+        """The events that waited after the last decision before a batch, and all received since."""
+        decided = max(self._waiting.numbers(before), default=-1)
+        since = self._received.batches([number for number in self._received.numbers() if number > decided])
+        events = since.where(F.col("created_at").isNotNull()).select(*self._waiting.schema.names)
+        return self._waiting.newest(before).unionByName(events)
 
     def _deadline(self) -> Column:
         return shifted("created_at", self._within)

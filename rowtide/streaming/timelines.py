@@ -6,6 +6,7 @@ among the stored events around it, and only the results that it changes are writ
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from rowtide.model import CHANGE_ORDER, ROW, has_key, is_delete
 from rowtide.operators.changes import classify_by_previous, surrounding_events, with_previous_event
 from rowtide.scaling.ordered import annotate, next_row
 from rowtide.scaling.reduce import latest
+from rowtide.session import concurrently
 from rowtide.storage.tables import REMOVED, BatchTable, KeyedTable
 from rowtide.storage.workspace import stage
 from rowtide.streaming.runner import for_each_batch
@@ -23,26 +25,44 @@ _EVENT_SCHEMA = """
     id bigint, event_id string, table_name string, row_key string, source_timestamp timestamp,
     operation string, after_data string
 """
+_KEY_BUCKETS = 16
 
 
 class _TimelineJob(ABC):
-    """Keeps every keyed event, and hands :meth:`_update` each batch together with its neighbours."""
+    """Keeps every keyed event, and hands :meth:`_update` each batch together with its neighbours.
+
+    The neighbour of an event that comes in order is its row's newest one, which is kept apart. Older
+    history is read only for rows with a late event, and only from the partitions of those rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._events = BatchTable(spark, f"{path}/events", _EVENT_SCHEMA)
+        self._events = BatchTable(spark, f"{path}/events", f"{_EVENT_SCHEMA}, key_bucket bigint")
+        self._newest = KeyedTable(spark, f"{path}/newest", _EVENT_SCHEMA, ROW, snapshot_every=5)
         self._checkpoint = f"{path}/checkpoint"
 
     def start(self, log: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of log rows."""
-        events = log.where(has_key()).select(*self._events.schema.names)
+        events = log.where(has_key()).select(*self._newest.schema.names)
         return for_each_batch(events, self.advance, self._checkpoint, every)
 
     def advance(self, events: DataFrame, number: int) -> None:
         """Apply one batch."""
-        batch = self._events.append(events, number)
-        around = surrounding_events(self._events.read(before=number), batch)
+        bucket = F.pmod(F.xxhash64(*ROW), F.lit(_KEY_BUCKETS))
+        batch = self._events.append(events.withColumn("key_bucket", bucket), number, ["key_bucket"]).drop("key_bucket")
+        starts = batch.groupBy(*ROW).agg(F.min("source_timestamp").alias("start"))
+        newest = stage(self._newest.read(number, matching=starts.select(*ROW)).join(starts, list(ROW)))
+
+        is_late = F.col("start") <= F.col("source_timestamp")
+        around = newest.where(~is_late).drop("start")
+        if buckets := [row[0] for row in newest.where(is_late).select(bucket).distinct().collect()]:
+            late = newest.where(is_late).select(*ROW)
+            history = self._events.read(before=number).where(F.col("key_bucket").isin(buckets)).drop("key_bucket")
+            around = around.unionByName(surrounding_events(stage(history.join(late, list(ROW), "left_semi")), batch))
+
         both = batch.withColumn("is_new", F.lit(True)).unionByName(around.withColumn("is_new", F.lit(False)))
-        self._update(both, number)
+        advanced = latest(batch.unionByName(newest.drop("start")), ROW, CHANGE_ORDER)
+        writes = [partial(self._update, both, number), partial(self._newest.upsert, advanced, number)]
+        concurrently(batch.sparkSession, writes)
 
     @abstractmethod
     def _update(self, events: DataFrame, number: int) -> None:

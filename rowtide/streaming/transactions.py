@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowtide.functions.instants import micros_between
 from rowtide.model import RECORD_SCHEMA
 from rowtide.operators.transactions import COMMIT, ROLLBACK, ROW_CHANGES, is_record
-from rowtide.storage.tables import BatchTable, KeyedTable
+from rowtide.storage.tables import REMOVED, BatchTable, KeyedTable
 from rowtide.streaming.runner import for_each_batch
 
 _SUMMARY_SCHEMA = """
@@ -29,7 +29,7 @@ class TransactionAssembler:
     def __init__(self, spark: SparkSession, path: str):
         self._records = BatchTable(spark, f"{path}/records", RECORD_SCHEMA)
         self._summaries = KeyedTable(spark, f"{path}/transactions", _SUMMARY_SCHEMA, ["txid"])
-        self._released = BatchTable(spark, f"{path}/released", f"{RECORD_SCHEMA}, commit_lsn bigint")
+        self._released = KeyedTable(spark, f"{path}/released", f"{RECORD_SCHEMA}, commit_lsn bigint", ["lsn"], None)
         self._checkpoint = f"{path}/checkpoint"
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
@@ -42,25 +42,28 @@ class TransactionAssembler:
         new = self._records.append(records.dropDuplicates(["lsn"]).join(seen, "lsn", "left_anti"), number)
         touched = self._summaries.upsert(self._summarise(new, number), number)
 
-        committed = touched.where(F.col("commit_lsn").isNotNull() & ~F.col("is_rolled_back"))
-        just_committed = committed.where(F.col("committed_in") == number)
-        held = _from_lsn(self._records.read(before=number), just_committed, "first_lsn")
-        changes = held.join(just_committed, "txid").unionByName(new.join(committed, "txid"))
-        self._released.append(changes.where(is_record(*ROW_CHANGES)).sortWithinPartitions("commit_lsn", "lsn"), number)
+        is_rolled_back, committed_in = F.col("is_rolled_back"), F.col("committed_in")
+        committed = touched.where(committed_in.isNotNull() & ~is_rolled_back)
+        # Held changes go out with their commit. A rollback logged in a later batch takes them back.
+        deciding = touched.where(F.when(is_rolled_back, committed_in < number).otherwise(committed_in == number))
+        held = _from_lsn(self._records.read(before=number), deciding, "first_lsn")
+        changes = held.join(deciding, "txid").unionByName(new.join(committed, "txid")).where(is_record(*ROW_CHANGES))
+        in_order = changes.sortWithinPartitions("commit_lsn", "lsn")
+        self._released.upsert(in_order.withColumn(REMOVED, is_rolled_back), number)
 
     def released(self) -> DataFrame:
-        """The changes of committed transactions. A rollback logged after a commit withdraws them."""
-        return self._released.read().join(self._summaries.read().where("is_rolled_back"), "txid", "left_anti")
+        """The written output: the changes of committed transactions, less those that were withdrawn."""
+        return self._released.read()
 
     def read(self) -> DataFrame:
         """One row per transaction: its ``outcome``, its extent, and how many of its changes are released."""
         is_rolled_back, is_open = F.col("is_rolled_back"), F.col("commit_lsn").isNull()
-        summaries = self._summaries.read().join(self._released.read().groupBy("txid").count(), "txid", "left")
+        summaries = self._summaries.read().join(self.released().groupBy("txid").count(), "txid", "left")
         return summaries.select(
             "txid",
             F.when(is_rolled_back, "rolled_back").when(is_open, "open").otherwise("committed").alias("outcome"),
             "n_changes",
-            F.coalesce(F.when(~is_rolled_back, F.col("count")), F.lit(0)).alias("n_released"),
+            F.coalesce("count", F.lit(0)).alias("n_released"),
             "first_lsn",
             "last_lsn",
             micros_between("started_at", "ended_at").alias("duration_us"),

@@ -1,11 +1,13 @@
 """Late events, repeated batches and awkward batch boundaries, given to the streaming jobs batch by batch."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from rowtide.functions.instants import MINUTE
 from rowtide.model import ATTEMPT_SCHEMA, TOPIC_SCHEMA
 from rowtide.operators.envelope import to_messages
 from rowtide.sources.chunks import ChunkedFeed
+from rowtide.storage.tables import REMOVED
 from rowtide.streaming.debounce import Bursts
 from rowtide.streaming.monitoring import AckWatch
 from rowtide.streaming.replication import TopicReplica
@@ -56,6 +58,15 @@ def test_late_events_split_and_withdraw_versions(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("kind", [ClassifiedChanges, RowHistory])
+def test_events_that_come_in_order_read_no_history(spark, tmp_path, monkeypatch, kind):
+    job = kind(spark, str(tmp_path))
+    monkeypatch.setattr(job._events, "batches", lambda numbers: pytest.fail(f"batches {numbers} were read"))
+    for number in range(3):
+        job.advance(log_of(spark, event(2 * number, 1, number), event(2 * number + 1, 2, number)), number)
+    assert job.read().count() == 6
+
+
 def test_a_late_event_joins_two_bursts_that_it_just_reaches(spark, tmp_path):
     job = Bursts(spark, str(tmp_path), 5 * MINUTE)
     on_time = log_of(spark, event(1, 1, 0), event(2, 1, 10), event(3, 1, 15.001))
@@ -76,6 +87,13 @@ def test_changes_are_held_until_their_commit_and_released_once(spark, tmp_path):
     assert rows_of(restarted.read(), "txid", "outcome") == [(7, "committed"), (8, "rolled_back"), (9, "open")]
 
 
+def test_a_rollback_after_the_commit_is_written_to_the_output_as_a_withdrawal(spark, tmp_path):
+    job = TransactionAssembler(spark, str(tmp_path))
+    advance_with_a_repeat(job, records_of(spark, (1, 7, "I"), (2, 7, "C")), records_of(spark, (3, 7, "R")))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/released/changes"), "lsn", REMOVED) == [(1, False), (1, True)]
+    assert rows_of(job.read(), "outcome", "n_changes", "n_released") == [("rolled_back", 1, 0)]
+
+
 def test_a_retyped_field_gets_a_second_column_and_nothing_is_converted(spark, tmp_path):
     table = WideningTable(spark, str(tmp_path), "items")
     batches = [log_of(spark, event(n, 1, n, after=image)) for n, image in enumerate([{"a": 1}, {"a": "2", "b": True}])]
@@ -103,8 +121,19 @@ def test_a_timeout_is_reported_once_the_attempts_have_passed_its_deadline(spark,
     tries = [("e1", 1, True), ("e2", 0.5, False), ("e2", 1.001, True)]
     rows = [(n, event_id, "search", minute(at), succeeded, None) for n, (event_id, at, succeeded) in enumerate(tries)]
     attempts = frame(spark, ATTEMPT_SCHEMA, rows)
-    watch = AckWatch(spark, str(tmp_path), "search", within=MINUTE)
+    watch = AckWatch(spark, str(tmp_path), "search", within=MINUTE, disorder=0 * MINUTE)
     backfill(watch.start, ChunkedFeed(log, "id", n_chunks=1), ChunkedFeed(attempts, "attempt_id", n_chunks=1))
     assert rows_of(watch.read(), "event_id", "n_failures") == [("e2", 1)]
     watch.close()
     assert rows_of(watch.read(), "event_id", "n_failures") == [("e2", 1), ("e3", 0)]
+
+
+@pytest.mark.parametrize("order", ["attempt_id", "-attempt_id", "hash(attempt_id)"])
+def test_timeouts_do_not_depend_on_the_order_in_which_attempts_arrive(spark, tmp_path, order):
+    log = log_of(spark, *(event(n, n, 0, created_at=minute(10 * n)) for n in range(12)))
+    attempts = frame(spark, ATTEMPT_SCHEMA, [(n, f"e{n}", "search", minute(10 * n), n != 5, None) for n in range(12)])
+    watch = AckWatch(spark, str(tmp_path), "search", within=MINUTE)
+    backfill(watch.start, ChunkedFeed(log, "id", n_chunks=1), ChunkedFeed(attempts, F.expr(order), n_chunks=2))
+    for _ in range(2):
+        watch.close()
+    assert rows_of(watch.read(), "event_id", "n_failures") == [("e5", 1)]
