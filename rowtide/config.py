@@ -2,19 +2,23 @@
 
 import os
 import tomllib
-from functools import partial
+from collections.abc import Sequence
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from rowtide.service import ServiceConfig
+from rowtide.operators import rewriting
+from rowtide.service import Route, ServiceConfig
 from rowtide.sinks import Sink
 from rowtide.sinks.folder import FolderSink
 from rowtide.sinks.kafka import KafkaSink
-from rowtide.sources.database import Database
+from rowtide.sources.database import Database, DatabaseReader
 from rowtide.sources.table import Origin, Reader, SourceTable
 
+_STEPS = {"drop": rewriting.Drop, "keep": rewriting.Keep, "assign": rewriting.Assign, "rename": rewriting.Rename}
+_CONVERSIONS = {"sha256": rewriting.hashed_text, "cents": rewriting.decimal_text_as_cents}
+
 
 def load_config(spark: SparkSession, path: str) -> ServiceConfig:
     """Read a configuration file. An unknown setting is an error, so that a typo does not go unnoticed."""
@@ -22,7 +26,7 @@ def load_config(spark: SparkSession, path: str) -> ServiceConfig:
     origin = Origin(**settings.pop("origin", {}))
     database = _database(**settings.pop("database")) if "database" in settings else None
     tables = dict(_table(spark, origin, database, name, **entry) for name, entry in settings.pop("tables").items())
-    sinks = {name: _sink(spark, **entry) for name, entry in settings.pop("sinks").items()}
+    sinks = {name: _route(spark, **entry) for name, entry in settings.pop("sinks").items()}
     return ServiceConfig(tables=tables, sinks=sinks, **settings)
 
 
@@ -45,7 +49,18 @@ def _table(
         return table, lambda: spark.read.parquet(path)
     if database is None:
         raise ValueError(f"table {name!r} needs a path, or the file needs a [database] section")
-    return table, partial(database.scan_table, spark, name, table.watermark, **parallelism)
+    return table, DatabaseReader(spark, database, table, **parallelism)
+
+
+def _route(spark: SparkSession, steps: Sequence[dict[str, Any]] = (), **entry: Any) -> Route:
+    destination = {key: entry.pop(key) for key in ("path", "brokers", "options") if key in entry}
+    return Route(_sink(spark, **destination), steps=[_step(**step) for step in steps], **entry)
+
+
+def _step(step: str, **arguments: Any) -> rewriting.Step:
+    if "convert" in arguments:
+        arguments["convert"] = _CONVERSIONS[arguments["convert"]]
+    return _STEPS[step](**arguments)
 
 
 def _sink(

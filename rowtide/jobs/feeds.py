@@ -14,7 +14,7 @@ from rowtide.session import concurrently
 from rowtide.sources.table import Origin
 from rowtide.storage.event_log import EventLog
 from rowtide.storage.offset_store import OffsetStore
-from rowtide.storage.tables import BatchTable, save_table
+from rowtide.storage.tables import report_once
 from rowtide.storage.workspace import stage, temporary_stages
 
 
@@ -45,11 +45,8 @@ def capture_transaction_log(records: DataFrame, origin: Origin, state_dir: str,
     def store_events() -> DataFrame:
         return log.append(stage(transactions.committed_events(records, origin, now)), now, transactions.COMMIT_ORDER)
 
-    def report_truncations() -> DataFrame:
-        truncations = transactions.committed_truncations(records)
-        reported = BatchTable(spark, f"{state_dir}/truncations", truncations.schema)
-        return reported.append(truncations.join(reported.read(), "lsn", "left_anti"))
-
+    truncations = transactions.committed_truncations(records)
+    report_truncations = partial(report_once, truncations, f"{state_dir}/truncations", ["lsn"])
     with temporary_stages(spark):
         appended, _ = concurrently(spark, [store_events, report_truncations])
     offsets.save(_as_offset(transactions.resume_position(records), connector_id), now)
@@ -70,7 +67,8 @@ def capture_change_table(
         changes = stage(triggers.pair_halves(_past_offset(rows, table.position, offsets, connector_id), table))
         events = triggers.paired_events(changes, table, now)
         append = partial(log.append, events, now, order=(table.position, "row_key", "operation"))
-        quarantine = partial(save_table, triggers.faulty_rows(changes), f"{state_dir}/quarantine")
+        faulty = triggers.faulty_rows(changes)
+        quarantine = partial(report_once, faulty, f"{state_dir}/quarantine", [table.position, table.code])
         appended, _ = concurrently(spark, [append, quarantine])
         offsets.save(_as_offset(changes.agg(F.max(table.position)), connector_id), now)
     return appended

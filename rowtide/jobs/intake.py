@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from rowtide.functions.instants import Clock, wall_clock
 from rowtide.model import ENVELOPE_SCHEMA
 from rowtide.operators import validation
-from rowtide.operators.envelope import to_log_rows
+from rowtide.operators.envelope import from_log_rows, to_log_rows
 from rowtide.session import concurrently
 from rowtide.storage.event_log import EventLog
-from rowtide.storage.tables import REMOVED, KeyedTable, save_table
+from rowtide.storage.tables import REMOVED, KeyedTable, report_once
 from rowtide.storage.workspace import stage, temporary_stages
 
 ARRIVAL_ORDER = ("arrival_no",)
@@ -26,12 +26,20 @@ def store_events(envelopes: DataFrame, log: EventLog, rejects_path: str, clock:
     with temporary_stages(log.spark):
         checked = stage(to_log_rows(envelopes).withColumn("violation", validation.constraint_violation()))
         is_rejected = F.col("violation").isNotNull()
-        report = partial(save_table, checked.where(is_rejected), rejects_path)
+        report = partial(report_once, checked.where(is_rejected), rejects_path, ARRIVAL_ORDER)
         append = partial(log.append, checked.where(~is_rejected), clock(), ARRIVAL_ORDER, content_ids=False)
         _, appended = concurrently(log.spark, [report, append])
     return appended
 
 
+def hand_over(rows: DataFrame, log: EventLog, clock: Clock = wall_clock) -> DataFrame:
+    """Append the rows of another log in their order, and return the new rows.
+
+    They have been stored once already, so they are not checked again and none is left behind.
+    """
+    return log.append(to_log_rows(from_log_rows(rows)), clock(), ARRIVAL_ORDER, content_ids=False)
+
+
 class Intake:
     """Stores the envelopes that consumers can apply, and keeps the others as dead letters until repaired."""
 
@@ -54,7 +62,8 @@ class Intake:
     def redrive(self, repair: Callable[[DataFrame], DataFrame] = validation.tidy_operation) -> DataFrame:
         """Repair the dead letters, store those that now pass, and return each with its ``outcome``.
 
-        Letters leave the dead-letter table only after their events are in the log.
+        Letters leave the dead-letter table only after their events are in the log. The report is a
+        stage: call this inside :func:`temporary_stages` to have it removed after use.
         """
         judged = stage(validation.redrive(repair(self.dead_letters()), self.log.stored()))
         self._append(judged.where(F.col("outcome") == validation.RESUBMITTED))

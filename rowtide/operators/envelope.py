@@ -113,8 +113,8 @@ def message_value() -> Column:
     return F.concat_ws(",", F.regexp_replace(head, r"\}\z", ""), *images, F.substr(tail, F.lit(2)))
 
 
-def to_messages(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """One message per log row, keyed by its event id and positioned by its log id."""
+def to_messages(log: DataFrame, topic: str = DEFAULT_TOPIC, carrying: Sequence[str] = ()) -> DataFrame:
+    """One message per log row, keyed by its event id and positioned by its log id, ``carrying`` further columns."""
     return log.select(
         F.lit(topic).alias("topic"),
         F.col("event_id").alias("key"),
@@ -122,6 +122,7 @@ def to_messages(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
         "event_id",
         F.lit(None).cast("int").alias("partition"),
         F.col("id").alias("position"),
+        *carrying,
     )
 
 

@@ -24,7 +24,8 @@ def unseen_events(log: DataFrame, events: DataFrame, order: Sequence[str]) -> Da
 
 def append_events(log: DataFrame, events: DataFrame, last_id: int, order: Sequence[str], now: Instant) -> DataFrame:
     """The log rows to add for ``events``: one per new event id, numbered on from ``last_id`` in ``order``."""
-    return sequence_events(ordered(unseen_events(log, events, order), [], order, keys_like=events), last_id, now)
+    in_order = ordered(unseen_events(log, events, order), [], order, keys_like=events)
+    return sequence_events(in_order.computed_once(), last_id, now)
 
 
 def sequence_events(events: OrderedGroups, last_id: int, now: Instant) -> DataFrame:
@@ -67,8 +68,8 @@ def mark_published(log: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
-def to_keyed_messages(log: DataFrame, topic: str, n_partitions: int) -> DataFrame:
-    """Messages for a compacted topic: keyed by source row, in change order, with deletes as tombstones.
+def to_keyed_messages(log: DataFrame, topic: str, n_partitions: int, tombstones: bool = True) -> DataFrame:
+    """Messages keyed by source row, in change order. A compacted topic needs deletes as ``tombstones``.
 
     All changes of a row go to one partition, where ``position`` counts the messages from 1.
     """
@@ -77,7 +78,7 @@ def to_keyed_messages(log: DataFrame, topic: str, n_partitions: int) -> DataFram
     return annotate(routed, ["partition"], CHANGE_ORDER, position=position()).select(
         F.lit(topic).alias("topic"),
         "key",
-        F.when(~is_delete(), message_value()).alias("value"),
+        F.when(~(is_delete() & F.lit(tombstones)), message_value()).alias("value"),
         "event_id",
         "partition",
         "position",

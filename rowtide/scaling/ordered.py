@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import ColumnOrName, as_column
 from rowtide.scaling.slices import SLICE, as_one_slice, slice_groups
+from rowtide.storage.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -135,6 +136,10 @@ class OrderedGroups:
         """Filter rows or add columns between two calls of :meth:`annotate`, without a new shuffle."""
         return replace(self, _rows=step(self._rows))
 
+    def computed_once(self) -> Self:
+        """Stage the rows if they are sliced, since the summaries of the slices would compute them a second time."""
+        return self.then(stage) if self._is_sliced else self
+
     def annotate(self, **folds: Fold) -> Self:
         """Add one column per fold."""
         if not self._is_sliced:

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,9 @@ class KafkaSink:
         partition of the topic, and the topic's partition count sets its parallelism.
         """
         if in_order:
-            messages = messages.repartition("partition")
+            # Hashing could give one task several of the topic's partitions, and leave other tasks idle.
+            n_partitions = (messages.agg(F.max("partition")).first()[0] or 0) + 1
+            messages = messages.repartitionById(n_partitions, "partition")
         return messages.sortWithinPartitions("position").select("topic", "key", "value", "partition")
 
     def publish(self, messages: DataFrame, in_order: bool = False) -> None:

@@ -2,17 +2,26 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import exact_column
-from rowtide.functions.instants import from_clock_face
+from rowtide.functions.instants import Instant, from_clock_face
 
 # A source connector is any function that returns the table's present rows.
 Reader = Callable[[], DataFrame]
 
 
+@runtime_checkable
+class BalancingReader(Protocol):
+    """A reader that divides its work better if it knows which rows a poll will keep."""
+
+    def balanced_after(self, checkpoint: Instant | None) -> DataFrame:
+        """The table's present rows, partitioned evenly as far as those changed after ``checkpoint`` go."""
+
+
 @dataclass(frozen=True)
 class Origin:
     """The system that changes come from, as events name it."""

@@ -1,27 +1,34 @@
 """The durable event log, which is also the outbox, and the marks of what has been published from it."""
 
 from collections.abc import Sequence
-from itertools import chain
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.instants import Instant
+from rowtide.functions.instants import DAY, Instant, micros, whole_periods
 from rowtide.model import LOG_SCHEMA
 from rowtide.operators.outbox import append_events, mark_published
 from rowtide.scaling.reduce import latest
 from rowtide.storage.folders import folder_name
-from rowtide.storage.tables import BATCH, BatchTable
+from rowtide.storage.journal import Journal, Peaks
+from rowtide.storage.tables import BATCH
+from rowtide.storage.workspace import temporary_stages
 
 # A poll has no order of arrival, so its events are numbered by the time of the change.
 CAPTURE_ORDER = ("source_timestamp", "event_id")
 
+# Inside a batch, files are partitioned by a hash of the table's name and by the time of the change.
+_PARTITIONS = ("table_bucket", "source_period")
+_TABLE_BUCKETS = 64
+_PERIOD = 28 * DAY
+
 
 class Marks:
     """Which log rows one sink has received, and when. Marking a row again replaces its time."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._journal = BatchTable(spark, path, "id bigint, event_id string, published_at timestamp")
+        self._journal = Journal(spark, path, "id bigint, event_id string, published_at timestamp", _greatest_id)
 
     def add(self, marks: DataFrame) -> None:
         """Store marks ``(id, event_id, published_at)``, all or none."""
@@ -31,9 +38,16 @@ class Marks:
         """One row per marked log row."""
         return latest(self._journal.batches(self._journal.numbers()), ["id"], [BATCH]).drop(BATCH)
 
-    def unmarked(self, log: DataFrame, least_id: Column | int) -> DataFrame:
-        """The rows of ``log`` without a mark. None has an id below ``least_id``, so older marks are not read."""
-        return log.join(self._journal.read().where(F.col("id") >= least_id), "id", "left_anti")
+    def unmarked(self, log: DataFrame) -> DataFrame:
+        """The rows of ``log`` without a mark. Marks below its least id are not read."""
+        if not self._journal.numbers():
+            return log
+        least_id = log.agg(F.min("id")).first()[0]
+        if least_id is None:
+            return log.limit(0)
+        is_recent = F.col("id") >= least_id
+        marks = self._journal.batches(self._journal.reaching({"id": least_id}))
+        return log.where(is_recent).join(marks.where(is_recent), "id", "left_anti")
 
 
 class EventLog:
@@ -48,25 +62,28 @@ class EventLog:
         self.spark = spark
         self.path = path
         self._inherited = inherited
-        self._rows = BatchTable(spark, f"{path}/events", f"{LOG_SCHEMA}, {position}" if position else LOG_SCHEMA)
+        columns = filter(None, [LOG_SCHEMA, position, *(f"{name} bigint" for name in _PARTITIONS)])
+        self._rows = Journal(spark, f"{path}/events", ", ".join(columns), _greatest_id_and_times)
 
     def create(self) -> None:
         """Make the log's folder, unless it exists."""
         self._rows.create()
 
-    def appended(self) -> DataFrame:
-        """The rows added to this log, without the inherited ones."""
-        return self._rows.read()
+    def n_batches(self) -> int:
+        """How many batches have been added to this log."""
+        return self._rows.next_number()
+
+    def appended(self, batches: range | None = None) -> DataFrame:
+        """The rows added to this log, or in some of its batches, without the inherited ones."""
+        return self._rows.batches(self._rows.numbers() if batches is None else batches).drop(BATCH, *_PARTITIONS)
 
-    def stored(self) -> DataFrame:
-        """All rows as they were stored, without the marks made since."""
-        if self._inherited is None:
-            return self.appended()
-        return self.appended().unionByName(self._inherited, allowMissingColumns=True)
+    def stored(self, batches: range | None = None) -> DataFrame:
+        """The inherited and the :meth:`appended` rows as they were stored, without the marks made since."""
+        return self._with_inherited(self.appended(batches))
 
-    def stream(self) -> DataFrame:
+    def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The rows added to this log, now and in future, as a stream."""
-        return self._rows.stream()
+        return self._rows.stream(max_bytes_per_batch).drop(*_PARTITIONS)
 
     def marks(self, sink: str) -> Marks:
         """The publish marks of one sink."""
@@ -82,24 +99,65 @@ class EventLog:
         """Store the events whose ids are new, all or none, numbered in ``order``. Returns the new log rows.
 
         ``events`` is read several times, so stage it if it is costly or could change. With
-        ``content_ids``, equal ids imply equal change times, and only the part of the log from the
-        batch's earliest change on is searched. Ids from elsewhere are looked up in all of it.
+        ``content_ids``, equal ids imply the same table and change time, and only those parts of the
+        log are searched. Ids from elsewhere are looked up in all of it.
         """
-        searched = self.stored()
-        if content_ids:
-            searched = searched.where(F.col("source_timestamp") >= events.agg(F.min("source_timestamp")).scalar())
-        rows = append_events(searched, events, self.last_id(), order, now)
-        # Batches already cluster the log by time. This lets Parquet's statistics skip other tables too.
-        return self._rows.append(rows.sortWithinPartitions("table_name", "id"))
+        searched = self._overlapping(events) if content_ids else self.stored()
+        with temporary_stages(self.spark):
+            return self._store(append_events(searched, events, self.last_id(), order, now))
 
     def restore(self, rows: DataFrame) -> None:
         """Fill an unused log with the rows of another, such as an archive, keeping their ids and marks."""
-        if self._inherited is not None or self._rows.numbers():
+        if self._inherited is not None or self.n_batches():
             raise ValueError(f"the log at {self.path} is already in use")
-        self._rows.append(rows)
+        self._store(rows)
 
     def last_id(self) -> int:
-        """The greatest id in the log, or 0 if it is empty. Only the last batch with rows is read."""
-        newest_first = chain(map(self._rows.batch, reversed(self._rows.numbers())), [self._inherited])
-        greatest = (rows.agg(F.max("id")).first()[0] for rows in newest_first if rows is not None)
-        return next((found for found in greatest if found is not None), 0)
+        """The greatest id in the log, or 0 if it is empty."""
+        peaks = self._rows.peaks()
+        return peaks["id"] if "id" in peaks else self._last_inherited_id
+
+    @cached_property
+    def _last_inherited_id(self) -> int:
+        return 0 if self._inherited is None else _greatest_id(self._inherited).get("id", 0)
+
+    def _with_inherited(self, rows: DataFrame) -> DataFrame:
+        return rows if self._inherited is None else rows.unionByName(self._inherited, allowMissingColumns=True)
+
+    def _store(self, rows: DataFrame) -> DataFrame:
+        period = whole_periods(F.unix_micros("source_timestamp"), _PERIOD)
+        placed = rows.withColumns({"table_bucket": _table_bucket(), "source_period": period})
+        in_order = placed.sortWithinPartitions(*_PARTITIONS, "table_name", "id")
+        return self._rows.append(in_order, partition_by=_PARTITIONS).drop(*_PARTITIONS)
+
+    def _overlapping(self, events: DataFrame) -> DataFrame:
+        """The log rows in the span of time and the table buckets of ``events``. For a new poll that is no batch."""
+        changed_at = F.unix_micros("source_timestamp")
+        extent = F.min(changed_at), F.max(changed_at), F.bool_or(changed_at.isNull())
+        spans = events.groupBy(_table_bucket()).agg(*extent).collect()
+        if not spans:
+            return self.appended(range(0))
+        buckets, starts, ends, undated = zip(*spans)
+        if any(undated):
+            return self.stored()
+        first, last = min(starts), max(ends)
+        batches = self._rows.reaching({f"time_{bucket}": start for bucket, start in zip(buckets, starts)})
+        in_periods = F.col("source_period").between(first // micros(_PERIOD), last // micros(_PERIOD))
+        recent = self._rows.batches(batches).where(F.col("table_bucket").isin(*buckets) & in_periods)
+        in_span = F.col("source_timestamp").between(*(F.timestamp_micros(F.lit(end)) for end in (first, last)))
+        return self._with_inherited(recent).where(in_span)
+
+
+def _table_bucket() -> Column:
+    return F.pmod(F.xxhash64("table_name"), F.lit(_TABLE_BUCKETS))
+
+
+def _greatest_id(rows: DataFrame) -> Peaks:
+    greatest = rows.agg(F.max("id")).first()[0]
+    return {} if greatest is None else {"id": greatest}
+
+
+def _greatest_id_and_times(rows: DataFrame) -> Peaks:
+    buckets = rows.groupBy("table_bucket").agg(F.max(F.unix_micros("source_timestamp")), F.max("id")).collect()
+    times = {f"time_{bucket}": time for bucket, time, _ in buckets if time is not None}
+    return {"id": max(last_id for *_, last_id in buckets), **times} if buckets else {}

@@ -1,6 +1,7 @@
 """The few folder operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -23,6 +24,26 @@ def make(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names inside a folder; none if it does not exist."""
     file_system, location = locate(spark, path)

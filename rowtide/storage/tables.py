@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from rowtide.functions.columns import Schema, as_struct, conform
+from rowtide.functions.columns import Schema, as_struct, conform, struct_of
 from rowtide.scaling.reduce import latest
 from rowtide.storage import folders
 from rowtide.storage.workspace import write_files
@@ -36,7 +36,7 @@ class BatchTable:
         """Make the table's folder, unless it exists."""
         folders.make(self.spark, self.path)
 
-    def numbers(self, before: int | None = None) -> list[int]:
+    def numbers(self, before: int | None = None) -> Sequence[int]:
         """The numbers of the complete batches, ascending."""
         numbers = folders.numbered(self.spark, self.path, BATCH)
         return [number for number in numbers if before is None or number < before]
@@ -57,7 +57,7 @@ class BatchTable:
         if number >= unused:
             draft = f"{self.path}/_draft-{uuid4().hex}"
             write_files(conform(rows, self.schema), draft, partition_by)
-            folders.publish(self.spark, draft, self._folder(number))
+            self._complete(draft, number)
         return self.batch(number)
 
     def batch(self, number: int) -> DataFrame:
@@ -82,10 +82,16 @@ class BatchTable:
         numbers = self.numbers(before)
         return self.batch(numbers[-1]) if numbers else self.batches([]).drop(BATCH)
 
-    def stream(self) -> DataFrame:
-        """The rows of all present and future batches, as a stream."""
+    def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
+        """The rows of all present and future batches, as a stream. A size limit spreads a backlog over batches."""
         self.create()
-        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        if max_bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        return reader.parquet(self.path)
+
+    def _complete(self, draft: str, number: int) -> None:
+        folders.publish(self.spark, draft, self._folder(number))
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{BATCH}={number}"
@@ -96,6 +102,13 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return BatchTable(rows.sparkSession, path, rows.schema).append(rows, partition_by=partition_by)
 
 
+def report_once(rows: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Add those ``rows`` to the table at ``path`` whose key it lacks, so that a repeated run reports nothing twice."""
+    table = BatchTable(rows.sparkSession, path, rows.schema)
+    reported = table.read().select(struct_of(key).alias("_reported"))
+    table.append(rows.join(reported, struct_of(key) == F.col("_reported"), "left_anti"))
+
+
 class KeyedTable:
     """A table with one row per key, to which each batch writes only the rows that it changes.
 

@@ -1,5 +1,5 @@
 import json
-import time
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.cli import main, plans
 from rowtide.config import load_config
-from rowtide.functions.instants import SECOND
+from rowtide.functions.instants import SECOND, wall_clock
 from rowtide.jobs.consumer import TopicConsumer
 from rowtide.jobs.relay import Relay
 from rowtide.model import EVENT_COLUMNS, OFFSET_SCHEMA, TOPIC_SCHEMA
@@ -75,6 +75,14 @@ def test_delivery_is_at_least_once_across_a_failed_send_and_a_crash_before_marki
     assert rows_of(marks.read()) == [(1, "e1", clock()), (2, "e2", clock())]
 
 
+def test_exactly_the_sent_events_are_marked_even_if_a_filter_follows_the_clock(spark, sink, marks):
+    # One more event comes due every ten milliseconds.
+    start = wall_clock()
+    log = log_of(spark, *(event(n, n, 0, source_timestamp=start + n * SECOND / 100) for n in range(6000)))
+    Relay(sink, marks, filters=["source_timestamp < current_timestamp()"]).deliver(log)
+    assert rows_of(marks.read(), "event_id") == rows_of(sink.read(), "event_id") != []
+
+
 def test_an_empty_outbox_writes_nothing(spark, sink, marks, tmp_path):
     assert not Relay(sink, marks).deliver(log_of(spark, event(1, 1, 0, published=True)))
     assert not any(tmp_path.iterdir())
@@ -150,19 +158,28 @@ def test_a_rolled_over_service_keeps_the_newest_events_the_backlog_and_the_offse
         old.roll_over(f"{tmp_path}/new", horizon=minute(9))
 
 
-def test_the_running_service_delivers_a_change_after_its_sink_recovers(spark, sink, tmp_path):
-    rows = items(spark, (1, "a", minute(1)))
-    config = ServiceConfig("files", {ITEMS: lambda: rows}, f"{tmp_path}/state", {"out": FailingOnce(sink, "publish")})
-    service, queries, deadline = Service(spark, config), [], time.monotonic() + 300
-    try:
-        while service.log.marks("out").read().isEmpty() and time.monotonic() < deadline:
-            queries = service.start(poll_every=600 * SECOND, relay_every=SECOND / 5)
-            time.sleep(0.5)
-    finally:
-        for query in queries:
-            query.stop()
-    [(value,)] = rows_of(sink.read(), "value")
-    assert json.loads(value)["source"]["connector"] == "files"
+def test_rolling_over_leaves_filtered_out_events_unpublished(spark, sink, tmp_path):
+    config = ServiceConfig("files", {}, f"{tmp_path}/old", {"out": sink}, filters=["id = 1"])
+    service = Service(spark, config, log_of(spark, *(event(n, 1, n) for n in (1, 2, 3, 4))))
+    service.deliver()
+    rolled = service.roll_over(f"{tmp_path}/new", horizon=minute(9))
+    assert rows_of(rolled.stored(), "id", "published") == [(2, False), (3, False), (4, False)]
+
+
+def test_the_running_service_drains_its_backlog_and_follows_a_table_past_failures_and_a_restart(spark, sink, tmp_path):
+    rows = [(1, "a", minute(1))]
+    source = FailingOnce(SimpleNamespace(read=lambda: items(spark, *rows)), "read")
+    config = ServiceConfig("files", {ITEMS: source.read}, f"{tmp_path}/state", {"out": FailingOnce(sink, "publish")})
+    inherited = log_of(spark, event(1, 8, 0), event(2, 9, 0, published=True))
+    for n_failures in (1, 0):
+        with Service(spark, config, inherited).start(SECOND / 5, SECOND / 5) as service:
+            service.await_poll()
+            rows[0] = (1, "b", rows[0][2] + SECOND)
+            service.await_delivery()
+        assert [job.n_failures for job in service.jobs.values()] == [n_failures] * 2
+    connectors = [json.loads(value)["source"]["connector"] for _, value in rows_of(sink.read(), "position", "value")]
+    assert connectors == ["postgres", "files", "files", "files"]
+    assert rows_of(service.log.marks("out").read(), "event_id") == rows_of(sink.read(), "event_id")
 
 
 def test_the_command_serves_a_configuration_file(spark, sink, tmp_path):
@@ -176,11 +193,19 @@ def test_the_command_serves_a_configuration_file(spark, sink, tmp_path):
         filters = ["after_data LIKE '%keep%'"]
         tables.items = {{ keys = ["id"], path = "{tmp_path}/items" }}
         sinks.out.path = "{tmp_path}/topic"
+
+        [sinks.masked]
+        path = "{tmp_path}/masked"
+        topic = "public"
+        keyed_partitions = 2
+        steps = [{{ step = "drop", names = ["label", "updated_at"] }}]
         """
     )
     main(["serve", str(config), "--once"])
     [(topic, value)] = rows_of(sink.read(), "topic", "value")
-    assert (topic, json.loads(value)["after"]["id"]) == ("changes", 1)
+    assert (topic, json.loads(value)["after"]["id"], json.loads(value)["after"]["label"]) == ("changes", 1, "keep")
+    [(topic, key, value)] = rows_of(FolderSink(spark, f"{tmp_path}/masked").read(), "topic", "key", "value")
+    assert (topic, key, json.loads(value)["after"]) == ("public", 'items:{"id":1}', {"id": 1})
     assert spark.read.parquet(f"{tmp_path}/state/log/events").count() == 2
     assert rows_of(spark.read.parquet(f"{tmp_path}/state/offsets"), "last_offset") == [("2024-01-01T00:02:00Z",)]
 
@@ -188,7 +213,7 @@ def test_the_command_serves_a_configuration_file(spark, sink, tmp_path):
 def test_the_example_configuration_loads(spark, pytestconfig):
     config = load_config(spark, str(pytestconfig.rootpath / "examples" / "service.toml"))
     assert [table.keys for table in config.tables] == [("id",), ("sku_id", "warehouse_no")]
-    assert [type(sink) for sink in config.sinks.values()] == [KafkaSink, FolderSink]
+    assert [type(route.sink) for route in config.sinks.values()] == [KafkaSink, FolderSink, KafkaSink]
 
 
 def test_the_command_lists_and_runs_plans(spark, shop_dir, tmp_path, capsys):

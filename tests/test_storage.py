@@ -1,3 +1,5 @@
+import re
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -6,12 +8,13 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rowtide.storage import folders, workspace
 from rowtide.storage.event_log import EventLog
 from rowtide.storage.offset_store import OffsetStore
 from rowtide.storage.tables import REMOVED, BatchTable, KeyedTable
 from rowtide.storage.workspace import stage, temporary_stages
 from tests.builders import clock, event, frame, log_of, minute
-from tests.comparing import rows_of
+from tests.comparing import physical_plan, rows_of
 
 
 def test_a_failed_write_leaves_the_previous_version_readable(spark, tmp_path):
@@ -93,6 +96,30 @@ def test_ids_have_no_gaps_or_repeats_when_every_reading_task_fails_once(spark, t
     assert rows_of(appended, "id", "event_id") == [(n + 1, f"e{n:02}") for n in range(60)]
 
 
+def test_a_sliced_append_scans_only_its_partitions_of_the_log_and_those_once(spark, tmp_path, tiny_slices, monkeypatch):
+    log, plans, write = EventLog(spark, str(tmp_path)), [], workspace.write_files
+    log.append(log_of(spark, *(event(n, n, n) for n in range(50))), clock())
+    monkeypatch.setattr(workspace, "write_files", lambda *call: plans.append(physical_plan(call[0])) or write(*call))
+    appended = log.append(log_of(spark, *(event(n, n, n) for n in range(40, 100))), clock())
+    assert rows_of(appended, "id", "event_id") == [(n + 1, f"e{n}") for n in range(50, 100)]
+    [filters] = re.findall(rf"Location: .*{tmp_path.name}.*\n(.*)", "".join(plans))
+    assert re.match("PartitionFilters: .*table_bucket.*source_period", filters)
+
+
+def test_a_long_log_is_neither_listed_nor_read_to_append_to_it(spark, tmp_path, monkeypatch):
+    EventLog(spark, str(tmp_path)).append(log_of(spark, event(1, 1, 0)), clock())
+    for number in range(1, 5000):
+        (tmp_path / f"events/batch_no={number}").mkdir()
+        shutil.copy(tmp_path / "events/batch_no=0/_peaks.json", tmp_path / f"events/batch_no={number}")
+        # Made unreadable on purpose.
+        (tmp_path / f"events/batch_no={number}/part.parquet").write_text("not Parquet")
+    touched, locate = [], folders.locate
+    monkeypatch.setattr(folders, "locate", lambda session, path: touched.append(path) or locate(session, path))
+    appended = EventLog(spark, str(tmp_path)).append(log_of(spark, event(2, 1, 1)), clock())
+    assert rows_of(appended, "id") == [(2,)]
+    assert f"{tmp_path}/events" not in touched and sum(str(tmp_path) in path for path in touched) < 50
+
+
 def test_marking_again_replaces_the_time_and_sinks_do_not_share_marks(spark, tmp_path):
     log = EventLog(spark, str(tmp_path), inherited=log_of(spark, event(1, 1, 0), event(2, 1, 0)))
     for at in (9, 5):
