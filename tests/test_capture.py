@@ -4,21 +4,25 @@ from datetime import datetime
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from rowtide.functions.instants import MINUTE
 from rowtide.jobs.extract import extract_changes
 from rowtide.jobs.feeds import capture_change_table, capture_transaction_log
 from rowtide.jobs.intake import Intake, store_events
 from rowtide.jobs.poller import Poller
+from rowtide.jobs.table_sync import TableSync
 from rowtide.model import OFFSET_SCHEMA
 from rowtide.operators.polling import Cursor, poll_changes, poll_page, to_events
 from rowtide.operators.triggers import ChangeTable
 from rowtide.plans.drills import FailingOnce, PlannedOutage
-from rowtide.sources.database import Database
+from rowtide.sinks.database import DatabaseSink
+from rowtide.sources.database import Database, DatabaseReader
 from rowtide.sources.table import Origin, SourceTable
 from rowtide.storage.event_log import EventLog
 from rowtide.storage.offset_store import OffsetStore
-from tests.builders import ITEMS, clock, envelope, envelopes_of, frame, items, minute, records_of
+from tests.builders import ITEMS, clock, envelope, envelopes_of, event, frame, items, log_of, minute, records_of
 from tests.comparing import physical_plan, rows_of
 
 
@@ -104,22 +108,26 @@ def test_a_transaction_that_commits_after_the_run_is_captured_by_the_next(spark,
     assert rows_of(spark.read.parquet(f"{tmp_path}/truncations"), "table_name", "lsn") == [("items", 5)]
 
 
-def test_unpaired_halves_and_unknown_codes_are_quarantined(spark, tmp_path):
+def test_unpaired_halves_and_unknown_codes_are_quarantined_once(spark, tmp_path, monkeypatch):
     changes = [(1, 3, "old"), (1, 4, "new"), (1, 4, "new"), (2, 3, "alone"), (3, 9, "unknown")]
     schema = "change_id bigint, op_code int, label string, id bigint, updated_at timestamp"
     rows = frame(spark, schema, [(*change, 7, minute(1)) for change in changes])
     events = capture_change_table(rows, ChangeTable(ITEMS), str(tmp_path), clock)
     assert rows_of(events, "before_data", "after_data") == [('{"id":7,"label":"old"}', '{"id":7,"label":"new"}')]
+    with monkeypatch.context() as as_if_the_offset_was_lost:
+        as_if_the_offset_was_lost.setattr(OffsetStore, "position", lambda *_: None)
+        assert capture_change_table(rows, ChangeTable(ITEMS), str(tmp_path), clock).isEmpty()
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert rows_of(quarantine, "label", "fault") == [("alone", "unpaired_half"), ("unknown", "unknown_code")]
     assert OffsetStore(spark, f"{tmp_path}/offsets").position("postgres:items") == 3
 
 
-def test_rejected_envelopes_are_reported_while_the_others_are_stored(spark, tmp_path):
+def test_rejected_envelopes_are_reported_once_while_the_others_are_stored(spark, tmp_path):
     # The overlong id and the cut-off image are made up.
     batch = envelopes_of(spark, envelope(1, "x" * 37), envelope(2, "a", after="{"), envelope(3, "a", after="null"))
     stored = store_events(batch, EventLog(spark, f"{tmp_path}/log"), f"{tmp_path}/rejected", clock)
     assert rows_of(stored, "id", "event_id", "after_data", "schema_version") == [(1, "a", None, 1)]
+    assert store_events(batch, EventLog(spark, f"{tmp_path}/log"), f"{tmp_path}/rejected", clock).isEmpty()
     rejected = rows_of(spark.read.parquet(f"{tmp_path}/rejected"), "arrival_no", "violation")
     assert rejected == [(1, "event_id_too_long"), (2, "malformed_after_data")]
 
@@ -146,19 +154,31 @@ def database(spark):
 
 
 def test_a_database_is_read_in_ranges_and_applies_the_checkpoint_itself(spark, database, tmp_path):
-    changed = poll_changes(database.scan_table(spark, "items", split_by="id", connections=4), ITEMS, Cursor(minute(1)))
+    reader = DatabaseReader(spark, database, ITEMS, split_by="id", connections=4, min_range_rows=1)
+    changed = poll_changes(reader(), ITEMS, Cursor(minute(1)))
     assert "numPartitions=4" in physical_plan(changed)
     assert "*GreaterThan(updated_at" in physical_plan(changed)
     extract = extract_changes(spark, database, ITEMS, minute(1), "id", str(tmp_path))
     assert rows_of(extract) == [(None, "é ", minute(2.00000005)), (50, "", minute(3))]
 
 
+@pytest.mark.parametrize("split_by", ["id", "owner"])
+def test_ranges_share_the_changed_rows_evenly_despite_hot_values_nulls_and_outliers(spark, database, split_by):
+    owner = "CASE WHEN id % 3 = 0 THEN 1 WHEN id = 3998 THEN 4000000000000000000 WHEN id % 4 > 0 THEN 3500 - id END"
+    rows = spark.range(4000).selectExpr("id", f"{owner} AS owner", "timestamp_seconds(id) AS updated_at")
+    table, checkpoint = SourceTable(f"by_{split_by}", ("id",)), F.timestamp_seconds(F.lit(2999))
+    rows.write.jdbc(database.url, table.name)
+    scan = DatabaseReader(spark, database, table, split_by).balanced_after(checkpoint)
+    assert rows_of(scan) == rows_of(rows)
+    sizes = rows_of(poll_changes(scan, table, Cursor(checkpoint)).groupBy(F.spark_partition_id()).count(), "count")
+    assert max(sizes) <= (250,)
+
+
 def test_a_row_that_changes_while_a_database_is_read_is_left_to_the_next_poll(spark, database, poller):
     def insert(row):
         items(spark, row).write.jdbc(database.url, "busy", mode="append")
 
-    def scan():
-        return database.scan_table(spark, "busy", split_by="id")
+    scan = DatabaseReader(spark, database, replace(ITEMS, name="busy"), split_by="id")
 
     def scan_while_writing():
         rows = scan()
@@ -174,4 +194,25 @@ def test_a_row_that_changes_while_a_database_is_read_is_left_to_the_next_poll(sp
 
 def test_a_database_table_without_a_watermark_is_refused(spark, database):
     with pytest.raises(ValueError, match="needs a timestamp column"):
-        database.scan_table(spark, "undated")
+        DatabaseReader(spark, database, SourceTable("undated"))()
+
+
+def test_a_database_sink_takes_net_changes_whole_and_ignores_late_ones(spark, database, tmp_path):
+    def stored():
+        return rows_of(database.reader(spark).load(dbtable="replica"))
+
+    database.transact(spark, 'CREATE TABLE replica ("id" BIGINT PRIMARY KEY, "n" BIGINT CHECK ("n" >= 0))')
+    database.transact(spark, "INSERT INTO replica VALUES (1, 0), (2, 0), (3, 0)")
+    job = TableSync(spark, str(tmp_path), "items", "id bigint", "n bigint", DatabaseSink(database, "replica", ["id"]))
+    odd_keys = [event(5, None, 1), event(6, 1, 9, row_key='{"id": 1}'), event(7, 1, 9, row_key="{}")]
+    changes = [event(1, 1, 5, after={"n": 1}), event(2, 1, 4, "DELETE"), event(3, 2, 5, "DELETE"), event(4, 4, 5)]
+    job.advance(log_of(spark, *changes, *odd_keys))
+    assert stored() == [(1, 1), (3, 0), (4, None)]
+
+    late = [event(8, 1, 3, after={"n": 8}), event(9, 2, 3, after={"n": 9}), event(10, 3, 3, "DELETE")]
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        job.advance(log_of(spark, *late, event(11, 5, 1, after={"n": -1})))
+    assert (len(stored()), job.marks.read().count()) == (3, 4)
+    job.advance(log_of(spark, *late, *odd_keys))
+    assert stored() == [(1, 1), (4, None)]
+    assert rows_of(job.rejected(), "id") == [(5,), (6,), (7,)]
