@@ -10,11 +10,11 @@ from rowtide.functions.images import row_key
 from rowtide.functions.instants import DAY
 from rowtide.functions.strict_json import members_of, typed_fields, with_fields
 from rowtide.jobs import feeds
-from rowtide.jobs.intake import Intake, store_events
+from rowtide.jobs.intake import Intake, hand_over, store_events
 from rowtide.jobs.poller import Poller
 from rowtide.model import EVENT_COLUMNS, IMAGE_COLUMNS, ROW
 from rowtide.operators import polling, snapshots, validation
-from rowtide.operators.envelope import find_repeated_changes, from_log_rows
+from rowtide.operators.envelope import find_repeated_changes
 from rowtide.operators.triggers import ChangeTable
 from rowtide.plans.shop import ACCOUNTS, BILLING, ORDERS, ORDERS_EXPORTED_AT, POLLED_TABLES, SHIPMENTS, Shop, clock
 from rowtide.sources.table import SourceTable
@@ -196,10 +196,8 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hand_over_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the unpublished events, in order and under their event ids, to the log of a new installation."""
-    folder = new_folder(spark, "handover")
-    envelopes = from_log_rows(Shop(spark, data_dir).log().where(~F.col("published")))
-    appended = store_events(envelopes, EventLog(spark, f"{folder}/log"), f"{folder}/rejected", clock)
-    return appended.select("id", *EVENT_COLUMNS)
+    outbox = Shop(spark, data_dir).log().where(~F.col("published"))
+    return hand_over(outbox, EventLog(spark, new_folder(spark, "handover")), clock).select("id", *EVENT_COLUMNS)
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,8 +151,6 @@ FROM (
     SELECT * REPLACE ({sql.present("before_data")} AS before_data, {sql.present("after_data")} AS after_data)
     FROM cdc_events WHERE NOT published
 ) e
-WHERE length(event_id) <= 36 AND length(operation) <= 20
-    AND coalesce(json_valid(before_data), true) AND coalesce(json_valid(after_data), true)
 """
 
 DEAD_LETTERS = f"""

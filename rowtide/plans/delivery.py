@@ -5,22 +5,24 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.instants import utc
-from rowtide.functions.strict_json import nested_members, typed_fields
+from rowtide.functions.columns import comma_list
+from rowtide.functions.instants import SECOND, utc
+from rowtide.functions.strict_json import as_integer, nested_members, typed_fields
 from rowtide.jobs.relay import Relay
 from rowtide.model import IMAGE_COLUMNS, ROW
 from rowtide.operators import delivery, outbox, routing
 from rowtide.operators.envelope import from_messages, to_messages
 from rowtide.operators.prediction import predict_failures
-from rowtide.plans.drills import FailingOnce, expecting_outage
+from rowtide.operators.rewriting import Drop
+from rowtide.plans.drills import FailingOnce, tolerating_outage
 from rowtide.plans.shop import LAST_WEEK_START, MAIN_SINK, ORDERS, POLLED_TABLES, ROUTES, Shop, clock
 from rowtide.scaling.ordered import annotate, position
-from rowtide.service import Service, ServiceConfig
-from rowtide.session import concurrently
+from rowtide.service import Route, Service, ServiceConfig
 from rowtide.sinks.folder import FolderSink
+from rowtide.sources.table import SourceTable
 from rowtide.storage.event_log import EventLog, Marks
 from rowtide.storage.tables import save_table
-from rowtide.storage.workspace import new_folder, stage
+from rowtide.storage.workspace import new_folder
 
 
 def _received_in_order(sink: FolderSink) -> DataFrame:
@@ -40,7 +42,7 @@ def capture_and_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     service = Service(spark, config, shop.log(), shop.offsets(), clock)
     last_old_id = service.log.last_id()
-    with expecting_outage():
+    with tolerating_outage():
         service.run_once()
     restarted = Service(spark, config, shop.log(), shop.offsets(), clock)
     restarted.run_once().raise_failures()
@@ -50,6 +52,69 @@ def capture_and_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered.select("event_id", *ROW, "operation", "source_timestamp", old_id.alias("old_id"), "published")
 
 
+def serve_continuously(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the service running while the tables pass through their earlier states, with an outage and a restart."""
+    shop, folder = Shop(spark, data_dir), new_folder(spark, "service")
+    earlier, read_at = {table: shop.earlier_states(table) for table in POLLED_TABLES}, F.unix_micros("read_at")
+    instants = reduce(DataFrame.union, (rows.select(read_at) for rows in earlier.values())).distinct()
+    states_to_come = sorted(row[0] for row in instants.collect())
+
+    def present_rows(table: SourceTable) -> DataFrame:
+        if (state := next(iter(states_to_come), None)) is None:
+            return shop.source(table)
+        return earlier[table].where(F.col("read_at") == F.timestamp_micros(F.lit(state))).drop("read_at")
+
+    sink = FolderSink(spark, f"{folder}/topic")
+    readers = {table: partial(present_rows, table) for table in POLLED_TABLES}
+    config = ServiceConfig("postgres", readers, f"{folder}/state", {MAIN_SINK: FailingOnce(sink, "publish")})
+    for stop_at in (len(states_to_come) // 2, 0):
+        with Service(spark, config, shop.log(), shop.offsets(), clock).start(SECOND / 10, SECOND / 10) as service:
+            while len(states_to_come) > stop_at:
+                service.await_poll()
+                states_to_come = states_to_come[1:]
+            if not states_to_come:
+                service.await_delivery()
+
+    quantities = {"orders": "amount_cents", "accounts": "balance_cents", "stock": "on_hand"}
+    image = nested_members(F.col("event.after"))
+    table_name = F.col("event.table_name")
+    quantity = F.coalesce(*(F.when(table_name == table, image[name]) for table, name in quantities.items()))
+    received = from_messages(sink.read(), "value").select("event_id", as_integer(quantity).alias("quantity")).distinct()
+    old_id = F.when(F.col("id") <= shop.log().agg(F.max("id")).first()[0], F.col("id"))
+    return received.join(service.log.read(MAIN_SINK), "event_id").select(
+        "event_id",
+        *ROW,
+        "operation",
+        "source_timestamp",
+        old_id.alias("old_id"),
+        F.when(old_id.isNull(), F.col("quantity")).alias("quantity"),
+        "published",
+    )
+
+
+def deliver_per_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the outbox unchanged to one sink, and to another only the accounts, masked and in order per row."""
+    folder = new_folder(spark, "service")
+    sinks = {name: FolderSink(spark, f"{folder}/sinks/{name}") for name in (MAIN_SINK, "search")}
+    masked = Route(
+        sinks["search"], ROUTES["search"], [Drop(["full_name", "email", "phone", "address"])], keyed_partitions=12
+    )
+    config = ServiceConfig("postgres", {}, f"{folder}/state", {**sinks, "search": masked})
+    Service(spark, config, Shop(spark, data_dir).log(), clock=clock).deliver()
+
+    received = reduce(DataFrame.union, (sink.read().withColumn("sink", F.lit(name)) for name, sink in sinks.items()))
+    before, after = (nested_members(F.col("event")[image]) for image in ("before", "after"))
+    return from_messages(annotate(received, ["sink", "key"], ["position"], key_seq=position()), "value").select(
+        "sink",
+        "event.event_id",
+        F.col("key").alias("msg_key"),
+        "key_seq",
+        comma_list(F.map_keys(before)).alias("before_fields"),
+        comma_list(F.map_keys(after)).alias("after_fields"),
+        *typed_fields(after, "email string, balance_cents bigint"),
+    )
+
+
 def deliver_filtered_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll the orders, store every change, and deliver only those that update a known order."""
     shop, folder = Shop(spark, data_dir), new_folder(spark, "service")
@@ -194,15 +259,12 @@ def plan_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_due_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every failed delivery whose wait is over to its sink again, and list what each sink received."""
     shop, folder = Shop(spark, data_dir), new_folder(spark, "retried")
-    due = stage(delivery.due_retries(shop.log(), delivery.plan_retries(shop.attempts()), clock()))
-
-    def resend(name: str) -> DataFrame:
-        sink = FolderSink(spark, f"{folder}/sinks/{name}")
-        relay = Relay(sink, Marks(spark, f"{folder}/marks/{name}"), stored_marks_apply=False, clock=clock)
-        relay.deliver(due.where(F.col("sink") == name))
-        return sink.read().select(F.lit(name).alias("sink"), "event_id", F.col("position").alias("log_id"))
-
-    return reduce(DataFrame.unionByName, concurrently(spark, [partial(resend, name) for name in ROUTES]))
+    due = delivery.due_retries(shop.log(), delivery.plan_retries(shop.attempts()), clock())
+    # One write serves every sink that the journal names. A partition cannot be named by an empty text.
+    messages = to_messages(due, carrying=["sink"]).withColumn("destination", F.concat(F.lit("to_"), F.hex("sink")))
+    sent = save_table(messages, f"{folder}/sinks", partition_by=["destination"]).withColumnRenamed("position", "log_id")
+    marks = sent.select("sink", "event_id", "log_id", F.lit(clock()).alias("published_at"))
+    return save_table(marks, f"{folder}/marks").drop("published_at")
 
 
 def sink_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,46 @@ FROM cdc_events WHERE NOT cdc_events.published
 UNION ALL SELECT table_name, row_key, 'UPSERT', updated_at, NULL, true FROM {sql.CHANGED_SOURCE_ROWS}
 """
 
+
+def _polled_states(table: str, row_key: str, quantity: str) -> str:
+    """The rows of a table's states that are dated after its offset and after all rows of earlier states."""
+    return f"""
+    SELECT '{table}', {row_key}, 'UPSERT', updated_at, NULL, {quantity}, true
+    FROM (SELECT * FROM earlier_{table} UNION ALL BY NAME SELECT * FROM source_{table})
+    WHERE updated_at IS NOT NULL AND coalesce(updated_at > {sql.offset_of(f"'{table}'")}, true)
+    QUALIFY coalesce(updated_at > max(updated_at) OVER (
+        ORDER BY read_at NULLS LAST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP), true)
+    """
+
+
+CONTINUOUS_DELIVERIES = f"""
+SELECT table_name, row_key, operation, source_timestamp, id AS old_id, CAST(NULL AS BIGINT) AS quantity,
+    true AS published
+FROM cdc_events WHERE NOT cdc_events.published
+UNION ALL {_polled_states("orders", sql.id_key("id"), "amount_cents")}
+UNION ALL {_polled_states("accounts", sql.id_key("id"), "balance_cents")}
+UNION ALL {_polled_states("stock", "CAST(to_json(struct_pack(sku_id, warehouse_no)) AS VARCHAR)", "on_hand")}
+"""
+
+
+def _visible_fields(image: str) -> str:
+    is_visible = "sink = 'kafka' OR name NOT IN ('full_name', 'email', 'phone', 'address')"
+    return sql.comma_list(f"list_filter(json_keys({sql.json_object(image)}), lambda name: {is_visible})")
+
+
+MESSAGES_PER_SINK = f"""
+SELECT sink, event_id, msg_key, row_number() OVER (PARTITION BY sink, msg_key ORDER BY source_timestamp, id) AS key_seq,
+    {_visible_fields("before_data")} AS before_fields, {_visible_fields("after_data")} AS after_fields,
+    CASE WHEN sink = 'kafka' THEN {sql.text("after_data", "email")} END AS email,
+    {sql.integer("after_data", "balance_cents")} AS balance_cents
+FROM (
+    SELECT 'kafka' AS sink, event_id AS msg_key, * FROM cdc_events
+    UNION ALL SELECT 'search', coalesce('accounts:' || row_key, event_id), *
+    FROM cdc_events WHERE table_name = 'accounts'
+)
+WHERE NOT published
+"""
+
 DELIVERED_UPDATES = f"""
 SELECT row_key, 'UPDATE' AS operation, updated_at AS source_timestamp, after_data AS before_data, status, amount_cents
 FROM source_orders o JOIN {sql.latest_events("orders")} prior ON row_key = {sql.id_key("o.id")}
@@ -93,7 +133,7 @@ FROM (
 
 DUE_RETRIES = f"""
 SELECT sink, event_id, id AS log_id FROM ({RETRY_DECISIONS}) JOIN cdc_events USING (event_id)
-WHERE retry_at <= {sql.at("2024-02-01")} AND sink IN ('kafka', 'search', 'audit')
+WHERE retry_at <= {sql.at("2024-02-01")}
 """
 
 SINK_OUTAGES = """

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import comma_list
 from rowtide.functions.strict_json import as_integer, as_text, members_of, typed_fields
-from rowtide.model import IMAGE_COLUMNS
-from rowtide.operators import evolution, rewriting
+from rowtide.model import IMAGE_COLUMNS, ROW
+from rowtide.operators import compatibility, evolution, rewriting
 from rowtide.operators.rewriting import Assign, Drop, Rename
-from rowtide.plans.shop import Shop
+from rowtide.plans.shop import SCHEMAS_REGISTERED_AT, Shop
 from rowtide.storage.tables import save_table
 from rowtide.storage.workspace import new_folder
 
@@ -66,6 +66,17 @@ def schema_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.withColumns({name: comma_list(name) for name in ("column_names", "added", "dropped")})
 
 
+def hold_breaking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the first week's schemas, pass the later events that fit them, and hold back the others."""
+    log, folder = Shop(spark, data_dir).log(), new_folder(spark, "compatibility")
+    is_registered = F.col("created_at") < F.lit(SCHEMAS_REGISTERED_AT)
+    registry = save_table(compatibility.register_schemas(log.where(is_registered)), f"{folder}/registry")
+    destination = F.when(F.col("outcome") == compatibility.PASSED, "passed").otherwise("dead_letters")
+    checked = compatibility.check_against(log.where(~is_registered), registry).withColumn("destination", destination)
+    stored = save_table(checked, f"{folder}/events", partition_by=["destination"])
+    return stored.select("id", *ROW, *(comma_list(name).alias(name) for name in compatibility.FINDINGS), "outcome")
+
+
 def field_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON types that every field has had, flagging fields whose type changed under the same name."""
     return evolution.field_types(Shop(spark, data_dir).log())

@@ -104,3 +104,35 @@ candidates AS (
 )
 SELECT *, n_equal > 0 AND 10 * n_equal >= 9 * n_filled AS is_rename FROM candidates
 """
+
+COMPATIBILITY_OUTCOMES = f"""
+WITH events AS (
+    SELECT *, {sql.members("after_data")} AS image, created_at < {sql.at("2024-01-08")} AS is_registered FROM cdc_events
+), fields AS (
+    SELECT id, table_name, is_registered, field.key AS name,
+        CASE WHEN field.value[1] IN ('t', 'f') THEN 'boolean'
+            WHEN field.value[1] IN ('"', '[', '{{') THEN field.value[1]
+            WHEN field.value <> 'null' THEN 'number' END AS kind
+    FROM (SELECT *, unnest(map_entries(image)) AS field FROM events)
+), registry AS (
+    SELECT table_name, name, list(DISTINCT kind) FILTER (kind IS NOT NULL) AS kinds,
+        count(*) = (SELECT count(image) FROM events e WHERE e.is_registered AND e.table_name = f.table_name)
+            AS is_required
+    FROM fields f WHERE is_registered GROUP BY table_name, name
+), findings AS (
+    SELECT id, table_name, row_key,
+        (SELECT coalesce(string_agg(name, ',' ORDER BY name), '') FROM registry r
+            WHERE r.table_name = e.table_name AND is_required AND NOT map_contains(image, name)) AS missing_fields,
+        (SELECT coalesce(string_agg(name, ',' ORDER BY name), '')
+            FROM fields f ANTI JOIN registry USING (table_name, name) WHERE f.id = e.id) AS new_fields,
+        (SELECT coalesce(string_agg(name, ',' ORDER BY name), '') FROM fields f JOIN registry USING (table_name, name)
+            WHERE f.id = e.id AND NOT list_contains(kinds, kind)) AS retyped_fields,
+        image IS NULL AND operation <> 'DELETE' AS lacks_image
+    FROM events e WHERE NOT is_registered
+)
+SELECT id, table_name, row_key, missing_fields, new_fields, retyped_fields,
+    CASE WHEN is_breaking THEN 'breaking'
+        WHEN row_key IS NOT NULL AND bool_or(is_breaking) OVER (PARTITION BY table_name, row_key ORDER BY id)
+        THEN 'blocked' ELSE 'passed' END AS outcome
+FROM (SELECT *, lacks_image OR missing_fields <> '' OR retyped_fields <> '' AS is_breaking FROM findings)
+"""

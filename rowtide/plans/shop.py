@@ -29,6 +29,7 @@ MAIN_SINK = "kafka"
 ROUTES = {MAIN_SINK: [], "search": ["table_name = 'accounts'"], "audit": ["operation = 'DELETE'"]}
 
 CAPTURE_START = utc("2024-01-01")
+SCHEMAS_REGISTERED_AT = utc("2024-01-08")
 ORDERS_EXPORTED_AT = utc("2024-01-15")
 TOPIC_RETAINED_FROM = utc("2024-01-18")
 LAST_WEEK_START = utc("2024-01-22")
@@ -55,6 +56,10 @@ class Shop:
         """Polled tables with the functions that read them."""
         return {table: partial(self.source, table) for table in tables}
 
+    def earlier_states(self, table: SourceTable) -> DataFrame:
+        """The whole of a polled table at some earlier instants, which the extra column ``read_at`` names."""
+        return load_table(self.spark, self.data_dir, f"earlier_{table.name}")
+
     def orders_export(self) -> DataFrame:
         """The full export of the orders table. Retried chunks repeat rows."""
         return load_table(self.spark, self.data_dir, "orders_snapshot")

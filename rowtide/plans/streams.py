@@ -6,8 +6,9 @@ Each table is fed in several chunks, and between chunks the job stops and resume
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.instants import MINUTE, SECOND
 from rowtide.functions.strict_json import with_fields
@@ -17,9 +18,11 @@ from rowtide.jobs.relay import Relay
 from rowtide.jobs.views import AggregateView
 from rowtide.model import IMAGE_COLUMNS, ROW
 from rowtide.operators.outbox import acknowledged_marks
+from rowtide.operators.routing import payload_field
 from rowtide.operators.state import events_of
+from rowtide.operators.triggers import ChangeTable
 from rowtide.plans.drills import FailingOnce, feed_past_outages, restarting
-from rowtide.plans.shop import MAIN_SINK, ORDERS, ROUTES, Shop, clock
+from rowtide.plans.shop import MAIN_SINK, ORDERS, ROUTES, SHIPMENTS, Shop, clock
 from rowtide.session import concurrently
 from rowtide.sinks.folder import FolderSink
 from rowtide.sources.chunks import ChunkedFeed
@@ -28,6 +31,7 @@ from rowtide.storage.offset_store import OffsetStore
 from rowtide.storage.workspace import new_folder
 from rowtide.streaming import capture
 from rowtide.streaming.debounce import Bursts
+from rowtide.streaming.documents import NestedDocuments, logged_members, member_changes
 from rowtide.streaming.monitoring import AckWatch, LiveMetrics
 from rowtide.streaming.replication import TopicReplica
 from rowtide.streaming.runner import backfill, for_each_batch
@@ -165,6 +169,48 @@ def stream_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     return view.read().withColumnsRenamed({"n_rows": "n_accounts", "total": "sum_cents", "average": "avg_cents"})
 
 
+def stream_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one JSON document per order, with its payments and its shipments, current for a search index."""
+    shop, codes = Shop(spark, data_dir), ChangeTable(SHIPMENTS)
+    job = NestedDocuments(spark, new_folder(spark, "order-documents"), "order", ["payments", "shipments"])
+
+    def order_key(order_id: Column) -> Column:
+        return F.concat(F.lit('{"id":'), order_id.cast("string"), F.lit("}"))
+
+    def start(log: DataFrame, audit: DataFrame) -> StreamingQuery:
+        code = F.col(codes.code)
+        shipment = F.to_json(F.struct("shipment_id", "carrier", "stage", "weight_g"), {"ignoreNullFields": "false"})
+        return job.start(
+            logged_members(log, "orders", "order", owner=F.col("row_key")),
+            logged_members(log, "payments", "payments", owner=order_key(payload_field("order_id", "bigint"))),
+            member_changes(
+                audit.where(code.isin(codes.deleted, codes.inserted, codes.new_half)),
+                "shipments",
+                key=F.col("shipment_id"),
+                version=(F.col(codes.position), code),
+                owner=order_key(F.col("order_id")),
+                json=F.when(code != codes.deleted, shipment),
+                rank=F.col("shipment_id"),
+            ),
+        )
+
+    def stages(part: str) -> Column:
+        return F.array_join(F.col("fields")[part]["stage"], ",", "?")
+
+    backfill(start, _log_feed(spark, data_dir), ChunkedFeed(shop.shipment_changes(), codes.position))
+    staged = "array<struct<stage: string>>"
+    shown = f"order struct<status: string>, payments {staged}, shipments {staged}"
+    return with_fields(job.read(), "document", shown).select(
+        "row_key",
+        "document",
+        "fields.order.status",
+        F.size("fields.payments").cast("bigint").alias("n_payments"),
+        F.size("fields.shipments").cast("bigint").alias("n_shipments"),
+        stages("payments").alias("payment_stages"),
+        stages("shipments").alias("shipment_stages"),
+    )
+
+
 def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the payments into a table that gains columns as they appear, and return it."""
     table = WideningTable(spark, new_folder(spark, "payments"), "payments")
@@ -190,7 +236,7 @@ def stream_ack_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill(
         lambda log, attempts: watch.start(log.where(F.col("table_name") == "accounts"), attempts),
         _log_feed(spark, data_dir, without=IMAGE_COLUMNS),
-        ChunkedFeed(Shop(spark, data_dir).attempts(), F.unix_micros("attempted_at")),
+        ChunkedFeed(Shop(spark, data_dir).attempts(), "attempt_id"),
     )
     watch.close()
     return watch.read()

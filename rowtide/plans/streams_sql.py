@@ -122,3 +122,27 @@ SELECT txid,
     min(lsn) AS first_lsn, max(lsn) AS last_lsn, {sql.elapsed("min(logged_at)", "max(logged_at)")} AS duration_us
 FROM (SELECT DISTINCT * FROM wal_records) GROUP BY txid
 """
+
+_HAS_IMAGE = f"operation <> 'DELETE' AND {sql.json_object('after_data')} IS NOT NULL"
+
+ORDER_DOCUMENT_SUMMARIES = f"""
+SELECT row_key, {sql.text("after_data", "status")} AS status,
+    coalesce(payments.n, 0) AS n_payments, coalesce(shipments.n, 0) AS n_shipments,
+    coalesce(payments.stages, '') AS payment_stages, coalesce(shipments.stages, '') AS shipment_stages
+FROM {sql.latest_events("orders")}
+LEFT JOIN (
+    SELECT {sql.id_key(sql.integer("after_data", "order_id"))} AS owner, count(*) AS n,
+        string_agg(coalesce({sql.text("after_data", "stage")}, '?'), ',' ORDER BY row_key) AS stages
+    FROM {sql.latest_events("payments")} WHERE {_HAS_IMAGE} GROUP BY owner
+) payments ON payments.owner = row_key
+LEFT JOIN (
+    SELECT {sql.id_key("order_id")} AS owner, count(*) AS n,
+        string_agg(coalesce(stage, '?'), ',' ORDER BY shipment_id) AS stages
+    FROM (
+        SELECT * FROM shipment_audit WHERE op_code IN (1, 2, 4)
+        QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY change_id DESC, op_code DESC) = 1
+    )
+    WHERE op_code <> 1 GROUP BY owner
+) shipments ON shipments.owner = row_key
+WHERE {_HAS_IMAGE}
+"""

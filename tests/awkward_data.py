@@ -70,7 +70,7 @@ class _Vandal:
         return json.dumps(dict(reversed(image.items())), indent=1) if self.sometimes(0.2) else json.dumps(image)
 
     def source_table(self, row: dict, _first: dict) -> None:
-        self.blank(row, "id", "sku_id", "warehouse_no")
+        self.blank(row, "id", "sku_id", "warehouse_no", "read_at")
         self.overwrite(row, 0.1, updated_at=BOUNDARIES)
         self.overwrite(row, 0.3, updated_at=[utc("2024-01-30")])
 
@@ -122,6 +122,9 @@ def write_awkward_copy(data_dir: str, target_dir: str, seed: int = 1) -> str:
         "source_orders": (vandal.source_table, ()),
         "source_accounts": (vandal.source_table, ()),
         "source_stock": (vandal.source_table, ()),
+        "earlier_orders": (vandal.source_table, ()),
+        "earlier_accounts": (vandal.source_table, ()),
+        "earlier_stock": (vandal.source_table, ()),
         "orders_snapshot": (vandal.source_table, ("id",)),
         "cdc_events": (vandal.cdc_events, ()),
         "connector_offsets": (lambda _row, _first: None, ()),

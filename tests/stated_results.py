@@ -45,6 +45,8 @@ STATED_RESULTS = {
     offsets.offset_regressions: offsets_sql.OFFSET_REGRESSIONS,
     delivery.capture_and_relay: delivery_sql.SERVICE_DELIVERIES,
     delivery.deliver_filtered_updates: delivery_sql.DELIVERED_UPDATES,
+    delivery.serve_continuously: delivery_sql.CONTINUOUS_DELIVERIES,
+    delivery.deliver_per_sink: delivery_sql.MESSAGES_PER_SINK,
     delivery.pending_events: delivery_sql.OUTBOX_HEAD,
     delivery.relay_outbox: delivery_sql.RELAYED_MESSAGES,
     delivery.relay_by_row_key: delivery_sql.KEYED_MESSAGES,
@@ -82,6 +84,7 @@ STATED_RESULTS = {
     schemas.transform_events: schemas_sql.MASKED_ACCOUNT_EVENTS,
     schemas.migrate_events: schemas_sql.MIGRATED_PAYMENTS,
     schemas.schema_registry: schemas_sql.SCHEMA_VERSIONS,
+    schemas.hold_breaking_changes: schemas_sql.COMPATIBILITY_OUTCOMES,
     schemas.field_type_drift: schemas_sql.FIELD_TYPES,
     schemas.detect_column_renames: schemas_sql.RENAME_CANDIDATES,
     upkeep.compact_log: upkeep_sql.COMPACTED_LOG,
@@ -104,6 +107,7 @@ STATED_RESULTS = {
     streams.stream_debounce: streams_sql.BURSTS,
     streams.stream_aggregate: streams_sql.TIER_TOTALS,
     streams.stream_schema_evolution: streams_sql.WIDENED_PAYMENTS,
+    streams.stream_order_documents: streams_sql.ORDER_DOCUMENT_SUMMARIES,
     streams.stream_metrics: streams_sql.SLIDING_METRICS,
     streams.stream_ack_timeouts: streams_sql.ACK_TIMEOUTS,
     streams.stream_transactions: streams_sql.TRANSACTION_OUTCOMES,

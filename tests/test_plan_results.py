@@ -2,11 +2,12 @@
 
 import json
 from bisect import bisect_left, bisect_right
+from concurrent.futures import wait
 
 import pyarrow.parquet as pq
 import pytest
 
-from rowtide.plans import capture, monitoring, monitoring_sql, transactions, upkeep, upkeep_sql
+from rowtide.plans import capture, delivery, monitoring, monitoring_sql, streams, transactions, upkeep, upkeep_sql
 from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
 from tests.stated_results import STATED_RESULTS
@@ -102,3 +103,31 @@ def test_captured_events_have_fresh_ids_and_whole_images(plan, awkward_result, a
     for event in events:
         columns = pq.read_schema(f"{awkward_dir}/source_{event['table_name']}.parquet").names
         assert list(json.loads(event["after_data"])) == sorted(columns)
+
+
+@pytest.mark.parametrize("plan", [streams.relay_stream], ids=name_of)
+def test_only_the_batch_that_crashed_before_its_marks_is_sent_twice(plan, awkward_result):
+    copies = [row["n_copies"] for row in awkward_result.sort_by("id").to_pylist() if row["was_sent"]]
+    assert set(copies) == {1, 2} and copies == sorted(copies, reverse=True)
+
+
+@pytest.mark.parametrize("plan", [streams.stream_fan_out], ids=name_of)
+def test_only_the_sink_that_failed_gets_events_twice(plan, awkward_result):
+    copies = by_key(awkward_result, "sink", "n_copies").keys()
+    assert copies == {("kafka", 1), ("audit", 1), ("search", 1), ("search", 2)}
+
+
+@pytest.mark.parametrize(
+    ("plan", "outages"),
+    [
+        (delivery.capture_and_relay, ["FolderSink.publish"]),
+        (streams.capture_stream, ["OffsetStore.advance"]),
+        (streams.relay_stream, ["FolderSink.publish", "Marks.add"]),
+    ],
+    ids=["service", "capture", "relay"],
+)
+def test_every_outage_that_a_drill_plans_does_happen(spark, shop_dir, running_plans, caplog, plan, outages):
+    wait(running_plans.values())
+    with caplog.at_level("INFO", "rowtide.plans.drills"):
+        plan(spark, shop_dir)
+    assert [record.message.split()[0] for record in caplog.records if record.name == "rowtide.plans.drills"] == outages
