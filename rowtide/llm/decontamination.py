@@ -18,8 +18,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rowtide.llm.arrays import GOLDEN_GAMMA, Ragged, eight_bytes, ranges
 from rowtide.llm.edit_distance import WalkHashing, distance_within
@@ -82,10 +84,10 @@ def _leaks_by_shard(benchmark: DataFrame, search: LeakSearch) -> Iterator[Column
         index = _calibrated_index(shard.sort_by([("item_id", "ascending"), ("text", "ascending")]), search)
         # A broadcast holds plain values only, since executors may be unable to import this module.
         shared = benchmark.sparkSession.sparkContext.broadcast({**vars(index), "hashing": vars(index.hashing)})
-        yield text_udf(_searcher(shared), "array<struct<item_id: bigint, edit_distance: int, passage_bytes: int>>")("text")
+        yield text_udf(_searcher(shared), f"array<{from_arrow_type(_LEAK).simpleString()}>")("text")
 
 
-def _searcher(shared) -> Callable[[], Callable[[pa.Array], pa.Array]]:
+def _searcher(shared: Broadcast) -> Callable[[], Callable[[pa.Array], pa.Array]]:
     def start_task():
         index = _Index(**{**shared.value, "hashing": WalkHashing(**shared.value["hashing"])})
         return lambda texts: pa.array(index.leaks(_normalized(texts)), pa.list_(_LEAK))
@@ -146,13 +148,14 @@ class _Index:
             at = np.searchsorted(self.keys, keys.ravel())
             hits = np.flatnonzero(self.keys.take(at, mode="clip") == keys.ravel())
             n_equal = np.searchsorted(self.keys, keys.ravel()[hits], side="right") - at[hits]
-            ours, theirs = np.repeat(chosen[hits // keys.shape[1]], n_equal), self.key_windows[ranges(at[hits], n_equal)]
+            ours = np.repeat(chosen[hits // keys.shape[1]], n_equal)
+            theirs = self.key_windows[ranges(at[hits], n_equal)]
             places = starts[ours] - texts.bounds[rows[ours]] - self.window_offsets[theirs]
             found.append(np.stack([rows[ours], self.window_passages[theirs], places]))
         found = np.concatenate(found, axis=1)
         row, passage, place = found[:, np.lexsort(found[::-1])]
         is_apart = (np.diff(row) != 0) | (np.diff(passage) != 0) | (np.diff(place) > _MAX_PASSAGE_BYTES)
-        firsts, lasts = (np.flatnonzero(np.concatenate(edges)[: len(row)]) for edges in (([1], is_apart), (is_apart, [1])))
+        firsts, lasts = np.r_[True, is_apart][: len(row)], np.r_[is_apart, True][: len(row)]
         return zip(row[firsts].tolist(), passage[firsts].tolist(), place[firsts].tolist(), place[lasts].tolist())
 
 

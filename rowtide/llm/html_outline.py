@@ -33,7 +33,9 @@ _IMPLIED_ENDS = {
 
 # How authors label what surrounds an article: by element, by ARIA role, and by words in a class or id.
 _CHROME_ELEMENTS = frozenset("aside dialog footer form header menu nav".split())
-_CHROME_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+_CHROME_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 _CHROME_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
     header masthead menu nav navbar navigation newsletter notice popup promo related share sidebar sponsor sponsored
@@ -111,7 +113,8 @@ class _Reader:
         is_block = name in _BLOCKS
         if name in _BREAKS and not self._open[-1].is_hidden:
             self._end_block()
-        if name in _BREAKS or name in _VOID or name in ("html", "head") or (not is_block and attributes[-2:] in ("/", " /", '"/')):
+        closes_itself = not is_block and attributes[-2:] in ("/", " /", '"/')
+        if closes_itself or name in _BREAKS or name in _VOID or name in ("html", "head"):
             return
         if is_block:
             while (inner := self._open_blocks[-1].name) == "p" or inner in _IMPLIED_ENDS.get(name, ()):

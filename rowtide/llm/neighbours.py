@@ -15,7 +15,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import Ragged, ranges
@@ -56,7 +56,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, sear
     queries = stage(_usable(queries).distinct())
     # Equal vectors tie, so only the least ids among them can ever be returned.
     among_copies = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    vectors = stage(_usable(vectors).withColumn("copy", among_copies).where(F.col("copy") <= k + 1).drop("copy").distinct())
+    numbered = _usable(vectors).withColumn("copy", among_copies)
+    vectors = stage(numbered.where(F.col("copy") <= k + 1).drop("copy").distinct())
     n_vectors, size, longest = vectors.agg(F.count("*"), F.max(F.size("embedding")), F.max(_norm())).first()
     query_size = queries.agg(F.max(F.size("embedding"))).first()[0]
     if not n_vectors or not query_size:
@@ -162,11 +163,14 @@ def _probe(index: _Index, vectors: DataFrame, queries: DataFrame, n_probes: int,
     n_blocks = [F.ceil(F.count_if(F.col("side") == name) / tile_rows).alias(name) for name in sides]
     crowded = stage(entries.groupBy("cell").agg(*n_blocks).where(F.greatest(*sides) > 1))
 
-    def tiled(name: str, other: str):
+    def tiled(name: str, other: str) -> GroupedData:
         """Each row goes to one block of its side, and there meets every block of the other side."""
         rows = sides[name].join(crowded, "cell", "left").fillna(1, list(sides)).where(F.col(other) > 0)
-        blocks = {name: F.pmod(F.xxhash64("vec_id", "embedding"), name), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
-        rows = rows.select("vec_id", "embedding", F.col("cell").alias("tile"), *(blocks[side].alias(side) for side in sides))
+        blocks = {
+            name: F.pmod(F.xxhash64("vec_id", "embedding"), name).alias(name),
+            other: F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+        }
+        rows = rows.select("vec_id", "embedding", F.col("cell").alias("tile"), *map(blocks.get, sides))
         return rows.groupBy("tile", *sides)
 
     return tiled("asking", "filed").cogroup(tiled("filed", "asking")).applyInArrow(rerank, _HITS)

@@ -57,7 +57,7 @@ class PPM:
         by_last_two_bytes = counts.withColumn("subtree", F.col("key").bitwiseAND(0xFFFF00)).groupBy("subtree")
         return by_last_two_bytes.applyInArrow(score_subtree, "key bigint, n_uses bigint, score double")
 
-    def _levels(self, grams: np.ndarray, n_training: np.ndarray, top: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    def _levels(self, grams: np.ndarray, n_training: np.ndarray, top: np.ndarray) -> list[tuple[np.ndarray, ...]]:
         """The sorted grams and their counts that a subtree needs at each order, from the highest down to 0."""
         trained = np.flatnonzero(n_training)
         trained = trained[np.argsort(grams[trained])]
@@ -66,7 +66,8 @@ class PPM:
             levels.append(np.unique(_shortened(levels[-1][0], order), return_counts=True))
         last_byte = grams[0] >> 8 & 0xFF
         successors, known = np.flatnonzero(top[last_byte]), np.flatnonzero(top.any(axis=0))
-        return [*levels, (last_byte << 8 | successors, top[last_byte, successors]), (known, (top > 0).sum(axis=0)[known])]
+        levels.append((last_byte << 8 | successors, top[last_byte, successors]))
+        return [*levels, (known, (top > 0).sum(axis=0)[known])]
 
     def _score(self, grams: np.ndarray, n_training: np.ndarray, top: np.ndarray) -> np.ndarray:
         probability, escaping = np.ones(len(grams)), np.ones(len(grams), bool)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import Ragged, struct_array
-from rowtide.llm.html_outline import Element, Outline, read_outline
+from rowtide.llm.html_outline import Outline, read_outline
 from rowtide.llm.texts import text_udf, whole_text
 from rowtide.llm.urls import host_of
 from rowtide.session import configure
@@ -54,7 +54,8 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
         recurring, pervasive = Ragged.of_lists(recurring), Ragged.of_lists(pervasive)
         texts, n_removed = [], []
         for row, page in enumerate(html):
-            text, n_blocks = main_text(read_outline(page.as_py()), set(recurring[row].tolist()), set(pervasive[row].tolist()))
+            template = set(recurring[row].tolist()), set(pervasive[row].tolist())
+            text, n_blocks = main_text(read_outline(page.as_py()), *template)
             texts.append(text)
             n_removed.append(n_blocks)
         return struct_array(text=pa.array(texts, pa.string()), n_template_blocks=pa.array(n_removed, pa.int32()))
@@ -76,9 +77,11 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
 
     def hashes(pages: pa.Array) -> pa.Array:
         outlines = (read_outline(page.as_py()) for page in pages)
-        return pa.array([sorted({tree.digest for tree in outline.subtrees}) for outline in outlines], pa.list_(pa.int64()))
+        digests = [sorted({tree.digest for tree in outline.subtrees}) for outline in outlines]
+        return pa.array(digests, pa.list_(pa.int64()))
 
-    hashed = pages.where("host != ''").select("host", text_udf(lambda: hashes, "array<bigint>")("html").alias("subtrees"))
+    subtrees = text_udf(lambda: hashes, "array<bigint>")("html")
+    hashed = pages.where("host != ''").select("host", subtrees.alias("subtrees"))
     occurrences = hashed.distinct().select("host", F.explode(F.array_append("subtrees", _ANY_PAGE)).alias("subtree"))
     counts = stage(occurrences.groupBy("host", "subtree").count().where(F.col("count") >= recurrence.min_pages))
     hosts = counts.where(F.col("subtree") == _ANY_PAGE).select("host", F.col("count").alias("host_pages"))
@@ -116,17 +119,13 @@ def _unmarked_article(outline: Outline, content: list[int], is_likely: list[bool
     if not own:
         # The article itself recurs, as when it is published under several addresses.
         return content
-    # Subtrees are listed as they end, so the first container that fits is the innermost.
-    container = next(
-        tree for tree in outline.subtrees if tree.name != "p" and tree.first_block <= own[0] and own[-1] < tree.end_block
-    )
-    inside = range(0) if container.name in ("body", "") else range(container.first_block, container.end_block)
-    wrapped = _covered(outline, {tree.digest for tree in outline.subtrees if tree.name != "p" and _is_template(tree, own)})
-    return [block for block in content if not is_likely[block] or (block in inside and not wrapped[block])]
-
-
-def _is_template(tree: Element, own: list[int]) -> bool:
-    return bisect_left(own, tree.first_block) == bisect_left(own, tree.end_block)
+    containers = [tree for tree in outline.subtrees if tree.name != "p"]
+    n_own = [bisect_left(own, tree.end_block) - bisect_left(own, tree.first_block) for tree in containers]
+    # Subtrees are listed as they end, so the first that holds all of the page's own blocks is the innermost.
+    article = containers[n_own.index(len(own))]
+    inside = range(0) if article.name in ("body", "") else range(article.first_block, article.end_block)
+    is_boxed = _covered(outline, {tree.digest for tree, count in zip(containers, n_own) if not count})
+    return [block for block in content if not is_likely[block] or (block in inside and not is_boxed[block])]
 
 
 def _covered(outline: Outline, digests: Container[int]) -> list[bool]:

@@ -101,6 +101,7 @@ def _common_boundary(left: Encoded, right: Encoded, first_token: int, trusted_en
     )
     for unit, twin in zip(in_left[::-1], in_right[::-1]):
         ours, theirs = slice(*left_units[unit : unit + 2]), slice(*right_units[twin : twin + 2])
-        if np.array_equal(left.ids[ours], right.ids[theirs]) and np.array_equal(left.starts[ours], right.starts[theirs]):
+        same_ids = np.array_equal(left.ids[ours], right.ids[theirs])
+        if same_ids and np.array_equal(left.starts[ours], right.starts[theirs]):
             return ours.start, theirs.start
     return None

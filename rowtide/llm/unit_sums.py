@@ -59,8 +59,9 @@ def count_units(documents: DataFrame, units: Units, is_training: Column) -> Data
 
 
 def _summed(counted: list[pa.Table]) -> list[pa.RecordBatch]:
-    sums = pa.concat_tables(counted).group_by("key", use_threads=False).aggregate([("n_uses", "sum"), ("n_training", "sum")])
-    return sums.select(["key", "n_uses_sum", "n_training_sum"]).rename_columns(counted[0].column_names).to_batches(65_536)
+    by_key = pa.concat_tables(counted).group_by("key", use_threads=False)
+    sums = by_key.aggregate([("n_uses", "sum"), ("n_training", "sum")])
+    return sums.rename_columns({"n_uses_sum": "n_uses", "n_training_sum": "n_training"}).to_batches(65_536)
 
 
 def sum_prices(documents: DataFrame, carried: Column, lists: Mapping[str, PriceList], max_broadcast: int) -> DataFrame:
@@ -88,7 +89,8 @@ def sum_prices(documents: DataFrame, carried: Column, lists: Mapping[str, PriceL
 
     columns = [column for price_list in lists.values() for column in price_list.columns]
     fields = [*(f"{column}: double" for column in columns), *(f"{name}: array<bigint>" for name in lists)]
-    begun = documents.select(carried.alias("carried"), text_udf(start_task, f"struct<{', '.join(fields)}>")("text").alias("sums"))
+    summed = text_udf(start_task, f"struct<{', '.join(fields)}>")
+    begun = documents.select(carried.alias("carried"), summed("text").alias("sums"))
     # Row numbers are fixed by staging, so they stay the same when later tasks are repeated.
     begun = stage(begun.select(F.monotonically_increasing_id().alias("row"), "carried", "sums.*"))
 

@@ -48,9 +48,11 @@ def filter_urls(
     and is judged like any other. Every row is returned, repeated or not.
     """
     known = F.lit(None).cast("boolean") if blocked is None else blocked
-    parsed = urls.select(
-        F.col(id_column).alias("id"), "url", host_of("url").alias("host"), path_of("url").alias("path"), known.alias("known")
-    ).withColumn("rule", longest_rule(rules, F.col("host"), F.col("path")))
+    parsed = (
+        urls.select(F.col(id_column).alias("id"), "url", known.alias("known"))
+        .withColumns({"host": host_of("url"), "path": path_of("url")})
+        .withColumn("rule", longest_rule(rules, F.col("host"), F.col("path")))
+    )
     parsed = parsed.withColumns(
         {
             "label": F.coalesce(F.col("rule.verdict") == BLOCK, "known").cast("double"),

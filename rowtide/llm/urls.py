@@ -2,7 +2,7 @@
 
 import string
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ class Rule:
 def longest_rule(rules: Iterable[Rule], host: Column, path: Column) -> Column:
     """The ``pattern`` and ``verdict`` of the longest rule that fits, or null. Of equally long ones the first wins."""
     fitting = [
-        F.when(rule.fits(host, path), F.struct(F.lit(rule.pattern).alias("pattern"), F.lit(rule.verdict).alias("verdict")))
+        F.when(rule.fits(host, path), F.struct(*(F.lit(value).alias(name) for name, value in asdict(rule).items())))
         for rule in sorted(rules, key=lambda rule: -len(rule.pattern))
     ]
-    return F.coalesce(*fitting, F.lit(None).cast("struct<pattern: string, verdict: string>"))
+    return F.coalesce(*fitting, F.lit(None).cast("struct<verdict: string, pattern: string>"))

@@ -46,7 +46,8 @@ def test_edited_items_are_found_with_their_exact_distance(spark):
     planted = [with_typos(random.choice(items)) for _ in range(60)]
     planted += [with_replaced_words(random, random.choice(items), random.randrange(12)) for _ in range(100)]
     planted += ["" for _ in range(20)]
-    texts = [" ".join(f"{prose(random, random.randrange(9))} {part} {prose(random, random.randrange(9))}".split()) for part in planted]
+    texts = [f"{prose(random, random.randrange(9))} {part} {prose(random, random.randrange(9))}" for part in planted]
+    texts = [" ".join(text.split()) for text in texts]
     expected = {
         (doc_id, item_id, distance)
         for doc_id, text in enumerate(texts)
@@ -64,7 +65,8 @@ def test_verbatim_items_are_always_found_and_other_rows_stay(spark, search):
     random = Random(10)
     short, long = "what is the capital of zurvo", prose(random, 300)
     unspaced = "".join(map(chr, random.sample(range(0x4E00, 0x5E00), 30)))
-    items = [(1, short), (1, short), (2, long), (3, unspaced), (4, "yes"), (5, None), (6, ""), (None, "an item that has no id at all")]
+    items = [(1, short), (1, short), (2, long), (3, unspaced), (4, "yes"), (5, None), (6, "")]
+    items.append((None, "an item that has no id at all"))
     leaking = [
         (1, "WHAT is the\ncapital,  of Zurvo?"),
         (2, f"{prose(random, 200_000)} {short}"),

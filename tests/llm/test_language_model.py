@@ -59,14 +59,17 @@ def test_scores_equal_those_of_the_plain_models_however_much_is_broadcast(spark,
     counts = Counter(token for text in training for token in [*words_of(text), None])
     denominator, model = counts.total() + 0.5 * (len(counts) + 1), PlainPPM(order, training)
 
-    scored = rows_of(score_documents(cluttered(spark, DOCUMENTS, rows), F.col("doc_id") % 5 == 1, PPM(order), max_broadcast))
+    documents = cluttered(spark, DOCUMENTS, rows)
+    scored = rows_of(score_documents(documents, F.col("doc_id") % 5 == 1, PPM(order), max_broadcast))
     assert len(scored) == len(rows)
     for doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score in scored:
         text = dict(rows)[doc_id]
         tokens = [*words_of(text), None]
         assert held_out == (doc_id is not None and doc_id % 5 == 1)
-        assert (n_tokens, n_known, train_tokens) == (len(tokens), sum(token in counts for token in tokens), counts.total())
-        assert base_score == pytest.approx(sum(log10((counts[token] + 0.5) / denominator) for token in tokens), rel=1e-9)
+        assert (n_tokens, n_known) == (len(tokens), sum(token in counts for token in tokens))
+        assert train_tokens == counts.total()
+        shares = [(counts[token] + 0.5) / denominator for token in tokens]
+        assert base_score == pytest.approx(sum(map(log10, shares)), rel=1e-9)
         assert score == pytest.approx(model.score(text), rel=1e-9)
 
 

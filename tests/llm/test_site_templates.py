@@ -53,7 +53,7 @@ def test_unlabelled_templates_are_found_by_recurrence_on_their_own_host(spark):
     rows = [(number, f"https://Big.example/{number}", page(number)) for number in range(30)]
     expected = {number: "\n".join(article(number)) for number in range(30)}
     # The same blocks are no template on another host, on mirrors of one page, or without a host.
-    for number, url in [(30, "https://small.example/"), *((number, "http://mirror.example/") for number in range(31, 45))]:
+    for number, url in enumerate(["https://small.example/", *["http://mirror.example/"] * 14], start=30):
         rows.append((number, url, f"{legal}<p>Own text"))
         expected[number] = "All rights kept.\nOwn text"
     for number in range(50, 54):
@@ -74,7 +74,8 @@ def test_the_crawl_yields_exactly_its_articles(spark):
     expected = []
     for page in pq.read_table(f"{data_dir}/pages.parquet").to_pylist():
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        expected.append((page["page_id"], "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())))
+        lines = [" ".join(html.unescape(block).split()) for block in blocks if block.strip()]
+        expected.append((page["page_id"], "\n".join(lines)))
     assert rows_of(main_texts(spark, data_dir), "page_id", "text") == sorted(expected)
 
 

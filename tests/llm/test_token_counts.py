@@ -21,7 +21,8 @@ from tests.llm.frames import cluttered
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [
     *"the Quick ÉCOLE straße it's 'll ' 12 3.5 ... !? , <|endoftext|> <|endof |> <s> 漢字 😀 𒀀 İ Σ J e ▁".split(),
-    *[" ", " ", " ", "  ", "\n", "\t\n ", "\u00a0", "\u0301", "\u030c", "\u0323", "\u1100", "\u1161", "a" * 70, " " * 40],
+    *[" ", " ", " ", "  ", "\n", "\t\n ", "\u00a0", "\u0301", "\u030c", "\u0323", "\u1100", "\u1161"],
+    *["a" * 70, " " * 40],
 ]
 
 
@@ -81,4 +82,5 @@ def test_documents_are_counted_whole_without_a_shuffle(spark):
 
 def test_a_sentencepiece_model_is_counted_by_its_own_library(spark):
     counted = count_tokens(frame(spark, DOCUMENTS, ODD_DOCUMENTS), FILES[2], Chunking(20, 5))
-    assert all(n_tokens == len(encoders(FILES[2])[1](text or "")) for text, n_tokens in rows_of(counted, "text", "n_tokens"))
+    _, encode = encoders(FILES[2])
+    assert all(n_tokens == len(encode(text or "")) for text, n_tokens in rows_of(counted, "text", "n_tokens"))

@@ -17,7 +17,7 @@ LABELS = "doc_id bigint, toxic int"
 
 
 def corpus():
-    """Every fifth text is toxic: by a word, a word pair, or a pair with a gap. Clean texts use the pairs' words apart."""
+    """Every fifth text is toxic: by a word, a pair, or a pair with a gap. Clean texts use the pairs' words too."""
     random = Random(11)
 
     def text(is_toxic):
@@ -44,7 +44,8 @@ def test_words_pairs_and_skip_grams_are_learnt_into_few_weights(spark):
 
 def test_held_out_documents_of_the_corpus_are_judged_well(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    judged = toxicity_scores(spark, data_dir).where("held_out").join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    judged = toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id")
     predicted, toxic = np.array(rows_of(judged, "predicted", "toxic")).T
     assert predicted[toxic == 1].mean() >= 0.85 and predicted[toxic == 0].mean() <= 0.01
 
