@@ -7,7 +7,8 @@
    the likelihood of their sketches and then on their full sets. A block emits a spanning forest,
    never its pairs, and skips pairs that it has connected already.
 4. A large pool is cut twice, at random, which connects a family of near copies in linear time.
-   Then every pair of its blocks that could still add a link is compared, so no bucket is capped.
+   Texts that merely share a passage are screened out, exactly and in linear time too. Then every
+   pair of blocks that could still add a link is compared, so no bucket is capped.
 """
 
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ from rowtide.storage.workspace import stage, staged_result
 
 # A pair is dismissed unverified only if the threshold is e^16 times less likely than its estimate.
 _MAX_DOUBT = 16.0
+# From so many blocks outside a pool's main component, screening costs less than comparing them all.
+_SCREEN_FROM_BLOCKS = 8
 _VERDICT = ("doc_id", "n_shingles", "component_id", "kept")
 
 
@@ -156,7 +159,14 @@ def _link_pools(members: DataFrame, matching: Matching) -> DataFrame:
 
     seats = seats.join(large, "pool", "left_semi").join(groups, "vertex", "left")
     seats = stage(seats.withColumn("component", F.coalesce("component", "vertex")))
-    bridges = stage(_compare_in_tiles(members, _open_tiles(seats), matching))
+    layouts = _layouts(seats)
+    if not (crowded := layouts.where(F.col("open_blocks") >= _SCREEN_FROM_BLOCKS)).isEmpty():
+        hopeless = _without_partner(seats.join(crowded, "pool", "left_semi"), members, matching)
+        seats = stage(seats.join(hopeless, ["pool", "vertex"], "left_anti"))
+        layouts = _layouts(seats)
+    if layouts.isEmpty():
+        return groups
+    bridges = stage(_compare_in_tiles(members, _open_tiles(seats.join(layouts, "pool")), matching))
     if bridges.isEmpty():
         return groups
     joined = stage(connected_components(bridges))
@@ -168,22 +178,44 @@ def _link_pools(members: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _open_tiles(seats: DataFrame) -> DataFrame:
-    """Place the members of large pools so that any two meet, unless both are in the pool's main component."""
+def _layouts(seats: DataFrame) -> DataFrame:
+    """For each pool of several components: the heaviest as ``main``, and the blocks that it and the others fill."""
     weights = seats.groupBy("pool", "component").agg(F.sum("weight").alias("weight"))
     layouts = weights.groupBy("pool").agg(
         F.max(F.struct("weight", "component"))["component"].alias("main"),
         F.ceil(F.max("weight")).cast("int").alias("main_blocks"),
         F.ceil(F.sum("weight") - F.max("weight")).cast("int").alias("open_blocks"),
     )
+    return stage(layouts.where("open_blocks > 0"))
+
+
+def _without_partner(seats: DataFrame, members: DataFrame, matching: Matching) -> DataFrame:
+    """The seats that can gain no link, since the other components of their pool have too few of their shingles."""
+
+    def listed(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, matching.shingle_words)
+        return sets.with_values(sets.values.view(np.int64)).to_lists()
+
+    shingle = F.explode(text_udf(lambda: listed, "array<bigint>")("text")).alias("shingle")
+    held = stage(seats.join(members, "vertex").select("pool", "vertex", "component", shingle))
+    holders = held.groupBy("pool", "shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
+    return (
+        held.join(stage(holders.where("is_shared")), ["pool", "shingle"], "left")
+        .groupBy("pool", "vertex")
+        .agg((100 * F.count("is_shared") < matching.min_percent * F.count("*")).alias("is_hopeless"))
+        .where("is_hopeless")
+    )
+
+
+def _open_tiles(seats: DataFrame) -> DataFrame:
+    """Place the members of laid-out pools so that any two meet, unless both are in the pool's main component."""
     # The blocks of the main component are numbered after the others.
     own, n_open = F.col("block"), F.col("open_blocks")
     in_main = F.col("component") == F.col("main")
     block = F.when(in_main, n_open + _block("main_blocks", seed=2)).otherwise(_block("open_blocks", seed=2))
     partners = F.sequence(F.lit(0), F.when(in_main, n_open).otherwise(n_open + F.col("main_blocks")) - 1)
     tiles = F.transform(partners, lambda to: _tile(F.least(own, to), F.greatest(own, to), own <= to, own >= to))
-    placed = seats.join(stage(layouts.where(n_open > 0)), "pool").withColumn("block", block)
-    return placed.select("vertex", "component", tiles.alias("tiles"))
+    return seats.withColumn("block", block).select("vertex", "component", tiles.alias("tiles"))
 
 
 def _block(n_blocks: str, seed: int) -> Column:

@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from rowtide.llm import near_duplicates as grouping
 from rowtide.llm import set_sketch
 from rowtide.llm.arrays import Ragged, mix
 from rowtide.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicates
@@ -79,6 +80,18 @@ def test_groups_equal_those_of_all_pairs(spark, matching):
     assert Counter(rows_of(found)) == all_pairs(rows, matching.shingle_words)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_block_by_block(spark, monkeypatch):
+    random = Random(7)
+    passage = prose(random, 75)
+    rows = [(number, f"{passage} {prose(random, 5 if number < 8 else 25)}") for number in range(200)]
+    n_tiled, open_tiles = [], grouping._open_tiles
+    monkeypatch.setattr(grouping, "_open_tiles", lambda seats: n_tiled.append(seats.count()) or open_tiles(seats))
+    monkeypatch.setattr(grouping, "_SCREEN_FROM_BLOCKS", 1)
+    found = near_duplicates(frame(spark, DOCUMENTS, rows), Matching(block_documents=4))
+    assert Counter(rows_of(found)) == all_pairs(rows, 5)
+    assert 0 < n_tiled[0] <= 8 * 8
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(Random(6), 80)
     rows = [(3, text), (1, f"{text} more"), (1, f"{text} else"), (2, text), (9002, ""), *ODD_DOCUMENTS]
