@@ -73,16 +73,17 @@ class ToxicityModel:
 def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model to ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic as 0 or 1).
 
-    Documents without an id or a label are not used. If an id has several labels, toxic wins, and of
-    several texts the first in sort order is used. Without any toxic example, every score is near 0.
-    The model does not depend on the order or partitioning of the rows.
+    Documents without an id or a label are not used. Copies of a text count once, and toxic wins where
+    labels disagree. Of several texts under one id, the first in sort order is used. Without any toxic
+    example, every score is near 0. The model does not depend on the order or partitioning of the rows.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_rows)
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     with temporary_stages(documents.sparkSession):
-        examples = stage(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
+        one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+        examples = stage(one_per_id.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
         features, scales = _admit_features(examples, training)
         rows = examples.select("doc_id", "toxic", _positions_in(examples, features).alias("found"))
         rows = rows.toArrow().sort_by("doc_id")
