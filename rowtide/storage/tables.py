@@ -8,7 +8,7 @@ retry can read the table as it stood before its own batch. Each table has one wr
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -20,6 +20,9 @@ from rowtide.storage.workspace import write_files
 BATCH = "batch_no"
 REMOVED = "_removed"
 
+_BUCKET = "key_bucket"
+_SNAPSHOT_BUCKETS = 256
+
 
 class BatchTable:
     """A table whose batches are the folders ``batch_no=0``, ``batch_no=1`` and so on.
@@ -115,16 +118,24 @@ class KeyedTable:
     Reading takes each key from the last batch that names it. So that this does not get slower for
     ever, the whole table is saved as a snapshot after every ``snapshot_every`` batches. Pass None
     for a table whose rows are seldom replaced, where a snapshot would cost much and save little.
+    Snapshots are partitioned by a hash of the key, or of those key columns that rows are ``found_by``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], snapshot_every: int | None = 25
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str],
+        snapshot_every: int | None = 25,
+        found_by: Sequence[str] = (),
     ):
         self.schema = as_struct(schema).toNullable()
         self.keys = list(keys)
-        stored = StructType([*self.schema, StructField(REMOVED, BooleanType())])
-        self._changes = BatchTable(spark, f"{path}/changes", stored)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", stored)
+        self._found_by = list(found_by or keys)
+        stored = [*self.schema, StructField(REMOVED, BooleanType())]
+        self._changes = BatchTable(spark, f"{path}/changes", StructType(stored))
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", StructType(stored.copy()).add(_BUCKET, LongType()))
         self._snapshot_every = snapshot_every
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> DataFrame:
@@ -137,25 +148,34 @@ class KeyedTable:
             rows = rows.withColumn(REMOVED, F.lit(False))
         batch = self._changes.append(rows, number)
         if self._snapshot_every and len(self._parts(before=number + 1)[1]) >= self._snapshot_every:
-            self._snapshots.append(self.read(before=number + 1).withColumn(REMOVED, F.lit(False)), number)
+            whole = self.read(before=number + 1).withColumns({REMOVED: F.lit(False), _BUCKET: self._bucket()})
+            self._snapshots.append(whole.hint("rebalance", _BUCKET), number, [_BUCKET])
         return batch
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table, as it stood ``before`` a batch if one is named.
 
-        ``matching`` holds values of some key columns. Other rows are then dropped at the scan,
-        ahead of the shuffle, so that a small batch does not reshuffle a large table.
+        ``matching`` holds values of some key columns. Only their partitions of the snapshot are then read,
+        and other rows are dropped ahead of the shuffle, so that a small batch does not rework a large table.
         """
         snapshots, changes = self._parts(before)
         rows = self._changes.batches(changes)
         if snapshots:
-            rows = rows.unionByName(self._snapshots.batches(snapshots))
+            snapshot = self._snapshots.batches(snapshots)
+            if matching is not None and set(self._found_by) <= set(matching.columns):
+                buckets = [row[0] for row in matching.select(self._bucket()).distinct().collect()]
+                snapshot = snapshot.where(F.col(_BUCKET).isin(buckets))
+            rows = rows.unionByName(snapshot.drop(_BUCKET))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(snapshots) + len(changes) > 1:
             rows = latest(rows, self.keys, [BATCH])
         return rows.where(~F.col(REMOVED)).to(self.schema)
 
+    def _bucket(self) -> Column:
+        typed = (F.col(name).cast(self.schema[name].dataType) for name in self._found_by)
+        return F.pmod(F.xxhash64(*typed), F.lit(_SNAPSHOT_BUCKETS))
+
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the batches written after it."""
         snapshots = self._snapshots.numbers(before)[-1:]

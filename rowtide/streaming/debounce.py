@@ -29,7 +29,7 @@ class Bursts:
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta):
-        self._bursts = KeyedTable(spark, f"{path}/bursts", _BURST_SCHEMA, [*ROW, "burst_start"])
+        self._bursts = KeyedTable(spark, f"{path}/bursts", _BURST_SCHEMA, [*ROW, "burst_start"], found_by=ROW)
         self._checkpoint = f"{path}/checkpoint"
         self._gap = gap
 
@@ -59,7 +59,12 @@ class Bursts:
                 F.max(F.struct(*CHANGE_ORDER, "event_id", "operation")).alias("last"),
             ).drop("period")
         )
-        stored = self._bursts.read(before=number, matching=pieces.select(*ROW))
+        # Only the bursts within reach of a row's new pieces enter its window.
+        reach = pieces.groupBy(*ROW).agg(
+            shifted(F.min("burst_start"), -self._gap).alias("_from"), shifted(F.max(_end()), self._gap).alias("_to")
+        )
+        stored = self._bursts.read(before=number, matching=pieces.select(*ROW)).join(reach, list(ROW))
+        stored = stored.where((_end() >= F.col("_from")) & (F.col("burst_start") <= F.col("_to"))).drop("_from", "_to")
         both = pieces.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
         self._bursts.upsert(self._merged(both), number)
 

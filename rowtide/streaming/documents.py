@@ -65,7 +65,9 @@ class NestedDocuments:
         self._parent, self._children, self._checkpoint = parent, children, f"{path}/checkpoint"
         member, fields = "part string, member_key string", "row_key string, rank bigint, json string"
         self._members = RowStates(spark, f"{path}/members", member, "major bigint, minor bigint", fields)
-        self._by_document = KeyedTable(spark, f"{path}/by-document", f"{member}, {fields}", ["row_key", *_MEMBER])
+        self._by_document = KeyedTable(
+            spark, f"{path}/by-document", f"{member}, {fields}", ["row_key", *_MEMBER], found_by=["row_key"]
+        )
         self._documents = KeyedTable(spark, f"{path}/documents", "row_key string, document string", ["row_key"])
 
     def start(self, *changes: DataFrame, every: timedelta | None = None) -> StreamingQuery:

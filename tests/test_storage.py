@@ -54,6 +54,8 @@ def test_a_keyed_table_reads_the_same_before_and_after_a_snapshot(spark, tmp_pat
     assert rows_of(table.read()) == [(2, None), (3, "c")]
     assert rows_of(table.read(before=2)) == [(2, "b"), (3, "c")]
     assert rows_of(table.read(before=1, matching=frame(spark, "key int", [(1,)]))) == [(1, "a")]
+    one_key = table.read(matching=frame(spark, "key bigint", [(3,)]))
+    assert rows_of(one_key) == [(3, "c")] and re.search("PartitionFilters: .*key_bucket", physical_plan(one_key))
     assert not any("changes/batch_no=0" in path for path in table.read().inputFiles())
 
 
