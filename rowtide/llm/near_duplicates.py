@@ -12,7 +12,7 @@
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from rowtide.functions.columns import struct_of
 from rowtide.llm import set_sketch
 from rowtide.llm.arrays import Ragged, chain, struct_array
+from rowtide.llm.sieve import Sieve
 from rowtide.llm.texts import text_udf, whole_text, word_hashes
 from rowtide.scaling.graphs import connected_components
+from rowtide.scaling.reduce import earliest
 from rowtide.session import configure
 from rowtide.storage.workspace import stage, staged_result
 
@@ -67,18 +69,19 @@ def drop_near_duplicates(documents: DataFrame, matching: Matching = Matching())
 
     Of several rows with a group's least id, one is chosen by a hash of its content.
     """
-    verdicts = _verdicts(documents, matching).where("kept").withColumn("row_key", _row_key("digest"))
-    # A text without words is in no group, so each such row key stands alone.
-    winners = verdicts.groupBy("group", F.when(F.col("group").isNull(), F.col("row_key"))).agg(
-        F.min("row_key").alias("row_key"), (F.count("group") > 1).alias("repeated")
-    )
-    winners = stage(winners.select("row_key", "repeated"))
-    rows = documents.select(_row_key(_digest()).alias("row_key"), struct_of(documents.columns).alias("row"))
-    kept = rows.join(winners.where("NOT repeated"), "row_key", "left_semi")
-    if not (repeated := winners.where("repeated")).isEmpty():
-        rivals = rows.join(stage(repeated), "row_key", "left_semi")
-        kept = kept.union(rivals.groupBy("row_key").agg(F.min_by("row", F.xxhash64(F.to_json("row")))))
-    return kept.select("row.*")
+    verdicts = _verdicts(documents, matching).where("group IS NOT NULL")
+    winner = F.min(F.when(F.col("kept"), _row_key("digest")))
+    winners = stage(verdicts.groupBy("group").agg(winner.alias("row_key"), F.count("*").alias("size")))
+    contested = Sieve(stage(verdicts.join(winners.where("size > 1"), "group", "left_semi").select("doc_id")), "doc_id")
+
+    # Only the rows that may have a rival are shuffled.
+    rows = documents.select("doc_id", "text", struct_of(documents.columns).alias("row"))
+    has_words = whole_text("text").rlike(r"[^\x20\x09-\x0D]")
+    rivals = contested.passing(rows).select(_row_key(_digest()).alias("row_key"), "row", has_words.alias("has_words"))
+    one_of_them = F.min_by("row", F.xxhash64(F.to_json("row")))
+    chosen = rivals.where("has_words").groupBy("row_key").agg(one_of_them.alias("row"))
+    kept = [contested.failing(rows), rivals.where("NOT has_words"), chosen.join(winners, "row_key", "left_semi")]
+    return reduce(DataFrame.union, (part.select("row.*") for part in kept))
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
@@ -89,7 +92,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
     hashes = words.values
     for distance in range(1, shingle_words):
         hashes = np.where(remaining > distance, chain(hashes, np.roll(words.values, -distance)), hashes)
-    shingles = words.with_values(hashes).where(remaining >= np.repeat(np.minimum(words.sizes, shingle_words), words.sizes))
+    is_whole = remaining >= np.repeat(np.minimum(words.sizes, shingle_words), words.sizes)
+    shingles = words.with_values(hashes).where(is_whole)
     for row in range(len(shingles)):
         shingles[row].sort()
     is_new = shingles.values != np.roll(shingles.values, 1)
@@ -106,14 +110,14 @@ def _verdicts(documents: DataFrame, matching: Matching) -> DataFrame:
     signed = documents.select("doc_id", _digest().alias("digest"), signature("text").alias("signature"))
     # Row numbers are fixed by staging, so they stay the same when later tasks are repeated.
     signed = stage(signed.select("doc_id", "digest", "signature.*", F.monotonically_increasing_id().alias("row")))
-    originals = stage(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("vertex")))
-    vertices = signed.withColumnRenamed("row", "vertex").join(originals, "vertex", "left_semi")
+    vertices = stage(earliest(signed.where("n_shingles > 0"), ["digest"], ["row"]).withColumnRenamed("row", "vertex"))
 
     members = stage(_pool_members(documents, vertices, matching))
     groups = _link_pools(members, matching)
 
-    rows = signed.select("doc_id", "digest", "n_shingles").join(originals, "digest", "left").join(groups, "vertex", "left")
-    rows = stage(rows.select("doc_id", "digest", "n_shingles", F.coalesce("component", "vertex").alias("group")))
+    group = F.coalesce("component", "vertex").alias("group")
+    grouped = stage(vertices.join(groups, "vertex", "left").select("digest", group))
+    rows = stage(signed.select("doc_id", "digest", "n_shingles").join(grouped, "digest", "left"))
     least_ids = stage(rows.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id")))
     return (
         rows.join(least_ids, "group", "left")
@@ -136,13 +140,13 @@ def _pool_members(documents: DataFrame, vertices: DataFrame, matching: Matching)
     buckets = banded.groupBy("band").agg(F.min("vertex").alias("pool"), F.count("*").alias("size"))
     shared = stage(buckets.where("size > 1").drop("size"))
     # At most one pool per band.
-    pools = banded.join(shared, "band").groupBy("vertex").agg(F.collect_set("pool").alias("pools"))
+    pooled = Sieve(shared, "band").passing(banded).join(shared, "band")
+    pools = pooled.groupBy("vertex").agg(F.collect_set("pool").alias("pools"))
     weight = F.greatest(F.col("n_shingles") / matching.block_shingles, F.lit(1 / matching.block_documents))
-    wanted = vertices.join(pools, "vertex").select(
-        "vertex", "pools", weight.cast("decimal(18, 9)").alias("weight"), _row_key("digest").alias("row_key")
-    )
-    texts = documents.select(_row_key(_digest()).alias("row_key"), "text")
-    return texts.join(stage(wanted), "row_key").drop("row_key").dropDuplicates(["vertex"])
+    wanted = vertices.join(pools, "vertex").withColumn("weight", weight.cast("decimal(18, 9)"))
+    wanted = stage(wanted.select("doc_id", _row_key("digest").alias("row_key"), "vertex", "pools", "weight"))
+    texts = Sieve(wanted, "doc_id").passing(documents).select(_row_key(_digest()).alias("row_key"), "text")
+    return texts.dropDuplicates(["row_key"]).join(wanted, "row_key").drop("row_key", "doc_id")
 
 
 def _link_pools(members: DataFrame, matching: Matching) -> DataFrame:
@@ -152,7 +156,7 @@ def _link_pools(members: DataFrame, matching: Matching) -> DataFrame:
 
     both_cuts = F.array(*(_tile(F.lit(cut), _block("blocks", seed=cut), True, True) for cut in range(2)))
     tiles = F.when(F.col("blocks").isNull(), F.array(_tile(F.lit(0), F.lit(0), True, True))).otherwise(both_cuts)
-    placed = seats.join(large, "pool", "left").select("vertex", F.col("vertex").alias("component"), tiles.alias("tiles"))
+    placed = seats.join(large, "pool", "left").withColumns({"component": F.col("vertex"), "tiles": tiles})
     groups = stage(connected_components(_compare_in_tiles(members, placed, matching)))
     if large.isEmpty():
         return groups
@@ -233,7 +237,8 @@ def _compare_in_tiles(members: DataFrame, placed: DataFrame, matching: Matching)
     """Edges ``source, target`` between the components of the ``placed`` members that turn out to be linked."""
     placed = placed.groupBy("vertex", "component").agg(F.flatten(F.collect_list("tiles")).alias("tiles"))
     evidence = text_udf(lambda: partial(_evidence, matching), "struct<shingles: binary, registers: binary>")
-    described = members.join(placed, "vertex").select("component", "tiles", evidence("text").alias("evidence"))
+    # Both sides grow with the corpus, and the shuffle also spreads the sketching over all tasks.
+    described = members.join(placed.hint("merge"), "vertex").withColumn("evidence", evidence("text"))
 
     def link(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, matching)
