@@ -69,20 +69,20 @@ def token_ids(vocabulary: Vocabulary, texts: pa.Array, chunking: Chunking = Chun
 def splice_chunks(vocabulary: Vocabulary, text: str, chunking: Chunking) -> Iterator[np.ndarray]:
     """The ids of one text, as the stretches between its splices."""
 
-    def encode(start: int, end: int) -> Encoded:
-        chunk = vocabulary.with_offsets(text[start:end])
+    def encode(start: int, end: int, overlap: int) -> Encoded:
+        chunk = vocabulary.with_offsets(text[start:end], overlap)
         return Encoded(chunk.ids, chunk.starts + start, chunk.opens_unit)
 
     start, end, first_token = 0, chunking.chunk_chars + chunking.overlap_chars, 0
-    left, overlap = encode(start, end), chunking.overlap_chars
+    left, overlap = encode(start, end, chunking.overlap_chars), chunking.overlap_chars
     while end < len(text):
         cut = end - overlap
-        right = encode(cut, end + chunking.chunk_chars)
+        right = encode(cut, end + chunking.chunk_chars, overlap)
         joint = _common_boundary(left, right, first_token, end - vocabulary.longest_special)
         if joint is None:
             overlap *= 2
             end = cut + overlap
-            left = encode(start, end)
+            left = encode(start, end, overlap)
             continue
         yield left.ids[first_token : joint[0]]
         start, end, first_token = cut, end + chunking.chunk_chars, joint[1]

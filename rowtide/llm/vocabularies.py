@@ -82,8 +82,23 @@ class JsonVocabulary:
         by_word = Ragged(packed.values.view(np.uint32), packed.bounds // 4).take(words.values)
         return Ragged(by_word.values, by_word.bounds[words.bounds])
 
-    def with_offsets(self, text: str) -> Encoded:
-        """The tokens of one text. A unit is what the pre-tokenizer cuts out."""
+    def with_offsets(self, text: str, margin: int) -> Encoded:
+        """The tokens of one text. A unit is what the pre-tokenizer cuts out.
+
+        Offsets and units are exact within ``margin`` characters of either end. Between, words may come from memory.
+        """
+        head_end, tail_start = text.find(" ", margin), text[:-margin].rfind(" ")
+        if self._by_word is None or not 0 <= head_end < tail_start:
+            return self._located(text)
+        head, tail = self._located(text[:head_end]), self._located(text[tail_start:])
+        middle = self.ids(pa.array([text[head_end:tail_start]])).values
+        return Encoded(
+            np.concatenate([head.ids, middle, tail.ids]),
+            np.concatenate([head.starts, np.full(len(middle), head_end), tail.starts + tail_start]),
+            np.concatenate([head.opens_unit, np.zeros(len(middle), bool), tail.opens_unit]),
+        )
+
+    def _located(self, text: str) -> Encoded:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
         starts = np.array([start for start, _ in encoding.offsets], np.int64)
         units = np.array(encoding.word_ids, np.int64)
@@ -107,7 +122,7 @@ class PieceVocabulary:
         """The ids of each text."""
         return _flattened(self._model.encode(texts.to_pylist(), num_threads=1))
 
-    def with_offsets(self, text: str) -> Encoded:
+    def with_offsets(self, text: str, _margin: int) -> Encoded:
         """The tokens of one text. A unit is a word with all the spaces before it."""
         encoding = self._model.encode(text, out_type="offset_mapping")
         ids = np.array(encoding["ids"], np.uint32)

@@ -44,9 +44,9 @@ class Recording:
     def __getattr__(self, name):
         return getattr(self.vocabulary, name)
 
-    def with_offsets(self, text):
+    def with_offsets(self, text, margin):
         self.lengths.append(len(text))
-        return self.vocabulary.with_offsets(text)
+        return self.vocabulary.with_offsets(text, margin)
 
 
 @pytest.mark.parametrize("file", FILES)
