@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from rowtide.llm.arrays import GOLDEN_GAMMA, Ragged, eight_bytes, ranges
 from rowtide.llm.edit_distance import WalkHashing, distance_within
-from rowtide.llm.texts import folded, single_spaced, text_udf, whole_text
+from rowtide.llm.texts import configure_for_texts, folded, single_spaced, text_udf, whole_text
 from rowtide.storage.workspace import stage
 
 _LOG = logging.getLogger(__name__)
@@ -76,6 +76,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, search: LeakSe
 
 
 def _leaks_by_shard(benchmark: DataFrame, search: LeakSearch) -> Iterator[Column]:
+    configure_for_texts(benchmark.sparkSession)
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text("text").alias("text"))
     n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = n_bytes // search.shard_bytes + 1

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import Ragged
 from rowtide.llm.ppm import PPM
-from rowtide.llm.texts import word_hashes
+from rowtide.llm.texts import configure_for_texts, word_hashes
 from rowtide.llm.unit_sums import PriceList, count_units, sum_prices
-from rowtide.session import configure
 from rowtide.storage.workspace import stage, staged_result
 
 _END_TOKEN = 0
@@ -33,7 +32,7 @@ def score_documents(
     apart by 64-bit hashes. Of each model at most ``max_broadcast`` entries are broadcast; the rest are
     joined, with the same result.
     """
-    configure(documents.sparkSession)
+    configure_for_texts(documents.sparkSession)
     held_out = F.coalesce(held_out, F.lit(False))
     words = count_units(documents, _tokens, ~held_out)
     n_tokens, n_distinct = words.agg(F.zeroifnull(F.sum("n_training")), F.count_if(F.col("n_training") > 0)).first()

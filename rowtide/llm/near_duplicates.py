@@ -24,10 +24,9 @@ from rowtide.functions.columns import struct_of
 from rowtide.llm import set_sketch
 from rowtide.llm.arrays import Ragged, chain, struct_array
 from rowtide.llm.sieve import Sieve
-from rowtide.llm.texts import text_udf, whole_text, word_hashes
+from rowtide.llm.texts import configure_for_texts, text_udf, whole_text, word_hashes
 from rowtide.scaling.graphs import connected_components
 from rowtide.scaling.reduce import earliest
-from rowtide.session import configure
 from rowtide.storage.workspace import stage, staged_result
 
 # A pair is dismissed unverified only if the threshold is e^16 times less likely than its estimate.
@@ -104,7 +103,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
 @staged_result
 def _verdicts(documents: DataFrame, matching: Matching) -> DataFrame:
     """The result of :func:`near_duplicates`, with each row's ``digest`` and the number of its ``group``."""
-    configure(documents.sparkSession)
+    configure_for_texts(documents.sparkSession)
     documents = documents.select("doc_id", "text")
     signature = text_udf(lambda: partial(_signatures, matching), "struct<n_shingles: bigint, bands: array<bigint>>")
     signed = documents.select("doc_id", _digest().alias("digest"), signature("text").alias("signature"))

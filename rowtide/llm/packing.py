@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import Ragged, mix, struct_array
-from rowtide.llm.texts import text_udf
+from rowtide.llm.texts import configure_for_texts, text_udf
 from rowtide.llm.token_counts import Chunking, token_ids
 from rowtide.llm.vocabularies import share_vocabulary
 from rowtide.scaling.ordered import annotate, running_sum
@@ -79,7 +79,7 @@ def pack_along_curve(
     as little-endian unsigned 32-bit numbers. Every row is packed, repeated or not. Documents with
     the same key follow each other by id, nulls first.
     """
-    load = share_vocabulary(documents.sparkSession, tokenizer_file)
+    load = share_vocabulary(configure_for_texts(documents.sparkSession), tokenizer_file)
     # Two bytes per id, where they suffice, halve what is staged and shuffled.
     stored = np.dtype("<u2" if max(load().size - 1, end_id) < 2**16 else "<u4")
 

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import Ragged, struct_array
 from rowtide.llm.html_outline import Outline, read_outline
-from rowtide.llm.texts import text_udf, whole_text
+from rowtide.llm.texts import configure_for_texts, text_udf, whole_text
 from rowtide.llm.urls import host_of
-from rowtide.session import configure
 from rowtide.storage.workspace import stage, staged_result
 
 # Subtree hashes are never negative, so this one can count the pages themselves.
@@ -47,7 +46,7 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     site, and is cleaned by its markup alone. Pages with the same content count once, so repeated rows
     and mirrors make no template; each is still returned.
     """
-    configure(pages.sparkSession)
+    configure_for_texts(pages.sparkSession)
     pages = pages.select("page_id", "url", host_of("url").alias("host"), whole_text("html").alias("html"))
 
     def extract(html: pa.Array, recurring: pa.Array, pervasive: pa.Array) -> pa.Array:

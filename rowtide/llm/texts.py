@@ -8,14 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import ColumnOrName
 from rowtide.llm.arrays import Ragged
+from rowtide.session import configure
 
 BatchFunction = Callable[[pa.Array], pa.Array]
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2_000_000
 # What a row counts for besides its text, so that a batch of tiny texts is bounded as well.
 _BYTES_PER_ROW = 500
@@ -23,6 +25,16 @@ _BYTES_PER_ROW = 500
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
+def configure_for_texts(spark: SparkSession) -> SparkSession:
+    """:func:`configure`, and have Spark hand texts to Python in small batches unless the session's owner chose a size.
+
+    By default a batch may hold 64 MB, of which the JVM and Python each keep several copies outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(_BATCH_BYTES * 3 // 4))
+    return configure(spark)
+
+
 def whole_text(text: ColumnOrName) -> Column:
     """A text as every operator reads it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -46,6 +58,9 @@ def text_udf(start_task: Callable[[], BatchFunction], returns: str) -> Callable[
         compute = start_task()
         for texts in batches:
             yield from map(compute, bounded_batches(texts))
+        # The worker lives on to serve other tasks.
+        del compute
+        pa.default_memory_pool().release_unused()
 
     udf = F.arrow_udf(over_texts, returns)
     return lambda text: udf(whole_text(text))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import Ragged
-from rowtide.llm.texts import text_udf
+from rowtide.llm.texts import configure_for_texts, text_udf
 from rowtide.llm.vocabularies import Encoded, Vocabulary, share_vocabulary
 
 
@@ -44,7 +44,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, chunking: Chunking =
 
     A null text counts as empty. Columns of those two names are replaced; all others and all rows stay.
     """
-    load = share_vocabulary(documents.sparkSession, tokenizer_file)
+    load = share_vocabulary(configure_for_texts(documents.sparkSession), tokenizer_file)
 
     def start_task():
         vocabulary = load()

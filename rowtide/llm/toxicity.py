@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import ColumnOrName
 from rowtide.llm.arrays import Ragged, chain, find
-from rowtide.llm.texts import folded, text_udf, word_hashes
+from rowtide.llm.texts import configure_for_texts, folded, text_udf, word_hashes
 from rowtide.storage.workspace import stage, temporary_stages
 
 _FEATURE_BITS = 44
@@ -55,6 +55,7 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: ColumnOrName = "text") -> Column:
         """The probability that a whole text is toxic. A null or empty text gets that of the intercept."""
+        configure_for_texts(spark)
         shared, intercept = spark.sparkContext.broadcast((self.features, self.weights)), self.intercept
 
         def start_task():
@@ -81,7 +82,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_rows)
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    with temporary_stages(documents.sparkSession):
+    with temporary_stages(configure_for_texts(documents.sparkSession)):
         one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
         examples = stage(one_per_id.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
         features, scales = _admit_features(examples, training)
