@@ -25,6 +25,8 @@ from rowtide.storage.workspace import stage, staged_result
 
 # Subtree hashes are never negative, so this one can count the pages themselves.
 _ANY_PAGE = -1
+# The block elements that running text is made of. All others are boxes.
+_PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th thead tr".split())
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class Recurrence:
 
     min_pages: int = 3
     min_share: float = 0.02
-    # Articles quote and reuse passages. Inside one, only what nearly every page has is template.
+    # Articles quote and reuse passages. A paragraph of one is template only if nearly every page has it.
     min_pages_in_article: int = 10
     min_share_in_article: float = 0.8
 
@@ -95,36 +97,34 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
 
 def main_text(outline: Outline, recurring: Container[int], pervasive: Container[int]) -> tuple[str, int]:
     """A page's text without its site's template and its labelled chrome, and how many blocks were template."""
-    is_certain = _covered(outline, pervasive)
-    is_likely = _covered(outline, recurring)
-    left = [block for block in range(len(outline.blocks)) if not is_certain[block]]
+    is_pervasive, is_recurring = _covered(outline, pervasive), _covered(outline, recurring)
+    unlabelled = _without_chrome(outline, [block for block, is_gone in enumerate(is_pervasive) if not is_gone])
+    own = [block for block in unlabelled if not is_recurring[block]]
+    # Where nothing is the page's own, the article itself recurs, as when it is published under several addresses.
+    kept = sorted([*own, *_reused_prose(outline, own, set(unlabelled) - set(own))]) if own else unlabelled
+    return "\n".join(outline.blocks[block] for block in kept), sum(is_recurring) - (len(kept) - len(own))
 
+
+def _without_chrome(outline: Outline, blocks: list[int]) -> list[int]:
+    """The blocks that the markup neither labels as chrome nor leaves outside a labelled article."""
+    parents = {block: outline.parents[block] for block in blocks}
     # Some sites wrap everything in a form or the like. Then the article inside sets what is no chrome.
-    depths = [outline.parents[block].chrome_depth for block in left if outline.parents[block].article_rank]
-    plain_depth = min(depths, default=0) if all(outline.parents[block].chrome_depth for block in left) else 0
-    content = [block for block in left if outline.parents[block].chrome_depth == plain_depth]
-
-    if rank := max((outline.parents[block].article_rank for block in content), default=0):
-        article = [block for block in content if outline.parents[block].article_rank == rank]
-    else:
-        article = _unmarked_article(outline, content, is_likely)
-    n_template_blocks = sum(is_likely) - sum(is_likely[block] for block in article)
-    return "\n".join(outline.blocks[block] for block in article), n_template_blocks
-
-
-def _unmarked_article(outline: Outline, content: list[int], is_likely: list[bool]) -> list[int]:
-    """The blocks that are the page's own, and the recurring paragraphs that share a container with them all."""
-    own = [block for block in content if not is_likely[block]]
-    if not own:
-        # The article itself recurs, as when it is published under several addresses.
-        return content
-    containers = [tree for tree in outline.subtrees if tree.name != "p"]
-    n_own = [bisect_left(own, tree.end_block) - bisect_left(own, tree.first_block) for tree in containers]
+    depths = [parent.chrome_depth for parent in parents.values() if parent.article_rank or not parent.chrome_depth]
+    plain_depth = min(depths, default=0)
+    ranks = {block: parent.article_rank for block, parent in parents.items() if parent.chrome_depth == plain_depth}
+    best_rank = max(ranks.values(), default=0)
+    return [block for block, rank in ranks.items() if rank == best_rank]
+
+
+def _reused_prose(outline: Outline, own: list[int], recurring: set[int]) -> list[int]:
+    """The recurring blocks that belong to the article: they share its innermost box, and have none of their own."""
+    boxes = [tree for tree in outline.subtrees if tree.name not in _PROSE]
+    n_own = [bisect_left(own, box.end_block) - bisect_left(own, box.first_block) for box in boxes]
     # Subtrees are listed as they end, so the first that holds all of the page's own blocks is the innermost.
-    article = containers[n_own.index(len(own))]
+    article = boxes[n_own.index(len(own))]
     inside = range(0) if article.name in ("body", "") else range(article.first_block, article.end_block)
-    is_boxed = _covered(outline, {tree.digest for tree, count in zip(containers, n_own) if not count})
-    return [block for block in content if not is_likely[block] or (block in inside and not is_boxed[block])]
+    is_boxed = _covered(outline, {box.digest for box, count in zip(boxes, n_own) if not count})
+    return [block for block in recurring if block in inside and not is_boxed[block]]
 
 
 def _covered(outline: Outline, digests: Container[int]) -> list[bool]:

@@ -69,6 +69,17 @@ def test_unlabelled_templates_are_found_by_recurrence_on_their_own_host(spark):
         assert n_template_blocks == (4 if page_id in range(30) else 0)
 
 
+def test_recurring_boxes_leave_a_labelled_article_but_recurring_cells_stay(spark):
+    teaser, buttons = "<article><h2>Most read</h2></article>", "<ul><li>Mail<li>Print</ul>"
+    pages = [
+        f"{teaser * (number < 5)}<article><p>Body {number}{buttons * (number > 14)}"
+        f"<table><tr><td>Row {number}<td>{number % 2}</table></article>"
+        for number in range(20)
+    ]
+    found = extract_main_text(frame(spark, PAGES, [(n, "http://a.example/", page) for n, page in enumerate(pages)]))
+    assert rows_of(found, "page_id", "text") == [(n, f"Body {n}\nRow {n}\n{n % 2}") for n in range(20)]
+
+
 def test_the_crawl_yields_exactly_its_articles(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     expected = []
