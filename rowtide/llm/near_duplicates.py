@@ -126,7 +126,7 @@ def _verdicts(documents: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _digest() -> Column:
-    return F.unhex(F.md5(whole_text("text")))
+    return F.unhex(F.left(F.sha2(whole_text("text"), 256), F.lit(32)))
 
 
 def _row_key(digest: Column | str) -> Column:
