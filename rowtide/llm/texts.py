@@ -55,10 +55,11 @@ def text_udf(start_task: Callable[[], BatchFunction], returns: str) -> Callable[
     """
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Arrow and NumPy then share one allocator, whose free memory goes back to the system after the task.
+        pa.set_memory_pool(pa.system_memory_pool())
         compute = start_task()
         for texts in batches:
             yield from map(compute, bounded_batches(texts))
-        # The worker lives on to serve other tasks.
         del compute
         pa.default_memory_pool().release_unused()
 

@@ -56,6 +56,9 @@ class JsonVocabulary:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The library's own cache outlives its tokenizer, so a worker would keep one for every task that it has run.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         # Trimmed offsets would hide the spaces that belong to a token.
         self._tokenizer.post_processor = tokenizers.processors.ByteLevel(trim_offsets=False)
         specials = self._tokenizer.get_added_tokens_decoder().values()
