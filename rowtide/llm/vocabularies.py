@@ -1,9 +1,11 @@
 """Tokenizer files behind one interface: ``.json`` for tokenizers and ``.model`` for sentencepiece."""
 
+import codecs
 import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -37,7 +39,7 @@ _CLOSING_MARKS = ".,;:!?"
 _PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_CLOSING_MARKS}]*$"
 
 _MAX_REMEMBERED_BYTES = 8_000_000
-_WORDS_PER_CALL = 10_000
+_WORDS_PER_CALL = 500
 
 
 @dataclass(frozen=True)
@@ -66,9 +68,8 @@ class JsonVocabulary:
         self.size = self._tokenizer.get_vocab_size()
         self._by_word = None
         if _cuts_at_words(self._tokenizer) and all(_is_tag(token.content) for token in specials):
-            bare = tokenizers.Tokenizer(self._tokenizer.model)
-            bare.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-            self._by_word = (_Remembering(bare), _Remembering(self._tokenizer))
+            encoders = _unit_encoder(self._tokenizer), partial(_ids_of, self._tokenizer)
+            self._by_word = tuple(map(_Remembering, encoders))
 
     def ids(self, texts: pa.Array) -> Ragged:
         """The ids of each text. Where words are encoded independently, each distinct word is encoded once."""
@@ -158,8 +159,8 @@ def share_vocabulary(spark: SparkSession, file: str) -> Callable[[], Vocabulary]
 class _Remembering:
     """Encodes short strings, and remembers the results for a bounded amount of text."""
 
-    def __init__(self, tokenizer: tokenizers.Tokenizer):
-        self._tokenizer = tokenizer
+    def __init__(self, encode: Callable[[list[str]], Ragged]):
+        self._encode = encode
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
@@ -168,13 +169,41 @@ class _Remembering:
         if self._known_bytes > _MAX_REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
         strings = strings.dictionary_encode()
-        distinct = strings.dictionary.to_numpy(zero_copy_only=False).tolist()
-        unknown = [string for string in distinct if string not in self._known]
+        distinct = strings.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
+        unknown, learnt = distinct[ids.is_null().to_numpy(zero_copy_only=False)].tolist(), []
         for start in range(0, len(unknown), _WORDS_PER_CALL):
             batch = unknown[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(batch, _ids_of(self._tokenizer, batch).to_binaries().to_numpy(zero_copy_only=False)))
-        self._known_bytes += sum(map(len, unknown))
-        return pa.array(list(map(self._known.get, distinct)), pa.binary()).take(strings.indices)
+            learnt.append(self._encode(batch).to_binaries())
+            self._known.update(zip(batch, learnt[-1].to_numpy(zero_copy_only=False)))
+        if unknown:
+            self._known_bytes += sum(map(len, unknown))
+            ids = pc.replace_with_mask(ids, ids.is_null(), pa.concat_arrays(learnt))
+        return ids.take(strings.indices)
+
+
+def _unit_encoder(tokenizer: tokenizers.Tokenizer) -> Callable[[list[str]], Ragged]:
+    """Encodes finished units with the tokenizer's model alone: all as one text, if their last tokens are marked."""
+    bare, steps = tokenizers.Tokenizer(tokenizer.model), tokenizers.pre_tokenizers
+    to_bytes = steps.ByteLevel(add_prefix_space=False, use_regex=False)
+    bare.pre_tokenizer = steps.CharDelimiterSplit(" ")
+    # In the byte-level alphabet, the bytes of plain words stand for themselves, except for continuation bytes.
+    continuations = {byte: to_bytes.pre_tokenize_str(chr(byte))[0][0][-1] for byte in range(0x80, 0xC0)}
+    alphabet = "".join(continuations.get(byte, chr(byte)) for byte in range(256))
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    last_ids = [number for token, number in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
+    is_last = np.bincount(np.array(last_ids, np.int64), minlength=tokenizer.get_vocab_size()) > 0
+
+    def encode(units: list[str]) -> Ragged:
+        text, _ = codecs.charmap_decode(" ".join(units).encode(), "strict", alphabet)
+        ids, is_filled = _ids_of(bare, [text]).values, np.fromiter(map(bool, units), bool)
+        ends, sizes = np.flatnonzero(is_last[ids]), np.zeros(len(units), np.int64)
+        if len(ends) != is_filled.sum():
+            return _ids_of(bare, text.split(" "))
+        sizes[is_filled] = np.diff(ends, prepend=-1)
+        return Ragged.of_sizes(ids, sizes)
+
+    return encode
 
 
 def _cuts_at_words(tokenizer: tokenizers.Tokenizer) -> bool:
