@@ -1,8 +1,9 @@
 """An archive of the event log as JSON lines, from which the log can be restored."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import as_struct, conform
@@ -11,7 +12,13 @@ from rowtide.model import LOG_SCHEMA, image_bytes
 from rowtide.storage import folders
 from rowtide.storage.workspace import stage
 
-_JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "mode": "FAILFAST"}
+_JSON_OPTIONS = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "mode": "FAILFAST",
+    "maxStringLen": str(2**31 - 1),
+}
+_EXPORT_AND_PLACE = r"/export=(\d+)/(table=[^/]*/day=[^/]*)/[^/]*\z"
 
 
 class LogArchive:
@@ -37,19 +44,30 @@ class LogArchive:
 
     def restore(self) -> DataFrame:
         """The log as archived, read with its declared schema. A damaged line is an error."""
-        reader = self._spark.read.schema(self._schema).options(recursiveFileLookup=True, **_JSON_OPTIONS)
-        exports = [f"{self._path}/export={number}" for number in self._exports()]
-        if len(exports) == 1:
-            return reader.json(exports)
-        newest = {place: f"{export}/{place}" for export in exports for place in self._days_in(export)}
-        return reader.json(list(newest.values()))
+        # The generator keeps a caller's filters from parsing superseded lines, which may well be damaged.
+        return self._current_lines().select(F.inline(F.array(F.from_json("value", self._schema, _JSON_OPTIONS))))
+
+    def _current_lines(self) -> DataFrame:
+        """The lines that no later export supersedes. An export without any is not read."""
+        exports = self._exports()
+        if len(exports) <= 1:
+            return self._read("text", exports)
+        places = self._read("binaryFile", exports).select("export", "place").distinct()
+        is_current = F.col("export") == F.max("export").over(Window.partitionBy("place"))
+        places = stage(places.withColumn("is_current", is_current))
+        in_use = places.where("is_current").agg(F.collect_set("export")).first()[0]
+        superseded = places.where(~F.col("is_current") & F.col("export").isin(in_use))
+        return self._read("text", in_use).join(superseded, ["export", "place"], "left_anti")
 
     def _exports(self) -> list[int]:
         return folders.numbered(self._spark, self._path, "export")
 
-    def _days_in(self, export: str) -> list[str]:
-        tables = [name for name in folders.children(self._spark, export) if name.startswith("table=")]
-        return [f"{table}/{day}" for table in tables for day in folders.children(self._spark, f"{export}/{table}")]
+    def _read(self, file_format: str, exports: Iterable[int]) -> DataFrame:
+        """The files of some exports, each row with the number of its ``export`` and its table and day as ``place``."""
+        reader = self._spark.read.format(file_format).option("recursiveFileLookup", True)
+        rows = reader.load([f"{self._path}/export={number}" for number in exports])
+        export, place = (F.regexp_extract("_metadata.file_path", _EXPORT_AND_PLACE, group) for group in (1, 2))
+        return rows.withColumns({"export": export.cast("int"), "place": place})
 
 
 def describe_days(log: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from rowtide.jobs.archive import LogArchive, verify_restored
@@ -193,6 +194,24 @@ def test_exporting_a_day_again_replaces_only_that_day(spark, tmp_path):
     assert rows_of(archive.restore()) == rows_of(log_of(spark, *untouched, event(4, 1, 1442, published=True)))
 
 
+def test_exporting_a_damaged_day_again_repairs_the_archive(spark, tmp_path):
+    first, second = event(1, 1, 0, table_name="a b/%"), event(2, 1, 1440)
+    archive = LogArchive(spark, str(tmp_path))
+    assert archive.restore().isEmpty()
+    for _ in range(2):
+        archive.export(log_of(spark, first, second))
+    # A line that is cut off on purpose.
+    [day] = tmp_path.glob("export=1/*/day=2024-01-01")
+    (day / "damaged.json").write_text('{"id":1,"event_')
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        archive.restore().write.format("noop").mode("append").save()
+
+    archive.export(log_of(spark, first))
+    restored = archive.restore()
+    assert rows_of(restored.where("id > 0")) == rows_of(log_of(spark, first, second))
+    assert not any("/export=0/" in path for path in restored.inputFiles())
+
+
 def test_a_restored_log_with_a_value_in_the_wrong_column_is_refused(spark):
     original, restored = log_of(spark, event(1, 1, 0, row_key="x")), log_of(spark, event(1, None, 0, before_data="x"))
     with pytest.raises(ValueError, match="differs for table 'items' on 2024-01-01"):
