@@ -48,6 +48,11 @@ def members_of(text: ColumnOrName) -> Column:
     return _parse(text, MEMBERS)
 
 
+def names_of(text: ColumnOrName) -> Column:
+    """The sorted names of a JSON object's members; null if the text is anything else."""
+    return F.sort_array(F.map_keys(_parse(text, MEMBERS, exact_numbers=False)))
+
+
 def _raw_struct(schema: Schema) -> str:
     return f"struct<{', '.join(f'{quoted(name)}: variant' for name in as_struct(schema).names)}>"
 

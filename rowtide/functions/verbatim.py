@@ -42,11 +42,8 @@ def _from_json(text: str, schema: str) -> str:
 
 # The reader skips unknown members without recursion, so it checks them at any depth. A text is exactly
 # one value if it can stand both as a member and as an array's content. Strings are checked and emptied first.
-_IS_JSON = _let(
-    "shape",
-    rf"""regexp_replace(text, r'\G([^"]*+){_STRING}', '$1""')""",
-    _from_json("""'{"a":' || shape || ',"b":[' || shape || '],"whole":true}'""", "whole boolean") + ".whole",
-)
+_UP_TO_STRING = rf'\G([^"]*+){_STRING}'
+_IN_BOTH_PLACES = '{"a":%1$s,"b":[%1$s],"whole":true}'
 
 # Cuts the text where it passes the greatest depth, and wraps what lies below.
 _WRAP_DEEP_VALUES = _let(
@@ -75,9 +72,9 @@ _WRAP_NUMBERS = rf"""regexp_replace(
     r'\G((?:[^"0-9-]++|{_STRING}|-?[0-9.]{{1,{_MAX_DIGITS}}}+(?![0-9.eE]))*+)([0-9.eE+-]++)',
     '$1{{"{MARK}":"$2"}}')"""
 
-_PARSE = f"""CASE WHEN {_IS_JSON} THEN coalesce(
+_PARSE_VALID = f"""coalesce(
     get({_from_json(f"'[' || {_WRAP_NUMBERS} || ']'", "array<variant>")}, 0),
-    raise_error('a JSON text of ' || octet_length(text) || ' bytes is valid, but no variant can hold it')) END"""
+    raise_error('a JSON text of ' || octet_length(text) || ' bytes is valid, but no variant can hold it'))"""
 
 # A number as its significant digits and the power of ten that scales them, and from there in one spelling.
 _PLAIN_NUMBER = _let(
@@ -98,27 +95,21 @@ _PLAIN_NUMBER = _let(
         ELSE coalesce(n.sign || n.digits || 'e' || n.power, part) END""",
 )
 
-
-def _unquoted(text: str) -> str:
-    return rf"""replace(replace({text}, '{MARK}_quote', '"'), '{MARK}_backslash', '\\')"""
-
-
-_UNWRAP = _unquoted(f"regexp_replace(text, r'{_WRAPPED}', '$1')")
 # Compact JSON has no line break, so one can set the verbatim values apart.
-_UNWRAP_PLAINLY = _unquoted(
-    rf"""array_join(transform(
-        split(regexp_replace(text, r'{_WRAPPED}', '\n$1\n'), '\n'),
-        (part, at) -> if(at % 2 = 1 AND part RLIKE '^[-0-9]', {_PLAIN_NUMBER}, part)), '')"""
-)
+_UNWRAP_PLAINLY = rf"""if(NOT contains(text, '{MARK}'), text, array_join(transform(
+    split(regexp_replace(text, r'{_WRAPPED}', '\n$1\n'), '\n'),
+    (part, at) -> if(at % 2 = 1 AND part RLIKE '^[-0-9]', {_PLAIN_NUMBER}, part)), ''))"""
 
 
 def _applied(sql: str, text: ColumnOrName) -> Column:
+    """``sql`` as a function of ``text``. Spark interprets a lambda and its argument, so keep it off common paths."""
     return F.call_function("transform", F.array(text), F.expr(f"text -> {sql}"))[0]
 
 
 def is_json(text: ColumnOrName) -> Column:
     """True if the text is exactly one JSON value, of any size and depth; else null."""
-    return _applied(_IS_JSON, text)
+    probe = F.format_string(_IN_BOTH_PLACES, F.regexp_replace(text, _UP_TO_STRING, '$1""'))
+    return F.when(as_column(text).isNotNull(), F.from_json(probe, "whole boolean", _STRICT_WITHOUT_LIMITS)["whole"])
 
 
 def may_have_inexact_number(text: ColumnOrName) -> Column:
@@ -132,7 +123,7 @@ def parse(text: ColumnOrName) -> Column:
     A variant is limited to 128 MiB, and a name to 50,000 characters. Beyond that the query fails, rather
     than take the text for malformed.
     """
-    return _applied(_PARSE, text)
+    return F.when(is_json(text), _applied(_PARSE_VALID, text))
 
 
 def source_text(value: Column) -> Column:
@@ -142,4 +133,5 @@ def source_text(value: Column) -> Column:
 
 def unwrap(json: Column, plain_numbers: bool = False) -> Column:
     """JSON text with its verbatim values put back: as they were, or with equal numbers spelled alike."""
-    return _applied(f"if(contains(text, '{MARK}'), {_UNWRAP_PLAINLY if plain_numbers else _UNWRAP}, text)", json)
+    text = _applied(_UNWRAP_PLAINLY, json) if plain_numbers else F.regexp_replace(json, _WRAPPED, "$1")
+    return F.replace(F.replace(text, F.lit(f"{MARK}_quote"), F.lit('"')), F.lit(f"{MARK}_backslash"), F.lit("\\"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import with_column_once
-from rowtide.functions.strict_json import canonical, json_type, members_of
+from rowtide.functions.strict_json import canonical, json_type, members_of, names_of
 from rowtide.model import CHANGE_ORDER
 from rowtide.operators.changes import with_previous_event
 from rowtide.scaling.ordered import annotate, position, previous_row
@@ -12,7 +12,7 @@ from rowtide.storage.workspace import stage
 
 
 def _with_column_names(log: DataFrame) -> DataFrame:
-    return with_column_once(log, "column_names", F.sort_array(F.map_keys(members_of("after_data"))))
+    return with_column_once(log, "column_names", names_of("after_data"))
 
 
 def _extent() -> list[Column]:

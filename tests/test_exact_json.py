@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.functions import verbatim
-from rowtide.functions.strict_json import canonical, is_json, json_text, json_type, members_of, with_fields
+from rowtide.functions.strict_json import canonical, is_json, json_text, json_type, members_of, names_of, with_fields
+from rowtide.jobs.archive import LogArchive, verify_restored
 from rowtide.jobs.consumer import TopicConsumer
 from rowtide.jobs.mirror import mirror_tables
 from rowtide.jobs.relay import Relay
@@ -19,7 +20,7 @@ from rowtide.sinks.folder import FolderSink
 from rowtide.storage.event_log import Marks
 from rowtide.streaming.widening import WideningTable
 from tests.builders import envelope, envelopes_of, event, frame, log_of, minute
-from tests.comparing import rows_of
+from tests.comparing import physical_plan, rows_of
 
 LONG = "1234567890" * 4
 DEEP = '[{"k":' * 1500 + r'"a\"]\\"' + "}]" * 1500
@@ -39,10 +40,24 @@ def test_an_image_beyond_the_parsers_limits_is_relayed_read_and_rewritten_whole(
     is_whole = f'"after":{image},' in message, '"before"' not in message, rewritten == [(None, f'{{"value":{value}}}')]
     assert is_whole == (True, True, True)
     assert rows_of(with_fields(log, "after_data", "id bigint"), "fields.id") == [(7,)]
+    assert rows_of(log.select(*map(names_of, ("before_data", "after_data")))) == [(None, ["id", "value"])]
     judged = validation.dead_letters(envelopes_of(spark, envelope(1, "a", after=image)))
     assert rows_of(judged, "verdict") == [("good",)]
 
 
+def test_a_very_long_image_is_restored_from_the_archive(spark, tmp_path):
+    log = log_of(spark, event(1, 1, 0, after=f'{{"value":{BEYOND_THE_LIMITS["string"]}}}'))
+    archive = LogArchive(spark, str(tmp_path))
+    archive.export(log)
+    assert rows_of(verify_restored(log, archive.restore()), "image_bytes") == [(20_000_013,)]
+
+
+def test_checking_and_writing_json_stay_in_generated_code(spark):
+    texts = spark.range(1).select(F.col("id").cast("string").alias("text"))
+    plan = physical_plan(texts.select(is_json("text"), json_text(F.parse_json("text"))))
+    assert "* Project" in plan and "lambda" not in plan
+
+
 def test_both_validators_agree_with_pythons(spark):
     def is_valid(text):
         try:
