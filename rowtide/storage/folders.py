@@ -49,7 +49,10 @@ def children(spark: SparkSession, path: str) -> list[str]:
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    # The paths are joined inside the JVM, since fetching them one by one takes several round trips each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [child.rpartition("/")[2] for child in joined.split("\0") if child]
 
 
 def numbered(spark: SparkSession, path: str, label: str) -> list[int]:

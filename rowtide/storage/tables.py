@@ -22,6 +22,7 @@ REMOVED = "_removed"
 
 _BUCKET = "key_bucket"
 _SNAPSHOT_BUCKETS = 256
+_SNAPSHOT_GROWTH = 0.25
 
 
 class BatchTable:
@@ -116,8 +117,9 @@ class KeyedTable:
     """A table with one row per key, to which each batch writes only the rows that it changes.
 
     Reading takes each key from the last batch that names it. So that this does not get slower for
-    ever, the whole table is saved as a snapshot after every ``snapshot_every`` batches. Pass None
-    for a table whose rows are seldom replaced, where a snapshot would cost much and save little.
+    ever, the whole table is saved as a snapshot after every ``snapshot_every`` batches. A table that
+    ``keeps_growing``, since its rows are seldom replaced, also waits until it has a quarter more batches
+    than at the last snapshot. All its snapshots together then write at most five times its size.
     Snapshots are partitioned by a hash of the key, or of those key columns that rows are ``found_by``.
     """
 
@@ -127,8 +129,9 @@ class KeyedTable:
         path: str,
         schema: Schema,
         keys: Sequence[str],
-        snapshot_every: int | None = 25,
+        snapshot_every: int = 25,
         found_by: Sequence[str] = (),
+        keeps_growing: bool = False,
     ):
         self.schema = as_struct(schema).toNullable()
         self.keys = list(keys)
@@ -137,6 +140,7 @@ class KeyedTable:
         self._changes = BatchTable(spark, f"{path}/changes", StructType(stored))
         self._snapshots = BatchTable(spark, f"{path}/snapshots", StructType(stored.copy()).add(_BUCKET, LongType()))
         self._snapshot_every = snapshot_every
+        self._snapshot_growth = _SNAPSHOT_GROWTH if keeps_growing else 0
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store at most one row per key as a batch, and return the batch as stored.
@@ -147,7 +151,9 @@ class KeyedTable:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         batch = self._changes.append(rows, number)
-        if self._snapshot_every and len(self._parts(before=number + 1)[1]) >= self._snapshot_every:
+        snapshots, changes = self._parts(before=number + 1)
+        n_covered = max(snapshots, default=-1) + 1
+        if len(changes) >= max(self._snapshot_every, self._snapshot_growth * n_covered):
             whole = self.read(before=number + 1).withColumns({REMOVED: F.lit(False), _BUCKET: self._bucket()})
             self._snapshots.append(whole.hint("rebalance", _BUCKET), number, [_BUCKET])
         return batch

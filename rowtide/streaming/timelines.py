@@ -75,7 +75,7 @@ class ClassifiedChanges(_TimelineJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = f"{_EVENT_SCHEMA}, previous_id bigint, before_data string"
-        self._classified = KeyedTable(spark, f"{path}/classified", schema, ["id"], snapshot_every=None)
+        self._classified = KeyedTable(spark, f"{path}/classified", schema, ["id"], keeps_growing=True)
 
     def read(self) -> DataFrame:
         """One row per event seen so far."""
@@ -95,7 +95,7 @@ class RowHistory(_TimelineJob):
             table_name string, row_key string, valid_from timestamp, valid_to timestamp,
             event_id string, after_data string, ended_by_delete boolean
         """
-        self._versions = KeyedTable(spark, f"{path}/history", schema, [*ROW, "valid_from"], snapshot_every=None)
+        self._versions = KeyedTable(spark, f"{path}/history", schema, [*ROW, "valid_from"], keeps_growing=True)
 
     def read(self) -> DataFrame:
         """One row per version. Of a row's events at one instant only the last counts."""

@@ -29,7 +29,8 @@ class TransactionAssembler:
     def __init__(self, spark: SparkSession, path: str):
         self._records = BatchTable(spark, f"{path}/records", RECORD_SCHEMA)
         self._summaries = KeyedTable(spark, f"{path}/transactions", _SUMMARY_SCHEMA, ["txid"])
-        self._released = KeyedTable(spark, f"{path}/released", f"{RECORD_SCHEMA}, commit_lsn bigint", ["lsn"], None)
+        released = f"{RECORD_SCHEMA}, commit_lsn bigint"
+        self._released = KeyedTable(spark, f"{path}/released", released, ["lsn"], keeps_growing=True)
         self._checkpoint = f"{path}/checkpoint"
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:

@@ -59,6 +59,23 @@ def test_a_keyed_table_reads_the_same_before_and_after_a_snapshot(spark, tmp_pat
     assert not any("changes/batch_no=0" in path for path in table.read().inputFiles())
 
 
+def test_a_growing_table_is_compacted_ever_more_seldom(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=1, keeps_growing=True)
+    for number in range(8):
+        table.upsert(spark.range(number, number + 1))
+    assert folders.numbered(spark, f"{tmp_path}/snapshots", "batch_no") == [0, 1, 2, 3, 4, 6]
+    assert rows_of(table.read()) == [(number,) for number in range(8)]
+    assert {Path(path).parent.name for path in table.read().inputFiles() if "/changes/" in path} == {"batch_no=7"}
+
+
+def test_a_folder_is_listed_with_its_exact_names(spark, tmp_path):
+    names = ["a, b", "c\nd", "e%20f", "g=1"]
+    assert folders.children(spark, str(tmp_path)) == folders.children(spark, f"{tmp_path}/absent") == []
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert sorted(folders.children(spark, str(tmp_path))) == names
+
+
 def test_stages_lie_in_the_shared_folder_and_only_temporary_ones_are_removed(spark):
     def folder_of(staged):
         return Path(urlparse(staged.inputFiles()[0]).path).parent
