@@ -5,7 +5,7 @@ its reply is under the loss mask.
 
 No task gathers a conversation of unbounded length. Turns are grouped into *parts*, by ranges of
 their numbers, and an example is one row per part that it reaches into. For an ordinary
-conversation that is one row.
+conversation that is one row. A range that repeated or missing numbers overfill is cut further.
 """
 
 import re
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import ColumnOrName, with_column_once
+from rowtide.storage.workspace import stage, staged_result
 
 _UNNUMBERED = 2**63 - 1
 
@@ -88,13 +89,7 @@ def expand_prefix_targets(
     ordered by role and text, and a repeated row is a repeated turn. Rows without a ``conv_id`` are one
     conversation. Other columns are ignored.
     """
-    number = F.col("turn").cast("bigint")
-    span = F.coalesce(F.call_function("div", number, F.lit(turns_per_part)), F.lit(_UNNUMBERED))
-    turns = turns.select(
-        F.struct("conv_id", span.alias("span")).alias("part"),
-        number.alias("turn"),
-        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-    )
+    turns = _in_parts(turns, turns_per_part)
     parts = turns.groupBy("part").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
 
     def as_reply(turn: Column, position: Column) -> Column:
@@ -152,13 +147,39 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     )
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """``part, turn, role, text``, where no part has more than ``turns_per_part`` rows and parts sort as turns do."""
+    number = F.col("turn").cast("bigint")
+    span = F.coalesce(F.call_function("div", number, F.lit(turns_per_part)), F.lit(_UNNUMBERED))
+    turns = turns.select(
+        F.struct("conv_id", span.alias("span"), F.lit(0).cast("bigint").alias("piece")).alias("part"),
+        number.alias("turn"),
+        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+    )
+    overfull = turns.groupBy("part").count().where(F.col("count") > turns_per_part)
+    if overfull.isEmpty():
+        return turns
+    overfull = stage(overfull)
+    pieces = _cut_into_pieces(turns.join(overfull, "part", "left_semi"), turns_per_part)
+    return turns.join(overfull, "part", "left_anti").unionByName(pieces)
+
+
+@staged_result
+def _cut_into_pieces(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    # The staged row numbers spread even identical turns over tasks, and alike when a task is repeated.
+    numbered = stage(turns.withColumn("row", F.monotonically_increasing_id()))
+    piece = F.call_function("div", F.monotonically_increasing_id(), F.lit(turns_per_part))
+    in_order = numbered.orderBy("part", "turn", "role", "text", "row").withColumn("piece", piece)
+    return in_order.select(F.col("part").withField("piece", F.col("piece")).alias("part"), "turn", "role", "text")
+
+
 def _outlines(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool) -> DataFrame:
     """Per part that some example uses: its number, the first such example, and the conversation's examples."""
     summaries = turns.groupBy("part").agg(
         F.count_if(F.col("role") == template.trained_role).alias("n_replies"),
         (F.max(F.struct("turn", "role"))["role"] != template.trained_role).alias("ends_open"),
     )
-    so_far = Window.partitionBy("part.conv_id").orderBy("part.span")
+    so_far = Window.partitionBy("part.conv_id").orderBy("part.span", "part.piece")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     unanswered = F.last("ends_open").over(whole) & F.lit(keep_unanswered)
     return summaries.select(

@@ -72,6 +72,24 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_same_examples(spark):
     assert [(number, "".join(row[2] for row in rows)) for number, rows in groupby(parts, lambda row: row[0])] == whole
 
 
+@pytest.mark.parametrize(("conv_id", "turn"), [(1, None), (None, 3)])
+def test_turns_with_one_number_or_none_are_cut_into_bounded_parts(spark, conv_id, turn):
+    said = [*(("user", f"t{number}") for number in range(40)), *[("user", "again")] * 40, *[("assistant", "ok")] * 9]
+    turns = frame(spark, TURNS, [*((conv_id, turn, *pair) for pair in said), (conv_id, 0, "user", "hi"), *ROWS[6:11]])
+
+    def parts_of(size):
+        examples = expand_prefix_targets(turns, keep_unanswered=True, turns_per_part=size)
+        return rows_of(examples, "conv_id", "example_no", "part_no", "text", "loss_chars")
+
+    def joined(parts):
+        examples = [(key, list(rows)) for key, rows in groupby(parts, lambda row: row[:2])]
+        return [(*key, "".join(row[3] for row in rows), rows[-1][4]) for key, rows in examples]
+
+    small = parts_of(4)
+    assert max(row[3].count(ChatTemplate().start) for row in small) == 4
+    assert joined(small) == joined(parts_of(1024))
+
+
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[TURN]", "[/TURN]")])
 def test_escaping_hides_control_strings_and_is_reversible(spark, template):
     texts = frame(spark, "text string", [(text,) for text in [*HOSTILE, r"[TURN][\/TURN][/TURN]"]])
