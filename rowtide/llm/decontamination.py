@@ -6,15 +6,15 @@ each collision by exact edit distance. Walks are added until edited copies of th
 as often as asked for.
 
 Two walks must set out together. So an item is filed from several of its words onwards, and a
-document's windows start at those of its words whose first bytes open some filed window.
+document's windows start at every word of the stretches that the lossless piece filter lets through.
 
 The corpus is never shuffled. The benchmark is broadcast in shards of bounded size, one per scan.
 """
 
 import logging
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass, fields, replace
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +23,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rowtide.llm.arrays import GOLDEN_GAMMA, Ragged, eight_bytes, ranges
-from rowtide.llm.edit_distance import WalkHashing, distance_within
+from rowtide.llm.arrays import Ragged, ranges
+from rowtide.llm.edit_distance import WalkHashing, distances_within
+from rowtide.llm.piece_filter import PieceFilter
 from rowtide.llm.texts import configure_for_texts, folded, single_spaced, text_udf, whole_text
 from rowtide.storage.workspace import stage
 
 _LOG = logging.getLogger(__name__)
 
-_OPENING_BYTES = 12
-_WINDOW_SIZES = np.array([_OPENING_BYTES, 24, 48, 96, 160, 256])
+_MIN_WINDOW_BYTES = 12
+_WINDOW_SIZES = np.array([_MIN_WINDOW_BYTES, 24, 48, 96, 160, 256])
 _MAX_PASSAGE_BYTES = 512
 _MAX_WINDOWS_PER_PASSAGE = 16
 _TABLES_PER_WALK = 8
-_SIEVE_BITS = 24
 _CALIBRATION_COPIES = 500
 _LEAK = pa.struct({"item_id": pa.int64(), "edit_distance": pa.int32(), "passage_bytes": pa.int32()})
 
@@ -84,7 +84,8 @@ def _leaks_by_shard(benchmark: DataFrame, search: LeakSearch) -> Iterator[Column
         shard = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == number).distinct().toArrow()
         index = _calibrated_index(shard.sort_by([("item_id", "ascending"), ("text", "ascending")]), search)
         # A broadcast holds plain values only, since executors may be unable to import this module.
-        shared = benchmark.sparkSession.sparkContext.broadcast({**vars(index), "hashing": vars(index.hashing)})
+        values = {field.name: getattr(index, field.name) for field in fields(index)}
+        shared = benchmark.sparkSession.sparkContext.broadcast({**values, "hashing": vars(index.hashing)})
         yield text_udf(_searcher(shared), f"array<{from_arrow_type(_LEAK).simpleString()}>")("text")
 
 
@@ -104,11 +105,10 @@ class _Index:
     max_edit_ratio: float
     passages: list[bytes]
     item_ids: list[int | None]
-    # For the hash of an opening, one bit for each size of window that begins with it.
-    sieve: np.ndarray
-    # Per filed window: its passage, and where in it the window starts.
+    # For each passage, one bit for each size of window that is filed for it.
+    window_sizes: np.ndarray
+    # The passage of each filed window.
     window_passages: np.ndarray
-    window_offsets: np.ndarray
     # The keys of all tables in order, and the window behind each.
     keys: np.ndarray
     key_windows: np.ndarray
@@ -123,17 +123,24 @@ class _Index:
 
     def matches(self, texts: Ragged) -> Iterator[tuple[int, int, int]]:
         """``(row, passage, distance)`` for each collision that is within the allowed edits."""
-        for row, number, first, last in self._collisions(texts):
-            passage = self.passages[number]
-            allowed = int(self.max_edit_ratio * len(passage))
-            around = texts[row][max(0, first - allowed) : max(0, last + len(passage) + allowed)]
-            if (distance := distance_within(passage, around.tobytes())) <= allowed:
-                yield row, number, distance
-
-    def _collisions(self, texts: Ragged) -> Iterator[tuple[int, int, int, int]]:
-        """Stretches of a row where a passage may begin: ``(row, passage, first place, last place)``."""
+        stretches = self._filter.stretches(texts)
+        stretches = stretches[:, self._collide(texts, stretches)]
+        rows, numbers, starts, ends = stretches
+        distances = distances_within(_as_rows(self.passages), numbers, texts.values, starts, ends)
+        return zip(*np.stack([rows, numbers, distances])[:, distances <= self._filter.allowed[numbers]].tolist())
+
+    @cached_property
+    def _filter(self) -> PieceFilter:
+        passages = _as_rows(self.passages)
+        return PieceFilter(passages, (self.max_edit_ratio * passages.sizes).astype(np.int64))
+
+    def _collide(self, texts: Ragged, stretches: np.ndarray) -> np.ndarray:
+        """For each stretch, whether a window of its row shares a key with one of its passage."""
+        wanted = np.zeros(len(texts.values), np.uint8)
+        for _, number, start, end in stretches.T:
+            wanted[start:end] |= self.window_sizes[number]
         starts = _word_starts(texts)
-        wanted = self.sieve[_openings(texts.values, starts)]
+        wanted = wanted[starts]
         starts, wanted = starts[wanted > 0], wanted[wanted > 0]
         rows = np.searchsorted(texts.bounds, starts, side="right") - 1
         # A window that overhangs its text reads zeros, so no text affects what is found in another.
@@ -151,13 +158,8 @@ class _Index:
             n_equal = np.searchsorted(self.keys, keys.ravel()[hits], side="right") - at[hits]
             ours = np.repeat(chosen[hits // keys.shape[1]], n_equal)
             theirs = self.key_windows[ranges(at[hits], n_equal)]
-            places = starts[ours] - texts.bounds[rows[ours]] - self.window_offsets[theirs]
-            found.append(np.stack([rows[ours], self.window_passages[theirs], places]))
-        found = np.concatenate(found, axis=1)
-        row, passage, place = found[:, np.lexsort(found[::-1])]
-        is_apart = (np.diff(row) != 0) | (np.diff(passage) != 0) | (np.diff(place) > _MAX_PASSAGE_BYTES)
-        firsts, lasts = np.r_[True, is_apart][: len(row)], np.r_[is_apart, True][: len(row)]
-        return zip(row[firsts].tolist(), passage[firsts].tolist(), place[firsts].tolist(), place[lasts].tolist())
+            found.append(rows[ours] * len(self.passages) + self.window_passages[theirs])
+        return np.isin(stretches[0] * len(self.passages) + stretches[1], np.concatenate(found))
 
 
 def _calibrated_index(items: pa.Table, search: LeakSearch) -> _Index:
@@ -165,7 +167,7 @@ def _calibrated_index(items: pa.Table, search: LeakSearch) -> _Index:
     texts = _normalized(items["text"].combine_chunks())
     passages, item_ids = [], []
     for row, item_id in enumerate(items["item_id"].to_pylist()):
-        if len(texts[row]) >= max(search.min_item_bytes, _OPENING_BYTES):
+        if len(texts[row]) >= max(search.min_item_bytes, _MIN_WINDOW_BYTES):
             pieces = np.array_split(texts[row], -(-len(texts[row]) // _MAX_PASSAGE_BYTES))
             passages += [piece.tobytes() for piece in pieces]
             item_ids += [item_id] * len(pieces)
@@ -175,7 +177,7 @@ def _calibrated_index(items: pa.Table, search: LeakSearch) -> _Index:
     copies = _as_rows([_edited(passages[number], search.max_edit_ratio, random) for number in originals])
     # Unrelated walks agree in about a tenth of their symbols, so ten times the windows need one more symbol.
     symbols = 3 + round(np.log10(max(len(passages), 100) * _MAX_WINDOWS_PER_PASSAGE))
-    hashing = WalkHashing(2, _TABLES_PER_WALK, symbols, _OPENING_BYTES)
+    hashing = WalkHashing(2, _TABLES_PER_WALK, symbols)
     while True:
         index = _build_index(passages, item_ids, hashing, search.max_edit_ratio)
         n_found = len({row for row, number, _ in index.matches(copies) if number == originals[row]})
@@ -192,7 +194,7 @@ def _build_index(passages: list[bytes], item_ids: list, hashing: WalkHashing, ma
     starts = _word_starts(texts)
     owners = np.searchsorted(texts.bounds, starts, side="right") - 1
     # Windows start at evenly chosen words, and leave at least a third of the passage to compare.
-    usable = texts.bounds[owners + 1] - starts >= np.maximum(texts.sizes[owners] / 3, _OPENING_BYTES)
+    usable = texts.bounds[owners + 1] - starts >= np.maximum(texts.sizes[owners] / 3, _MIN_WINDOW_BYTES)
     starts, owners = starts[usable], owners[usable]
     rank = np.arange(len(starts)) - np.searchsorted(owners, owners)
     slot = owners * _MAX_WINDOWS_PER_PASSAGE + rank * _MAX_WINDOWS_PER_PASSAGE // np.bincount(owners)[owners]
@@ -200,15 +202,14 @@ def _build_index(passages: list[bytes], item_ids: list, hashing: WalkHashing, ma
     starts, owners = starts[chosen], owners[chosen]
 
     classes = np.searchsorted(_WINDOW_SIZES, texts.bounds[owners + 1] - starts, side="right") - 1
-    sieve = np.zeros(2**_SIEVE_BITS, np.uint8)
-    np.bitwise_or.at(sieve, _openings(texts.values, starts), (1 << classes).astype(np.uint8))
+    sizes = np.zeros(len(passages), np.uint8)
+    np.bitwise_or.at(sizes, owners, (1 << classes).astype(np.uint8))
     keys = np.empty((len(starts), hashing.walks * hashing.tables_per_walk), np.uint64)
     for bit, size in enumerate(_WINDOW_SIZES):
         keys[classes == bit] = hashing.keys(texts.values, starts[classes == bit], size)
     order = np.argsort(keys, axis=None)
     windows = (order // keys.shape[1]).astype(np.int32)
-    offsets = starts - texts.bounds[owners]
-    return _Index(hashing, max_edit_ratio, passages, item_ids, sieve, owners, offsets, keys.ravel()[order], windows)
+    return _Index(hashing, max_edit_ratio, passages, item_ids, sizes, owners, keys.ravel()[order], windows)
 
 
 def _edited(passage: bytes, edit_ratio: float, random: np.random.Generator) -> bytes:
@@ -236,14 +237,7 @@ def _word_starts(texts: Ragged) -> np.ndarray:
     is_start = texts.values >= 0xE0
     is_start[1:] |= texts.values[:-1] == ord(" ")
     is_start[texts.bounds[:-1][texts.sizes > 0]] = True
-    # An opening must lie within its text.
-    tails = np.minimum(texts.sizes, _OPENING_BYTES - 1)
+    # The smallest window must lie within its text.
+    tails = np.minimum(texts.sizes, _MIN_WINDOW_BYTES - 1)
     is_start[ranges(texts.bounds[1:] - tails, tails)] = False
     return np.flatnonzero(is_start)
-
-
-def _openings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The place in the sieve of the first bytes from each start."""
-    eights = eight_bytes(data)
-    hashes = (eights[starts] * GOLDEN_GAMMA ^ eights[starts + (_OPENING_BYTES - 8)]) * GOLDEN_GAMMA
-    return (hashes >> (64 - _SIEVE_BITS)).view(np.int64)

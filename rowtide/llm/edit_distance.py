@@ -4,13 +4,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from rowtide.llm.arrays import mix
+from rowtide.llm.arrays import Ragged, mix, ranges
 
 # A walk takes two steps per byte on average.
 _STEPS_PER_BYTE = 2
 # What a walk reads past the end of its window. This byte never occurs in UTF-8.
 _PAST_THE_END = 0xFF
 _WINDOW_BYTES_PER_PASS = 1_000_000
+_PAIRS_PER_PASS = 3000
 
 
 @dataclass(frozen=True)
@@ -26,8 +27,6 @@ class WalkHashing:
     walks: int
     tables_per_walk: int
     symbols_per_table: int
-    # Windows are compared only if so many first bytes agree, so sampling those would tell nothing.
-    known_bytes: int = 0
 
     def keys(self, data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
         """For each window of ``size`` bytes of ``data`` (rows), its key in each table (columns)."""
@@ -46,8 +45,7 @@ class WalkHashing:
         coins = np.unpackbits(np.frombuffer(random.bytes(steps * self.walks * 32), np.uint8))
         shape = (self.walks, self.tables_per_walk, self.symbols_per_table)
         factors = random.integers(2**64, size=shape, dtype=np.uint64)
-        first_step = _STEPS_PER_BYTE * self.known_bytes if size > self.known_bytes else 0
-        return coins.reshape(steps, self.walks, 256), random.integers(first_step, steps, size=shape), factors
+        return coins.reshape(steps, self.walks, 256), random.integers(steps, size=shape), factors
 
 
 def embed(windows: np.ndarray, coins: np.ndarray) -> np.ndarray:
@@ -90,3 +88,62 @@ def distance_within(pattern: bytes, text: bytes) -> int:
         rises = (shrinks << 1 | ~(level | grows << 1)) & all_rows
         falls = grows << 1 & level & all_rows
     return least
+
+
+def distances_within(
+    patterns: Ragged, numbers: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """:func:`distance_within` for many pairs of ``patterns[number]`` and ``data[start:end]``, all cut from UTF-8."""
+    distances = np.empty(len(numbers), np.int64)
+    order = np.argsort(starts - ends - (patterns.sizes[numbers] + 63) // 64)
+    for first in range(0, len(order), _PAIRS_PER_PASS):
+        pairs = order[first : first + _PAIRS_PER_PASS]
+        used, renumbered = np.unique(numbers[pairs], return_inverse=True)
+        distances[pairs] = _side_by_side(patterns.take(used), renumbered, data, starts[pairs], ends[pairs])
+    return distances
+
+
+def _side_by_side(
+    patterns: Ragged, numbers: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """Myers' algorithm with a lane for each 64 bytes of each pair's pattern. Pairs with more steps come first.
+
+    A lane runs one step behind the one before it, whose carries it needs, so all lanes can step at once.
+    """
+    n_words = (patterns.sizes + 63) // 64
+    word_ends = np.cumsum(n_words)
+    # A pattern ends at the top bit of its last word. The spare bits before it match any byte.
+    bits = ranges(64 * word_ends - patterns.sizes, patterns.sizes)
+    places = np.zeros((word_ends[-1], 256), np.uint64)
+    np.add.at(places.ravel(), bits // 64 * 256 + patterns.values, np.uint64(1) << (bits % 64).astype(np.uint64))
+    own_bits = np.bitwise_or.reduce(places, axis=1)
+    places |= ~own_bits[:, None]
+
+    lanes = Ragged.of_sizes(ranges((word_ends - n_words)[numbers], n_words[numbers]), n_words[numbers])
+    heads, tails, n_steps = lanes.bounds[:-1], lanes.bounds[1:] - 1, ends - starts + lanes.sizes - 1
+    rises, tables = own_bits[lanes.values], 256 * lanes.values
+    falls, grew, shrank = np.zeros((3, len(rises)), np.uint64)
+    read = np.full(len(rises), _PAST_THE_END, np.uint8)
+    distances, least = np.tile(patterns.sizes[numbers].astype(np.uint64), (2, 1))
+
+    def handed_on(values: np.ndarray, n_pairs: int, to_heads: np.ndarray | int) -> np.ndarray:
+        moved = np.empty(lanes.bounds[n_pairs], values.dtype)
+        moved[1:] = values[: len(moved) - 1]
+        moved[heads[:n_pairs]] = to_heads
+        return moved
+
+    for step, n in enumerate(np.searchsorted(-n_steps, -np.arange(n_steps[0])).tolist()):
+        read = handed_on(read, n, data.take(starts[:n] + step, mode="clip"))
+        grew_above, shrank_above = handed_on(grew, n, 0), handed_on(shrank, n, 0)
+        rises, falls = rises[: len(read)], falls[: len(read)]
+        matches = places.take(tables[: len(read)] + read)
+        down = matches | falls
+        matches |= shrank_above
+        across = ((matches & rises) + rises) ^ rises | matches
+        grows, shrinks = falls | ~(across | rises), rises & across
+        grew, shrank = grows >> 63, shrinks >> 63
+        grows = grows << 1 | grew_above
+        rises, falls = shrinks << 1 | shrank_above | ~(down | grows), grows & down
+        distances[:n] += grew.take(tails[:n]) - shrank.take(tails[:n])
+        np.minimum(least[:n], distances[:n], out=least[:n])
+    return least

@@ -3,18 +3,22 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rowtide.llm import piece_filter
+from rowtide.llm.arrays import Ragged
 from rowtide.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
-from rowtide.llm.edit_distance import distance_within, embed
+from rowtide.llm.edit_distance import distance_within, distances_within, embed
 from tests.builders import frame
 from tests.comparing import physical_plan, rows_of
-from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, prose, with_replaced_words
+from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, WORDS, prose, with_replaced_words
 from tests.llm.frames import cluttered
 
 BENCHMARK = "item_id bigint, text string"
+ASCII_WORDS = [word for word in WORDS if word.isascii()]
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -60,6 +64,37 @@ def test_edited_items_are_found_with_their_exact_distance(spark):
     assert "Exchange" not in physical_plan(leaks)
 
 
+@pytest.mark.parametrize(("ratio", "hits_per_pass"), [(0, 10**6), (0.2, 10**6), (0.2, 500), (0.4, 10**6)])
+def test_filtered_stretches_hold_every_copy_at_its_exact_distance(monkeypatch, ratio, hits_per_pass):
+    monkeypatch.setattr(piece_filter, "_HITS_PER_PASS", hits_per_pass)
+    random = Random(12)
+    items = [bytes(random.choices(b"abcd", k=size)) for size in (24, 25, 63, 64, 65, 128, 200, 512)]
+    # These corrupted copies are made up for the test.
+    copies = [b"", b"a" * 300]
+    for item in items * 10:
+        copy = bytearray(item)
+        for _ in range(int(ratio * len(item)) + random.randrange(2)):
+            at, (removed, added) = random.randrange(len(copy)), random.choice([(1, b"x"), (1, b""), (0, b"x")])
+            copy[at : at + removed] = added
+        copies.append(b"ab" * random.randrange(3) + copy + b"cd" * random.randrange(3))
+    passages, texts = (Ragged.of_bytes(pa.array(rows)) for rows in (items, copies))
+    allowed = (ratio * passages.sizes).astype(int)
+    rows, numbers, starts, ends = piece_filter.PieceFilter(passages, allowed).stretches(texts)
+    found = np.tile(allowed + 1, (len(copies), 1))
+    np.minimum.at(found, (rows, numbers), distances_within(passages, numbers, texts.values, starts, ends))
+    expected = [[distance_within(item, copy) for item in items] for copy in copies]
+    assert np.array_equal(found, np.minimum(expected, allowed + 1))
+
+
+def test_copies_without_twelve_intact_bytes_in_a_row_are_found(spark):
+    random = Random(13)
+    items = [prose(random, random.randrange(15, 55), ASCII_WORDS) for _ in range(20)]
+    # These corrupted copies are made up for the test.
+    texts = ["".join("x" if at % 12 == 11 else char for at, char in enumerate(item)) for item in items]
+    leaks = find_leaks(frame(spark, DOCUMENTS, enumerate(texts)), frame(spark, BENCHMARK, enumerate(items)))
+    assert rows_of(leaks, "doc_id", "item_id", "edit_distance") == [(n, n, len(items[n]) // 12) for n in range(20)]
+
+
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(shard_bytes=1000)], ids=["one shard", "several"])
 def test_verbatim_items_are_always_found_and_other_rows_stay(spark, search):
     random = Random(10)
