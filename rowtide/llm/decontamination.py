@@ -1,12 +1,12 @@
 """Finding benchmark items inside documents, even after edits.
 
-Item-sized windows of the benchmark are embedded by CGK random walks and filed in bit-sampling hash
-tables. Every task embeds the windows of its documents in the same way, looks them up, and verifies
-each collision by exact edit distance. Walks are added until edited copies of the items are found
-as often as asked for.
+A lossless filter finds the stretches of a document that may hold an item, and exact edit distance
+decides. In between, CGK random walks may screen the stretches: windows that start at words are
+embedded and looked up in the benchmark's bit-sampling hash tables.
 
-Two walks must set out together. So an item is filed from several of its words onwards, and a
-document's windows start at every word of the stretches that the lossless piece filter lets through.
+Walks are added until copies with the hardest kind of edits are found as often as asked for. Where
+no allowed number of walks does that, every stretch is verified and the search is exact. That is
+usual when the allowed edits suffice to run all words together, as they do by default.
 
 The corpus is never shuffled. The benchmark is broadcast in shards of bounded size, one per scan.
 """
@@ -14,7 +14,7 @@ The corpus is never shuffled. The benchmark is broadcast in shards of bounded si
 import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields, replace
-from functools import cached_property, reduce
+from functools import cache, cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +50,9 @@ class LeakSearch:
     min_item_bytes: int = 24
     # The share of copies with all allowed edits that must be found. Unedited copies are always found.
     target_recall: float = 0.95
+    # If so many walks miss the target, none are used and every copy is found.
     max_walks: int = 32
-    # The bound on the benchmark text per broadcast. Its index is 40 to 80 times as large.
+    # The bound on the benchmark text per broadcast. The tables that a task holds grow in proportion.
     shard_bytes: int = 1_000_000
 
 
@@ -122,9 +123,10 @@ class _Index:
         return [list(found.values()) for found in closest]
 
     def matches(self, texts: Ragged) -> Iterator[tuple[int, int, int]]:
-        """``(row, passage, distance)`` for each collision that is within the allowed edits."""
+        """``(row, passage, distance)`` for each stretch that is within the allowed edits."""
         stretches = self._filter.stretches(texts)
-        stretches = stretches[:, self._collide(texts, stretches)]
+        if self.hashing.walks:
+            stretches = stretches[:, self._collide(texts, stretches)]
         rows, numbers, starts, ends = stretches
         distances = distances_within(_as_rows(self.passages), numbers, texts.values, starts, ends)
         return zip(*np.stack([rows, numbers, distances])[:, distances <= self._filter.allowed[numbers]].tolist())
@@ -163,7 +165,7 @@ class _Index:
 
 
 def _calibrated_index(items: pa.Table, search: LeakSearch) -> _Index:
-    """The index with the fewest walks, doubling from two, that finds enough edited copies of its passages."""
+    """The index with the fewest walks, doubling from two, that finds enough copies of each kind; else with none."""
     texts = _normalized(items["text"].combine_chunks())
     passages, item_ids = [], []
     for row, item_id in enumerate(items["item_id"].to_pylist()):
@@ -171,22 +173,32 @@ def _calibrated_index(items: pa.Table, search: LeakSearch) -> _Index:
             pieces = np.array_split(texts[row], -(-len(texts[row]) // _MAX_PASSAGE_BYTES))
             passages += [piece.tobytes() for piece in pieces]
             item_ids += [item_id] * len(pieces)
+    return _build_index(passages, item_ids, _calibrated_hashing(passages, search), search.max_edit_ratio)
 
+
+def _calibrated_hashing(passages: list[bytes], search: LeakSearch) -> WalkHashing:
     random = np.random.default_rng(0)
-    originals = random.integers(len(passages), size=_CALIBRATION_COPIES).tolist() if passages else []
-    copies = _as_rows([_edited(passages[number], search.max_edit_ratio, random) for number in originals])
+    sample = [passages[number] for number in random.permutation(len(passages))[:_CALIBRATION_COPIES]]
+    originals = [number % len(sample) for number in range(_CALIBRATION_COPIES)] if sample else []
+
+    @cache
+    def copies(edit: Callable) -> Ragged:
+        return _as_rows([edit(sample[n], int(search.max_edit_ratio * len(sample[n])), random) for n in originals])
+
     # Unrelated walks agree in about a tenth of their symbols, so ten times the windows need one more symbol.
     symbols = 3 + round(np.log10(max(len(passages), 100) * _MAX_WINDOWS_PER_PASSAGE))
     hashing = WalkHashing(2, _TABLES_PER_WALK, symbols)
-    while True:
-        index = _build_index(passages, item_ids, hashing, search.max_edit_ratio)
-        n_found = len({row for row, number, _ in index.matches(copies) if number == originals[row]})
-        if n_found >= search.target_recall * len(originals):
-            return index
-        if 2 * hashing.walks > search.max_walks:
-            _LOG.warning("%d walks find only %d of %d edited copies", hashing.walks, n_found, len(originals))
-            return index
+    while hashing.walks <= search.max_walks:
+        index = _build_index(sample, [None] * len(sample), hashing, search.max_edit_ratio)
+        for edit in (_with_joined_words, _with_even_edits, _with_scattered_edits, _with_runs_of_edits):
+            n_found = len({row for row, number, _ in index.matches(copies(edit)) if number == originals[row]})
+            if n_found < search.target_recall * len(originals):
+                _LOG.info("%d walks find only %d of %d edited copies", hashing.walks, n_found, len(originals))
+                break
+        else:
+            return hashing
         hashing = replace(hashing, walks=2 * hashing.walks)
+    return replace(hashing, walks=0)
 
 
 def _build_index(passages: list[bytes], item_ids: list, hashing: WalkHashing, max_edit_ratio: float) -> _Index:
@@ -205,16 +217,40 @@ def _build_index(passages: list[bytes], item_ids: list, hashing: WalkHashing, ma
     sizes = np.zeros(len(passages), np.uint8)
     np.bitwise_or.at(sizes, owners, (1 << classes).astype(np.uint8))
     keys = np.empty((len(starts), hashing.walks * hashing.tables_per_walk), np.uint64)
-    for bit, size in enumerate(_WINDOW_SIZES):
+    for bit, size in enumerate(_WINDOW_SIZES if hashing.walks else ()):
         keys[classes == bit] = hashing.keys(texts.values, starts[classes == bit], size)
     order = np.argsort(keys, axis=None)
     windows = (order // keys.shape[1]).astype(np.int32)
     return _Index(hashing, max_edit_ratio, passages, item_ids, sizes, owners, keys.ravel()[order], windows)
 
 
-def _edited(passage: bytes, edit_ratio: float, random: np.random.Generator) -> bytes:
-    """The passage with all allowed edits, in runs from one byte to a word's length."""
-    copy, left = bytearray(passage), int(edit_ratio * len(passage))
+def _with_joined_words(passage: bytes, n_edits: int, random: np.random.Generator) -> bytes:
+    """The passage with its edits spent on deleting spaces, and those left over scattered."""
+    joined = passage.replace(b" ", b"", n_edits)
+    return _with_scattered_edits(joined, n_edits - (len(passage) - len(joined)), random)
+
+
+def _with_even_edits(passage: bytes, n_edits: int, random: np.random.Generator) -> bytes:
+    return _edited_at(passage, np.linspace(0, len(passage), n_edits, endpoint=False, dtype=int), random)
+
+
+def _with_scattered_edits(passage: bytes, n_edits: int, random: np.random.Generator) -> bytes:
+    return _edited_at(passage, random.permutation(len(passage))[:n_edits], random)
+
+
+def _edited_at(passage: bytes, places: np.ndarray, random: np.random.Generator) -> bytes:
+    """The passage with one byte replaced, deleted or inserted at each place."""
+    copy, kinds = bytearray(passage), random.integers(3, size=len(places))
+    for at, kind, source in zip(np.sort(places)[::-1], kinds, random.integers(len(passage), size=len(places))):
+        other = passage[source] if passage[source] != passage[at] else passage[at] ^ 1
+        removed, added = ((1, [other]), (1, []), (0, [other]))[kind]
+        copy[at : at + removed] = added
+    return bytes(copy)
+
+
+def _with_runs_of_edits(passage: bytes, n_edits: int, random: np.random.Generator) -> bytes:
+    """The passage with its edits in runs from one byte to a word's length."""
+    copy, left = bytearray(passage), n_edits
     while left:
         run = min(left, random.integers(1, 9))
         at, source = random.integers(len(copy) + 1), random.integers(len(passage) - run + 1)

@@ -95,6 +95,30 @@ def test_copies_without_twelve_intact_bytes_in_a_row_are_found(spark):
     assert rows_of(leaks, "doc_id", "item_id", "edit_distance") == [(n, n, len(items[n]) // 12) for n in range(20)]
 
 
+@pytest.mark.parametrize(("ratio", "recall"), [(0.2, 1), (0.05, 0.95)], ids=["too many for walks", "with walks"])
+def test_copies_with_all_allowed_edits_spread_out_are_found(spark, ratio, recall):
+    random = Random(14)
+    items = [prose(random, random.randrange(6, 55), ASCII_WORDS) for _ in range(20)]
+
+    # These corrupted copies are made up for the test.
+    def edited(item, places):
+        return "".join(random.choice(["", "x", f"{char}y"]) if at in places else char for at, char in enumerate(item))
+
+    planted = [edited(item, random.sample(range(len(item)), int(ratio * len(item)))) for item in items * 3]
+    planted += [edited(item, range(round(1 / ratio) - 1, len(item), round(1 / ratio))) for item in items]
+    planted += [item.replace(" ", "", int(ratio * len(item))) for item in items]
+    texts = [" ".join(f"{prose(random, 3)} {part} {prose(random, 3)}".split()) for part in planted]
+    expected = {
+        (doc_id, item_id, distance)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(map(str.encode, items))
+        if (distance := distance_within(item, text.encode())) <= ratio * len(item)
+    }
+    documents, benchmark = frame(spark, DOCUMENTS, enumerate(texts)), frame(spark, BENCHMARK, enumerate(items))
+    found = set(rows_of(find_leaks(documents, benchmark, LeakSearch(ratio)), "doc_id", "item_id", "edit_distance"))
+    assert found <= expected and len(found) >= recall * len(expected) > 80
+
+
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(shard_bytes=1000)], ids=["one shard", "several"])
 def test_verbatim_items_are_always_found_and_other_rows_stay(spark, search):
     random = Random(10)
