@@ -5,7 +5,9 @@ it holds, Spark counts on how many different pages of a host each hash occurs, a
 recur are deleted. Recurrence cannot reveal a reader's comment, or anything on a host with two
 pages, so of what is left the blocks that the markup itself labels as chrome go as well.
 
-Pages are read twice, so that only hashes are shuffled for counting.
+Pages are read twice, so that only hashes are shuffled for counting. The few subtrees that a large
+share of a host's pages have are joined to the host. Those of its sections, of which there may be any
+number, are joined only to the pages that have them.
 """
 
 from bisect import bisect_left
@@ -38,6 +40,8 @@ class Recurrence:
     # Articles quote and reuse passages. A paragraph of one is template only if nearly every page has it.
     min_pages_in_article: int = 10
     min_share_in_article: float = 0.8
+    # The menu of one section of a large host is on many pages, and yet on a tiny share of them.
+    min_pages_at_any_share: int = 100
 
 
 def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
@@ -61,8 +65,13 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
             n_removed.append(n_blocks)
         return struct_array(text=pa.array(texts, pa.string()), n_template_blocks=pa.array(n_removed, pa.int32()))
 
-    # The templates are a written table. Spark broadcasts it if it is small, and else splits the hot hosts of this join.
-    joined = pages.join(site_templates(pages, recurrence), "host", "left")
+    templates = site_templates(pages, recurrence)
+    of_hosts = stage(templates.where(F.col("page").isNull()).drop("page"))
+    of_pages = templates.where(F.col("page").isNotNull()).select("host", "page", F.col("recurring").alias("sectional"))
+    # The templates are written tables. Spark broadcasts them if they are small, and else splits the joins' hot keys.
+    joined = pages.withColumn("page", F.xxhash64("html")).join(of_pages, ["host", "page"], "left")
+    recurring = F.flatten(F.array_compact(F.array("recurring", "sectional")))
+    joined = joined.join(of_hosts, "host", "left").withColumn("recurring", recurring)
     extracted = F.arrow_udf(extract, "struct<text: string, n_template_blocks: int>")("html", "recurring", "pervasive")
     return joined.select("page_id", "url", extracted.alias("main")).select(
         "page_id", "url", "main.text", F.length("main.text").cast("bigint").alias("n_chars"), "main.n_template_blocks"
@@ -71,9 +80,10 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
 
 @staged_result
 def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """From ``host, html`` to each host's ``recurring`` subtree hashes, and those of them that are ``pervasive``.
+    """From ``host, html`` to ``host, page``, the ``recurring`` subtree hashes, and those that are ``pervasive``.
 
-    A host has at most ``1 / min_share`` times as many of them as its average page has subtrees.
+    A row without a ``page`` holds for its whole host, and has at most ``1 / min_share`` times as many hashes
+    as the average page has subtrees. Any other adds subtrees of the one page whose html has that hash.
     """
 
     def hashes(pages: pa.Array) -> pa.Array:
@@ -82,17 +92,24 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
         return pa.array(digests, pa.list_(pa.int64()))
 
     subtrees = text_udf(lambda: hashes, "array<bigint>")("html")
-    hashed = pages.where("host != ''").select("host", subtrees.alias("subtrees"))
-    occurrences = hashed.distinct().select("host", F.explode(F.array_append("subtrees", _ANY_PAGE)).alias("subtree"))
+    hashed = stage(pages.where("host != ''").select("host", F.xxhash64("html").alias("page"), subtrees.alias("trees")))
+    contents = hashed.select("host", "trees").distinct()
+    occurrences = contents.select("host", F.explode(F.array_append("trees", _ANY_PAGE)).alias("subtree"))
     counts = stage(occurrences.groupBy("host", "subtree").count().where(F.col("count") >= recurrence.min_pages))
     hosts = counts.where(F.col("subtree") == _ANY_PAGE).select("host", F.col("count").alias("host_pages"))
     share = F.col("count") / F.col("host_pages")
     is_pervasive = (F.col("count") >= recurrence.min_pages_in_article) & (share >= recurrence.min_share_in_article)
-    recurring = counts.where(F.col("subtree") != _ANY_PAGE).join(hosts, "host").where(share >= recurrence.min_share)
-    return recurring.groupBy("host").agg(
+    repeated = counts.where(F.col("subtree") != _ANY_PAGE).join(hosts, "host")
+    widespread = repeated.where(share >= recurrence.min_share)
+    of_hosts = widespread.groupBy("host").agg(
         F.collect_list("subtree").alias("recurring"),
         F.collect_list(F.when(is_pervasive, F.col("subtree"))).alias("pervasive"),
     )
+    is_sectional = (share < recurrence.min_share) & (F.col("count") >= recurrence.min_pages_at_any_share)
+    sectional = stage(repeated.where(is_sectional).select("host", "subtree"))
+    held = hashed.select("host", "page", F.explode("trees").alias("subtree")).join(sectional, ["host", "subtree"])
+    of_pages = held.groupBy("host", "page").agg(F.collect_set("subtree").alias("recurring"))
+    return of_pages.unionByName(of_hosts, allowMissingColumns=True)
 
 
 def main_text(outline: Outline, recurring: Container[int], pervasive: Container[int]) -> tuple[str, int]:

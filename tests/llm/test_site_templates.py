@@ -80,6 +80,20 @@ def test_recurring_boxes_leave_a_labelled_article_but_recurring_cells_stay(spark
     assert rows_of(found, "page_id", "text") == [(n, f"Body {n}\nRow {n}\n{n % 2}") for n in range(20)]
 
 
+def test_the_menus_of_small_sections_of_a_large_host_are_template(spark):
+    def page(number):
+        section = f"<div><ul><li>Section {number // 110}</ul></div>" * (number < 225)
+        return f"<body><div>Home</div>{section}<div><p>Body {number}</div>"
+
+    # Two sections have 110 pages each, under 2 % of the host. The third has too few to tell.
+    rows = [(number, "http://a.example/", page(number)) for number in range(6000)]
+    expected = [(n, "Section 2\n" * (220 <= n < 225) + f"Body {n}", 1 + (n < 220)) for n in range(6000)]
+    rows += [rows[0], (6000, "http://b.example/", page(0))]
+    expected += [expected[0], (6000, "Home\nSection 0\nBody 0", 0)]
+    found = extract_main_text(frame(spark, PAGES, rows))
+    assert rows_of(found, "page_id", "text", "n_template_blocks") == sorted(expected)
+
+
 def test_the_crawl_yields_exactly_its_articles(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     expected = []
