@@ -33,7 +33,7 @@ class Training:
 
     # The bound on the labelled documents that are used. Beyond it they are sampled by a hash of their id.
     max_rows: int = 40_000
-    # The bound on the features that are tested, and so on the size of the model.
+    # The bound on the size of the model. If more features are admitted, those with the most evidence stay.
     max_features: int = 200_000
     # The G statistic that a feature's counts must reach for it to be admitted.
     min_evidence: float = 10.0
@@ -130,24 +130,39 @@ def _admit_features(examples: DataFrame, training: Training) -> tuple[np.ndarray
     That ratio becomes the feature's value (Wang and Manning, "Baselines and bigrams", 2012), so that a
     few telling words outweigh the thousands of ordinary ones in a long text.
     """
+    n_toxic, n_clean = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    occurrences = examples.select("toxic", F.explode(_candidates_in(examples)).alias("feature"))
+    counts = occurrences.groupBy("feature").agg(F.sum("toxic").alias("in_toxic"), F.count("*").alias("in_all"))
+    in_toxic, in_all = F.col("in_toxic"), F.col("in_all")
+    in_clean, rate = in_all - in_toxic, in_all / max(n_toxic + n_clean, 1)
+
+    evidence = 2 * sum(
+        F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
+        for present, size in ((in_toxic, n_toxic), (in_clean, n_clean))
+        for observed, expected in ((present, size * rate), (size - present, size * (1 - rate)))
+    )
+    ratio = ((in_toxic + 0.5) / (n_toxic + 1)) / ((in_clean + 0.5) / (n_clean + 1))
+    tested = counts.where(in_toxic > 1).select("feature", evidence.alias("evidence"), ratio.alias("ratio"))
+    admitted = tested.where((F.col("evidence") >= training.min_evidence) & (F.col("ratio") > 1))
+    best = admitted.orderBy(F.desc("evidence"), "feature").limit(training.max_features).toArrow().sort_by("feature")
+    return best["feature"].to_numpy(), np.log(best["ratio"].to_numpy())
+
+
+def _candidates_in(examples: DataFrame) -> Column:
+    """Those of a text's features that several toxic texts have, and some others that pass a sieve of fixed size."""
     listed = text_udf(lambda: _all_features, "array<bigint>")
     in_toxic = examples.where("toxic = 1").select(F.explode(listed("text")).alias("feature")).groupBy("feature").count()
-    commonest = in_toxic.where("count > 1").orderBy(F.desc("count"), "feature").limit(training.max_features)
-    candidates = np.sort(commonest.toArrow()["feature"].to_numpy())
-
-    # One position past the candidates stands for the document itself.
-    positions = F.array_append(_positions_in(examples, candidates), len(candidates))
-    counted = examples.select("toxic", F.explode(positions).alias("at")).groupBy("toxic", "at").count().toArrow()
-    counts = np.zeros((2, len(candidates) + 1))
-    counts[counted["toxic"].to_numpy(), counted["at"].to_numpy()] = counted["count"].to_numpy()
-    present, sizes = counts[:, :-1], counts[:, -1:]
-
-    observed = np.stack([present, sizes - present])
-    expected = observed.sum(axis=1, keepdims=True) * sizes / max(sizes.sum(), 1)
-    evidence = 2 * (observed * np.log(np.maximum(observed, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
-    clean_rate, toxic_rate = (present + 0.5) / (sizes + 1)
-    admitted = (evidence >= training.min_evidence) & (toxic_rate > clean_rate)
-    return candidates[admitted], np.log(toxic_rate / clean_rate)[admitted]
+    slots = in_toxic.where("count > 1").select(F.col("feature").bitwiseAND(_SIEVE_MASK).cast("int").alias("slot"))
+    sieve = np.zeros(_SIEVE_MASK + 1, bool)
+    sieve[slots.distinct().toArrow()["slot"].to_numpy()] = True
+    shared = examples.sparkSession.sparkContext.broadcast(sieve)
+
+    def candidates(texts: pa.Array) -> pa.Array:
+        rows, hashes = _occurrences(texts)
+        likely = shared.value[hashes & _SIEVE_MASK]
+        return _distinct(rows[likely], hashes[likely], len(texts)).to_lists()
+
+    return text_udf(lambda: candidates, "array<bigint>")("text")
 
 
 def _positions_in(examples: DataFrame, features: np.ndarray) -> Column:

@@ -42,6 +42,17 @@ def test_words_pairs_and_skip_grams_are_learnt_into_few_weights(spark):
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_common_phrases_do_not_crowd_a_rare_insult_out_of_a_bounded_model(spark):
+    common = prose(Random(1), 40)
+    # The insults are made up for the test. Each is rarer in toxic texts than every feature of the common part.
+    insults = {0: "snarf", 5: "blorg"}
+    rows = [(number, f"{common} word{number} {insults.get(number % 10, '')}") for number in range(500)]
+    documents, labels = frame(spark, DOCUMENTS, rows), frame(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(400)])
+    model = train_toxicity(documents, labels, Training(max_features=50))
+    scores = rows_of(documents.select("doc_id", model.score(spark)))
+    assert [doc_id for doc_id, score in scores if score >= 0.3] == [*range(0, 500, 5)]
+
+
 def test_held_out_documents_of_the_corpus_are_judged_well(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
