@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rowtide.model import ROW, has_key
 from rowtide.operators.transactions import ROW_CHANGES, TRUNCATED, commits, committed, is_record
 from rowtide.scaling.graphs import connected_components, longest_paths
-from rowtide.scaling.joins import lookup
+from rowtide.scaling.joins import lookup, shuffled
 from rowtide.scaling.ordered import annotate, first_after, last_before, previous_row
 from rowtide.storage.workspace import stage
 
@@ -50,15 +50,15 @@ def independent_groups(records: DataFrame) -> DataFrame:
     components = connected_components(conflict_edges(records)).withColumnRenamed("vertex", "commit_lsn")
     members = stage(
         commits(records)
-        .join(components, "commit_lsn", "left")
+        .join(shuffled(components), "commit_lsn", "left")
         .select("txid", F.coalesce("component", "commit_lsn").alias("component"))
     )
     groups = members.groupBy("component").agg(F.min("txid").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup(members, groups, ["component"], spread_by="txid").drop("component")
+    return lookup(members, groups, ["component"], spread_by="txid", shuffle=True).drop("component")
 
 
 def replay_waves(records: DataFrame) -> DataFrame:
     """Each committed transaction's earliest wave: one after the latest wave of the conflicts before it."""
     depths = longest_paths(conflict_edges(records)).withColumnRenamed("vertex", "commit_lsn")
-    placed = commits(records).join(depths, "commit_lsn", "left")
+    placed = commits(records).join(shuffled(depths), "commit_lsn", "left")
     return placed.select("txid", "commit_lsn", (F.coalesce("length", F.lit(0)) + 1).alias("wave"))

@@ -51,7 +51,8 @@ def commits(records: DataFrame) -> DataFrame:
 def committed(records: DataFrame, wanted: Column) -> DataFrame:
     """The ``wanted`` records of committed transactions, each once, with the columns of :func:`commits`."""
     chosen = records.where(wanted)
-    return lookup(chosen.dropDuplicates(["lsn"]), commits(records), ["txid"], "lsn", how="inner", keys_like=chosen)
+    distinct = chosen.dropDuplicates(["lsn"])
+    return lookup(distinct, commits(records), ["txid"], "lsn", how="inner", keys_like=chosen, shuffle=True)
 
 
 def _as_row_changes(records: DataFrame) -> DataFrame:

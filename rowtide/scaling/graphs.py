@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.scaling.joins import lookup
+from rowtide.scaling.joins import lookup, shuffled
 from rowtide.scaling.reduce import latest
 from rowtide.scaling.slices import SLICE, as_one_slice, slice_groups
 from rowtide.storage.workspace import stage, staged_result
@@ -37,7 +37,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
         onward = unfinished.union(finished).select(
             F.col("vertex").alias("next"), F.struct("next", "last", "length").alias("onward")
         )
-        jumped = lookup(unfinished, onward, ["next"], spread_by="vertex").select(
+        jumped = lookup(unfinished, onward, ["next"], spread_by="vertex", shuffle=True).select(
             "vertex", "onward.next", "onward.last", (F.col("length") + F.col("onward.length")).alias("length")
         )
         chains = stage(jumped)
@@ -141,17 +141,18 @@ def _heaviest_paths(edges: DataFrame) -> DataFrame:
     blocks, n_edges = _in_blocks(edges, ["target", "source"]), edges.count()
     lengths = edges.groupBy(F.col("target").alias("vertex")).agg(F.max("steps").alias("length"))
     for n_passes in count():
-        informed = lookup(blocks, lengths.toDF("source", "known"), ["source"], spread_by="target").fillna({"known": 0})
+        so_far = lengths.toDF("source", "known")
+        informed = lookup(blocks, so_far, ["source"], spread_by="target", shuffle=True).fillna({"known": 0})
         offer = F.max(F.col("known") + F.col("steps"))
         offers = informed.groupBy(F.col("target").alias("vertex")).agg(offer.alias("offer"))
-        if n_passes and offers.join(lengths, "vertex").where(F.col("offer") > F.col("length")).isEmpty():
+        if n_passes and offers.join(shuffled(lengths), "vertex").where(F.col("offer") > F.col("length")).isEmpty():
             return lengths
         pieces = stage(informed.groupBy(SLICE).applyInPandas(extend_paths, _PIECE_SCHEMA))
         entries = pieces.select(F.col("entry").alias("vertex")).distinct()
-        between_entries = stage(pieces.join(entries, "vertex", "left_semi"))
+        between_entries = stage(pieces.join(shuffled(entries), "vertex", "left_semi"))
         if 0 < 2 * between_entries.count() <= n_edges:
             solved = _heaviest_paths(between_entries.select("entry", "vertex", "steps").toDF(*edges.columns))
-            entered = lookup(pieces, solved.toDF("entry", "before"), ["entry"], spread_by="vertex")
+            entered = lookup(pieces, solved.toDF("entry", "before"), ["entry"], spread_by="vertex", shuffle=True)
             length = F.max(F.zeroifnull("before") + F.col("steps"))
             lengths = stage(entered.groupBy("vertex").agg(length.alias("length")))
         else:
@@ -161,8 +162,8 @@ def _heaviest_paths(edges: DataFrame) -> DataFrame:
 def _chain_pieces(pieces: DataFrame) -> DataFrame:
     """Add up ``(vertex, entry, steps)`` back to a vertex that no edge leads to."""
     continued = pieces.select(F.col("vertex").alias("entry"), F.col("vertex").alias("next"))
-    links = lookup(pieces, continued, ["entry"], spread_by="vertex").withColumnRenamed("steps", "length")
-    return follow_chains(links).select("vertex", "length")
+    links = lookup(pieces, continued, ["entry"], spread_by="vertex", shuffle=True)
+    return follow_chains(links.withColumnRenamed("steps", "length")).select("vertex", "length")
 
 
 def _in_blocks(edges: DataFrame, order: Sequence[str]) -> DataFrame:

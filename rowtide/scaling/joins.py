@@ -1,4 +1,4 @@
-"""A many-to-one join that spreads hot keys over many tasks."""
+"""A many-to-one join that spreads hot keys over many tasks, and joins that never broadcast."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from rowtide.scaling.slices import sample_for_slices
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Have the next join with ``table`` shuffle both its sides, and broadcast neither.
+
+    A broadcast first gathers its table on one machine, and Spark bounds only each one's compressed size.
+    A loop over a table that grows with the input would gather all of it there in every pass.
+    """
+    return table.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -15,6 +24,7 @@ def lookup(
     spread_by: str,
     how: str = "left",
     keys_like: DataFrame | None = None,
+    shuffle: bool = False,
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` that has at most one row per key.
 
@@ -24,18 +34,22 @@ def lookup(
     within a key; salting by it, and not at random, sends a row the same way when a task is retried.
 
     Hot keys are found by counting and sampling ``rows``, or ``keys_like`` if that is a cheaper
-    DataFrame with much the same keys.
+    DataFrame with much the same keys. With ``shuffle``, the join is :func:`shuffled`.
     """
+
+    def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        return left.join(shuffled(right) if shuffle else right, keys, how)
+
     on = list(on)
     sampled = sample_for_slices(rows if keys_like is None else keys_like)
     if sampled is None:
-        return rows.join(table, on, how)
+        return join(rows, table, on)
     sample, per_slice = sampled
     salts = sample.groupBy(F.struct(*on).alias("_key")).agg(F.ceil(F.count("*") / per_slice).alias("_salts"))
     # At most one row per slice, and the number of slices is bounded.
     hot_keys = salts.where(F.col("_salts") > 1).toArrow()
     if not hot_keys.num_rows:
-        return rows.join(table, on, how)
+        return join(rows, table, on)
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
@@ -44,4 +58,4 @@ def lookup(
     spread = with_salt_count(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_salts"))
     repeated = with_salt_count(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     helpers = ("_key", "_salts")
-    return spread.drop(*helpers).join(repeated.drop(*helpers), [*on, "_salt"], how).drop("_salt")
+    return join(spread.drop(*helpers), repeated.drop(*helpers), [*on, "_salt"]).drop("_salt")

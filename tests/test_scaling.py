@@ -1,16 +1,20 @@
 """The skew-safe building blocks give the plain results, and really do split hot keys."""
 
+import re
 from random import Random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rowtide.model import RECORD_SCHEMA
+from rowtide.operators.conflicts import replay_waves
 from rowtide.scaling import graphs
 from rowtide.scaling import ordered as folds
 from rowtide.scaling.graphs import connected_components, follow_chains, longest_paths
 from rowtide.scaling.joins import lookup
 from rowtide.scaling.slices import MIN_SLICE_ROWS, SLICE, slice_groups
+from rowtide.storage import workspace
 from tests.builders import frame
 from tests.comparing import physical_plan, rows_of
 
@@ -25,6 +29,24 @@ def skewed(spark):
     return frame(spark, "key string, time int, id bigint, value bigint", rows)
 
 
+@pytest.fixture
+def staged_plans(spark, monkeypatch):
+    """The plans of all tables that the test stages."""
+    plans, write_files = [], workspace.write_files
+
+    def recording(rows, *args):
+        if rows.sparkSession is spark:
+            plans.append(physical_plan(rows))
+        write_files(rows, *args)
+
+    monkeypatch.setattr(workspace, "write_files", recording)
+    return plans
+
+
+def broadcast_keys(plans):
+    return set(re.findall(r"BroadcastHashJoin.*\nLeft keys \[\d+\]: \[(\w+)", "\n".join(plans)))
+
+
 @pytest.mark.parametrize("by", [["key"], []])
 def test_sliced_folds_equal_plain_windows(skewed, by, tiny_slices):
     window = Window.partitionBy(*by).orderBy("time", "id")
@@ -98,6 +120,23 @@ def test_a_head_start_reaches_all_blocks_of_two_busy_chains_in_one_pass(spark, m
     assert sum(rows.sparkSession is session and "Pandas" in physical_plan(rows) for rows in written) <= 3
 
 
+def test_waves_broadcast_only_hot_keys_slice_summaries_and_truncations(spark, tiny_slices, staged_plans):
+    # Each transaction updates one of three rows, and the first updates twenty.
+    touches = [(0, row) for row in range(20)] + [(txid, txid % 3) for txid in range(1, 10)]
+    records = [(100 * txid + row, txid, "U", "items", str(row)) for txid, row in touches]
+    records += [(100 * txid + 99, txid, "C", None, None) for txid in range(10)]
+    waves = replay_waves(frame(spark, RECORD_SCHEMA, [record + (None,) * 4 for record in records]))
+    assert rows_of(waves, "txid", "wave") == [(txid, (txid + 2) // 3 + 1) for txid in range(10)]
+    assert broadcast_keys([*staged_plans, physical_plan(waves)]) == {"_key", SLICE, "table_name"}
+
+
+def test_following_chains_broadcasts_nothing(spark, staged_plans):
+    links = [(n, n + 1 if n < 3 else None, 1) for n in range(4)]
+    chains = follow_chains(frame(spark, "vertex bigint, next bigint, length int", links))
+    assert rows_of(chains) == [(n, 3, 4 - n) for n in range(4)]
+    assert staged_plans and not broadcast_keys(staged_plans)
+
+
 def test_graphs_may_be_empty(spark):
     edges = frame(spark, EDGES, [])
     assert connected_components(edges).isEmpty() and longest_paths(edges).isEmpty()
