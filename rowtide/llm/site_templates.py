@@ -6,8 +6,8 @@ recur are deleted. Recurrence cannot reveal a reader's comment, or anything on a
 pages, so of what is left the blocks that the markup itself labels as chrome go as well.
 
 Pages are read twice, so that only hashes are shuffled for counting. The few subtrees that a large
-share of a host's pages have are joined to the host. Those of its sections, of which there may be any
-number, are joined only to the pages that have them.
+share of a host's pages have are joined to the host. Of those of its sections there may be any number.
+The commonest are broadcast, and the others are joined to the pages that have them.
 """
 
 from bisect import bisect_left
@@ -15,18 +15,22 @@ from collections.abc import Container
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import Ragged, struct_array
 from rowtide.llm.html_outline import Outline, read_outline
+from rowtide.llm.sieve import Sieve
 from rowtide.llm.texts import configure_for_texts, text_udf, whole_text
 from rowtide.llm.urls import host_of
 from rowtide.storage.workspace import stage, staged_result
 
 # Subtree hashes are never negative, so this one can count the pages themselves.
 _ANY_PAGE = -1
+# A broadcast subtree takes 16 bytes.
+_MAX_BROADCAST = 2_000_000
 # The block elements that running text is made of. All others are boxes.
 _PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th thead tr".split())
 
@@ -44,46 +48,75 @@ class Recurrence:
     min_pages_at_any_share: int = 100
 
 
-def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, recurrence: Recurrence = Recurrence(), max_broadcast: int = _MAX_BROADCAST
+) -> DataFrame:
     """For each row of ``pages`` (page_id, url, html): ``page_id, url, text, n_chars, n_template_blocks``.
 
     The text is the article's blocks in page order, one per line, with references decoded and white
     space collapsed. A null or empty page has an empty text. A page without a host belongs to no
     site, and is cleaned by its markup alone. Pages with the same content count once, so repeated rows
     and mirrors make no template; each is still returned.
+
+    Up to ``max_broadcast`` subtrees of sections are broadcast. Any more cost a shuffle, but change no result.
     """
     configure_for_texts(pages.sparkSession)
     pages = pages.select("page_id", "url", host_of("url").alias("host"), whole_text("html").alias("html"))
 
-    def extract(html: pa.Array, recurring: pa.Array, pervasive: pa.Array) -> pa.Array:
+    templates = site_templates(pages, recurrence, max_broadcast)
+    of_hosts = stage(templates.where("page IS NULL AND subtree IS NULL").select("host", "recurring", "pervasive"))
+    of_pages = templates.where("page IS NOT NULL").select("host", "page", F.col("recurring").alias("sectional"))
+    common = templates.where("subtree IS NOT NULL").select(F.xxhash64("host").alias("site"), "subtree").toArrow()
+    common = common.sort_by([("site", "ascending"), ("subtree", "ascending")])
+    shared = pages.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common.columns])
+
+    def extract(html: pa.Array, sites: pa.Array, recurring: pa.Array, pervasive: pa.Array) -> pa.Array:
         recurring, pervasive = Ragged.of_lists(recurring), Ragged.of_lists(pervasive)
         texts, n_removed = [], []
         for row, page in enumerate(html):
-            template = set(recurring[row].tolist()), set(pervasive[row].tolist())
-            text, n_blocks = main_text(read_outline(page.as_py()), *template)
+            outline = read_outline(page.as_py())
+            sectional = _listed_subtrees(outline, sites[row].as_py(), *shared.value)
+            text, n_blocks = main_text(outline, {*recurring[row].tolist(), *sectional}, set(pervasive[row].tolist()))
             texts.append(text)
             n_removed.append(n_blocks)
         return struct_array(text=pa.array(texts, pa.string()), n_template_blocks=pa.array(n_removed, pa.int32()))
 
-    templates = site_templates(pages, recurrence)
-    of_hosts = stage(templates.where(F.col("page").isNull()).drop("page"))
-    of_pages = templates.where(F.col("page").isNotNull()).select("host", "page", F.col("recurring").alias("sectional"))
     # The templates are written tables. Spark broadcasts them if they are small, and else splits the joins' hot keys.
-    joined = pages.withColumn("page", F.xxhash64("html")).join(of_pages, ["host", "page"], "left")
     recurring = F.flatten(F.array_compact(F.array("recurring", "sectional")))
-    joined = joined.join(of_hosts, "host", "left").withColumn("recurring", recurring)
-    extracted = F.arrow_udf(extract, "struct<text: string, n_template_blocks: int>")("html", "recurring", "pervasive")
+    joined = _with_sections(pages, of_pages).join(of_hosts, "host", "left").withColumn("recurring", recurring)
+    extractor = F.arrow_udf(extract, "struct<text: string, n_template_blocks: int>")
+    extracted = extractor("html", F.xxhash64("host"), "recurring", "pervasive")
     return joined.select("page_id", "url", extracted.alias("main")).select(
         "page_id", "url", "main.text", F.length("main.text").cast("bigint").alias("n_chars"), "main.n_template_blocks"
     )
 
 
-@staged_result
-def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """From ``host, html`` to ``host, page``, the ``recurring`` subtree hashes, and those that are ``pervasive``.
+def _with_sections(pages: DataFrame, of_pages: DataFrame) -> DataFrame:
+    """Add the ``sectional`` subtrees listed for each page. Pages that have none mostly stay out of the join."""
+    if of_pages.isEmpty():
+        return pages.withColumn("sectional", F.lit(None).cast("array<bigint>"))
+    pages, sieve = pages.withColumn("page", F.xxhash64("html")), Sieve(of_pages, "page")
+    joined = sieve.passing(pages).join(of_pages, ["host", "page"], "left")
+    return joined.unionByName(sieve.failing(pages), allowMissingColumns=True)
+
+
+def _listed_subtrees(outline: Outline, site: int, sites: np.ndarray, subtrees: np.ndarray) -> list[int]:
+    """The page's subtree hashes that stand with its site among the sorted pairs of ``sites`` and ``subtrees``."""
+    listed = subtrees[sites.searchsorted(site) : sites.searchsorted(site, "right")]
+    digests = np.array([tree.digest for tree in outline.subtrees], np.int64)
+    return digests[listed.searchsorted(digests) < listed.searchsorted(digests, "right")].tolist()
 
-    A row without a ``page`` holds for its whole host, and has at most ``1 / min_share`` times as many hashes
-    as the average page has subtrees. Any other adds subtrees of the one page whose html has that hash.
+
+@staged_result
+def site_templates(
+    pages: DataFrame, recurrence: Recurrence = Recurrence(), max_broadcast: int = _MAX_BROADCAST
+) -> DataFrame:
+    """From ``host, html`` to three kinds of rows that together hold each ``host``'s template, as subtree hashes.
+
+    At most ``max_broadcast`` rows name one ``subtree`` each: the commonest of those that belong to sections.
+    A row with a ``page`` lists the rarer ones as ``recurring`` on the one page whose html has that hash.
+    A row with neither lists what is ``recurring`` and ``pervasive`` across its host: at most ``1 / min_share``
+    times as many hashes as the average page has subtrees.
     """
 
     def hashes(pages: pa.Array) -> pa.Array:
@@ -106,10 +139,19 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
         F.collect_list(F.when(is_pervasive, F.col("subtree"))).alias("pervasive"),
     )
     is_sectional = (share < recurrence.min_share) & (F.col("count") >= recurrence.min_pages_at_any_share)
-    sectional = stage(repeated.where(is_sectional).select("host", "subtree"))
-    held = hashed.select("host", "page", F.explode("trees").alias("subtree")).join(sectional, ["host", "subtree"])
+    common, rare = _commonest_and_rest(stage(repeated.where(is_sectional)), max_broadcast)
+    held = hashed.select("host", "page", F.explode("trees").alias("subtree")).join(stage(rare), ["host", "subtree"])
     of_pages = held.groupBy("host", "page").agg(F.collect_set("subtree").alias("recurring"))
-    return of_pages.unionByName(of_hosts, allowMissingColumns=True)
+    return of_pages.unionByName(of_hosts, allowMissingColumns=True).unionByName(common, allowMissingColumns=True)
+
+
+def _commonest_and_rest(counts: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Divide the ``host, subtree`` pairs at the least ``count`` above which there are at most ``max_rows``."""
+    # Counts that add up to n take fewer than sqrt(2 n) different values.
+    histogram = sorted(counts.groupBy(F.col("count").alias("n_pages")).count().collect(), reverse=True)
+    totals = accumulate(n_rows for _, n_rows in histogram)
+    is_common = F.col("count") > next((row.n_pages for row, total in zip(histogram, totals) if total > max_rows), 0)
+    return counts.where(is_common).select("host", "subtree"), counts.where(~is_common).select("host", "subtree")
 
 
 def main_text(outline: Outline, recurring: Container[int], pervasive: Container[int]) -> tuple[str, int]:

@@ -9,12 +9,13 @@ import pytest
 
 from rowtide.llm.html_outline import read_outline
 from rowtide.llm.plans import main_texts
-from rowtide.llm.site_templates import extract_main_text, main_text
+from rowtide.llm.site_templates import Recurrence, extract_main_text, main_text, site_templates
 from tests.builders import frame
-from tests.comparing import rows_of
+from tests.comparing import physical_plan, rows_of
 from tests.llm.frames import cluttered
 
 PAGES = "page_id bigint, url string, html string"
+SMALL_SECTIONS = Recurrence(min_share=0.5, min_pages_at_any_share=4)
 
 
 @pytest.mark.parametrize(
@@ -94,6 +95,34 @@ def test_the_menus_of_small_sections_of_a_large_host_are_template(spark):
     assert rows_of(found, "page_id", "text", "n_template_blocks") == sorted(expected)
 
 
+def pages_in_sections(spark):
+    """Sections of 8, 5, 5 and 3 pages, the last too small to tell, and their texts and numbers of template blocks."""
+    sections = list(enumerate("A" * 8 + "B" * 5 + "C" * 5 + "D" * 3))
+    rows = [(n, "http://a.example/", f"<div>Home</div><div>{name}</div><div>Body {n}</div>") for n, name in sections]
+    expected = [(n, f"D\nBody {n}", 1) if name == "D" else (n, f"Body {n}", 2) for n, name in sections]
+    rows += [rows[8], (30, "http://b.example/", rows[0][2]), (31, None, rows[8][2]), (32, "http://a.example/", None)]
+    expected += [expected[8], (30, "Home\nA\nBody 0", 0), (31, "Home\nB\nBody 8", 0), (32, "", 0)]
+    return frame(spark, PAGES, rows), sorted(expected)
+
+
+def test_section_menus_are_removed_without_shuffling_the_pages(spark):
+    pages, expected = pages_in_sections(spark)
+    found = extract_main_text(pages, SMALL_SECTIONS)
+    # Only a join by host is left, whose table does not grow with a host's pages.
+    assert re.findall(r"Left keys \[(\d+)\]: \[(\w+)", physical_plan(found)) == [("1", "host")]
+    assert not re.search(r"^\(\d+\) Exchange", physical_plan(found), re.MULTILINE)
+    assert rows_of(found, "page_id", "text", "n_template_blocks") == expected
+
+
+@pytest.mark.parametrize(("max_broadcast", "n_broadcast", "n_joined_pages"), [(0, 0, 18), (2, 1, 10), (3, 3, 0)])
+def test_section_menus_beyond_the_broadcast_are_removed_too(spark, max_broadcast, n_broadcast, n_joined_pages):
+    pages, expected = pages_in_sections(spark)
+    found = extract_main_text(pages, SMALL_SECTIONS, max_broadcast)
+    assert rows_of(found, "page_id", "text", "n_template_blocks") == expected
+    templates = site_templates(pages.withColumnRenamed("url", "host"), SMALL_SECTIONS, max_broadcast)
+    assert rows_of(templates.selectExpr("count(subtree)", "count(page)")) == [(n_broadcast, n_joined_pages)]
+
+
 def test_the_crawl_yields_exactly_its_articles(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     expected = []
