stream_classify: stop regrouping and copying each stored batch

Symptom: Classifying a log of 611,019 events read 8,913,479 rows and shuffled 381 MB.
Evidence: Each stored batch was grouped three times for its rows' keys and times, then copied whole into a stage. The history was shuffled (77 MB) to find some 130 late rows, and the final read shuffled columns that the result does not have (107 MB in all).
Fix: Group a batch once into time spans, which surrounding_events now takes in place of the batch. Stage only the late rows and the neighbours, and let KeyedTable.read carry just the columns asked for.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 867 -> 777 s, shuffle 3.96 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 4.98 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2688 -> 2252 s, shuffle 23.72 -> 14.80 GB, spill 0.00 -> 0.00 GB, read 36.80 -> 29.30 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 945 -> 825 s, shuffle 3.90 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 5.13 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -145,14 +145,18 @@ def check_image_chain(log: DataFrame) -> DataFrame:
     )
 
 
-def surrounding_events(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored events that the events of ``batch`` may come to lie next to in change order.
+def time_spans(batch: DataFrame) -> DataFrame:
+    """Per source row, the times ``_from`` and ``_to`` of its first and last change in a batch."""
+    return batch.groupBy(*ROW).agg(F.min("source_timestamp").alias("_from"), F.max("source_timestamp").alias("_to"))
+
+
+def surrounding_events(stored: DataFrame, spans: DataFrame) -> DataFrame:
+    """The stored events that a batch with these :func:`time_spans` may come to lie next to in change order.
 
     Per row these are the events within the batch's span of time, the last one before it, and the
     first and last at the next instant after it. So a busy row does not bring its whole history into
     every batch.
     """
-    spans = batch.groupBy(*ROW).agg(F.min("source_timestamp").alias("_from"), F.max("source_timestamp").alias("_to"))
     placed = lookup(stored, spans, ROW, spread_by="id", how="inner")
     changed_at = F.col("source_timestamp")
     is_earlier, is_later = changed_at < F.col("_from"), changed_at > F.col("_to")

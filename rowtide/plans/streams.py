@@ -141,7 +141,7 @@ def stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify changes as they stream in, correcting earlier results when an event comes late."""
     job = ClassifiedChanges(spark, new_folder(spark, "classified"))
     backfill(job.start, _log_feed(spark, data_dir))
-    return job.read().select("id", *ROW, "previous_id", "operation", "before_data")
+    return job.read("id", *ROW, "previous_id", "operation", "before_data")
 
 
 def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:

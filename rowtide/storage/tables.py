@@ -158,12 +158,18 @@ class KeyedTable:
             self._snapshots.append(whole.hint("rebalance", _BUCKET), number, [_BUCKET])
         return batch
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, columns: Sequence[str] = ()
+    ) -> DataFrame:
         """The table, as it stood ``before`` a batch if one is named.
 
         ``matching`` holds values of some key columns. Only their partitions of the snapshot are then read,
         and other rows are dropped ahead of the shuffle, so that a small batch does not rework a large table.
+        If it has columns that the table lacks, they are added to the rows, and it must hold no key twice.
+
+        Naming ``columns`` keeps the table's other columns out of the shuffle, which a later ``select`` does not.
         """
+        schema = StructType([self.schema[name] for name in columns or self.schema.names])
         snapshots, changes = self._parts(before)
         rows = self._changes.batches(changes)
         if snapshots:
@@ -173,10 +179,14 @@ class KeyedTable:
                 snapshot = snapshot.where(F.col(_BUCKET).isin(buckets))
             rows = rows.unionByName(snapshot.drop(_BUCKET))
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            shared = [name for name in matching.columns if name in self.schema.names]
+            added = [field for field in matching.schema.toNullable() if field.name not in shared]
+            rows = rows.join(matching, shared, "inner" if added else "left_semi")
+            schema = StructType([*schema, *added])
         if len(snapshots) + len(changes) > 1:
-            rows = latest(rows, self.keys, [BATCH])
-        return rows.where(~F.col(REMOVED)).to(self.schema)
+            unused = set(self.schema.names) - {*self.keys, *schema.names}
+            rows = latest(rows.drop(*unused), self.keys, [BATCH])
+        return rows.where(~F.col(REMOVED)).to(schema)
 
     def _bucket(self) -> Column:
         typed = (F.col(name).cast(self.schema[name].dataType) for name in self._found_by)

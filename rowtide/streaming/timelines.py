@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.model import CHANGE_ORDER, ROW, has_key, is_delete
-from rowtide.operators.changes import classify_by_previous, surrounding_events, with_previous_event
+from rowtide.operators.changes import classify_by_previous, surrounding_events, time_spans, with_previous_event
 from rowtide.scaling.ordered import annotate, next_row
 from rowtide.scaling.reduce import latest
 from rowtide.session import concurrently
@@ -26,6 +26,7 @@ _EVENT_SCHEMA = """
     operation string, after_data string
 """
 _KEY_BUCKETS = 16
+_SPAN = ("_from", "_to")
 
 
 class _TimelineJob(ABC):
@@ -49,24 +50,28 @@ class _TimelineJob(ABC):
         """Apply one batch."""
         bucket = F.pmod(F.xxhash64(*ROW), F.lit(_KEY_BUCKETS))
         batch = self._events.append(events.withColumn("key_bucket", bucket), number, ["key_bucket"]).drop("key_bucket")
-        starts = batch.groupBy(*ROW).agg(F.min("source_timestamp").alias("start"))
-        newest = stage(self._newest.read(number, matching=starts.select(*ROW)).join(starts, list(ROW)))
+        newest = stage(self._newest.read(number, matching=time_spans(batch)))
 
-        is_late = F.col("start") <= F.col("source_timestamp")
-        around = newest.where(~is_late).drop("start")
+        is_late = F.col("_from") <= F.col("source_timestamp")
+        around = newest.where(~is_late).drop(*_SPAN)
         if buckets := [row[0] for row in newest.where(is_late).select(bucket).distinct().collect()]:
-            late = newest.where(is_late).select(*ROW)
+            # Staging tells Spark how few rows are late, so that it need not shuffle the history to find them.
+            late = stage(newest.where(is_late).select(*ROW, *_SPAN))
             history = self._events.read(before=number).where(F.col("key_bucket").isin(buckets)).drop("key_bucket")
-            around = around.unionByName(surrounding_events(stage(history.join(late, list(ROW), "left_semi")), batch))
+            of_late_rows = stage(history.join(late, list(ROW), "left_semi"))
+            around = stage(around.unionByName(surrounding_events(of_late_rows, late)))
 
         both = batch.withColumn("is_new", F.lit(True)).unionByName(around.withColumn("is_new", F.lit(False)))
-        advanced = latest(batch.unionByName(newest.drop("start")), ROW, CHANGE_ORDER)
+        advanced = latest(batch.unionByName(newest.drop(*_SPAN)), ROW, CHANGE_ORDER)
         writes = [partial(self._update, both, number), partial(self._newest.upsert, advanced, number)]
         concurrently(batch.sparkSession, writes)
 
     @abstractmethod
     def _update(self, events: DataFrame, number: int) -> None:
-        """Store the results that differ now that the events flagged ``is_new`` are there."""
+        """Store the results that differ now that the events flagged ``is_new`` are there.
+
+        ``events`` come straight from written files, so reading them again computes nothing twice.
+        """
 
 
 class ClassifiedChanges(_TimelineJob):
@@ -77,12 +82,12 @@ class ClassifiedChanges(_TimelineJob):
         schema = f"{_EVENT_SCHEMA}, previous_id bigint, before_data string"
         self._classified = KeyedTable(spark, f"{path}/classified", schema, ["id"], keeps_growing=True)
 
-    def read(self) -> DataFrame:
-        """One row per event seen so far."""
-        return self._classified.read()
+    def read(self, *columns: str) -> DataFrame:
+        """One row per event seen so far. If ``columns`` are named, no others are read."""
+        return self._classified.read(columns=columns)
 
     def _update(self, events: DataFrame, number: int) -> None:
-        affected = with_previous_event(stage(events), "is_new").where(F.col("is_new") | F.col("previous.is_new"))
+        affected = with_previous_event(events, "is_new").where(F.col("is_new") | F.col("previous.is_new"))
         self._classified.upsert(classify_by_previous(affected).withColumn("previous_id", F.col("previous.id")), number)
 
 

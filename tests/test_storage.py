@@ -59,6 +59,17 @@ def test_a_keyed_table_reads_the_same_before_and_after_a_snapshot(spark, tmp_pat
     assert not any("changes/batch_no=0" in path for path in table.read().inputFiles())
 
 
+def test_a_keyed_table_reads_only_the_named_columns_and_adds_those_of_the_match(spark, tmp_path):
+    schema = "key int, value string, note string"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
+    for batch in ([(1, "a", "x"), (None, "b", "x")], [(2, "c", "x")], [(1, None, "y")]):
+        table.upsert(frame(spark, schema, batch))
+    values = table.read(columns=["value"])
+    assert rows_of(values) == [(None,), ("b",), ("c",)] and "note" not in physical_plan(values)
+    wanted = frame(spark, "key int, tag string", [(1, "one"), (2, None), (3, "absent"), (None, "null")])
+    assert rows_of(table.read(matching=wanted)) == [(1, None, "y", "one"), (2, "c", "x", None)]
+
+
 def test_a_growing_table_is_compacted_ever_more_seldom(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=1, keeps_growing=True)
     for number in range(8):

@@ -1,5 +1,7 @@
 """Late events, repeated batches and awkward batch boundaries, given to the streaming jobs batch by batch."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from rowtide.functions.instants import MINUTE
 from rowtide.model import ATTEMPT_SCHEMA, TOPIC_SCHEMA
 from rowtide.operators.envelope import to_messages
 from rowtide.sources.chunks import ChunkedFeed
+from rowtide.storage import workspace
 from rowtide.storage.tables import REMOVED
 from rowtide.streaming.debounce import Bursts
 from rowtide.streaming.monitoring import AckWatch
@@ -16,7 +19,7 @@ from rowtide.streaming.timelines import ClassifiedChanges, RowHistory
 from rowtide.streaming.transactions import TransactionAssembler
 from rowtide.streaming.widening import WideningTable
 from tests.builders import event, frame, log_of, minute, records_of
-from tests.comparing import rows_of
+from tests.comparing import physical_plan, rows_of
 
 
 def advance_with_a_repeat(job, *batches):
@@ -25,6 +28,23 @@ def advance_with_a_repeat(job, *batches):
         job.advance(batch, number)
 
 
+@pytest.fixture
+def staged_plans(monkeypatch):
+    """The physical plan of everything that a test stages."""
+    plans, write = [], workspace.write_files
+    monkeypatch.setattr(workspace, "write_files", lambda *call: plans.append(physical_plan(call[0])) or write(*call))
+    return plans
+
+
+@pytest.fixture
+def odd_feed(spark):
+    """Three batches with a repeated event, a nameless table and missing images. The second has no row keys."""
+    first = [event(1, 1, 10, after="1"), event(1, 1, 10, after="1"), event(2, 2, 10, after="")]
+    keyless = [event(n, None, n) for n in (3, 4, 5)]
+    last = [event(6, 1, 5), event(7, 2, 20), event(8, 2, 30, table_name=None)]
+    return ChunkedFeed(log_of(spark, *first, *keyless, *last), "id")
+
+
 def test_a_backfill_delivers_every_row_once_and_in_order(spark, tmp_path):
     batches = []
 
@@ -67,6 +87,27 @@ def test_events_that_come_in_order_read_no_history(spark, tmp_path, monkeypatch,
     assert job.read().count() == 6
 
 
+def test_a_batch_is_scanned_once_for_its_neighbours_and_not_copied(spark, tmp_path, staged_plans):
+    job = ClassifiedChanges(spark, str(tmp_path))
+    job.advance(log_of(spark, event(1, 1, 10), event(2, 2, 10)), 0)
+    job.advance(log_of(spark, event(3, 1, 5), event(4, 2, 20)), 1)
+    assert rows_of(job.read(), "id", "previous_id") == [(1, 3), (2, None), (3, None), (4, 2)]
+    [scanned] = re.findall(r"events/batch_no=1\].*?ReadSchema: (\S+)", "".join(staged_plans), re.DOTALL)
+    assert "after_data" not in scanned
+
+
+def test_odd_events_and_an_empty_batch_are_classified(spark, tmp_path, odd_feed):
+    job = ClassifiedChanges(spark, str(tmp_path))
+    backfill(job.start, odd_feed)
+    assert rows_of(job.read(), "id", "previous_id", "operation", "before_data") == [
+        (1, 6, "UPDATE", None),
+        (2, None, "INSERT", None),
+        (6, None, "INSERT", None),
+        (7, 2, "UPDATE", ""),
+        (8, None, "INSERT", None),
+    ]
+
+
 def test_a_late_event_joins_two_bursts_that_it_just_reaches(spark, tmp_path):
     job = Bursts(spark, str(tmp_path), 5 * MINUTE)
     on_time = log_of(spark, event(1, 1, 0), event(2, 1, 10), event(3, 1, 15.001))
