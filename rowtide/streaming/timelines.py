@@ -107,8 +107,10 @@ class RowHistory(_TimelineJob):
         return self._versions.read()
 
     def _update(self, events: DataFrame, number: int) -> None:
-        counting = stage(latest(events, [*ROW, "source_timestamp"], ["id"]))
-        linked = annotate(counting, ROW, CHANGE_ORDER, next=next_row("source_timestamp", "operation", "is_new"))
+        counting = latest(events, [*ROW, "source_timestamp"], ["id"])
+        following = next_row("source_timestamp", "operation", "is_new")
+        # Busy rows are found from the keys of the stored events, so the images are scanned only once.
+        linked = annotate(counting, ROW, CHANGE_ORDER, keys_like=events, next=following)
         versions = linked.where(F.col("is_new") | F.col("next.is_new")).withColumns(
             {
                 "valid_from": F.col("source_timestamp"),

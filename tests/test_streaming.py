@@ -45,6 +45,11 @@ def odd_feed(spark):
     return ChunkedFeed(log_of(spark, *first, *keyless, *last), "id")
 
 
+def scans_of_batch(plans, number):
+    """The columns that each scan of a stored batch of events reads."""
+    return re.findall(rf"events/batch_no={number}\].*?ReadSchema: (\S+)", "".join(plans), re.DOTALL)
+
+
 def test_a_backfill_delivers_every_row_once_and_in_order(spark, tmp_path):
     batches = []
 
@@ -92,7 +97,7 @@ def test_a_batch_is_scanned_once_for_its_neighbours_and_not_copied(spark, tmp_pa
     job.advance(log_of(spark, event(1, 1, 10), event(2, 2, 10)), 0)
     job.advance(log_of(spark, event(3, 1, 5), event(4, 2, 20)), 1)
     assert rows_of(job.read(), "id", "previous_id") == [(1, 3), (2, None), (3, None), (4, 2)]
-    [scanned] = re.findall(r"events/batch_no=1\].*?ReadSchema: (\S+)", "".join(staged_plans), re.DOTALL)
+    [scanned] = scans_of_batch(staged_plans, 1)
     assert "after_data" not in scanned
 
 
@@ -108,6 +113,34 @@ def test_odd_events_and_an_empty_batch_are_classified(spark, tmp_path, odd_feed)
     ]
 
 
+def test_a_busy_row_with_ties_is_versioned_without_a_copy_of_its_batch(spark, tmp_path, tiny_slices, staged_plans):
+    job = RowHistory(spark, str(tmp_path))
+    # Ten events share each instant, which is more than a slice holds.
+    job.advance(log_of(spark, *(event(n, 1, n // 10, "DELETE" if n in (10, 29) else "UPSERT") for n in range(50))), 0)
+    assert not scans_of_batch(staged_plans, 0)
+    job.advance(log_of(spark, event(50, 1, 0.5), event(51, 1, 4, "DELETE")), 1)
+    assert rows_of(job.read(), "event_id", "valid_from", "valid_to", "ended_by_delete") == [
+        ("e19", minute(1), minute(2), True),
+        ("e39", minute(3), minute(4), True),
+        ("e50", minute(0.5), minute(1), False),
+        ("e9", minute(0), minute(0.5), False),
+    ]
+    [scanned] = scans_of_batch(staged_plans, 1)
+    assert "after_data" not in scanned
+
+
+def test_odd_events_and_an_empty_batch_are_versioned(spark, tmp_path, odd_feed):
+    job = RowHistory(spark, str(tmp_path))
+    backfill(job.start, odd_feed)
+    assert rows_of(job.read(), "event_id", "valid_from", "valid_to", "after_data") == [
+        ("e1", minute(10), None, "1"),
+        ("e2", minute(10), minute(20), ""),
+        ("e6", minute(5), minute(10), None),
+        ("e7", minute(20), None, None),
+        ("e8", minute(30), None, None),
+    ]
+
+
 def test_a_late_event_joins_two_bursts_that_it_just_reaches(spark, tmp_path):
     job = Bursts(spark, str(tmp_path), 5 * MINUTE)
     on_time = log_of(spark, event(1, 1, 0), event(2, 1, 10), event(3, 1, 15.001))
