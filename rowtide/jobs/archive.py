@@ -1,9 +1,11 @@
 """An archive of the event log as JSON lines, from which the log can be restored."""
 
 from collections.abc import Iterable
+from decimal import Decimal
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import as_struct, conform
@@ -21,6 +23,13 @@ _JSON_OPTIONS = {
 _EXPORT_AND_PLACE = r"/export=(\d+)/(table=[^/]*/day=[^/]*)/[^/]*\z"
 
 
+class Fingerprint(NamedTuple):
+    """The number of a log's events, and a checksum of all their columns that ignores row order."""
+
+    n_events: int
+    checksum: Decimal | None
+
+
 class LogArchive:
     """Files in folders ``export=N/table=T/day=D``, by the UTC day of the change.
 
@@ -33,14 +42,18 @@ class LogArchive:
         self._path = path
         self._schema = as_struct(LOG_SCHEMA)
 
-    def export(self, log: DataFrame) -> None:
-        """Archive log rows. Each table and day that occurs in ``log`` must be there in full."""
+    def export(self, log: DataFrame) -> Fingerprint:
+        """Archive log rows and return their fingerprint. Each table and day in ``log`` must be there in full."""
         draft = f"{self._path}/_draft-{uuid4().hex}"
         place = {"table": F.col("table_name"), "day": utc_date("source_timestamp")}
         # Rebalancing gives few files per folder, yet splits a busy table's day over many tasks.
         placed = conform(log, self._schema).withColumns(place).hint("rebalance", *place)
-        placed.write.options(**_JSON_OPTIONS).partitionBy(*place).json(draft)
+        # Ahead of the shuffle, Spark would count a repeated task twice and report nothing for an empty log.
+        totals = Observation()
+        observed = placed.observe(totals, F.count("*").alias("n_events"), _checksum().alias("checksum"))
+        observed.write.options(**_JSON_OPTIONS).partitionBy(*place).json(draft)
         folders.publish(self._spark, draft, f"{self._path}/export={max(self._exports(), default=-1) + 1}")
+        return Fingerprint(**totals.get)
 
     def restore(self) -> DataFrame:
         """The log as archived, read with its declared schema. A damaged line is an error."""
@@ -70,11 +83,15 @@ class LogArchive:
         return rows.withColumns({"export": export.cast("int"), "place": place})
 
 
-def describe_days(log: DataFrame) -> DataFrame:
-    """What a log holds per table and UTC day, with a ``checksum`` of all columns that ignores row order."""
+def _checksum() -> Column:
     names = as_struct(LOG_SCHEMA).names
     # A hash skips nulls, so it could not tell which of two columns holds a value without the flags.
     row_hash = F.xxhash64(*names, *(F.col(name).isNull() for name in names))
+    return F.sum(row_hash.cast("decimal(20,0)"))
+
+
+def describe_days(log: DataFrame) -> DataFrame:
+    """What a log holds per table and UTC day, with a ``checksum`` of all columns that ignores row order."""
     return log.groupBy("table_name", utc_date("source_timestamp").alias("source_date")).agg(
         F.count("*").alias("n_events"),
         F.count_if(~F.col("published")).alias("n_unpublished"),
@@ -83,13 +100,18 @@ def describe_days(log: DataFrame) -> DataFrame:
         F.max("id").alias("max_id"),
         F.max("source_timestamp").alias("last_change"),
         F.sum(image_bytes()).alias("image_bytes"),
-        F.sum(row_hash.cast("decimal(20,0)")).alias("checksum"),
+        _checksum().alias("checksum"),
     )
 
 
-def verify_restored(original: DataFrame, restored: DataFrame) -> DataFrame:
-    """Describe a restored log by :func:`describe_days`, or raise if any day differs from the original."""
+def verify_restored(original: DataFrame, restored: DataFrame, fingerprint: Fingerprint | None = None) -> DataFrame:
+    """Describe a restored log by :func:`describe_days`, or raise if any day differs from the original.
+
+    Given the ``fingerprint`` from its export, the original is read again only to find the day that differs.
+    """
     described = stage(describe_days(restored))
+    if fingerprint and fingerprint == Fingerprint(*described.agg(F.sum("n_events"), F.sum("checksum")).first()):
+        return described
     both = described.unionByName(describe_days(original))
     unmatched = both.groupBy(*both.columns).count().where(F.col("count") == 1).first()
     if unmatched:

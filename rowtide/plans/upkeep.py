@@ -31,8 +31,8 @@ def roll_over_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_and_restore_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the log as JSON files, restore it, check it against the original, and describe it per day."""
     log, archive = Shop(spark, data_dir).log(), LogArchive(spark, new_folder(spark, "archive"))
-    archive.export(log)
-    return verify_restored(log, archive.restore()).drop("checksum")
+    fingerprint = archive.export(log)
+    return verify_restored(log, archive.restore(), fingerprint).drop("checksum")
 
 
 def sample_key_histories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from rowtide.operators.polling import to_events
 from rowtide.operators.relations import ForeignKey
 from rowtide.plans.schemas import ACCOUNT_MASKING, PAYMENT_MIGRATIONS
 from rowtide.plans.shop import LAST_WEEK_START, Shop
+from rowtide.plans.upkeep import archive_and_restore_log
 from rowtide.sources.table import SourceTable
 from tests.builders import ITEM_SCHEMA, ITEMS, clock, event, frame, items, log_of, minute
 from tests.comparing import rows_of
@@ -216,3 +217,31 @@ def test_a_restored_log_with_a_value_in_the_wrong_column_is_refused(spark):
     original, restored = log_of(spark, event(1, 1, 0, row_key="x")), log_of(spark, event(1, None, 0, before_data="x"))
     with pytest.raises(ValueError, match="differs for table 'items' on 2024-01-01"):
         verify_restored(original, restored)
+
+
+def test_an_intact_archive_is_verified_without_reading_the_original_again(spark, tmp_path):
+    repeated = event(1, 1, 0, after="é\n")
+    log = log_of(spark, repeated, repeated, event(2, None, 0, table_name=None), event(3, 1, 0, source_timestamp=None))
+    archive = LogArchive(spark, str(tmp_path))
+    fingerprint = archive.export(log)
+    unreadable = log.where(F.raise_error("the original was read again").isNull())
+    described = verify_restored(unreadable, archive.restore(), fingerprint)
+    assert rows_of(described) == rows_of(verify_restored(log, archive.restore()))
+    assert rows_of(described, "table_name", "n_events") == [(None, 1), ("items", 1), ("items", 2)]
+
+
+@pytest.mark.parametrize(
+    "replacement",
+    [[], [event(2, 1, 1440)] * 2, [event(2, 1, 1440, after="")], [event(2, 1, 2880)]],
+    ids=["lost", "repeated", "changed", "moved"],
+)
+def test_a_fingerprint_refuses_a_restored_log_that_differs_in_one_event(spark, tmp_path, replacement):
+    log = log_of(spark, event(1, 1, 0), event(2, 1, 1440))
+    fingerprint = LogArchive(spark, str(tmp_path)).export(log)
+    with pytest.raises(ValueError, match="differs for table 'items' on 2024-01-0[23]"):
+        verify_restored(log, log_of(spark, event(1, 1, 0), *replacement), fingerprint)
+
+
+def test_an_empty_log_is_archived_and_restored(spark, tmp_path):
+    log_of(spark).write.parquet(f"{tmp_path}/cdc_events.parquet")
+    assert archive_and_restore_log(spark, str(tmp_path)).isEmpty()
